@@ -1,0 +1,111 @@
+"""Decide whether the two records of a pair are one person: from stewards' verdicts, or without any."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rosterforge.functions.expressions import constant
+from rosterforge.models.classifier import Classifier, recall_by_class
+from rosterforge.models.pair_evidence import AGREEMENT_LEVELS
+from rosterforge.scratch import materialize
+from rosterforge.sinks.formats import save_table
+
+MATCH_CLASSIFIER = Classifier(AGREEMENT_LEVELS, classes=(False, True))
+
+# Look-alikes are of three kinds. With only two, relatives, who share surname and address, pass for matches.
+PAIR_KINDS = ("same_person", "relatives", "strangers")
+# Where estimation starts: how likely each field is to be the same, for each kind of pair.
+_INITIAL_AGREEMENT = {
+    "first_name": (0.8, 0.02, 0.02),
+    "last_name": (0.8, 0.7, 0.02),
+    "dob": (0.8, 0.05, 0.3),
+    "address": (0.6, 0.6, 0.02),
+    "relationship": (0.9, 0.3, 0.4),
+    "identifier": (0.8, 0.02, 0.02),
+}
+# The starting values count as this many pairs, so that a short queue cannot pull the kinds out of shape.
+_PRIOR_PAIRS = 5.0
+_ALL_PAIRS = "all_pairs"
+
+
+def learn_match_model(pairs: DataFrame, folder: str) -> DataFrame:
+    """Train on four in five verdicts and score all `pairs` (from `compare_pairs`) with the saved model.
+
+    Writes the model to `folder/model` and its recall on the held-out verdicts to `folder/quality`.
+    """
+    split = F.when(F.isnull("same_person"), "pending").when(F.col("review_id") % 5 == 0, "test").otherwise("train")
+    pairs = materialize(pairs.withColumn("split", split))
+    MATCH_CLASSIFIER.train(pairs.where(F.col("split") == "train"), "same_person", f"{folder}/model")
+    scored = _with_verdict(MATCH_CLASSIFIER.predict(pairs, f"{folder}/model"), F.col("probabilities")[1])
+    held_out = scored.where(F.col("split") == "test")
+    save_table(recall_by_class(held_out, "same_person", "is_match"), f"{folder}/quality", "json")
+    return scored.select("review_id", "split", "match_probability", "is_match")
+
+
+def link_probabilistically(pairs: DataFrame, folder: str) -> DataFrame:
+    """Score all `pairs` with weights learned from them alone, which are written to `folder/weights`."""
+    pairs = materialize(pairs.select("review_id", *AGREEMENT_LEVELS))
+    weights = save_table(estimate_weights(pairs), f"{folder}/weights", "json")
+    return score_with_weights(pairs, weights).select("review_id", "match_probability", "is_match")
+
+
+def estimate_weights(pairs: DataFrame, steps: int = 200) -> DataFrame:
+    """A Fellegi-Sunter model fitted by expectation maximization, with Winkler's third class for relatives.
+
+    One row per `field` and `level` gives its chance under each of `PAIR_KINDS`, and its `weight`: the bits
+    of evidence for one person. The row `all_pairs` holds the kinds' shares. Pairs enter only through the
+    count of each pattern of agreement, of which the levels allow 4,500, however many pairs there are.
+    """
+    patterns = sorted(pairs.groupBy(*AGREEMENT_LEVELS).count().collect(), key=str)
+    counts = np.array([pattern["count"] for pattern in patterns], float).reshape(-1, 1)
+    shown = {
+        field: np.array([[p[field] == level for level in levels] for p in patterns], float).reshape(-1, len(levels))
+        for field, levels in AGREEMENT_LEVELS.items()
+    }
+    initial = {field: _initial_chances(field) for field in AGREEMENT_LEVELS}
+    chances, shares = dict(initial), _normalized(np.ones(len(PAIR_KINDS)))
+    for _ in range(steps):
+        likelihood = shares * np.exp(sum(shown[field] @ np.log(chances[field]) for field in chances))
+        members = counts * _normalized(likelihood, axis=1)
+        shares = _normalized(members.sum(axis=0) + _PRIOR_PAIRS)
+        chances = {f: _normalized(shown[f].T @ members + _PRIOR_PAIRS * initial[f]) for f in chances}
+
+    rows = [_weight_row(_ALL_PAIRS, None, shares, shares[1:].sum())]
+    for field, levels in AGREEMENT_LEVELS.items():
+        for level, by_kind in zip(levels, chances[field]):
+            rows.append(_weight_row(field, level, by_kind, by_kind[1:] @ _normalized(shares[1:])))
+    return pairs.sparkSession.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+
+
+def score_with_weights(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add `match_probability` and `is_match` under the model of `estimate_weights`."""
+    model = {(row.field, row.level): row for row in weights.collect()}
+    likelihoods = []
+    for kind in PAIR_KINDS:
+        likelihood = F.lit(model[_ALL_PAIRS, None][kind])
+        for field, levels in AGREEMENT_LEVELS.items():
+            chances = constant({level: model[field, level][kind] for level in levels}, "map<string,double>")
+            likelihood *= F.coalesce(chances[F.col(field)], F.lit(1.0))
+        likelihoods.append(likelihood)
+    return _with_verdict(pairs, likelihoods[0] / sum(likelihoods))
+
+
+def _initial_chances(field: str) -> np.ndarray:
+    """Levels by kinds. Of what is not `same`, one person's records spread evenly; others' mostly differ."""
+    same, between = np.array(_INITIAL_AGREEMENT[field]), len(AGREEMENT_LEVELS[field]) - 2
+    rest = _normalized(np.array([*[[1.0, 0.1, 0.1]] * between, [1.0, 1.0, 1.0]]))
+    return np.vstack([same, (1 - same) * rest])
+
+
+def _normalized(values: np.ndarray, axis: int = 0) -> np.ndarray:
+    return values / values.sum(axis=axis, keepdims=True)
+
+
+def _weight_row(field: str, level: str | None, by_kind: np.ndarray, otherwise: float) -> dict:
+    weight = float(np.log2(by_kind[0] / otherwise))
+    return {"field": field, "level": level, **dict(zip(PAIR_KINDS, by_kind.tolist())), "weight": weight}
+
+
+def _with_verdict(pairs: DataFrame, probability: Column) -> DataFrame:
+    return pairs.withColumn("match_probability", probability).withColumn("is_match", F.col("match_probability") >= 0.5)

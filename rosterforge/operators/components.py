@@ -1,0 +1,61 @@
+"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each step every node takes the name of its neighbour, itself included, with the smallest hash. That removes
+a constant share of the nodes whatever the graph's shape, so a chain of any length needs only logarithmically
+many steps. Every step is an aggregate and two joins that tolerate hubs, and ends in a reliable checkpoint.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rosterforge.operators.groups import attach
+from rosterforge.scratch import materialize
+
+# Once a count shows that no more edges than this remain, further steps cost more than finishing in a task.
+REMAINDER_EDGES = 100_000
+
+
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """For each `node` of the edges `(a, b)`, its component's smallest node, `root`, and its size, `nodes`."""
+    edges, renamings = materialize(edges), []
+    while edges.count() > remainder_edges:
+        renamings.append(materialize(_choose_leaders(edges, seed=len(renamings))))
+        edges = materialize(_contract(edges, renamings[-1]))
+    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node string, label string"))
+    for leaders in reversed(renamings):
+        followed = attach(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+        labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("label")))
+    components = labels.groupBy("label").agg(F.min("node").alias("root"), F.count("*").alias("nodes"))
+    return attach(labels, components, ["label"], "inner").drop("label")
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    better_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("leader")) for end in "ab"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in "ab":
+        edges = attach(edges, leaders.toDF(end, f"new_{end}"), [end], "inner")
+    ends = (F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+    return edges.select(*ends).where(F.col("a") != F.col("b")).distinct()
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.RecordBatch.from_pydict({"node": list(parents), "label": [root(node) for node in parents]})

@@ -1,0 +1,139 @@
+"""Per-group work that stays distributed when a single group holds a large share of all rows.
+
+Placeholder members, one dominant employer and retried loads all make such groups. Operators use these
+functions instead of a plain window or join wherever the data decides how large a group gets.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rosterforge.schemas import LINEAGE_KEY
+from rosterforge.scratch import materialize
+
+BROADCAST_ROWS = 100_000
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null where a part lacks a column.
+
+    Grouping such a stack is a full outer join that aggregates each side before the one shuffle.
+    """
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def distinct_records(bronze: DataFrame, *columns: str) -> DataFrame:
+    """One row per lineage key, with the given columns. Stored copies collapse before the shuffle."""
+    return bronze.select(*LINEAGE_KEY, *(name for name in columns if name not in LINEAGE_KEY)).distinct()
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
+) -> DataFrame:
+    """The first `count` rows of each group, numbered in `rank`.
+
+    Spark plans a limit on a row number as a group limit on both sides of the shuffle, so that each task
+    sends at most `count` rows of any group. It does so only up to a threshold; beyond it, groups are sliced.
+    """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(partitions))
+        rows = _limit_groups(rows, [*keys, salt], order, count, rank)
+    return _limit_groups(rows, keys, order, count, rank)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group; null keys equal each other."""
+    return top_per_group(rows, keys, order, 1, rank="_rank").drop("_rank")
+
+
+def _limit_groups(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a summary that has few rows per key, in a way that lets Spark split hot keys.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
+    aggregate over the join keys does not. Joining on a hash of the keys as well gives it that shuffle.
+    """
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a narrow table that is usually small. It is counted first, and broadcast only if so."""
+    table = materialize(table)
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return attach(rows, table, keys, how)
+
+
+def with_group_size(rows: DataFrame, **keys_by_column: Sequence[str]) -> DataFrame:
+    """Add, under each given name, how many rows share those keys. Only repeated keys are joined back."""
+    sized = rows
+    for name, keys in keys_by_column.items():
+        repeated = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        sized = attach(sized, repeated, keys)
+    return sized.select(*rows.columns, *(F.coalesce(name, F.lit(1)).alias(name) for name in keys_by_column))
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows of each group in ascending `order`, however large the group. Keys must not be null.
+
+    Adds `row_no`, `group_rows`, `group_first` (the `order` values of row 1) and `section_no`, which counts
+    the distinct values of the first `order` column. Spark drops the work for those that go unused.
+
+    Rows are cut into even, ordered slices and numbered slice by slice. Only a group that opens a slice
+    can have begun in an earlier one, so the corrections that are broadcast are at most two per slice.
+    """
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    ordered = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.withColumns(
+        {
+            "row_no": F.row_number().over(ordered),
+            "section_no": F.dense_rank().over(ordered.orderBy(order[0])),
+            "group_rows": F.count("*").over(whole),
+            "group_first": F.first(F.struct(*order)).over(whole),
+        }
+    )
+    corrections = _slice_corrections(sliced, keys, order)
+    return local.join(F.broadcast(corrections), [*keys, "_slice"], "left").select(
+        *rows.columns,
+        (F.col("row_no") + F.coalesce("_rows_before", F.lit(0))).alias("row_no"),
+        (F.col("section_no") + F.coalesce("_sections_before", F.lit(0))).alias("section_no"),
+        F.coalesce("_group_rows", "group_rows").alias("group_rows"),
+        F.coalesce("_group_first", "group_first").alias("group_first"),
+    )
+
+
+def _slice_corrections(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    openers = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    parts = (
+        sliced.join(F.broadcast(openers), list(keys), "left_semi")
+        .groupBy(*keys, "_slice")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.count_distinct(order[0]).alias("_sections"),
+            F.min(F.struct(*order)).alias("_first"),
+            F.max(order[0]).alias("_last_section"),
+        )
+    )
+    ordered = Window.partitionBy(*keys).orderBy("_slice")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    continues = F.lag("_last_section").over(ordered).eqNullSafe(F.col("_first")[order[0]])
+    return parts.withColumn("_new_sections", F.col("_sections") - continues.cast("int")).select(
+        *keys,
+        "_slice",
+        (F.sum("_rows").over(ordered) - F.col("_rows")).alias("_rows_before"),
+        (F.sum("_new_sections").over(ordered) - F.col("_sections")).alias("_sections_before"),
+        F.sum("_rows").over(whole).alias("_group_rows"),
+        F.first("_first").over(whole).alias("_group_first"),
+    )
