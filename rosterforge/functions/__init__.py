@@ -1 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+Building an expression takes many calls into the JVM, so those that depend only on names are cached.
+"""

@@ -1,43 +1,43 @@
-"""Dates and times. No result depends on the session's time zone or parser policy."""
+"""Dates and times. No result depends on the session's time zone."""
 
 import re
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterforge.functions.text import strip
+from rosterforge.functions.text import SPACE
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_DATE_PARTS = {"%Y": "year", "%m": "month", "%b": "month", "%d": "day"}
 _NUMERIC_DIRECTIVES = {"%Y", "%m", "%d"}
+_DIRECTIVES = {*_NUMERIC_DIRECTIVES, "%b"}
 _YEAR = r"(?!0000)\d{4}"
 _DATE_IN_PATH = rf"(?<!\d){_YEAR}(?:-\d\d-\d\d|\d{{4}})(?!\d)"
 
 
-def parse_date(text: Column | str, date_format: str) -> Column:
+@cache
+def parse_date(column: str, date_format: str) -> Column:
     """The date that the stripped text spells in a format made of `%Y`, `%m`, `%b` and `%d`, or null.
 
     The whole text must match and name a real day. Months and days may lack their leading zero, unless
     they touch another number, as in `%Y%m%d`. A format without year, month and day parses nothing.
     """
     tokens = re.findall(r"%[Ymbd]|.", date_format, flags=re.DOTALL)
-    pattern, directives = "", {}
+    pattern, groups = "", {}
     for index, token in enumerate(tokens):
         piece = _token_pattern(token, {*tokens[:index][-1:], *tokens[index + 1 : index + 2]})
-        part = _DATE_PARTS.get(token)
-        if part and part not in directives:
-            directives[part] = token
-            piece = f"(?<{part}>{piece})"
+        if token in _DIRECTIVES and token not in groups:
+            groups[token] = f"${len(groups) + 1}"
+            piece = f"({piece})"
         pattern += piece
-    if len(directives) < 3:
+    parts = [groups.get("%Y"), groups.get("%m", groups.get("%b")), groups.get("%d")]
+    if None in parts:
         return F.lit(None).cast("date")
-    # Any other text takes the second branch and becomes "--", which is no date.
-    ordered = F.regexp_replace(strip(text), rf"(?s)\A(?:{pattern}\z|.*)", "${year}-${month}-${day}")
-    if directives["month"] == "%b":
-        return F.try_to_date(ordered, "yyyy-MMM-d")
-    return ordered.try_cast("date")
+    whole = rf"\A{SPACE}*+{pattern}(?<!{SPACE}){SPACE}*+\z"
+    ordered = F.when(F.col(column).rlike(whole), F.regexp_replace(column, whole, "-".join(parts)))
+    return ordered.try_cast("date") if "%m" in groups else F.try_to_date(ordered, "yyyy-MMM-d")
 
 
 def _token_pattern(token: str, neighbours: set[str]) -> str:

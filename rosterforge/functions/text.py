@@ -1,43 +1,44 @@
-"""White space, codes and names."""
+"""White space, codes and names. White space is Unicode's; Spark's own `trim` knows only the plain space."""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property.
-_WHITE_SPACE_CODE_POINTS = (
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
+SPACE = r"\p{IsWhite_Space}"
+NON_SPACE = r"\P{IsWhite_Space}"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space of every kind from both ends; Spark's `trim` removes spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+@cache
+def strip(column: str) -> Column:
+    """The text without white space at either end."""
+    return F.regexp_extract(column, rf"(?s)\A{SPACE}*+(.*{NON_SPACE})?", 1)
 
 
-def is_blank(text: Column | str) -> Column:
+@cache
+def is_blank(column: str) -> Column:
     """True for null, empty text and white space; never null."""
-    return F.coalesce(strip(text), F.lit("")) == ""
+    return ~F.col(column).rlike(NON_SPACE).eqNullSafe(True)
 
 
-def as_code(text: Column | str) -> Column:
+@cache
+def as_code(column: str) -> Column:
     """The spelling under which a code or status word is looked up."""
-    return F.lower(strip(text))
+    return F.lower(strip(column))
 
 
-def normalize_name(text: Column | str) -> Column:
+@cache
+def normalize_name(column: str) -> Column:
     """Fold case as Unicode does and keep only `a-z0-9`: `Strauß` gives `strauss`, `José` gives `jos`.
 
     Spark has no case folding. Lower-casing and then upper-casing expands ß and the ligatures in the same
     way; the two differ only for the dotless ı, which folding keeps outside the alphabet.
     """
-    expanded = F.upper(F.replace(F.lower(text), F.lit("ı")))
-    return F.lower(F.regexp_replace(expanded, "[^A-Z0-9]+", ""))
+    expanded = F.upper(F.replace(F.lower(column), F.lit("ı")))
+    is_plain = F.col(column).rlike(r"\A[A-Za-z0-9]*+\z")
+    return F.lower(F.when(is_plain, F.col(column)).otherwise(F.regexp_replace(expanded, "[^A-Z0-9]+", "")))
 
 
-def employer_id(group_id: Column | str) -> Column:
+def employer_id(column: str) -> Column:
     """The one spelling of an employer's group id; null if it is blank."""
-    return F.when(~is_blank(group_id), F.upper(strip(group_id)))
+    return F.when(~is_blank(column), F.upper(strip(column)))

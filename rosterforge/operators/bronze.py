@@ -4,6 +4,8 @@ Raw means untouched: fields are renamed and a split birth date is joined, but no
 or parsed. Every step is a projection, and one plan serves all vendors.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,6 +78,7 @@ def _from_table_record(column: str, config: FeedConfig) -> Column:
     return F.coalesce(*(fields[name] for name in (mapped, column, *config.fallbacks.get(column, ()))))
 
 
+@cache
 def _json_field(name: str) -> Column:
     return value_at(F.col("document"), name.split("."))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.functions.documents import flat_entries, json_type, parse_object
-from rosterforge.functions.text import strip
+from rosterforge.functions.text import is_blank
 from rosterforge.operators.groups import distinct_records
 from rosterforge.schemas import CONTENT_COLUMNS, RUN, VENDOR
 
@@ -18,7 +18,7 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     return cells.groupBy(VENDOR, "column_name", value).count().groupBy(VENDOR, "column_name").agg(
         F.sum(count).alias("records"),
         F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_values"),
-        F.sum(F.when(strip(value) == "", count).otherwise(0)).alias("blank_values"),
+        F.sum(F.when(value.isNotNull() & is_blank("value"), count).otherwise(0)).alias("blank_values"),
         F.count(value).alias("distinct_values"),
         F.max(F.length(value)).alias("max_length"),
         top["value"].alias("top_value"),

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig, FeedSpec
 from rosterforge.functions.expressions import vendor_case, vendor_value
+from rosterforge.functions.text import SPACE
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _LONE_CR = r"\r(?!\n)"
-_NON_BLANK_LINE = rf"(?<![^\n])(?=[\p{{IsWhite_Space}}&&[^\n]]*+[^\n])((?:[^\r\n]++|{_LONE_CR})++)"
+_NON_BLANK_LINE = rf"(?<![^\n])(?=[{SPACE}&&[^\n]]*+[^\n])((?:[^\r\n]++|{_LONE_CR})++)"
 
 
 def split_records(text: Column, config: FeedConfig) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterforge import paths
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig
+from rosterforge.functions.text import is_blank
 from rosterforge.operators.bronze import conform_schema
 from rosterforge.operators.groups import look_up
 from rosterforge.schemas import BLOCK, FILE, VENDOR
@@ -61,7 +62,7 @@ def _number_records(lines: DataFrame, config: FeedConfig) -> DataFrame:
     opens = ends_inside_quotes(line, config)
     stays_open = ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), config)
     has_header = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS))
-    is_filled = F.when(has_header, ~line.isin("", "\r")).otherwise(line.rlike(r"\P{IsWhite_Space}"))
+    is_filled = F.when(has_header, ~line.isin("", "\r")).otherwise(~is_blank("line"))
     in_split = Window.partitionBy(FILE, "split").orderBy("line_no")
 
     lines = lines.withColumns({"exit_0": opens.cast("int"), "exit_1": stays_open.cast("int")})

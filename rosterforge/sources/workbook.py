@@ -13,11 +13,11 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
 
-from rosterforge.functions.text import WHITE_SPACE
-
 # Ids of the built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+# Python also counts these four separators as white space; Unicode does not.
+_NON_SPACE = re.compile(r"[\S\x1c-\x1f]")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 Cells = list[str]
@@ -36,7 +36,7 @@ def read_sheet(content: bytes, sheet_name: str | None) -> tuple[Cells, list[Cell
             cells = book.cells(row)
             if number == 1:
                 header = cells
-            elif any(cell.strip(WHITE_SPACE) for cell in cells):
+            elif any(map(_NON_SPACE.search, cells)):
                 rows.append(cells)
     return header, rows
 
