@@ -40,10 +40,12 @@ class FeedSpec:
 
     @property
     def is_json(self) -> bool:
+        """Whether records are JSON objects; in all other formats they are rows under a header."""
         return self.file_format == "jsonl"
 
     @property
     def separator(self) -> str:
+        """What stands between two fields. Only `txt` feeds choose theirs."""
         return (self.delimiter or "|") if self.file_format == "txt" else ","
 
     @property
@@ -68,10 +70,12 @@ class FeedConfig:
         return [f.source_vendor for f in self.feeds if not file_formats or f.file_format in file_formats]
 
     def feed(self, vendor: str) -> FeedSpec | None:
+        """A vendor's feed, or None if it is not configured."""
         return next((feed for feed in self.feeds if feed.source_vendor == vendor), None)
 
     @property
     def dob_formats(self) -> dict[str, str]:
+        """The format of birth dates, for each vendor that has one."""
         return {feed.source_vendor: feed.dob_format for feed in self.feeds if feed.dob_format is not None}
 
     def only(self, *file_formats: str) -> FeedConfig:
@@ -118,16 +122,14 @@ class Run:
     started_at: datetime
 
     @classmethod
-    def new(cls) -> Run:
-        return cls.named(f"{datetime.now(UTC):{_RUN_TIME_FORMAT}}_{secrets.token_hex(4)}")
-
-    @classmethod
-    def named(cls, run_id: str) -> Run:
-        """The run with this id. It started at the time in its id, or now if the id holds none."""
+    def named(cls, run_id: str | None = None) -> Run:
+        """The run with this id, or a new one. It started at the time in its id, or now if that holds none."""
+        now = datetime.now(UTC)
+        run_id = run_id or f"{now:{_RUN_TIME_FORMAT}}_{secrets.token_hex(4)}"
         try:
             started_at = datetime.strptime(run_id.partition("_")[0], _RUN_TIME_FORMAT).replace(tzinfo=UTC)
         except ValueError:
-            started_at = datetime.now(UTC)
+            started_at = now
         return cls(run_id, started_at)
 
 

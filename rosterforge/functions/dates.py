@@ -1,12 +1,14 @@
-"""Dates and times. No result depends on the session's time zone."""
+"""Dates and times. Instants are read on a UTC clock, whatever the session's time zone."""
 
 import re
+from collections.abc import Mapping
 from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterforge.functions.expressions import vendor_case
 from rosterforge.functions.text import SPACE
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -15,39 +17,21 @@ _NUMERIC_DIRECTIVES = {"%Y", "%m", "%d"}
 _DIRECTIVES = {*_NUMERIC_DIRECTIVES, "%b"}
 _YEAR = r"(?!0000)\d{4}"
 _DATE_IN_PATH = rf"(?<!\d){_YEAR}(?:-\d\d-\d\d|\d{{4}})(?!\d)"
+_NO_PARTS = "--"
 
 
-@cache
 def parse_date(column: str, date_format: str) -> Column:
     """The date that the stripped text spells in a format made of `%Y`, `%m`, `%b` and `%d`, or null.
 
     The whole text must match and name a real day. Months and days may lack their leading zero, unless
     they touch another number, as in `%Y%m%d`. A format without year, month and day parses nothing.
     """
-    tokens = re.findall(r"%[Ymbd]|.", date_format, flags=re.DOTALL)
-    pattern, groups = "", {}
-    for index, token in enumerate(tokens):
-        piece = _token_pattern(token, {*tokens[:index][-1:], *tokens[index + 1 : index + 2]})
-        if token in _DIRECTIVES and token not in groups:
-            groups[token] = f"${len(groups) + 1}"
-            piece = f"({piece})"
-        pattern += piece
-    parts = [groups.get("%Y"), groups.get("%m", groups.get("%b")), groups.get("%d")]
-    if None in parts:
-        return F.lit(None).cast("date")
-    whole = rf"\A{SPACE}*+{pattern}(?<!{SPACE}){SPACE}*+\z"
-    ordered = F.when(F.col(column).rlike(whole), F.regexp_replace(column, whole, "-".join(parts)))
-    return ordered.try_cast("date") if "%m" in groups else F.try_to_date(ordered, "yyyy-MMM-d")
+    return _real_day(_year_month_day(column, date_format))
 
 
-def _token_pattern(token: str, neighbours: set[str]) -> str:
-    if token == "%Y":
-        return _YEAR
-    if token == "%b":
-        return f"(?i:{'|'.join(MONTHS)})"
-    if token in _NUMERIC_DIRECTIVES:
-        return r"\d\d" if neighbours & _NUMERIC_DIRECTIVES else r"\d\d?"
-    return re.escape(token)
+def parse_vendor_date(column: str, date_formats: Mapping[str, str]) -> Column:
+    """`parse_date` in the format of the row's vendor; null for a vendor without one."""
+    return _real_day(vendor_case(date_formats, lambda name: _year_month_day(column, name), "string"))
 
 
 def join_date_parts(year: Column, month: Column, day: Column) -> Column:
@@ -56,10 +40,11 @@ def join_date_parts(year: Column, month: Column, day: Column) -> Column:
     return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
 
-def date_in_path(path: Column | str) -> Column:
+@cache
+def date_in_path(column: str) -> Column:
     """The last real day that a path spells as `yyyy-MM-dd` or `yyyyMMdd`, or null."""
     days = F.transform(
-        F.regexp_extract_all(path, F.lit(_DATE_IN_PATH), 0),
+        F.regexp_extract_all(column, F.lit(_DATE_IN_PATH), 0),
         lambda token: F.regexp_replace(token, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date"),
     )
     return F.try_element_at(F.array_compact(days), F.lit(-1))
@@ -90,3 +75,39 @@ def age_in_years(dob: Column | str, on: date) -> Column:
 def birthday(dob: Column | str, age: int) -> Column:
     """The day on which someone reaches an age; 1 March stands in for a missing 29 February."""
     return F.date_add(F.make_date(F.year(dob) + age, F.month(dob), F.lit(1)), F.dayofmonth(dob) - 1)
+
+
+@cache
+def _year_month_day(column: str, date_format: str) -> Column:
+    """The three parts in this order, joined by `-`. They are all empty unless the text has the format.
+
+    Spark's own patterns cannot do the matching, because they also accept signed and longer years.
+    """
+    tokens = re.findall(r"%[Ymbd]|.", date_format, flags=re.DOTALL)
+    pattern, groups = "", {}
+    for before, token, after in zip(["", *tokens], tokens, [*tokens[1:], ""], strict=False):
+        piece = _token_pattern(token, touches_number=bool({before, after} & _NUMERIC_DIRECTIVES))
+        if token in _DIRECTIVES and token not in groups:
+            groups[token] = f"${len(groups) + 1}"
+            piece = f"({piece})"
+        pattern += piece
+    parts = [groups.get("%Y"), groups.get("%m", groups.get("%b")), groups.get("%d")]
+    if None in parts:
+        return F.lit(_NO_PARTS)
+    date_or_anything = rf"(?s)\A(?:{SPACE}*+{pattern}(?<!{SPACE}){SPACE}*+\z|.*)"
+    return F.regexp_replace(column, date_or_anything, "-".join(parts))
+
+
+def _token_pattern(token: str, touches_number: bool) -> str:
+    if token == "%Y":
+        return _YEAR
+    if token == "%b":
+        return f"(?i:{'|'.join(MONTHS)})"
+    if token in _NUMERIC_DIRECTIVES:
+        return r"\d\d" if touches_number else r"\d\d?"
+    return re.escape(token)
+
+
+def _real_day(year_month_day: Column) -> Column:
+    # Text that fails to parse costs an exception, so text in another format is made null beforehand.
+    return F.try_to_date(F.nullif(year_month_day, F.lit(_NO_PARTS)), "yyyy-[M][MMM]-d")

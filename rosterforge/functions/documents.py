@@ -1,6 +1,7 @@
 """JSON records of unknown shape, held as Spark variants ("documents")."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,20 +12,21 @@ from rosterforge.functions.expressions import constant, once
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
 
 
-def parse_object(text: Column) -> Column:
+@cache
+def parse_object(column: str) -> Column:
     """The document that a text holds; null unless the text is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the head of an
     array whose second element is the text's own hash: trailing content breaks or displaces that element.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal = F.xxhash64(column)
+    sealed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def head(pair: Column) -> Column:
         is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), once(sealed, head))
+    return F.when(F.ltrim(column, F.lit(" \t\r\n")).startswith("{"), once(sealed, head))
 
 
 def value_at(document: Column, keys: Sequence[str], data_type: str = "string") -> Column:
@@ -51,7 +53,8 @@ def flat_entries(document: Column) -> Column:
     return F.flatten(F.transform(F.map_entries(_members(document)), lift))
 
 
-def flat_fields(document: Column) -> Column:
+@cache
+def flat_fields(column: str) -> Column:
     """`flat_entries` as a map to text. A nested `a.b` wins over a key that is itself spelled so."""
 
     def as_map(entries: Column) -> Column:
@@ -59,7 +62,7 @@ def flat_fields(document: Column) -> Column:
         firsts = F.filter(entries, lambda entry, at: F.array_position(entries.key, entry.key) == at + 1)
         return F.map_from_entries(F.when(is_distinct, entries).otherwise(firsts))
 
-    return once(flat_entries(document), as_map).cast("map<string,string>")
+    return once(flat_entries(F.col(column)), as_map).cast("map<string,string>")
 
 
 def json_type(value: Column) -> Column:

@@ -23,7 +23,9 @@ def vendor_value(values: Mapping[str, object], data_type: str = "string") -> Col
     return constant(values, f"map<string,{data_type}>")[F.col(VENDOR)]
 
 
-def vendor_case(settings: Mapping[str, Setting], build: Callable[[Setting], Column], data_type: str) -> Column:
+def vendor_case(
+    settings: Mapping[str, Setting], build: Callable[[Setting], Column], data_type: str
+) -> Column:
     """`build(setting)` for the setting of the row's vendor, or null. Equal settings share a branch."""
     vendors = defaultdict(list)
     for vendor, setting in settings.items():

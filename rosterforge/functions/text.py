@@ -1,24 +1,29 @@
-"""White space, codes and names. White space is Unicode's; Spark's own `trim` knows only the plain space."""
+"""White space, codes and names."""
 
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters with Unicode's White_Space property. Left to itself, Spark trims only the plain space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same characters in a regular expression.
 SPACE = r"\p{IsWhite_Space}"
-NON_SPACE = r"\P{IsWhite_Space}"
 
 
 @cache
 def strip(column: str) -> Column:
     """The text without white space at either end."""
-    return F.regexp_extract(column, rf"(?s)\A{SPACE}*+(.*{NON_SPACE})?", 1)
+    return F.btrim(column, F.lit(WHITE_SPACE))
 
 
 @cache
 def is_blank(column: str) -> Column:
     """True for null, empty text and white space; never null."""
-    return ~F.col(column).rlike(NON_SPACE).eqNullSafe(True)
+    return F.isnull(column) | (F.ltrim(column, F.lit(WHITE_SPACE)) == "")
 
 
 @cache
@@ -35,8 +40,13 @@ def normalize_name(column: str) -> Column:
     way; the two differ only for the dotless ı, which folding keeps outside the alphabet.
     """
     expanded = F.upper(F.replace(F.lower(column), F.lit("ı")))
-    is_plain = F.col(column).rlike(r"\A[A-Za-z0-9]*+\z")
-    return F.lower(F.when(is_plain, F.col(column)).otherwise(F.regexp_replace(expanded, "[^A-Z0-9]+", "")))
+    return F.lower(F.regexp_replace(expanded, "[^A-Z0-9]+", ""))
+
+
+@cache
+def comparable_name(column: str) -> Column:
+    """The normalized name. One that would vanish, such as a non-Latin name, is only lower-cased."""
+    return F.coalesce(F.nullif(normalize_name(column), F.lit("")), as_code(column))
 
 
 def employer_id(column: str) -> Column:

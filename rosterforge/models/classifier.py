@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterforge.operators.groups import stack
+from rosterforge.scale.joins import stack
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Predicts one of `classes` from columns that each hold one of their `levels`, or null for no evidence."""
+    """Predicts one of `classes` from columns that hold one of their `levels`, or null for no evidence."""
 
     levels: Mapping[str, Sequence[str]]
     classes: Sequence[object]

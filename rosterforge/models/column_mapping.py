@@ -5,54 +5,53 @@ from pyspark.sql import functions as F
 
 from rosterforge.functions.expressions import constant
 from rosterforge.functions.text import as_code, is_blank, strip
-from rosterforge.operators.groups import look_up, top_per_group
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.groups import top_per_group
+from rosterforge.scale.joins import lookup_join
 from rosterforge.schemas import MAPPED_COLUMNS
-from rosterforge.scratch import materialize
 
 # Capitals, other letters, digits and punctuation, and the symbol that stands for each in a value's shape.
-_CHARACTER_CLASSES = ((r"\p{Lu}", "A"), (r"[\p{L}&&[^A]]", "a"), (r"\d", "9"), (r"[^Aa9 ]", "-"))
+_CHARACTER_CLASSES = {r"\p{Lu}": "A", r"[\p{L}&&[^A]]": "a", r"\d": "9", r"[^Aa9 ]": "-"}
 _VIEWS = 3
 
 
 def suggest_column_mapping(bronze: DataFrame, records: DataFrame, min_confidence: float = 0.15) -> DataFrame:
     """For each field of the source `records`, the column of `bronze` that it resembles most, if any.
 
-    A value is seen in three views: as itself, as its shape (`MD-110` is `AA-999`) and as its outline (`A-9`).
-    `confidence` is the mean overlap, or Bhattacharyya coefficient, of field and column in these views. The
-    most alike are paired first, and no column is proposed twice.
+    A value is seen in three views: as itself, as its shape (`MD-110` is `AA-999`) and as its outline
+    (`A-9`). `confidence` is the mean overlap, or Bhattacharyya coefficient, of field and column in these
+    views. The most alike are paired first, and no column is proposed twice.
     """
-    cells = records.select(F.explode("fields").alias("source_column", "value"))
-    sent = materialize(cells.groupBy("source_column", "value").count())
+    sent = materialize(records.select(F.explode("fields").alias("source_column", "value")))
     stored = bronze.unpivot([], list(MAPPED_COLUMNS), "canonical_column", "value")
-    known = materialize(stored.groupBy("canonical_column", "value").count())
-
+    shared = _looks(sent, "source_column").join(_looks(stored, "canonical_column"), ["look", "view"])
     overlap = F.sum(F.sqrt(F.col("source_column_share") * F.col("canonical_column_share"))) / _VIEWS
-    likeness = (
-        _looks(sent, "source_column")
-        .join(_looks(known, "canonical_column"), ["look", "view"])
-        .groupBy("source_column", "canonical_column")
-        .agg(F.least(F.round(overlap, 9), F.lit(1.0)).alias("confidence"))
-    )
+    # Rounding keeps the order in which tasks add up from deciding a tie.
+    confidence = F.least(F.round(overlap, 9), F.lit(1.0)).alias("confidence")
+    likeness = shared.groupBy("source_column", "canonical_column").agg(confidence)
+
     proposals = _pair_off(likeness.where(F.col("confidence") >= min_confidence))
-    proposal = constant(proposals, "map<string,struct<column:string,confidence:double>>")[F.col("source_column")]
-    filled = F.sum(F.when(F.isnotnull("value"), F.col("count")).otherwise(0))
-    return sent.groupBy("source_column").agg(filled.alias("filled_values")).withColumns(
+    by_field = constant(proposals, "map<string,struct<column:string,confidence:double>>")
+    proposal = by_field[F.col("source_column")]
+    fields = sent.groupBy("source_column").agg(F.count("value").alias("filled_values"))
+    return fields.withColumns(
         {"canonical_column": proposal["column"], "confidence": F.coalesce(proposal["confidence"], F.lit(0.0))}
     )
 
 
-def _looks(values: DataFrame, column: str) -> DataFrame:
+def _looks(cells: DataFrame, column: str) -> DataFrame:
     """The share of a column's filled values that has each look, in each view."""
-    filled = values.where(~is_blank("value"))
+    values = materialize(cells.where(~is_blank("value")).groupBy(column, "value").count())
     shape = strip("value")
-    for characters, symbol in _CHARACTER_CLASSES:
+    for characters, symbol in _CHARACTER_CLASSES.items():
         shape = F.regexp_replace(shape, characters, symbol)
-    views = F.array(as_code("value"), "shape", F.regexp_replace("shape", r"(.)\1++", "$1"))
-    looks = filled.withColumn("shape", shape).select(column, "count", F.posexplode(views).alias("view", "look"))
+    outline = F.regexp_replace("shape", r"(.)\1++", "$1")
+    look = F.posexplode(F.array(as_code("value"), "shape", outline)).alias("view", "look")
+    looks = values.withColumn("shape", shape).select(column, "count", look)
     counted = looks.groupBy(column, "view", "look").agg(F.sum("count").alias("count"))
-    totals = filled.groupBy(column).agg(F.sum("count").alias("total"))
-    shares = look_up(counted, totals, [column], "inner")
-    return shares.select(column, "view", "look", (F.col("count") / F.col("total")).alias(f"{column}_share"))
+    totals = values.groupBy(column).agg(F.sum("count").alias("total"))
+    share = (F.col("count") / F.col("total")).alias(f"{column}_share")
+    return lookup_join(counted, totals, [column], "inner").select(column, "view", "look", share)
 
 
 def _pair_off(likeness: DataFrame) -> dict[str, dict]:

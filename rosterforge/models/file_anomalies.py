@@ -3,18 +3,21 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.dates import age_in_years
 from rosterforge.functions.text import is_blank
-from rosterforge.operators.eligibility import REQUIRED_FIELDS, is_active
-from rosterforge.operators.groups import attach, look_up, number_within
+from rosterforge.operators.copies import without_copies
 from rosterforge.operators.manifest import SUCCESS
+from rosterforge.operators.rules import REQUIRED_FIELDS, is_active
 from rosterforge.operators.silver import normalize
-from rosterforge.schemas import FILE, FILE_KEY, LINEAGE_KEY, OTHER_RELATIONSHIP, RUN, VENDOR
-from rosterforge.scratch import materialize
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.groups import first_per_group
+from rosterforge.scale.joins import lookup_join, skewed_join
+from rosterforge.scale.numbering import number_within
+from rosterforge.schemas import FILE, FILE_KEY, OTHER_RELATIONSHIP, RUN, VENDOR
 
 _OLDEST_AGE = 110
 # The interquartile range of a normal distribution, in standard deviations.
@@ -33,13 +36,14 @@ def detect_anomalous_files(symptoms: DataFrame, min_score: float = 5.0) -> DataF
     symptoms = materialize(symptoms)
     quartiles = F.percentile_approx("rate", [0.25, 0.5, 0.75])
     normal = symptoms.groupBy(VENDOR, "symptom").agg(
-        quartiles[1].alias("usual_rate"), ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread")
+        quartiles[1].alias("usual_rate"),
+        ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
     )
     expected = F.least(F.greatest("usual_rate", F.lit(_LEAST_USUAL_RATE)), F.lit(1 - _LEAST_USUAL_RATE))
     deviation = F.sqrt(F.col("spread") ** 2 + expected * (1 - expected) / F.col("records"))
     score = F.round((F.col("rate") - F.col("usual_rate")) / deviation, 3).alias("score")
     worst = F.max(F.struct(score, "symptom", "rate", "usual_rate")).alias("worst")
-    files = look_up(symptoms, normal, [VENDOR, "symptom"]).groupBy(*FILE_KEY, "records").agg(worst)
+    files = lookup_join(symptoms, normal, [VENDOR, "symptom"]).groupBy(*FILE_KEY, "records").agg(worst)
     ranked = number_within(files.withColumn("order", -F.col("worst.score")), [VENDOR], ["order", RUN, FILE])
     return ranked.select(
         *FILE_KEY,
@@ -51,51 +55,58 @@ def detect_anomalous_files(symptoms: DataFrame, min_score: float = 5.0) -> DataF
 
 
 def file_symptoms(
-    bronze: DataFrame, manifest_entries: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
+    bronze: DataFrame,
+    manifest_entries: DataFrame,
+    config: FeedConfig,
+    policy: EligibilityPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each loaded file's profile: its `records`, and one row with the `rate` of each `symptom`."""
-    records = _with_context(materialize(_describe_records(bronze, config, policy)))
-    signs = {
-        **{name: F.col(f"signs.{name}") for name in records.select("signs.*").columns},
-        "exchanged_names": (F.col("first_name_lead") < 0) & (F.col("last_name_lead") > 0),
-        "shifted_dobs_or_ids": F.col("dob_norm") != F.col("usual_dob"),
+    own_signs = _signs_of_one_record(policy)
+    records = normalize(without_copies(bronze), config).withColumns(own_signs)
+    evidence = ("person_id_raw", "first_name_norm", "last_name_norm", "dob_norm")
+    records = materialize(records.select(*FILE_KEY, *evidence, *own_signs))
+    records = _mark_exchanged_names(_mark_shifted_dobs(records), records)
+    signs = [*own_signs, "shifted_dobs_or_ids", "exchanged_names"]
+    rates = ((F.count_if(name) / F.count("*")).alias(name) for name in signs)
+    files = records.groupBy(*FILE_KEY).agg(F.count("*").alias("records"), *rates)
+
+    is_cleared = F.col("status").eqNullSafe(SUCCESS)
+    gap = F.abs(F.col("row_count_read") - F.col("records")) / F.greatest("row_count_read", "records")
+    against_manifest = {
+        "row_count_gap": F.when(is_cleared, gap).otherwise(0.0),
+        "not_cleared": (~is_cleared).cast("double"),
     }
-    files = records.groupBy(*FILE_KEY).agg(
-        F.count("*").alias("records"), *((F.count_if(sign) / F.count("*")).alias(name) for name, sign in signs.items())
-    )
     announced = manifest_entries.select(*FILE_KEY, "row_count_read", "status")
-    gap = F.abs(F.col("row_count_read") - F.col("records")) / F.greatest("row_count_read", "records")
-    is_cleared = F.col("status").eqNullSafe(SUCCESS)
-    against_manifest = {"row_count_gap": F.when(is_cleared, gap).otherwise(0.0), "not_cleared": (~is_cleared).cast("double")}
     profiles = files.join(announced, list(FILE_KEY), "left").withColumns(against_manifest)
     return profiles.unpivot([*FILE_KEY, "records"], [*signs, *against_manifest], "symptom", "rate")
 
 
-def _describe_records(bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy) -> DataFrame:
-    records = bronze.groupBy(*LINEAGE_KEY, *REQUIRED_FIELDS, "person_id_raw", "address_line1", "is_active_raw").count()
-    records = normalize(records, config)
-    signs = {
+def _signs_of_one_record(policy: EligibilityPolicy) -> dict[str, Column]:
+    return {
         "missing_required": reduce(or_, map(is_blank, REQUIRED_FIELDS)),
         "missing_address": is_blank("address_line1"),
         "unparsed_dobs": F.isnull("dob_norm"),
         "implausible_ages": ~age_in_years("dob_norm", policy.as_of).between(0, _OLDEST_AGE),
         "unknown_relationships": F.col("relationship_norm") == OTHER_RELATIONSHIP,
         "not_active": ~is_active(policy).eqNullSafe(True),
-        "stored_copies": F.col("count") > 1,
     }
-    described = F.struct(*(sign.alias(name) for name, sign in signs.items())).alias("signs")
-    return records.select(*FILE_KEY, "person_id_raw", "first_name_norm", "last_name_norm", "dob_norm", described)
-
-
-def _with_context(records: DataFrame) -> DataFrame:
-    """Add what all other files say: the person id's commonest birth date, and for each of the two names
-    its lead, that is, how much more often it occurs as a first name than as a last name."""
-    person = (VENDOR, "person_id_raw")
-    dates = records.where(~is_blank("person_id_raw") & F.isnotnull("dob_norm")).groupBy(*person, "dob_norm").count()
-    usual = dates.groupBy(*person).agg(F.max(F.struct("count", "dob_norm"))["dob_norm"].alias("usual_dob"))
-    uses = records.select(F.posexplode(F.array("last_name_norm", "first_name_norm")).alias("is_first", "name"))
-    leads = uses.groupBy("name").agg(F.sum(2 * F.col("is_first") - 1))
-    described = attach(records, usual, person)
+
+
+def _mark_shifted_dobs(records: DataFrame) -> DataFrame:
+    """Mark the records whose birth date is not the commonest one under their person id, over all runs."""
+    person = ("person_id_raw", VENDOR)
+    dated = records.where(~is_blank("person_id_raw") & F.isnotnull("dob_norm"))
+    dates = dated.groupBy(*person, "dob_norm").count().withColumnRenamed("dob_norm", "usual_dob")
+    usual = first_per_group(dates, person, [F.desc("count"), "usual_dob"]).drop("count")
+    is_shifted = F.col("dob_norm") != F.col("usual_dob")
+    return skewed_join(records, usual, person).withColumn("shifted_dobs_or_ids", is_shifted)
+
+
+def _mark_exchanged_names(records: DataFrame, all_records: DataFrame) -> DataFrame:
+    """Mark the records whose first name is mostly a last name, and whose last name mostly a first name."""
+    use = F.posexplode(F.array("last_name_norm", "first_name_norm")).alias("is_first", "name")
+    leads = all_records.select(use).groupBy("name").agg(F.sum(2 * F.col("is_first") - 1))
     for name in ("first_name", "last_name"):
-        described = attach(described, leads.toDF(f"{name}_norm", f"{name}_lead"), [f"{name}_norm"])
-    return described
+        records = skewed_join(records, leads.toDF(f"{name}_norm", f"{name}_lead"), [f"{name}_norm"])
+    is_exchanged = (F.col("first_name_lead") < 0) & (F.col("last_name_lead") > 0)
+    return records.withColumn("exchanged_names", is_exchanged)

@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
-from rosterforge.functions.text import as_code, is_blank, normalize_name
+from rosterforge.functions.text import comparable_name
 from rosterforge.models.classifier import first_level
-from rosterforge.operators.groups import attach, distinct_records
+from rosterforge.operators.copies import distinct_records
+from rosterforge.operators.identity import IDENTITY_INPUTS
 from rosterforge.operators.silver import normalize_dates, normalize_relationships
+from rosterforge.scale.joins import skewed_join
 from rosterforge.schemas import LINEAGE_KEY, OTHER_RELATIONSHIP, RUN, VENDOR
 
-_NAME_LEVELS = ("same", "close", "partial", "different")
+# The levels of each field, from full agreement to none.
 AGREEMENT_LEVELS = {
-    "first_name": _NAME_LEVELS,
-    "last_name": _NAME_LEVELS,
+    "first_name": ("same", "close", "partial", "different"),
+    "last_name": ("same", "close", "partial", "different"),
     "dob": ("same", "close", "different"),
     "address": ("same", "close", "same_zip", "different"),
     "relationship": ("same", "different"),
@@ -21,10 +23,8 @@ AGREEMENT_LEVELS = {
 }
 
 _SIDES = ("left", "right")
-_COMPARED = (
-    *("first_name_raw", "last_name_raw", "dob_raw", "relationship_raw"),
-    *("address_line1", "zip", "person_id_raw", "ssn_hash_raw"),
-)
+_COMPARED = (*IDENTITY_INPUTS, "relationship_raw", "address_line1", "zip", "person_id_raw", "ssn_hash_raw")
+_END = "struct<side:string,run:string,vendor:string,file:string,row:bigint>"
 
 
 def compare_pairs(reviews: DataFrame, bronze: DataFrame, config: FeedConfig) -> DataFrame:
@@ -33,63 +33,74 @@ def compare_pairs(reviews: DataFrame, bronze: DataFrame, config: FeedConfig) ->
     A field that either record lacks is null, and no level depends on which record is on the left.
     """
     ends = (
-        F.struct(F.lit(side), RUN, f"{side}_vendor", f"{side}_file", f"{side}_row").cast(
-            "struct<side:string,run:string,vendor:string,file:string,row:bigint>"
-        )
+        F.struct(F.lit(side), RUN, f"{side}_vendor", f"{side}_file", f"{side}_row").cast(_END)
         for side in _SIDES
     )
     wanted = reviews.select("review_id", "same_person", F.inline(F.array(*ends)).alias("side", *LINEAGE_KEY))
-    found = attach(wanted, distinct_records(bronze, *_COMPARED), LINEAGE_KEY, "inner")
-    found = normalize_relationships(normalize_dates(found, config), config).withColumn("record", _comparable())
+    found = skewed_join(wanted, distinct_records(bronze, *_COMPARED), LINEAGE_KEY, "inner")
+    found = normalize_relationships(normalize_dates(found, config), config)
     sides = (F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in _SIDES)
-    pairs = found.groupBy("review_id", "same_person").agg(*sides).dropna(subset=list(_SIDES))
-    return pairs.withColumns(_agreement(F.col("left"), F.col("right"))).drop(*_SIDES)
+    pairs = found.withColumn("record", _comparable_record()).groupBy("review_id", "same_person").agg(*sides)
+    return pairs.dropna(subset=list(_SIDES)).withColumns(_agreement()).drop(*_SIDES)
 
 
-def _comparable() -> Column:
+def with_verdict(pairs: DataFrame, probability: Column) -> DataFrame:
+    """Add a model's `match_probability`, and `is_match` where one person is at least as likely as two."""
+    scored = pairs.withColumn("match_probability", probability)
+    return scored.withColumn("is_match", F.col("match_probability") >= 0.5)
+
+
+def _comparable_record() -> Column:
     def text(name: str) -> Column:
-        return F.when(~is_blank(name), F.coalesce(F.nullif(normalize_name(name), F.lit("")), as_code(name)))
+        return F.nullif(comparable_name(name), F.lit(""))
 
     def identifier(name: str) -> Column:
         # Stand-ins such as a row of zeros or a word have no other digit.
         return F.when(F.col(name).rlike("[1-9]"), F.col(name))
 
-    values = {
-        "first": text("first_name_raw"),
-        "last": text("last_name_raw"),
-        "dob": F.col("dob_norm"),
-        "street": text("address_line1"),
-        "zip": F.regexp_substr("zip", F.lit("[1-9][0-9]*")),
-        "relationship": F.nullif("relationship_norm", F.lit(OTHER_RELATIONSHIP)),
-        "vendor": F.col(VENDOR),
-        "person_id": identifier("person_id_raw"),
-        "ssn_hash": identifier("ssn_hash_raw"),
+    return F.struct(
+        text("first_name_raw").alias("first"),
+        text("last_name_raw").alias("last"),
+        F.col("dob_norm").alias("dob"),
+        text("address_line1").alias("street"),
+        F.regexp_substr("zip", F.lit("[1-9][0-9]*")).alias("zip"),
+        F.nullif("relationship_norm", F.lit(OTHER_RELATIONSHIP)).alias("relationship"),
+        F.col(VENDOR).alias("vendor"),
+        identifier("person_id_raw").alias("person_id"),
+        identifier("ssn_hash_raw").alias("ssn_hash"),
+    )
+
+
+def _agreement() -> dict[str, Column]:
+    with_day_for_month = F.regexp_replace(F.col("left.dob").cast("string"), r"-(\d\d)-(\d\d)", "-$2-$1")
+    is_date_slip = _is_within("dob", 1) | (with_day_for_month == F.col("right.dob").cast("string"))
+    same_id = F.coalesce(_is_same("ssn_hash"), F.when(_is_same("vendor"), _is_same("person_id")))
+    return {
+        "first_name": _name_level("first"),
+        "last_name": _name_level("last"),
+        "dob": _level(_is_same("dob"), close=is_date_slip),
+        "address": _level(_is_same("street"), close=_is_within("street", 4), same_zip=_is_same("zip")),
+        "relationship": _level(_is_same("relationship")),
+        "identifier": _level(same_id),
     }
-    return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
-def _agreement(left: Column, right: Column) -> dict[str, Column]:
-    def is_same(field: str) -> Column:
-        return left[field] == right[field]
+def _name_level(part: str) -> Column:
+    left, right = F.col("left"), F.col("right")
+    is_exchanged = (left["first"] == right["last"]) & (left["last"] == right["first"])
+    is_shortened = left[part].startswith(right[part]) | right[part].startswith(left[part])
+    return _level(
+        _is_same(part), close=_is_within(part, 1) | is_exchanged, partial=is_shortened | _is_within(part, 2)
+    )
 
-    def is_within(field: str, edits: int) -> Column:
-        return F.levenshtein(left[field].cast("string"), right[field].cast("string"), edits) >= 0
 
-    def levels(same: Column, **between: Column) -> Column:
-        return first_level({"same": same, **between, "different": ~same})
+def _level(same: Column, **between: Column) -> Column:
+    return first_level({"same": same, **between, "different": ~same})
 
-    def name(field: str) -> Column:
-        is_exchanged = (left["first"] == right["last"]) & (left["last"] == right["first"])
-        is_part = left[field].startswith(right[field]) | right[field].startswith(left[field])
-        return levels(is_same(field), close=is_within(field, 1) | is_exchanged, partial=is_part | is_within(field, 2))
 
-    day_for_month = (F.month(left.dob) == F.day(right.dob)) & (F.day(left.dob) == F.month(right.dob))
-    same_id = F.coalesce(is_same("ssn_hash"), F.when(is_same("vendor"), is_same("person_id")))
-    return {
-        "first_name": name("first"),
-        "last_name": name("last"),
-        "dob": levels(is_same("dob"), close=is_within("dob", 1) | (day_for_month & (F.year(left.dob) == F.year(right.dob)))),
-        "address": levels(is_same("street"), close=is_within("street", 4), same_zip=is_same("zip")),
-        "relationship": levels(is_same("relationship")),
-        "identifier": levels(same_id),
-    }
+def _is_same(part: str) -> Column:
+    return F.col("left")[part] == F.col("right")[part]
+
+
+def _is_within(part: str, edits: int) -> Column:
+    return F.levenshtein(F.col("left")[part].cast("string"), F.col("right")[part].cast("string"), edits) >= 0

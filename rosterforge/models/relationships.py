@@ -7,11 +7,12 @@ from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.dates import age_in_years
 from rosterforge.functions.text import is_blank, strip
 from rosterforge.models.classifier import Classifier, first_level, recall_by_class
-from rosterforge.operators.groups import attach, distinct_records
+from rosterforge.operators.copies import distinct_records
 from rosterforge.operators.linkage import MAX_TIES
 from rosterforge.operators.silver import normalize_dates, normalize_relationships
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import skewed_join
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, RELATIONSHIPS, ROW
-from rosterforge.scratch import materialize
 from rosterforge.sinks.formats import save_table
 
 # Each piece of evidence is a number, cut into bands that end below these bounds.
@@ -23,9 +24,8 @@ _BANDS = {
     "years_below_head": (8, 17),
     "family_size": (2, 3),
 }
-RELATIONSHIP_CLASSIFIER = Classifier(
-    {name: (*(f"below_{bound}" for bound in bounds), "more") for name, bounds in _BANDS.items()}, RELATIONSHIPS
-)
+_LEVELS = {name: [*(f"below_{bound}" for bound in bounds), "more"] for name, bounds in _BANDS.items()}
+RELATIONSHIP_CLASSIFIER = Classifier(_LEVELS, classes=RELATIONSHIPS)
 
 
 def impute_relationships(
@@ -36,7 +36,8 @@ def impute_relationships(
     Writes the model to `folder/model` and its recall on held-out families to `folder/quality`.
     """
     records = materialize(family_evidence(bronze, config, policy))
-    RELATIONSHIP_CLASSIFIER.train(records.where(F.col("split") == "train"), "relationship_norm", f"{folder}/model")
+    known = records.where(F.col("split") == "train")
+    RELATIONSHIP_CLASSIFIER.train(known, "relationship_norm", f"{folder}/model")
     confidence = F.array_max("probabilities")
     likeliest = F.lit(list(RELATIONSHIPS))[F.array_position("probabilities", confidence) - 1]
     predicted = RELATIONSHIP_CLASSIFIER.predict(records, f"{folder}/model").select(
@@ -52,14 +53,17 @@ def impute_relationships(
     return predicted
 
 
-def family_evidence(bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY) -> DataFrame:
+def family_evidence(
+    bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each record's `split`, its label and its evidence, none of which comes from a relationship code."""
     columns = ("subscriber_id_raw", "person_id_raw", "dependent_seq_raw", "dob_raw", "relationship_raw")
     records = normalize_relationships(normalize_dates(distinct_records(bronze, *columns), config), config)
     records = records.withColumn("years", age_in_years("dob_norm", policy.as_of))
 
     family = ("subscriber_id_raw", *FILE_KEY)
-    families = records.where(~is_blank("subscriber_id_raw")).groupBy(*family).agg(
+    in_families = records.where(~is_blank("subscriber_id_raw"))
+    families = in_families.groupBy(*family).agg(
         F.count("*").alias("size"),
         F.min(ROW).alias("head_row"),
         F.max(ROW).alias("last_row"),
@@ -78,7 +82,7 @@ def family_evidence(bronze: DataFrame, config: FeedConfig, policy: EligibilityPo
     # Whole families are held out, in all runs, so that the model is tested on people it has never seen.
     is_held_out = F.sha2(F.coalesce("subscriber_id_raw", F.lit("")), 256) < "3"
     split = F.when(~F.col("relationship_norm").isin(*RELATIONSHIPS), "unknown").when(is_held_out, "test")
-    return attach(records, families, family).select(
+    return skewed_join(records, families, family).select(
         *LINEAGE_KEY,
         split.otherwise("train").alias("split"),
         "relationship_norm",

@@ -7,32 +7,37 @@ from rosterforge.config import FeedConfig
 from rosterforge.functions.dates import parse_date
 from rosterforge.functions.expressions import vendor_value
 from rosterforge.functions.text import is_blank
-from rosterforge.operators.groups import attach, distinct_records
+from rosterforge.operators.copies import count_records, distinct_records
 from rosterforge.operators.silver import normalize_dates
+from rosterforge.scale.joins import skewed_join
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, VENDOR
 
 
 def date_format_shift(bronze: DataFrame, config: FeedConfig) -> DataFrame:
     """The files in which another vendor's date format parses more records than the configured one."""
-    tallies = [
-        F.struct(F.lit(name).alias("format"), F.count(reading).alias("parsed"))
-        for name, reading in _readings(config).items()
-    ]
-    files = distinct_records(bronze, "dob_raw").groupBy(*FILE_KEY).agg(
-        F.count("*").alias("records"),
+    readings = _readings(config)
+    parses = F.array(*(reading.isNotNull().cast("long") for reading in readings.values()))
+    kinds = count_records(bronze.withColumn("parses", parses), *FILE_KEY, "parses")
+    tallies = (
+        F.struct(F.lit(date_format), F.sum(F.col("parses")[at] * F.col("records")))
+        for at, date_format in enumerate(readings)
+    )
+    files = kinds.groupBy(*FILE_KEY).agg(
+        F.sum("records").alias("records"),
         F.array(*tallies).cast("array<struct<format:string,parsed:bigint>>").alias("tallies"),
     )
     configured = vendor_value(config.dob_formats)
     best_parsed = F.array_max("tallies.parsed")
     best = F.get(F.filter("tallies", lambda tally: tally.parsed == best_parsed), 0)
-    return files.select(
+    compared = files.select(
         *FILE_KEY,
         "records",
         configured.alias("configured_format"),
         F.coalesce(F.map_from_entries("tallies")[configured], F.lit(0)).alias("configured_parsed"),
         best["format"].alias("best_format"),
         best_parsed.alias("best_parsed"),
-    ).where(F.col("best_parsed") > F.col("configured_parsed"))
+    )
+    return compared.where(F.col("best_parsed") > F.col("configured_parsed"))
 
 
 def dob_repair_candidates(bronze: DataFrame, config: FeedConfig) -> DataFrame:
@@ -52,12 +57,16 @@ def dob_repair_candidates(bronze: DataFrame, config: FeedConfig) -> DataFrame:
     undated = distinct_records(dated.where(F.isnull("dob_norm")), "dob_raw", "person_id_raw")
     readings = F.array(*_readings(config).values()).cast("array<date>")
     from_text = F.when(F.array_min(readings) == F.array_max(readings), F.array_min(readings))
-    basis = F.when(F.isnotnull("from_text"), "other_format").when(F.isnotnull("from_person"), "same_person_id")
-    return attach(undated.withColumn("from_text", from_text), unambiguous, person).select(
+    basis = (
+        F.when(F.isnotnull("from_text"), "other_format")
+        .when(F.isnotnull("from_person"), "same_person_id")
+        .otherwise("none")
+    )
+    return skewed_join(undated.withColumn("from_text", from_text), unambiguous, person).select(
         *LINEAGE_KEY,
         "dob_raw",
         F.coalesce("from_text", "from_person").alias("proposed_dob"),
-        basis.otherwise("none").alias("basis"),
+        basis.alias("basis"),
     )
 
 

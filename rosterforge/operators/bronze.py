@@ -1,4 +1,4 @@
-"""From source records to the raw table (bronze) and its payloads.
+"""From source records (see `sources.records`) to the raw table, bronze, and its payloads.
 
 Raw means untouched: fields are renamed and a split birth date is joined, but nothing is trimmed, recased
 or parsed. Every step is a projection, and one plan serves all vendors.
@@ -8,30 +8,30 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from rosterforge.config import FeedConfig, Run
+from rosterforge.config import FeedConfig, FeedSpec, Run
 from rosterforge.functions.dates import join_date_parts
 from rosterforge.functions.documents import parse_object, value_at
 from rosterforge.functions.expressions import once, vendor_case, vendor_value
-from rosterforge.schemas import MAPPED_COLUMNS, RUN, VENDOR
+from rosterforge.schemas import MAPPED_COLUMNS, RUN, TEXT, VENDOR
+
+# In a column's metadata, the extra field that it was promoted from.
+_PROMOTED_FROM = "promoted_from"
 
 
 def stage_records(records: DataFrame, config: FeedConfig, run: Run) -> DataFrame:
     """Give source records all columns of bronze and of the payload table."""
-    return add_lineage(map_records(records, config), run)
-
-
-def map_records(records: DataFrame, config: FeedConfig) -> DataFrame:
-    """Add everything that follows from a record and its feed alone."""
     records = hash_records(capture_payload(records, config))
-    return capture_extra_fields(map_columns(records, config), config)
+    records = capture_extra_fields(map_columns(records, config), config)
+    return add_lineage(records, run)
 
 
 def capture_payload(records: DataFrame, config: FeedConfig) -> DataFrame:
     """Add `raw_payload_json`: a JSON line as it was sent, even if malformed; other records as an object."""
     is_json = F.col(VENDOR).isin(config.vendors("jsonl"))
-    return records.withColumn("raw_payload_json", F.when(is_json, F.col("text")).otherwise(F.to_json("fields")))
+    payload = F.when(is_json, F.col("text")).otherwise(F.to_json("fields"))
+    return records.withColumn("raw_payload_json", payload)
 
 
 def hash_records(records: DataFrame) -> DataFrame:
@@ -46,49 +46,38 @@ def hash_records(records: DataFrame) -> DataFrame:
 def assemble_split_date(records: DataFrame, config: FeedConfig) -> DataFrame:
     """Add `assembled_dob`, the birth date that a JSON feed sends as year, month and day."""
     parts = {feed.source_vendor: feed.dob_fields for feed in config.feeds if feed.is_json}
-    assembled = vendor_case(parts, lambda names: join_date_parts(*map(_json_field, names)), "string")
+    assembled = vendor_case(parts, lambda names: join_date_parts(*map(_sent_value, names)), "string")
     return records.withColumn("assembled_dob", assembled)
 
 
+def json_field(name: str) -> Column:
+    """The (dotted) field of a JSON record, which after `assemble_split_date` has the field `dob_raw`."""
+    return F.coalesce("assembled_dob", _sent_value(name)) if name == "dob_raw" else _sent_value(name)
+
+
 def map_columns(records: DataFrame, config: FeedConfig) -> DataFrame:
     """Add the content columns: the feed's plan type and provider, and the vendor's fields renamed.
 
     A column takes the first value among its mapped field, a field of its own name and its fallbacks.
     """
-    is_json = F.col(VENDOR).isin(config.vendors("jsonl"))
-    columns = {
-        name: F.when(is_json, _from_json_record(name, config)).otherwise(_from_table_record(name, config))
-        for name in MAPPED_COLUMNS
-    }
+    json_feeds = {feed.source_vendor: _candidates(feed, config) for feed in config.feeds if feed.is_json}
+    table_feeds = {feed.source_vendor: _candidates(feed, config) for feed in config.feeds if not feed.is_json}
+    from_json = vendor_case(json_feeds, _first_json_values, "array<string>")
+    from_table = F.transform(vendor_value(table_feeds, "array<array<string>>"), _first_table_value)
+    mapped = assemble_split_date(records, config).withColumn("values", F.coalesce(from_json, from_table))
+
+    columns = {name: F.col("values")[at] for at, name in enumerate(MAPPED_COLUMNS)}
     columns["plan_type"] = vendor_value({feed.source_vendor: feed.plan_type for feed in config.feeds})
     columns["provider"] = vendor_value({feed.source_vendor: feed.provider for feed in config.feeds})
-    return assemble_split_date(records, config).withColumns(columns).drop("assembled_dob")
-
-
-def _from_json_record(column: str, config: FeedConfig) -> Column:
-    mapped = {f.source_vendor: f.columns[column] for f in config.feeds if f.is_json and column in f.columns}
-    assembled = [F.col("assembled_dob")] if column == "dob_raw" else []
-    others = map(_json_field, (column, *config.fallbacks.get(column, ())))
-    return F.coalesce(vendor_case(mapped, _json_field, "string"), *assembled, *others)
-
-
-def _from_table_record(column: str, config: FeedConfig) -> Column:
-    fields = F.col("fields")
-    mapped = vendor_value({feed.source_vendor: feed.columns.get(column) for feed in config.feeds})
-    return F.coalesce(*(fields[name] for name in (mapped, column, *config.fallbacks.get(column, ()))))
-
-
-@cache
-def _json_field(name: str) -> Column:
-    return value_at(F.col("document"), name.split("."))
+    return mapped.withColumns(columns).drop("assembled_dob", "values")
 
 
 def capture_extra_fields(records: DataFrame, config: FeedConfig) -> DataFrame:
     """Add the fields that no column takes: as the map `extra_fields` and as JSON in `extra_payload`."""
     taken = {feed.source_vendor: [*feed.used_fields, *MAPPED_COLUMNS] for feed in config.feeds}
     extra = once(
-        vendor_value(taken, "array<string>"),
-        lambda names: F.map_filter("fields", lambda name, _: ~F.array_contains(names, name)),
+        F.array_except(F.map_keys("fields"), vendor_value(taken, "array<string>")),
+        lambda names: F.map_from_arrays(names, _table_values(names)),
     )
     as_json = F.when(F.size("extra_fields") > 0, F.to_json("extra_fields"))
     return records.withColumn("extra_fields", extra).withColumn("extra_payload", as_json)
@@ -108,4 +97,43 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def extra_field(field: str, data_type: str = "string") -> Column:
     """A field of a stored `extra_payload`. As a `variant` it is null only if the field was not sent."""
-    return value_at(parse_object(F.col("extra_payload")), [field], data_type)
+    return value_at(parse_object("extra_payload"), [field], data_type)
+
+
+def with_promoted_column(schema: StructType, field: str, column: str) -> StructType:
+    """A bronze schema with a last column for an extra field; the schema remembers which field that is."""
+    others = [other for other in schema if other.name != column]
+    return StructType([*others, StructField(column, TEXT, metadata={_PROMOTED_FROM: field})])
+
+
+def fill_promoted_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Fill the schema's promoted columns, if it has any, from `extra_payload`."""
+    for column in schema:
+        if _PROMOTED_FROM in column.metadata:
+            rows = rows.withColumn(column.name, extra_field(column.metadata[_PROMOTED_FROM]))
+    return rows
+
+
+def _candidates(feed: FeedSpec, config: FeedConfig) -> tuple[tuple[str, ...], ...]:
+    """For each mapped column, the fields that may hold its value, best first."""
+    return tuple(
+        tuple(dict.fromkeys([feed.columns.get(name, name), name, *config.fallbacks.get(name, ())]))
+        for name in MAPPED_COLUMNS
+    )
+
+
+@cache
+def _first_json_values(candidates: tuple[tuple[str, ...], ...]) -> Column:
+    return F.array(*(F.coalesce(*map(json_field, names)) for names in candidates))
+
+
+def _first_table_value(names: Column) -> Column:
+    return F.get(F.array_compact(_table_values(names)), 0)
+
+
+def _table_values(names: Column) -> Column:
+    return F.transform(names, lambda name: F.col("fields")[name])
+
+
+def _sent_value(name: str) -> Column:
+    return value_at(F.col("document"), name.split("."))

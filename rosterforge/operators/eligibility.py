@@ -1,4 +1,4 @@
-"""The eligibility rules. Each run is judged alone, and a record's outcome is the first of these to apply:
+"""Accept or reject every record. Each run is judged alone, and an outcome is the first of these to apply:
 
 1. `DUPLICATE_RECORD`: an earlier record has the same content.
 2. `MISSING_REQUIRED`, `INVALID_DOB`, `UNKNOWN_RELATIONSHIP`: a required field is blank or unusable.
@@ -8,156 +8,72 @@
 6. `NO_MEDICAL`: the member is left without a medical plan.
 7. `ACCEPTED`.
 
-Rules 1 and 5 compare records within groups that can be huge. They only ever keep a group's first record,
-which tasks can do before the shuffle; the losers learn their outcome through their own lineage key.
+Records affect each other only as repeats or as one member's, and either way they bear the same name in the
+same run. So one shuffle on that name is all the rules need. A name with too many records for one task, such
+as a placeholder's, is first judged in salted parts, and only each part's survivors meet in that shuffle.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
-from rosterforge.functions.text import as_code, is_blank
-from rosterforge.operators.groups import distinct_records, first_per_group, number_within, stack
-from rosterforge.operators.identity import resolve_members
-from rosterforge.operators.silver import normalize_dates, normalize_relationships
-from rosterforge.schemas import CONTENT_COLUMNS, LINEAGE_KEY, MEMBER, POSITION, RELATIONSHIPS, RUN
-
-DUPLICATE_RECORD = "DUPLICATE_RECORD"
-MISSING_REQUIRED = "MISSING_REQUIRED"
-INVALID_DOB = "INVALID_DOB"
-UNKNOWN_RELATIONSHIP = "UNKNOWN_RELATIONSHIP"
-INACTIVE = "INACTIVE"
-UNDER_18 = "UNDER_18"
-PLAN_CONFLICT = "PLAN_CONFLICT"
-NO_MEDICAL = "NO_MEDICAL"
-ACCEPTED = "ACCEPTED"
-
-REQUIRED_FIELDS = ("first_name_raw", "last_name_raw", "dob_raw", "relationship_raw", "subscriber_id_raw")
-KEPT_POSITION = ("kept_vendor", "kept_file", "kept_row")
+from rosterforge.operators import rules
+from rosterforge.operators.copies import content_digest, without_copies
+from rosterforge.operators.identity import name_in_run, resolve_members
+from rosterforge.operators.rules import ACCEPTED, PEERS
+from rosterforge.operators.silver import normalize_relationships
+from rosterforge.scale.groups import salt, split_hot_groups
+from rosterforge.schemas import LINEAGE_KEY, MEMBER, RUN
 
 
 def judge_records(
     bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every record once, with its normalized values, its member and its `outcome`."""
-    originals = drop_repeated_content(bronze)
-    plans = require_medical(resolve_plan_conflicts(screen_records(originals, config, policy)))
-    marked = originals.select(*LINEAGE_KEY, F.lit(True).alias("is_original"))
-    decided = plans.select(*LINEAGE_KEY, F.col("outcome").alias("plan_outcome"))
-    evidence = stack([bronze, marked, decided])
-    # Sorting on the key is fastest with its most varied column in front.
-    records = evidence.groupBy(*reversed(LINEAGE_KEY)).agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in evidence.columns if name not in LINEAGE_KEY)
-    )
-    is_repeat = F.when(F.isnull("is_original"), DUPLICATE_RECORD)
-    outcome = F.coalesce(is_repeat, "outcome", "plan_outcome", F.lit(PLAN_CONFLICT))
-    judged = screen_records(records, config, policy).withColumn("outcome", outcome)
-    return judged.drop("is_original", "plan_outcome")
+    """Every record once, with its normalized values, its member and its `outcome`.
+
+    A member's accepted records come out together, so a window over `rules.MEMBER_IN_RUN` needs no shuffle.
+    """
+    rows = bronze.withColumns({"content": content_digest(), "outcome": F.lit(None).cast("string")})
+    ordinary, hot = split_hot_groups(rows, name_in_run())
+    records = ordinary.withColumn(PEERS, name_in_run())
+    if hot is not None:
+        records = records.union(_judge_in_parts(hot, config, policy).select(records.columns))
+    judged = rules.require_medical(_judge_among_peers(records, config, policy))
+    return judged.withColumn("outcome", F.coalesce("outcome", F.lit(ACCEPTED))).drop("content")
 
 
 def accepted_records(
     bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The accepted rows of `judge_records`, without the shuffle that accounts for all the others."""
-    screened = screen_records(drop_repeated_content(bronze), config, policy)
-    return only(require_medical(resolve_plan_conflicts(screened)), ACCEPTED)
-
-
-def only(judged: DataFrame, outcome: str) -> DataFrame:
-    return judged.where(F.col("outcome") == outcome)
-
-
-def drop_repeated_content(bronze: DataFrame) -> DataFrame:
-    """Keep the first record of each content in a run, which also removes stored copies."""
-    # The hash decides nothing; in front of the sort key, it spares nearly all comparisons of text.
-    hashed = bronze.withColumn("_content_hash", F.xxhash64(RUN, *CONTENT_COLUMNS))
-    return first_per_group(hashed, ["_content_hash", RUN, *CONTENT_COLUMNS], POSITION).drop("_content_hash")
-
-
-def screen_records(records: DataFrame, config: FeedConfig, policy: EligibilityPolicy) -> DataFrame:
-    """Apply the rules that look at one record alone. `outcome` stays null for records that pass them."""
-    normalized = normalize_relationships(resolve_members(records, config), config)
-    return filter_adults(filter_active(check_required_fields(normalized), policy), policy)
-
-
-def check_required_fields(records: DataFrame) -> DataFrame:
-    """Reject standing records that lack a required field or hold an unusable value in one."""
-    missing = F.when(reduce(or_, map(is_blank, REQUIRED_FIELDS)), MISSING_REQUIRED)
-    return _reject(records, missing, *_unusable_values().values())
-
-
-def filter_active(records: DataFrame, policy: EligibilityPolicy) -> DataFrame:
-    """Add `is_active` (null if the status is unknown) and reject standing records where it is false."""
-    return _reject(records.withColumn("is_active", is_active(policy)), F.when(~F.col("is_active"), INACTIVE))
-
-
-def filter_adults(records: DataFrame, policy: EligibilityPolicy) -> DataFrame:
-    """Reject standing records of people who are below the minimum age on the as-of date."""
-    latest_birth = F.add_months(F.lit(policy.as_of), -12 * policy.min_age)
-    return _reject(records, F.when(F.col("dob_norm") > latest_birth, UNDER_18))
-
-
-def resolve_plan_conflicts(screened: DataFrame) -> DataFrame:
-    """Of the standing records, keep the first for each member and plan type."""
-    return first_per_group(screened.where(F.isnull("outcome")), [MEMBER, RUN, "plan_type"], POSITION)
-
-
-def require_medical(plans: DataFrame) -> DataFrame:
-    """Accept the plans of members who have a medical one. A member has one row per plan type here."""
-    has_medical = F.bool_or(F.col("plan_type") == "medical").over(Window.partitionBy(MEMBER, RUN))
-    return plans.withColumn("outcome", F.when(has_medical, ACCEPTED).otherwise(NO_MEDICAL))
-
-
-def is_active(policy: EligibilityPolicy) -> Column:
-    """What `is_active_raw` means; null for a word that the policy does not know."""
-    word = as_code("is_active_raw")
-    return F.when(word.isin(*policy.active_words), True).when(word.isin(*policy.inactive_words), False)
-
+    """The accepted rows of `judge_records`: at most one per run, member and plan type."""
+    return with_outcome(judge_records(bronze, config, policy), ACCEPTED)
 
-def content_digest() -> Column:
-    """The SHA-256 of the content columns: 32 bytes to shuffle in place of all eighteen values."""
-    return F.unhex(F.sha2(F.to_json(F.array(*CONTENT_COLUMNS)), 256))
 
+def with_outcome(judged: DataFrame, *outcomes: str) -> DataFrame:
+    """The judged records that have one of these outcomes."""
+    return judged.where(F.col("outcome").isin(*outcomes))
 
-def dedupe_records(bronze: DataFrame) -> DataFrame:
-    """Number the records that share a content within a run, and point each to the one that is kept."""
-    records = distinct_records(bronze.withColumn("content", content_digest()), "content")
-    return number_within(records, ["content", RUN], POSITION).select(
-        *LINEAGE_KEY,
-        F.col("row_no").alias("occurrence"),
-        F.col("group_rows").alias("occurrences"),
-        (F.col("row_no") > 1).alias("is_duplicate"),
-        *(F.col("group_first")[name].alias(kept) for name, kept in zip(POSITION, KEPT_POSITION)),
-    )
 
+def _judge_among_peers(records: DataFrame, config: FeedConfig, policy: EligibilityPolicy) -> DataFrame:
+    """Rules 1 to 5, after one shuffle."""
+    records = rules.reject_repeats(records.repartition(PEERS))
+    records = normalize_relationships(resolve_members(records, config), config)
+    records = rules.check_required_fields(records)
+    records = rules.filter_active(records, policy)
+    records = rules.filter_adults(records, policy)
+    return rules.resolve_plan_conflicts(records)
 
-def required_field_problems(bronze: DataFrame, config: FeedConfig) -> DataFrame:
-    """One row for every faulty required field of every record, so that a vendor can fix all at once."""
-    records = distinct_records(bronze, *REQUIRED_FIELDS)
-    records = normalize_relationships(normalize_dates(records, config), config)
-    unusable = _unusable_values()
-    checks = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(is_blank(name), MISSING_REQUIRED).otherwise(unusable.get(name)).alias("problem"),
-            F.col(name).alias("raw_value"),
-        )
-        for name in REQUIRED_FIELDS
-    )
-    return records.select(*LINEAGE_KEY, F.inline(F.array(*checks))).where(F.isnotnull("problem"))
 
+def _judge_in_parts(rows: DataFrame, config: FeedConfig, policy: EligibilityPolicy) -> DataFrame:
+    """Settle most records of hot names among a part of their peers; to lose there is to lose for good.
 
-def _unusable_values() -> dict[str, Column]:
-    return {
-        "dob_raw": F.when(F.isnull("dob_norm"), INVALID_DOB),
-        "relationship_raw": F.when(~F.col("relationship_norm").isin(*RELATIONSHIPS), UNKNOWN_RELATIONSHIP),
-    }
+    After each step the settled records are spread evenly, so that no group that is left can be large.
+    """
+    records = rules.reject_repeats(without_copies(rows).withColumn(PEERS, salt(rows, *LINEAGE_KEY)))
+    # Each content has one record per part left. These meet now, and so does a part of each member's plans.
+    records = _judge_among_peers(_regroup(records, salt(rows, "content")), config, policy)
+    return _regroup(records, F.xxhash64(MEMBER, RUN))
 
 
-def _reject(records: DataFrame, *reasons: Column) -> DataFrame:
-    """Give the first reason that is not null to each record that has no outcome yet."""
-    earlier = ["outcome"] if "outcome" in records.columns else []
-    return records.withColumn("outcome", F.coalesce(*earlier, *reasons))
+def _regroup(records: DataFrame, peers: Column) -> DataFrame:
+    return records.withColumn(PEERS, F.when(F.isnull("outcome"), peers).otherwise(F.xxhash64(*LINEAGE_KEY)))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy
 from rosterforge.functions.dates import age_in_years
 from rosterforge.functions.text import normalize_name
-from rosterforge.operators.groups import number_within
+from rosterforge.operators.rules import MEMBER_IN_RUN
+from rosterforge.scale.numbering import number_within
 from rosterforge.schemas import ADDRESS_COLUMNS, MEMBER, PLAN_COLUMNS, RELATIONSHIPS, ROSTER, RUN, VENDOR
 
 
@@ -18,20 +19,25 @@ def enrollment_rollup(accepted: DataFrame) -> DataFrame:
     """
     levels = ("plan_type", *PLAN_COLUMNS)
     is_employee, is_medical = F.col("relationship_norm") == "employee", F.col("plan_type") == "medical"
-    marked = accepted.withColumn("ever_employee", F.bool_or(is_employee).over(Window.partitionBy(MEMBER, RUN)))
+    ever_employee = F.bool_or(is_employee).over(Window.partitionBy(*MEMBER_IN_RUN))
+    marked = accepted.withColumn("ever_employee", ever_employee)
     plans = marked.groupBy(RUN, *levels).agg(
         F.count("*").alias("records"),
         F.count_if(is_employee).alias("employee_records"),
         F.count_if(is_medical).alias("people"),
         F.count_if(is_medical & F.col("ever_employee")).alias("employee_people"),
     )
-    is_run_total = F.grouping("plan_type") == 1
+
+    def once_each(across_plan_types: str, within_plan_type: str) -> Column:
+        is_run_total = F.grouping("plan_type") == 1
+        return F.when(is_run_total, F.sum(across_plan_types)).otherwise(F.sum(within_plan_type))
+
     subtotals = [[RUN, *levels[:depth]] for depth in range(len(levels) + 1)]
     rollup = plans.groupingSets(subtotals, RUN, *levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("records").alias("coverages"),
-        F.when(is_run_total, F.sum("people")).otherwise(F.sum("records")).alias("members"),
-        F.when(is_run_total, F.sum("employee_people")).otherwise(F.sum("employee_records")).alias("employees"),
+        once_each("people", "records").alias("members"),
+        once_each("employee_people", "employee_records").alias("employees"),
     )
     return rollup.select(RUN, "depth", *levels, "coverages", "members", "employees")
 
@@ -54,10 +60,11 @@ def employer_census(members: DataFrame, policy: EligibilityPolicy = DEFAULT_POLI
 def employer_rosters(members: DataFrame) -> DataFrame:
     """Number each employer's members family by family: employee, spouse, then dependents by age."""
     place = F.array_position(F.lit(list(RELATIONSHIPS)), F.col("relationship")).alias("place")
-    listed = members.where(F.isnotnull("employer")).select(*(n for n in ROSTER.names if n in members.columns), place)
-    numbered = number_within(listed, [RUN, "employer"], ["family_id", "place", "dob", MEMBER])
-    names = {"row_no": "line_no", "section_no": "family_no", "group_rows": "roster_size"}
-    return numbered.withColumnsRenamed(names).select(*ROSTER.names)
+    numbers = {"row_no": "line_no", "section_no": "family_no", "group_rows": "roster_size"}
+    copied = (name for name in ROSTER.names if name not in numbers.values())
+    listed = members.where(F.isnotnull("employer")).select(*copied, place)
+    numbered = number_within(listed, ["employer", RUN], ["family_id", "place", "dob", MEMBER])
+    return numbered.withColumnsRenamed(numbers).select(*ROSTER.names)
 
 
 def family_problems(unified: DataFrame) -> DataFrame:
@@ -76,14 +83,15 @@ def family_problems(unified: DataFrame) -> DataFrame:
         "dependent_not_younger": F.col("oldest_dependent") <= F.col("oldest_employee"),
     }
     problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in checks.items())))
-    return families.select(RUN, "family_id", F.explode(problems).alias("problem"), "members", "employees", "spouses")
+    problem = F.explode(problems).alias("problem")
+    return families.select(RUN, "family_id", problem, "members", "employees", "spouses")
 
 
 def cross_vendor_conflicts(accepted: DataFrame) -> DataFrame:
     """Where a member's other plans disagree with the medical record on relationship or address."""
     compared = ("relationship_norm", *ADDRESS_COLUMNS)
     is_medical = F.col("plan_type") == "medical"
-    medical = F.max(F.when(is_medical, F.struct(VENDOR, *compared))).over(Window.partitionBy(MEMBER, RUN))
+    medical = F.max(F.when(is_medical, F.struct(VENDOR, *compared))).over(Window.partitionBy(*MEMBER_IN_RUN))
     comparisons = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -99,10 +107,13 @@ def cross_vendor_conflicts(accepted: DataFrame) -> DataFrame:
 
     def comparable(value: str) -> Column:
         normalized = normalize_name(value)
-        return F.nullif(F.when(F.col("column_name") == "zip", normalized[1:5]).otherwise(normalized), F.lit(""))
+        # Some vendors add four digits to a ZIP code's five, which does not make it another place.
+        compared_part = F.when(F.col("column_name") == "zip", normalized.substr(1, 5)).otherwise(normalized)
+        return F.nullif(compared_part, F.lit(""))
 
-    differs = F.when(F.col("medical_value") != F.col("other_value"), comparable("medical_value") != comparable("other_value"))
-    return pairs.where(differs)
+    # Most values are equal as they stand, and these are never normalized.
+    differs = comparable("medical_value") != comparable("other_value")
+    return pairs.where(F.when(F.col("medical_value") != F.col("other_value"), differs))
 
 
 def _is(relationship: str) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.functions.text import employer_id, is_blank
-from rosterforge.operators.eligibility import ACCEPTED, content_digest
-from rosterforge.operators.groups import look_up
+from rosterforge.operators.copies import content_digest
+from rosterforge.operators.rules import ACCEPTED
+from rosterforge.scale.joins import lookup_join
 from rosterforge.schemas import FILE, MEMBER, ROW, RUN, UNIFIED, VENDOR
 
 ABSENT = "ABSENT"
@@ -20,17 +21,20 @@ ABSENT = "ABSENT"
 def run_calendar(bronze: DataFrame, per_vendor: bool = True) -> DataFrame:
     """The runs with rows, numbered, each with its neighbours: those of each vendor, or of the whole table."""
     scope = [VENDOR] if per_vendor else []
-    in_order = Window.partitionBy(*scope).orderBy(RUN)
-    return bronze.select(*scope, RUN).distinct().withColumns(
-        {
-            "run_no": F.row_number().over(in_order),
-            "previous_run_id": F.lag(RUN).over(in_order),
-            "next_run_id": F.lead(RUN).over(in_order),
-        }
+    runs = bronze.groupBy(*scope).agg(F.sort_array(F.collect_set(RUN)).alias("runs"))
+    numbered = runs.select("*", F.posexplode("runs").alias("run_no", RUN))
+    return numbered.select(
+        *scope,
+        RUN,
+        "run_no",
+        F.get("runs", F.col("run_no") - 1).alias("previous_run_id"),
+        F.get("runs", F.col("run_no") + 1).alias("next_run_id"),
     )
 
 
-def run_over_run(snapshots: DataFrame, calendar: DataFrame, subject: Sequence[str], state: Column) -> DataFrame:
+def run_over_run(
+    snapshots: DataFrame, calendar: DataFrame, subject: Sequence[str], state: Column
+) -> DataFrame:
     """Pair the `state` of a subject in each run (`after`) with that in the run before (`before`).
 
     `snapshots` has one row per subject and run. The result has one for every run in which the subject is
@@ -61,10 +65,6 @@ def run_over_run(snapshots: DataFrame, calendar: DataFrame, subject: Sequence[st
     )
 
 
-def _dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    return look_up(rows, calendar, [name for name in (VENDOR, RUN) if name in calendar.columns])
-
-
 def member_changes(unified: DataFrame, bronze: DataFrame) -> DataFrame:
     """The members added, ended or changed from each run of `bronze` to the next."""
     compared = sorted(set(UNIFIED.names) - {MEMBER, RUN, "source_lineage"})
@@ -87,15 +87,23 @@ def coverage_spans(accepted: DataFrame, bronze: DataFrame) -> DataFrame:
     held = _dated(accepted.select(*coverage, RUN), run_calendar(bronze))
     # Along consecutive runs both numbers rise together, so their difference names the stretch.
     stretch = F.col("run_no") - F.row_number().over(Window.partitionBy(*coverage).orderBy("run_no"))
-    spans = held.withColumn("stretch", stretch).groupBy(*coverage, "stretch").agg(
+    stretches = held.withColumn("stretch", stretch)
+    spans = stretches.groupBy(*coverage, "stretch").agg(
         F.min(RUN).alias("first_run_id"),
         F.max(RUN).alias("last_run_id"),
         F.count("*").alias("run_count"),
         F.max_by("next_run_id", "run_no").alias("closed_by_run_id"),
     )
     return spans.select(
-        *(MEMBER, VENDOR, "plan_type", "first_run_id", "last_run_id"),
-        *("plan_id", "plan_tier", "run_count", "closed_by_run_id"),
+        MEMBER,
+        VENDOR,
+        "plan_type",
+        "first_run_id",
+        "last_run_id",
+        "plan_id",
+        "plan_tier",
+        "run_count",
+        "closed_by_run_id",
     )
 
 
@@ -128,9 +136,10 @@ def rejection_transitions(judged: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def roster_drop_alerts(bronze: DataFrame, min_lost: int = 3, max_lost_percent: int = 20) -> DataFrame:
     """The employers who lost at least `min_lost` people, and too large a share, since the run before."""
+    person = ("person_id_raw", VENDOR, "employer")
     listed = bronze.where(~is_blank("group_id_raw") & ~is_blank("person_id_raw"))
-    rosters = listed.select("person_id_raw", VENDOR, employer_id("group_id_raw").alias("employer"), RUN).distinct()
-    pairs = run_over_run(rosters, run_calendar(bronze), ["person_id_raw", VENDOR, "employer"], F.lit(True))
+    rosters = listed.withColumn("employer", employer_id("group_id_raw")).select(*person, RUN).distinct()
+    pairs = run_over_run(rosters, run_calendar(bronze), person, F.lit(True))
     sizes = pairs.groupBy(VENDOR, "employer", RUN).agg(
         F.count("before").alias("previous_persons"),
         F.count("after").alias("persons"),
@@ -138,3 +147,7 @@ def roster_drop_alerts(bronze: DataFrame, min_lost: int = 3, max_lost_percent: i
     )
     lost = F.col("lost_persons")
     return sizes.where((lost >= min_lost) & (lost * 100 > F.col("previous_persons") * max_lost_percent))
+
+
+def _dated(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    return lookup_join(rows, calendar, [name for name in (VENDOR, RUN) if name in calendar.columns])

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
-from rosterforge.functions.text import as_code, is_blank
-from rosterforge.operators.silver import normalize_dates, normalize_names
-from rosterforge.schemas import IDENTITY_COLUMNS, MEMBER, VENDOR
+from rosterforge.functions.text import comparable_name, is_blank
+from rosterforge.operators.silver import normalize_dates
+from rosterforge.schemas import IDENTITY_COLUMNS, MEMBER, RUN, VENDOR
 
 IDENTITY_INPUTS = (VENDOR, "first_name_raw", "last_name_raw", "dob_raw")
 
@@ -26,16 +26,17 @@ def family_id() -> Column:
     return F.when(~is_blank("subscriber_id_raw"), F.concat(VENDOR, F.lit(":"), "subscriber_id_raw"))
 
 
-def identity_name(name: str) -> Column:
-    """The normalized `first_name` or `last_name`. One without any ASCII letter or digit stands for itself."""
-    normalized = F.col(f"{name}_norm")
-    return F.when(normalized != "", normalized).otherwise(as_code(f"{name}_raw"))
+def name_in_run() -> Column:
+    """A hash of a record's run and names. It is equal for one member's records and for repeated content."""
+    return F.xxhash64(RUN, comparable_name("first_name_raw"), comparable_name("last_name_raw"))
 
 
 def resolve_members(rows: DataFrame, config: FeedConfig) -> DataFrame:
     """Add the identity columns and the member id; null without both names and a valid birth date."""
-    names = {f"identity_{part}": F.when(_has_member(), identity_name(f"{part}_name")) for part in ("first", "last")}
-    identified = normalize_dates(normalize_names(rows), config).withColumns(names)
+    names = {"identity_first": "first_name_raw", "identity_last": "last_name_raw"}
+    named = rows.withColumns({name: comparable_name(raw) for name, raw in names.items()})
+    dated = normalize_dates(named, config)
+    identified = dated.withColumns({name: F.when(_has_member(), F.col(name)) for name in names})
     return identified.withColumn(MEMBER, F.sha2(identity_text(), 256))
 
 

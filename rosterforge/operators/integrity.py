@@ -1,84 +1,16 @@
-"""Do the layers hold what they should: the same records, under their declared constraints?"""
+"""Do the layers hold the same records, and do these say the same as their payloads?"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterforge.errors import IntegrityError
 from rosterforge.functions.documents import parse_object, value_at
-from rosterforge.functions.expressions import total
-from rosterforge.operators.groups import distinct_records, stack
-from rosterforge.operators.manifest import SUCCESS, stored_file_counts
-from rosterforge.schemas import (
-    FILE_KEY,
-    LINEAGE_KEY,
-    OTHER_RELATIONSHIP,
-    PLAN_TYPES,
-    RELATIONSHIPS,
-    ROW,
-    RUN,
-    UNIFIED,
-    VENDOR,
-)
-
-
-@dataclass(frozen=True)
-class Constraints:
-    """What a layer's files cannot enforce themselves: columns without nulls, allowed values and a key."""
-
-    layer: str
-    required: Sequence[str] = ()
-    allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    unique_lineage: bool = False
-
-
-BRONZE_CONSTRAINTS = Constraints(
-    "bronze",
-    required=(*LINEAGE_KEY, "ingested_at", "record_hash_raw", "plan_type", "provider"),
-    allowed={"plan_type": PLAN_TYPES},
-    unique_lineage=True,
-)
-PAYLOAD_CONSTRAINTS = Constraints(
-    "payload", required=(*LINEAGE_KEY, "ingested_at", "raw_payload_json"), unique_lineage=True
-)
-SILVER_CONSTRAINTS = Constraints(
-    "silver",
-    required=("first_name_norm", "last_name_norm", "dob_norm"),
-    allowed={"relationship_norm": RELATIONSHIPS},
-)
-UNIFIED_CONSTRAINTS = Constraints(
-    "unified", required=UNIFIED.names[:6], allowed={"relationship": RELATIONSHIPS}
-)
-
-
-def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
-    """One row per constraint with its number of violations, all counted in a single pass."""
-    violations = {("not_null", name): F.count_if(F.isnull(name)) for name in constraints.required}
-    for name, values in constraints.allowed.items():
-        violations["enum", name] = F.count_if(~F.col(name).isin(*values))
-    if constraints.unique_lineage:
-        violations["unique", "lineage_key"] = F.count("*") - F.count_distinct(F.struct(*LINEAGE_KEY))
-    results = (
-        F.struct(
-            F.lit(constraints.layer).alias("layer"),
-            F.lit(rule).alias("rule"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("rows_checked"),
-            count.alias("violations"),
-        )
-        for (rule, name), count in violations.items()
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def enforce_constraints(rows: DataFrame, constraints: Constraints) -> None:
-    """Raise `IntegrityError` if any constraint is violated."""
-    broken = check_constraints(rows, constraints).where(F.col("violations") > 0).collect()
-    if broken:
-        details = ", ".join(f"{row.rule} on {row.column_name} ({row.violations} rows)" for row in broken)
-        raise IntegrityError(f"The {constraints.layer} table violates {details}")
+from rosterforge.functions.expressions import total, vendor_case
+from rosterforge.operators.copies import count_records, distinct_records
+from rosterforge.operators.manifest import SUCCESS
+from rosterforge.scale.joins import stack
+from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, OTHER_RELATIONSHIP, RECORD_KEY, ROW, RUN, VENDOR
 
 
 def layer_counts(
@@ -86,8 +18,10 @@ def layer_counts(
 ) -> DataFrame:
     """The rows of each layer, bronze's records, and as `joined_rows` the bronze rows that have a payload."""
     one = F.lit(1)
-    sides = [bronze.select(*LINEAGE_KEY, one.alias("bronze")), payloads.select(*LINEAGE_KEY, one.alias("payload"))]
-    records = stack(sides).groupBy(*LINEAGE_KEY).agg(
+    raw = bronze.select(*LINEAGE_KEY, one.alias("bronze"))
+    kept = payloads.select(*LINEAGE_KEY, one.alias("payload"))
+    both = stack([raw, kept])
+    records = both.groupBy(*LINEAGE_KEY).agg(
         F.count("bronze").alias("bronze_rows"),
         F.max("bronze").alias("bronze_records"),
         F.count("payload").alias("payload_rows"),
@@ -98,18 +32,29 @@ def layer_counts(
     return counted.groupBy(*by).agg(*map(total, counts))
 
 
-def latest_run(table: DataFrame) -> DataFrame:
+def latest_run(rows: DataFrame) -> DataFrame:
     """One row with the greatest run id; null for an empty table."""
-    return table.agg(F.max(RUN).alias(RUN))
+    return rows.agg(F.max(RUN).alias(RUN))
 
 
-def validate_layers(bronze: DataFrame, payloads: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per run, the layers' counts, and whether they are all equal and above 0."""
-    counts = layer_counts(bronze, payloads, silver).withColumnRenamed("bronze_rows", "raw_rows")
-    return counts.withColumn("passed", _counts_agree(counts)).drop("bronze_records")
+def validate_runs(
+    bronze: DataFrame, payloads: DataFrame, silver: DataFrame, run_id: str | None = None
+) -> DataFrame:
+    """The layers' counts for one run, or for each, and whether they are all equal and above 0.
 
+    `is_latest` marks the greatest run in silver.
+    """
+    in_scope = F.lit(True) if run_id is None else F.col(RUN) == run_id
+    counts = layer_counts(bronze.where(in_scope), payloads.where(in_scope), silver.where(in_scope))
+    counts = counts.withColumnRenamed("bronze_rows", "raw_rows").drop("bronze_records")
+    report = counts.withColumn("passed", _counts_agree(counts))
+    latest = latest_run(silver).withColumn("is_latest", F.lit(True))
+    return report.join(latest, RUN, "left").fillna({"is_latest": False})
 
-def summarize_load(manifest: DataFrame, bronze: DataFrame, payloads: DataFrame, silver: DataFrame) -> DataFrame:
+
+def summarize_load(
+    manifest: DataFrame, bronze: DataFrame, payloads: DataFrame, silver: DataFrame
+) -> DataFrame:
     """Per run and vendor, what the manifest announced, what the layers hold, and whether all agree."""
     keys = (RUN, VENDOR)
     files = manifest.groupBy(*keys).agg(
@@ -126,28 +71,24 @@ def summarize_load(manifest: DataFrame, bronze: DataFrame, payloads: DataFrame,
     return summary.withColumn("passed", _counts_agree(summary))
 
 
-def _counts_agree(counts: DataFrame) -> Column:
-    names = [name for name in counts.columns if name.endswith("_rows")]
-    return (F.least(*names) == F.greatest(*names)) & (F.least(*names) > 0)
-
-
 def ingest_counts(bronze: DataFrame) -> DataFrame:
-    """Rows, records and files per run and vendor, with all totals; the grand total even of no rows."""
-    files = stored_file_counts(bronze).withColumn("files", F.lit(1))
+    """Rows, records and files per run and vendor, with totals per run, per vendor and overall."""
+    files = count_records(bronze, *FILE_KEY).withColumn("files", F.lit(1))
     totals = [total(name) for name in ("stored_rows", "records", "files")]
     cube = files.cube(RUN, VENDOR).agg(*totals)
-    placeholder = bronze.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("files"))
-    return stack([cube, placeholder]).groupBy(RUN, VENDOR).agg(*totals)
+    # A cube over no rows has no grand total; adding nothing to it makes sure that there is one.
+    nothing = bronze.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("files"))
+    return stack([cube, nothing]).groupBy(RUN, VENDOR).agg(*totals)
 
 
 def lineage_completeness(bronze: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per file, the records with a payload, those without, payloads without a record, and unequal hashes."""
-    raw = bronze.select(*LINEAGE_KEY, F.col("record_hash_raw").alias("raw_hash"))
-    kept = payloads.select(*LINEAGE_KEY, F.col("record_hash_raw").alias("payload_hash"), F.lit(1).alias("payload"))
-    evidence = (F.max(name).alias(name) for name in ("raw_hash", "payload_hash", "payload"))
-    records = stack([raw, kept]).groupBy(*reversed(LINEAGE_KEY)).agg(*evidence)
-    is_missing, is_orphan = F.isnull("payload"), F.isnull("raw_hash")
-    differs = F.col("raw_hash") != F.col("payload_hash")
+    raw = bronze.select(*LINEAGE_KEY, F.col("record_hash_raw").alias("raw_hash"), F.lit(1).alias("raw"))
+    kept = payloads.select(*LINEAGE_KEY, F.col("record_hash_raw").alias("kept_hash"), F.lit(1).alias("kept"))
+    evidence = (F.max(name).alias(name) for name in ("raw_hash", "raw", "kept_hash", "kept"))
+    records = stack([raw, kept]).groupBy(*RECORD_KEY).agg(*evidence)
+    is_missing, is_orphan = F.isnull("kept"), F.isnull("raw")
+    differs = F.col("raw_hash") != F.col("kept_hash")
     return records.groupBy(*FILE_KEY).agg(
         F.count_if(~is_missing & ~is_orphan).alias("matched"),
         F.count_if(is_missing).alias("missing_payloads"),
@@ -157,15 +98,24 @@ def lineage_completeness(bronze: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def verify_extraction(bronze: DataFrame, payloads: DataFrame, vendor: str, source: str, column: str) -> DataFrame:
-    """Compare a stored column with the (dotted) `source` field of each record's own payload.
+def verify_extraction(
+    bronze: DataFrame, payloads: DataFrame, column: str, fields: Mapping[str, str]
+) -> DataFrame:
+    """Compare a stored column with what each record's own payload says. Two nulls match.
 
-    A payload is a record's own if both lineage key and hash agree. Two nulls match.
+    `fields` names the (dotted) field for each vendor to check. A payload is a record's own if both lineage
+    key and hash agree.
     """
-    of_vendor = F.col(VENDOR) == vendor
-    sent = value_at(parse_object(F.col("raw_payload_json")), source.split(".")).alias("payload_value")
-    originals = payloads.where(of_vendor).select(*LINEAGE_KEY, "record_hash_raw", sent)
-    records = distinct_records(bronze.where(of_vendor), "record_hash_raw", column)
-    return records.join(originals, ["record_hash_raw", *LINEAGE_KEY]).select(
+    is_checked = F.col(VENDOR).isin(list(fields))
+    records = distinct_records(bronze.where(is_checked), "record_hash_raw", column)
+    pairs = records.join(payloads.where(is_checked), [*RECORD_KEY, "record_hash_raw"])
+    document = parse_object("raw_payload_json")
+    sent = vendor_case(fields, lambda field: value_at(document, field.split(".")), "string")
+    return pairs.withColumn("payload_value", sent).select(
         *LINEAGE_KEY, "payload_value", column, F.equal_null("payload_value", column).alias("is_match")
     )
+
+
+def _counts_agree(counts: DataFrame) -> Column:
+    names = [name for name in counts.columns if name.endswith("_rows")]
+    return (F.least(*names) == F.greatest(*names)) & (F.least(*names) > 0)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
 from rosterforge.functions.text import is_blank
-from rosterforge.operators.components import connected_components
-from rosterforge.operators.groups import attach, distinct_records, first_per_group, with_group_size
+from rosterforge.operators.copies import distinct_records
 from rosterforge.operators.identity import IDENTITY_INPUTS, family_id, member_rows
-from rosterforge.schemas import ADDRESS_COLUMNS, IDENTITY_COLUMNS, MEMBER, POSITION, RUN, VENDOR
-from rosterforge.scratch import materialize
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.components import connected_components
+from rosterforge.scale.groups import first_per_group, with_group_size
+from rosterforge.scale.joins import lookup_join, skewed_join
+from rosterforge.schemas import ADDRESS_COLUMNS, IDENTITY_COLUMNS, LINEAGE_KEY, MEMBER, POSITION, RUN, VENDOR
 
 # An id or family with more members than this is a placeholder, and so is a member with more of them.
 MAX_TIES = 20
@@ -17,11 +19,13 @@ MAX_TIES = 20
 
 def id_crosswalk(bronze: DataFrame, config: FeedConfig) -> DataFrame:
     """Each vendor's person ids against members, showing ids that are shared and members with several."""
+    link = (VENDOR, "person_id_raw", MEMBER)
     records = distinct_records(bronze.where(~is_blank("person_id_raw")), *IDENTITY_INPUTS, "person_id_raw")
-    links = member_rows(records, config).groupBy(MEMBER, "person_id_raw", VENDOR).agg(
+    identified = member_rows(records, config)
+    links = identified.groupBy(*reversed(link)).agg(
         F.count("*").alias("records"), F.min(RUN).alias("first_run_id"), F.max(RUN).alias("last_run_id")
     )
-    links = materialize(links.select(VENDOR, "person_id_raw", MEMBER, "records", "first_run_id", "last_run_id"))
+    links = materialize(links.select(*link, "records", "first_run_id", "last_run_id"))
     return with_group_size(links, members_for_id=[VENDOR, "person_id_raw"], ids_for_member=[VENDOR, MEMBER])
 
 
@@ -33,15 +37,16 @@ def link_members(bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_TIES
         F.when(~is_blank("ssn_hash_raw"), F.array("ssn_hash_raw")),
     )
     ties = rows.select(F.col(MEMBER).alias("node"), F.explode(identifiers).alias("tie"))
-    return link(ties, max_ties).toDF(MEMBER, "person_id", "person_members")
+    return _link(ties, max_ties).toDF(MEMBER, "person_id", "person_members")
 
 
 def link_households(bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_TIES) -> DataFrame:
     """Households: the members connected, within one run, by chains of shared families."""
-    family = F.when(family_id().isNotNull(), F.array(family_id(), RUN))
-    ties = member_rows(bronze, config).select(F.concat_ws(":", MEMBER, RUN).alias("node"), family.alias("tie"))
-    node, root = (F.split(name, ":", 2) for name in ("node", "root"))
-    return link(ties, max_ties).select(
+    member_in_run = F.concat_ws(":", MEMBER, RUN)
+    family_in_run = F.when(family_id().isNotNull(), F.array(family_id(), RUN))
+    ties = member_rows(bronze, config).select(member_in_run.alias("node"), family_in_run.alias("tie"))
+    node, root = F.split("node", ":", 2), F.split("root", ":", 2)
+    return _link(ties, max_ties).select(
         node[1].alias(RUN),
         node[0].alias(MEMBER),
         root[0].alias("household_id"),
@@ -49,39 +54,36 @@ def link_households(bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_T
     )
 
 
-def link(ties: DataFrame, max_ties: int = MAX_TIES) -> DataFrame:
-    """For each `node`, the `root` and number of `nodes` of all that shared values of `tie` connect it to."""
-    ties = materialize(ties.distinct())
-    held = usable = ties.where(F.isnotnull("tie"))
-    for side in ("node", "tie"):
-        placeholders = held.groupBy(side).count().where(F.col("count") > max_ties)
-        usable = attach(usable, placeholders, [side], "left_anti")
-    # With the placeholders gone, no list is longer than `max_ties`. A star connects it in the fewest edges.
-    holders = usable.groupBy("tie").agg(F.collect_list("node").alias("nodes"))
-    stars = holders.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
-    linked = connected_components(stars.where(F.col("a") != F.col("b")).distinct())
-    return ties.select("node").distinct().join(linked, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("root"), F.coalesce("nodes", F.lit(1)).alias("nodes")
-    )
-
-
 def golden_records(bronze: DataFrame, persons: DataFrame, config: FeedConfig) -> DataFrame:
     """One record per person of `link_members`: the best-attested identity and the newest address."""
     records = member_rows(distinct_records(bronze, *IDENTITY_INPUTS, *ADDRESS_COLUMNS), config)
-    address = F.when(~is_blank("address_line1"), F.struct(*POSITION, *ADDRESS_COLUMNS))
-    sightings = records.groupBy(MEMBER, *IDENTITY_COLUMNS, RUN, VENDOR).agg(
-        F.count("*").alias("records"), F.min(address).alias("address")
-    )
-    attested = sightings.withColumn("member_records", F.sum("records").over(Window.partitionBy(MEMBER)))
-    attested = materialize(attested.join(persons.select(MEMBER, "person_id"), MEMBER))
+    records = records.select(MEMBER, *IDENTITY_COLUMNS, *LINEAGE_KEY, *ADDRESS_COLUMNS)
+    records = materialize(skewed_join(records, persons.select(MEMBER, "person_id"), [MEMBER], "inner"))
 
+    sightings = records.groupBy("person_id", MEMBER, *IDENTITY_COLUMNS, VENDOR).count()
+    attested = sightings.withColumn("member_records", F.sum("count").over(Window.partitionBy(MEMBER)))
     identity = F.struct(F.col(MEMBER).alias("best_member_id"), *IDENTITY_COLUMNS)
     people = attested.groupBy("person_id").agg(
         F.min_by(identity, F.struct(-F.col("member_records"), MEMBER)).alias("identity"),
-        F.sum("records").alias("records"),
+        F.sum("count").alias("records"),
         F.size(F.collect_set(VENDOR)).cast("long").alias("vendor_count"),
     )
-    newest = first_per_group(attested.where(F.isnotnull("address")), ["person_id"], [F.desc(RUN), VENDOR, "address"])
-    described = people.join(newest.select("person_id", "address"), "person_id", "left")
-    home = (F.col("address")[name].alias(name) for name in ADDRESS_COLUMNS)
-    return described.select("person_id", "identity.*", *home, "records", "vendor_count")
+    housed = records.where(~is_blank("address_line1"))
+    homes = first_per_group(housed, ["person_id"], [F.desc(RUN), *POSITION])
+    described = people.join(homes.select("person_id", *ADDRESS_COLUMNS), "person_id", "left")
+    return described.select("person_id", "identity.*", *ADDRESS_COLUMNS, "records", "vendor_count")
+
+
+def _link(ties: DataFrame, max_ties: int) -> DataFrame:
+    """For each `node`, the `root` and number of `nodes` of all that shared values of `tie` connect it to."""
+    ties = materialize(ties.distinct())
+    held = usable = ties.where(F.isnotnull("tie"))
+    for side in ("node", "tie"):
+        placeholders = held.groupBy(side).count().where(F.col("count") > max_ties)
+        usable = lookup_join(usable, placeholders, [side], "left_anti")
+    # With the placeholders gone, no list is longer than `max_ties`. A star connects it in the fewest edges.
+    holders = usable.groupBy("tie").agg(F.collect_list("node").alias("nodes"))
+    stars = holders.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
+    linked = connected_components(materialize(stars.where(F.col("a") != F.col("b"))))
+    everyone = ties.select("node").distinct().join(linked, "node", "left")
+    return everyone.withColumn("root", F.coalesce("root", "node")).fillna({"nodes": 1})

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import FILE_FORMATS, FeedConfig, Run
 from rosterforge.functions.dates import date_in_path, floor_time, utc_clock, utc_text
-from rosterforge.functions.expressions import vendor_value
-from rosterforge.operators.groups import attach, stack
-from rosterforge.schemas import FILE, FILE_KEY, FINGERPRINT, ROW, RUN, VENDOR
-from rosterforge.scratch import materialize
+from rosterforge.operators.copies import count_records
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import skewed_join, stack
+from rosterforge.schemas import FILE, FILE_KEY, FINGERPRINT, RUN, VENDOR
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -64,7 +64,7 @@ def find_resent_files(fingerprints: DataFrame, manifest_entries: DataFrame) -> D
         .groupBy("sha256")
         .agg(F.min("arrival")[FILE].alias("original"), F.max(RUN).alias("loaded_in_run"))
     )
-    return attach(fingerprints, known, ["sha256"]).select(
+    return skewed_join(fingerprints, known, ["sha256"]).select(
         FILE,
         VENDOR,
         "size_bytes",
@@ -99,15 +99,9 @@ def delivery_timeliness(expected: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def stored_file_counts(bronze: DataFrame) -> DataFrame:
-    """Per loaded file, its `stored_rows`, copies included, and its `records`."""
-    counts = (F.count("*").alias("stored_rows"), F.count_distinct(ROW).alias("records"))
-    return bronze.groupBy(*FILE_KEY).agg(*counts)
-
-
 def reconcile_manifest(manifest_entries: DataFrame, bronze: DataFrame) -> DataFrame:
     """A verdict for every listed or stored file on whether the two agree."""
-    files = manifest_entries.join(stored_file_counts(bronze), list(FILE_KEY), "full")
+    files = manifest_entries.join(count_records(bronze, *FILE_KEY), list(FILE_KEY), "full")
     stored, records, listed = F.col("stored_rows"), F.col("records"), F.col("row_count_read")
     has_failed = F.col("status") != SUCCESS
     verdict = (
@@ -121,26 +115,3 @@ def reconcile_manifest(manifest_entries: DataFrame, bronze: DataFrame) -> DataFr
     )
     counted = files.fillna(0, ["stored_rows", "records"])
     return counted.select(*FILE_KEY, listed, stored, records, verdict.alias("verdict"))
-
-
-def schema_drift(records: DataFrame, config: FeedConfig) -> DataFrame:
-    """Per file, the fields that its feed does not know (`added`) and the known ones that it lacks (`dropped`)."""
-    known = {feed.source_vendor: [*feed.used_fields, *feed.internal_fields] for feed in config.feeds}
-    mapped = {feed.source_vendor: list(feed.columns.values()) for feed in config.feeds}
-    file_field = (VENDOR, FILE, "field_name")
-    # A record without fields keeps a row with a null name, so that its file is still compared.
-    sent = records.select(VENDOR, FILE, F.explode_outer("fields").alias("field_name", "value"))
-    sent = materialize(sent.groupBy(*file_field).agg(F.count("value").alias("filled_records")))
-    known_field = F.explode(vendor_value(known, "array<string>")).alias("field_name")
-    awaited = sent.select(VENDOR, FILE).distinct().select("*", known_field, F.lit(True).alias("known"))
-    sides = (
-        stack([sent, awaited])
-        .groupBy(*file_field)
-        .agg(F.max("filled_records").alias("filled_records"), F.isnotnull(F.max("known")).alias("is_known"))
-    )
-    return sides.where(F.isnotnull("field_name") & (F.col("is_known") == F.isnull("filled_records"))).select(
-        *file_field,
-        F.when(F.col("is_known"), "dropped").otherwise("added").alias("drift"),
-        F.array_contains(vendor_value(mapped, "array<string>"), F.col("field_name")).alias("is_mapped"),
-        F.coalesce("filled_records", F.lit(0)).alias("filled_records"),
-    )

@@ -1,18 +1,30 @@
-"""Reports on what the eligibility rules decided, and why.
-
-`judged` is the result of `eligibility.judge_records`, `screened` that of `eligibility.screen_records` over
-records whose repeats were dropped.
-"""
+"""Reports on what the eligibility rules decided, and why. `judged` comes from `eligibility.judge_records`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy
 from rosterforge.functions.dates import birthday
-from rosterforge.operators.eligibility import ACCEPTED, KEPT_POSITION, NO_MEDICAL, UNDER_18, only
-from rosterforge.operators.groups import attach, number_within, stack, top_per_group
+from rosterforge.operators.eligibility import with_outcome
 from rosterforge.operators.manifest import SUCCESS
-from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, MEMBER, PLAN_COLUMNS, POSITION, QUARANTINE, RUN, VENDOR
+from rosterforge.operators.rules import ACCEPTED, NO_MEDICAL, PLAN_CONFLICT, UNDER_18
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.groups import top_per_group
+from rosterforge.scale.joins import skewed_join, stack
+from rosterforge.scale.numbering import number_within
+from rosterforge.schemas import (
+    FILE,
+    FILE_KEY,
+    LINEAGE_KEY,
+    MEMBER,
+    PLAN_COLUMNS,
+    POSITION,
+    QUARANTINE,
+    RECORD_KEY,
+    ROW,
+    RUN,
+    VENDOR,
+)
 
 
 def rejection_report(judged: DataFrame) -> DataFrame:
@@ -35,47 +47,63 @@ def rejected_records(judged: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every rejected record with its reason and, where it was kept, the row that the vendor sent."""
     rejected = judged.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
     originals = payloads.select(*LINEAGE_KEY, "raw_payload_json")
-    return rejected.join(originals, list(reversed(LINEAGE_KEY)), "left").select(*QUARANTINE.names)
+    return rejected.join(originals, list(RECORD_KEY), "left").select(*QUARANTINE.names)
 
 
-def minors_aging_in(screened: DataFrame, policy: EligibilityPolicy = DEFAULT_POLICY) -> DataFrame:
+def minors_aging_in(judged: DataFrame, policy: EligibilityPolicy = DEFAULT_POLICY) -> DataFrame:
     """The members who are too young, but born, and the day on which each comes of age."""
     as_of = F.lit(policy.as_of)
-    minors = only(screened, UNDER_18).where(F.col("dob_norm") <= as_of)
+    minors = with_outcome(judged, UNDER_18).where(F.col("dob_norm") <= as_of)
     members = minors.groupBy(RUN, MEMBER, F.col("dob_norm").alias("dob")).agg(
         F.count("*").alias("records"), F.bool_or(F.col("plan_type") == "medical").alias("has_medical")
     )
     eligible_from = birthday("dob", policy.min_age)
-    waiting = (eligible_from.alias("eligible_from"), F.datediff(eligible_from, as_of).alias("days_to_wait"))
-    return members.select(RUN, MEMBER, "dob", *waiting, "records", "has_medical")
+    return members.select(
+        RUN,
+        MEMBER,
+        "dob",
+        eligible_from.alias("eligible_from"),
+        F.datediff(eligible_from, as_of).alias("days_to_wait"),
+        "records",
+        "has_medical",
+    )
 
 
-def plan_conflicts(screened: DataFrame) -> DataFrame:
+def plan_conflicts(judged: DataFrame) -> DataFrame:
     """The members enrolled more than once in a plan type, and the record that was kept."""
     slot = (RUN, MEMBER, "plan_type")
-    slots = screened.where(F.isnull("outcome")).groupBy(MEMBER, RUN, "plan_type").agg(
+    plans = with_outcome(judged, ACCEPTED, NO_MEDICAL, PLAN_CONFLICT)
+    plans = materialize(plans.select(*slot, *POSITION, *PLAN_COLUMNS, "outcome"))
+    contested = with_outcome(plans, PLAN_CONFLICT).select(*slot).distinct()
+    candidates = skewed_join(plans, contested, slot, "left_semi")
+    kept = F.min(F.struct(*POSITION, "plan_id"))
+    return candidates.groupBy(*slot).agg(
         F.count("*").alias("candidates"),
-        F.size(F.collect_set(VENDOR)).cast("long").alias("vendor_count"),
+        F.count_distinct(VENDOR).alias("vendor_count"),
         F.count_distinct(F.struct(*PLAN_COLUMNS)).alias("plan_count"),
-        F.min(F.struct(*POSITION, "plan_id")).alias("kept"),
+        kept[VENDOR].alias("kept_vendor"),
+        kept[FILE].alias("kept_file"),
+        kept[ROW].alias("kept_row"),
+        kept["plan_id"].alias("kept_plan_id"),
     )
-    counts = ("candidates", "vendor_count", "plan_count")
-    contested = slots.where(F.col("candidates") > 1).select(*slot, *counts, "kept.*")
-    return contested.toDF(*slot, *counts, *KEPT_POSITION, "kept_plan_id")
 
 
 def standalone_coverage(judged: DataFrame) -> DataFrame:
     """The members left without a medical plan: why, and in which run they last had one."""
     outcome, is_medical = F.col("outcome"), F.col("plan_type") == "medical"
+    records = judged.where(is_medical | (outcome == NO_MEDICAL))
+    records = materialize(records.select(MEMBER, *LINEAGE_KEY, "plan_type", outcome))
+    uncovered = with_outcome(records, NO_MEDICAL).select(MEMBER).distinct()
+    history = skewed_join(records, uncovered, [MEMBER], "left_semi")
+
     # At most one record per plan type is NO_MEDICAL, so the list stays short for any member.
-    plan_types = F.sort_array(F.collect_list(F.when(outcome == NO_MEDICAL, F.col("plan_type"))))
-    members = judged.groupBy(MEMBER, RUN).agg(
-        plan_types.alias("plan_types"),
+    members = history.groupBy(MEMBER, RUN).agg(
+        F.sort_array(F.collect_list(F.when(outcome == NO_MEDICAL, F.col("plan_type")))).alias("plan_types"),
         F.min_by(outcome, F.when(is_medical, F.struct(*POSITION))).alias("cause"),
-        F.bool_or(is_medical & (outcome == ACCEPTED)).alias("is_covered"),
+        F.max(F.when(outcome == ACCEPTED, F.col(RUN))).alias("covered_in"),
     )
     earlier = Window.partitionBy(MEMBER).orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
-    traced = members.withColumn("last_medical_run_id", F.max(F.when(F.col("is_covered"), F.col(RUN))).over(earlier))
+    traced = members.withColumn("last_medical_run_id", F.max("covered_in").over(earlier))
     return traced.where(F.size("plan_types") > 0).select(
         RUN,
         MEMBER,
@@ -86,15 +114,17 @@ def standalone_coverage(judged: DataFrame) -> DataFrame:
 
 
 def member_lineage(judged: DataFrame, payloads: DataFrame, manifest_entries: DataFrame) -> DataFrame:
-    """All records of each unified member, numbered, with whether their payload and file are accounted for."""
+    """All records of each unified member, numbered, with whether payload and file are accounted for."""
     member = (MEMBER, RUN)
-    kept = payloads.select(*LINEAGE_KEY, F.lit(True).alias("has_payload"))
-    records = judged.select(*LINEAGE_KEY, MEMBER, "outcome", "plan_type").where(F.isnotnull(MEMBER))
-    records = records.join(kept, list(reversed(LINEAGE_KEY)), "left").fillna({"has_payload": False})
+    is_unifying = (F.col("outcome") == ACCEPTED) & (F.col("plan_type") == "medical")
+    records = materialize(judged.select(*LINEAGE_KEY, MEMBER, "outcome", is_unifying.alias("is_unifying")))
+    records = skewed_join(records, records.where("is_unifying").select(*member), member, "left_semi")
     numbered = number_within(records, member, POSITION)
-    unified = only(numbered, ACCEPTED).where(F.col("plan_type") == "medical").select(*member)
+
+    kept = payloads.select(*LINEAGE_KEY, F.lit(True).alias("has_payload"))
+    paired = numbered.join(kept, list(RECORD_KEY), "left").fillna({"has_payload": False})
     files = manifest_entries.select(*FILE_KEY, "sha256", "status")
-    return attach(numbered.join(unified, list(member), "left_semi"), files, FILE_KEY).select(
+    return skewed_join(paired, files, FILE_KEY).select(
         *LINEAGE_KEY,
         MEMBER,
         F.col("row_no").alias("trace_no"),
@@ -109,7 +139,7 @@ def member_lineage(judged: DataFrame, payloads: DataFrame, manifest_entries: Dat
 def audit_sample(judged: DataFrame, size: int = 25) -> DataFrame:
     """A reproducible sample of each run, vendor and outcome, with the weight that each draw stands for."""
     stratum = (RUN, VENDOR, "outcome")
-    records = judged.select(*LINEAGE_KEY, "outcome")
+    records = materialize(judged.select(*LINEAGE_KEY, "outcome"))
     ticketed = records.withColumn("ticket", F.sha2(F.concat_ws("|", *LINEAGE_KEY), 256))
     drawn = top_per_group(ticketed, stratum, ["ticket"], size, rank="draw_no")
     sizes = records.groupBy(*stratum).agg(F.count("*").alias("stratum_records"))

@@ -1,21 +1,22 @@
-"""Exact profiles of columns and of payload fields."""
+"""An exact profile of the content columns. `sketches` has the cheaper estimates."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterforge.functions.documents import flat_entries, json_type, parse_object
 from rosterforge.functions.text import is_blank
-from rosterforge.operators.groups import distinct_records
-from rosterforge.schemas import CONTENT_COLUMNS, RUN, VENDOR
+from rosterforge.operators.copies import distinct_records
+from rosterforge.schemas import CONTENT_COLUMNS, VENDOR
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Per vendor and content column: nulls, blanks, distinct values, the longest and the commonest."""
     records = distinct_records(bronze, *CONTENT_COLUMNS)
     cells = records.unpivot(VENDOR, list(CONTENT_COLUMNS), "column_name", "value")
+    values = cells.groupBy(VENDOR, "column_name", "value").count()
+
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-    return cells.groupBy(VENDOR, "column_name", value).count().groupBy(VENDOR, "column_name").agg(
+    return values.groupBy(VENDOR, "column_name").agg(
         F.sum(count).alias("records"),
         F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_values"),
         F.sum(F.when(value.isNotNull() & is_blank("value"), count).otherwise(0)).alias("blank_values"),
@@ -24,16 +25,3 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         top["value"].alias("top_value"),
         (-top["rarity"]).alias("top_count"),
     )
-
-
-def payload_schema_history(payloads: DataFrame, column_mappings: DataFrame) -> DataFrame:
-    """Which fields each vendor has sent, as which JSON types, in which runs, and whether they are mapped."""
-    fields = payloads.select(VENDOR, RUN, F.inline(flat_entries(parse_object(F.col("raw_payload_json")))))
-    # Counting by run first keeps the pass over all fields a hash aggregate; min and max of text would sort.
-    by_run = fields.groupBy(VENDOR, F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"), RUN)
-    history = by_run.count().groupBy(VENDOR, "field_name", "json_type").agg(
-        F.sum("count").alias("payload_rows"), F.min(RUN).alias("first_run_id"), F.max(RUN).alias("last_run_id")
-    )
-    mapped = column_mappings.select(VENDOR, F.col("source_column").alias("field_name")).distinct()
-    marked = history.join(mapped.withColumn("is_mapped", F.lit(True)), [VENDOR, "field_name"], "left")
-    return marked.fillna({"is_mapped": False})

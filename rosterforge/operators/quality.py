@@ -1,7 +1,7 @@
 """Audits of what vendors send and of how well it normalizes.
 
-Those that take `bronze` count a record once however many copies of it are stored, unless they say otherwise.
-The matrices count raw values first and normalize each distinct value only once.
+`silver` may be the silver table or just normalized bronze: a record counts once however many copies of it
+are stored, unless a function says otherwise. The matrices normalize each distinct raw value only once.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.expressions import percentage
-from rosterforge.operators.eligibility import is_active
-from rosterforge.operators.groups import attach, distinct_records, top_per_group
+from rosterforge.operators.copies import count_records, distinct_records
+from rosterforge.operators.rules import is_active
 from rosterforge.operators.silver import normalize_dates, normalize_relationships
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.groups import top_per_group
+from rosterforge.scale.joins import skewed_join
 from rosterforge.schemas import FILE, LINEAGE_KEY, OTHER_RELATIONSHIP, ROW, RUN, VENDOR
-from rosterforge.scratch import materialize
 
 # What a loader that prints absent values leaves of a name without either part.
 _PRINTED_NULL_NAME = "nonenone"
-_TRACED = ("first_name_raw", "first_name_norm", "dob_raw", "dob_norm", "relationship_raw", "relationship_norm")
+_NAME_TRACE = ("first_name_raw", "first_name_norm")
+_DOB_TRACE = ("dob_raw", "dob_norm")
+_RELATIONSHIP_TRACE = ("relationship_raw", "relationship_norm")
 
 
 def missing_field_profile(bronze: DataFrame) -> DataFrame:
@@ -31,22 +35,32 @@ def missing_field_profile(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(VENDOR).agg(F.count("*").alias("total"), *missing)
 
 
-def normalization_scorecard(silver: DataFrame, by: Sequence[Column | str] = (VENDOR,)) -> DataFrame:
+def normalization_checks() -> dict[str, Column]:
+    """What a scorecard counts, by the name of its column."""
+    return {
+        "parsed_dobs": F.isnotnull("dob_norm"),
+        "unknown_rels": F.col("relationship_norm") == OTHER_RELATIONSHIP,
+        "failed_names": F.coalesce("first_name_norm", F.lit(_PRINTED_NULL_NAME)) == _PRINTED_NULL_NAME,
+    }
+
+
+def with_date_success(scorecard: DataFrame) -> DataFrame:
+    """Add the parsed birth dates as a percentage of the total."""
+    return scorecard.withColumn("date_success_pct", percentage(F.col("parsed_dobs"), F.col("total")))
+
+
+def normalization_scorecard(silver: DataFrame, by: Sequence[str] = (VENDOR,)) -> DataFrame:
     """How many birth dates parsed, and how many relationships and first names did not come through."""
-    name_failed = F.coalesce("first_name_norm", F.lit(_PRINTED_NULL_NAME)) == _PRINTED_NULL_NAME
-    return silver.groupBy(*by).agg(
-        F.count("*").alias("total"),
-        F.count("dob_norm").alias("parsed_dobs"),
-        F.count_if(F.col("relationship_norm") == OTHER_RELATIONSHIP).alias("unknown_rels"),
-        F.count_if(name_failed).alias("failed_names"),
-        percentage(F.count("dob_norm"), F.count("*")).alias("date_success_pct"),
-    )
+    checks = normalization_checks()
+    kinds = count_records(silver.withColumns(checks), *by, *checks)
+    counts = (F.sum(F.col(name).cast("long") * F.col("records")).alias(name) for name in checks)
+    return with_date_success(kinds.groupBy(*by).agg(F.sum("records").alias("total"), *counts))
 
 
 def trace_per_vendor(silver: DataFrame) -> DataFrame:
     """Each vendor's first record, raw values beside normalized ones."""
-    first = F.min_by(F.struct(*_TRACED), F.struct(*LINEAGE_KEY)).alias("first")
-    return silver.groupBy(VENDOR).agg(first).select(VENDOR, "first.*")
+    first = F.min_by(F.struct(*_NAME_TRACE, *_DOB_TRACE, *_RELATIONSHIP_TRACE), F.struct(*LINEAGE_KEY))
+    return silver.groupBy(VENDOR).agg(first.alias("first")).select(VENDOR, "first.*")
 
 
 def data_audit(bronze: DataFrame, silver: DataFrame, extraction: DataFrame) -> DataFrame:
@@ -89,8 +103,8 @@ def quality_trend(silver: DataFrame, max_drop_points: int = 5) -> DataFrame:
 
 def sample_normalized(silver: DataFrame, vendor: str, count: int = 3) -> DataFrame:
     """A vendor's first records of each run, as a spot check of names and relationships."""
-    firsts = top_per_group(silver.where(F.col(VENDOR) == vendor), [RUN], [FILE, ROW], count)
-    return firsts.select(*LINEAGE_KEY, *(name for name in _TRACED if not name.startswith("dob")))
+    records = distinct_records(silver.where(F.col(VENDOR) == vendor), *_NAME_TRACE, *_RELATIONSHIP_TRACE)
+    return top_per_group(records, [RUN], [FILE, ROW], count).drop("rank")
 
 
 def relationship_matrix(bronze: DataFrame, config: FeedConfig) -> DataFrame:
@@ -114,7 +128,8 @@ def dob_matrix(bronze: DataFrame, config: FeedConfig) -> DataFrame:
 
 def unparsed_date_alerts(matrix: DataFrame) -> DataFrame:
     """From a `dob_matrix`, the vendors with values that did not parse, and how many; null is one value."""
-    return matrix.where(F.isnull("dob_norm")).groupBy(VENDOR).agg(F.count("*").alias("unparsed_values"))
+    counts = matrix.groupBy(VENDOR).agg(F.count_if(F.isnull("dob_norm")).alias("unparsed_values"))
+    return counts.where(F.col("unparsed_values") > 0)
 
 
 def dob_review_sample(matrix: DataFrame, count: int = 3) -> DataFrame:
@@ -127,9 +142,9 @@ def dob_review_sample(matrix: DataFrame, count: int = 3) -> DataFrame:
 def dob_review(matrix: DataFrame, count: int = 3) -> DataFrame:
     """The review sample with the vendor's number of unparsed values on each row."""
     matrix = materialize(matrix)
-    reviewed = attach(dob_review_sample(matrix, count), unparsed_date_alerts(matrix), [VENDOR])
-    return reviewed.fillna({"unparsed_values": 0})
+    sample = skewed_join(dob_review_sample(matrix, count), unparsed_date_alerts(matrix), [VENDOR])
+    return sample.fillna({"unparsed_values": 0})
 
 
 def _value_counts(bronze: DataFrame, column: str) -> DataFrame:
-    return distinct_records(bronze, column).groupBy(VENDOR, column).agg(F.count("*").alias("record_count"))
+    return count_records(bronze, VENDOR, column).withColumnRenamed("records", "record_count")

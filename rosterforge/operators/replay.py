@@ -5,36 +5,38 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
 from rosterforge.operators.bronze import capture_extra_fields, hash_records, map_columns
-from rosterforge.schemas import BRONZE, LINEAGE_KEY, MAPPED_COLUMNS, VENDOR
+from rosterforge.operators.copies import without_copies
+from rosterforge.schemas import BRONZE, LINEAGE_KEY, MAPPED_COLUMNS, RECORD_KEY, VENDOR
 from rosterforge.sources.records import parse_payloads
 
+_VALUES = tuple(name for name in BRONZE.names if name not in LINEAGE_KEY)
 _REBUILT = (*MAPPED_COLUMNS, "extra_payload")
 
 
 def replay_payloads(bronze: DataFrame, payloads: DataFrame, config: FeedConfig) -> DataFrame:
-    """Bronze with the payloads of configured vendors mapped anew, and the earlier values in `old`.
+    """Bronze with the payloads of configured vendors mapped anew, and the earlier values in `old_values`.
 
     Records without a payload are carried over, and payloads without a record become one. A rebuilt record
-    keeps all that does not come from the mapping, such as its hash and time.
+    keeps all that does not come from the mapping, such as its hash and time. `old_values` follows
+    `MAPPED_COLUMNS`, and is null where none of them changed.
     """
-    records = parse_payloads(payloads.where(F.col(VENDOR).isin(config.vendors())))
-    hashed = hash_records(records.withColumnRenamed("record_hash_raw", "stored_hash"))
-    mapped = capture_extra_fields(map_columns(hashed, config), config)
-    mapped = mapped.withColumn("record_hash_raw", F.coalesce("stored_hash", "record_hash_raw"))
+    stored = without_copies(bronze).select(*LINEAGE_KEY, F.struct(*_VALUES).alias("old"))
+    usable = payloads.where(F.col(VENDOR).isin(config.vendors()))
+    pairs = stored.join(usable.withColumnRenamed("record_hash_raw", "stored_hash"), list(RECORD_KEY), "full")
 
-    values = [name for name in BRONZE.names if name not in LINEAGE_KEY]
-    stored = bronze.select(*LINEAGE_KEY, F.struct(*values).alias("old")).dropDuplicates(LINEAGE_KEY[::-1])
-    pairs = stored.join(mapped.select(*LINEAGE_KEY, F.struct(*values).alias("new")), list(LINEAGE_KEY[::-1]), "full")
-    prefer_new, prefer_old = F.coalesce("new", "old"), F.coalesce("old", "new")
-    merged = ((prefer_new if name in _REBUILT else prefer_old)[name].alias(name) for name in values)
-    return pairs.select(*LINEAGE_KEY, *merged, F.array(*(F.col("old")[name] for name in MAPPED_COLUMNS)).alias("old"))
+    mapped = capture_extra_fields(map_columns(hash_records(parse_payloads(pairs)), config), config)
+    mapped = mapped.withColumn("record_hash_raw", F.coalesce("stored_hash", "record_hash_raw"))
+    old, has_payload = F.col("old"), F.isnotnull("raw_payload_json")
+    merged = {
+        name: F.when(has_payload if name in _REBUILT else old.isNull(), F.col(name)).otherwise(old[name])
+        for name in _VALUES
+    }
+    old_values = F.nullif(F.array(*(old[name] for name in MAPPED_COLUMNS)), F.array(*MAPPED_COLUMNS))
+    return mapped.withColumns(merged).select(*BRONZE.names, old_values.alias("old_values"))
 
 
 def replay_changes(replayed: DataFrame) -> DataFrame:
     """One row for each record and mapped column to which `replay_payloads` gave another value."""
-    comparisons = (
-        F.struct(F.lit(name).alias("column_name"), F.col("old")[at].alias("old_value"), F.col(name).alias("new_value"))
-        for at, name in enumerate(MAPPED_COLUMNS)
-    )
-    cells = replayed.select(*LINEAGE_KEY, F.inline(F.array(*comparisons)))
-    return cells.where(~F.equal_null("old_value", "new_value"))
+    cells = F.arrays_zip(F.lit(list(MAPPED_COLUMNS)), "old_values", F.array(*MAPPED_COLUMNS))
+    compared = replayed.select(*LINEAGE_KEY, F.inline(cells).alias("column_name", "old_value", "new_value"))
+    return compared.where(~F.equal_null("old_value", "new_value"))

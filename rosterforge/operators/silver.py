@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
-from rosterforge.functions.dates import parse_date
-from rosterforge.functions.expressions import vendor_case, vendor_value
+from rosterforge.functions.dates import parse_vendor_date
+from rosterforge.functions.expressions import vendor_value
 from rosterforge.functions.text import as_code, normalize_name
-from rosterforge.operators.groups import distinct_records
+from rosterforge.operators.copies import without_copies
 from rosterforge.schemas import BRONZE, OTHER_RELATIONSHIP, SILVER
 
 SILVER_INPUTS = tuple(name for name in SILVER.names if name in BRONZE.names)
@@ -20,8 +20,7 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 def normalize_dates(rows: DataFrame, config: FeedConfig) -> DataFrame:
     """Add `dob_norm`; null unless `dob_raw` is a real day in the vendor's format."""
-    parsed = vendor_case(config.dob_formats, lambda date_format: parse_date("dob_raw", date_format), "date")
-    return rows.withColumn("dob_norm", parsed)
+    return rows.withColumn("dob_norm", parse_vendor_date("dob_raw", config.dob_formats))
 
 
 def normalize_relationships(rows: DataFrame, config: FeedConfig) -> DataFrame:
@@ -42,10 +41,4 @@ def to_silver(records: DataFrame, config: FeedConfig) -> DataFrame:
 
 def build_silver(bronze: DataFrame, config: FeedConfig) -> DataFrame:
     """One silver row for each record of a bronze table that may hold stored copies."""
-    return to_silver(distinct_records(bronze, *SILVER_INPUTS), config)
-
-
-def silver_values(bronze: DataFrame, config: FeedConfig) -> DataFrame:
-    """Only the lineage key and the raw and normalized values of `build_silver`: all that audits need."""
-    raw = ("first_name_raw", "last_name_raw", "dob_raw", "relationship_raw")
-    return normalize(distinct_records(bronze, *raw), config)
+    return to_silver(without_copies(bronze), config)

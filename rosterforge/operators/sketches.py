@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
+from rosterforge.operators.copies import distinct_records
 from rosterforge.operators.identity import identity_text, resolve_members
+from rosterforge.operators.silver import normalize_dates, normalize_relationships
 from rosterforge.schemas import RUN, VENDOR
 
+# The columns in which vendors tend to send a stand-in for a value that they lack.
+PLACEHOLDER_COLUMNS = ("group_id_raw", "subscriber_id_raw", "person_id_raw", "ssn_hash_raw", "dob_raw", "zip")
+
 # 2^15 registers: 16 KB per summary and a standard error of 0.6%.
 _LOG2_REGISTERS = 15
-PLACEHOLDER_COLUMNS = ("group_id_raw", "subscriber_id_raw", "person_id_raw", "ssn_hash_raw", "dob_raw", "zip")
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 10_000
 
 
 def member_sketches(bronze: DataFrame, config: FeedConfig) -> DataFrame:
@@ -27,14 +33,18 @@ def distinct_member_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def vendor_overlap_estimates(sketches: DataFrame) -> DataFrame:
-    """For each two vendors of a run, the members of either and, by inclusion and exclusion, of both."""
+    """For each two vendors of a run, the members of either and, by inclusion and exclusion, of both.
+
+    Only the summaries are paired, one per run and vendor, never the members.
+    """
     left, right = (
         sketches.select(RUN, F.col(VENDOR).alias(f"{side}_vendor"), F.col("sketch").alias(side))
         for side in ("left", "right")
     )
+    pairs = left.join(right, RUN).where(F.col("left_vendor") < F.col("right_vendor"))
     either = F.hll_sketch_estimate(F.hll_union("left", "right"))
     shared = F.hll_sketch_estimate("left") + F.hll_sketch_estimate("right") - either
-    return left.join(right, RUN).where(F.col("left_vendor") < F.col("right_vendor")).select(
+    return pairs.select(
         RUN,
         "left_vendor",
         "right_vendor",
@@ -44,13 +54,18 @@ def vendor_overlap_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def age_quantiles(
-    silver: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), policy: EligibilityPolicy = DEFAULT_POLICY
+    bronze: DataFrame,
+    config: FeedConfig,
+    percents: Sequence[int] = (1, 25, 50, 75, 99),
+    policy: EligibilityPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Ages in days at the given percentiles, per vendor and relationship, off by at most 0.01% in rank."""
-    age = F.datediff(F.lit(policy.as_of), "dob_norm")
-    groups = silver.groupBy(VENDOR, "relationship_norm").agg(
-        F.count(age).alias("records"),
-        F.percentile_approx(age, [percent / 100 for percent in percents], 10_000).alias("ages"),
+    records = distinct_records(bronze, "dob_raw", "relationship_raw")
+    records = normalize_relationships(normalize_dates(records, config), config)
+    aged = records.withColumn("age", F.datediff(F.lit(policy.as_of), "dob_norm"))
+    groups = aged.groupBy(VENDOR, "relationship_norm").agg(
+        F.count("age").alias("records"),
+        F.percentile_approx("age", [percent / 100 for percent in percents], _QUANTILE_ACCURACY).alias("ages"),
     )
     quantile = F.explode(F.map_from_arrays(F.lit(list(percents)), "ages")).alias("percent", "age_days")
     return groups.select("*", quantile).select(VENDOR, "relationship_norm", "percent", "records", "age_days")
@@ -63,12 +78,11 @@ def frequent_values(
 
     A frequent-items sketch of 30 / `min_share` counters is off by less than an eighth of that share.
     """
-    most_values, counters = int(1 / min_share) + 2, int(30 / min_share)
-    tops = (F.call_function("approx_top_k", F.col(name), F.lit(most_values), F.lit(counters)) for name in columns)
-    vendors = bronze.groupBy(VENDOR).agg(
-        F.count("*").alias("vendor_rows"), *(top.alias(name) for top, name in zip(tops, columns))
-    )
-    values = vendors.unpivot([VENDOR, "vendor_rows"], list(columns), "column_name", "top").select(
-        VENDOR, "column_name", F.inline("top").alias("raw_value", "estimated_rows"), "vendor_rows"
-    )
-    return values.where(F.isnotnull("raw_value") & (F.col("estimated_rows") >= F.col("vendor_rows") * min_share))
+    most_values, counters = F.lit(int(1 / min_share) + 2), F.lit(int(30 / min_share))
+    tops = (F.call_function("approx_top_k", name, most_values, counters).alias(name) for name in columns)
+    vendors = bronze.groupBy(VENDOR).agg(F.count("*").alias("vendor_rows"), *tops)
+    by_column = vendors.unpivot([VENDOR, "vendor_rows"], list(columns), "column_name", "top")
+    value = F.inline("top").alias("raw_value", "estimated_rows")
+    values = by_column.select(VENDOR, "column_name", value, "vendor_rows")
+    is_frequent = F.col("estimated_rows") >= F.col("vendor_rows") * min_share
+    return values.where(F.isnotnull("raw_value") & is_frequent)

@@ -1,47 +1,52 @@
 """The target table: one row per run and eligible member, with a slot for each plan type."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.functions.text import employer_id, strip
 from rosterforge.operators.identity import family_id
-from rosterforge.schemas import ADDRESS_COLUMNS, MEMBER, PLAN_COLUMNS, PLAN_TYPES, POSITION, RUN, UNIFIED
+from rosterforge.operators.rules import MEMBER_IN_RUN
+from rosterforge.schemas import MEMBER, PLAN_COLUMNS, PLAN_TYPES, POSITION, RUN, UNIFIED
 
 
-def unify_members(accepted: DataFrame, **further: Column) -> DataFrame:
-    """Fold a member's accepted records, at most one per plan type, into a row of the unified table.
-
-    The person is described by the medical record alone. `further` adds aggregates over the same records.
-    """
-    person = {
-        "family_id": family_id(),
-        "relationship": F.col("relationship_norm"),
-        "first_name": strip("first_name_raw"),
-        "last_name": strip("last_name_raw"),
-        "dob": F.col("dob_norm"),
-        **{name: F.col(name) for name in ADDRESS_COLUMNS},
-    }
-    columns = {name: _of_plan("medical", value) for name, value in person.items()}
-    for plan_type in PLAN_TYPES:
-        columns |= {f"{plan_type}_{name}": _of_plan(plan_type, F.col(name)) for name in PLAN_COLUMNS}
-    columns["source_lineage"] = F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", *POSITION))), ";")
-    aggregates = (value.alias(name) for name, value in (columns | further).items())
-    return accepted.groupBy(MEMBER, RUN).agg(*aggregates).select(*UNIFIED.names, *further)
+def unify_members(accepted: DataFrame) -> DataFrame:
+    """Fold each member's `eligibility.accepted_records` into a row of the unified table."""
+    return _fold_into_medical_record(accepted).select(*UNIFIED.names)
 
 
 def members_with_employer(accepted: DataFrame) -> DataFrame:
     """The unified table plus `employer`: the group id of the member's first accepted record with one."""
     employer = employer_id("group_id_raw")
     first_named = F.min_by(employer, F.when(employer.isNotNull(), F.struct(*POSITION)))
-    return unify_members(accepted, employer=first_named)
+    employed = accepted.withColumn("employer", first_named.over(Window.partitionBy(*MEMBER_IN_RUN)))
+    return _fold_into_medical_record(employed).select(*UNIFIED.names, "employer")
 
 
 def newest_per_member(members: DataFrame) -> DataFrame:
     """Each member's row of the greatest run, whole, with the smallest `first_run_id` of all their rows."""
-    newest = F.max_by(F.struct(*UNIFIED.names), RUN).alias("newest")
-    merged = members.groupBy(MEMBER).agg(newest, F.min("first_run_id").alias("first_run_id"))
-    return merged.select("newest.*", "first_run_id")
-
-
-def _of_plan(plan_type: str, value: Column) -> Column:
-    return F.max(F.when(F.col("plan_type") == plan_type, value))
+    # A member has at most one row per run, so no window is large.
+    newest_first = Window.partitionBy(MEMBER).orderBy(F.desc(RUN))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = members.withColumns(
+        {"first_run_id": F.min("first_run_id").over(whole), "rank": F.row_number().over(newest_first)}
+    )
+    return ranked.where(F.col("rank") == 1).drop("rank")
+
+
+def _fold_into_medical_record(accepted: DataFrame) -> DataFrame:
+    """Every member has exactly one medical record. It describes the person and takes in the other plans."""
+    member = Window.partitionBy(*MEMBER_IN_RUN)
+    gathered = {"positions": F.collect_list(F.concat_ws(":", *POSITION)).over(member)}
+    columns = {
+        "family_id": family_id(),
+        "relationship": F.col("relationship_norm"),
+        "first_name": strip("first_name_raw"),
+        "last_name": strip("last_name_raw"),
+        "dob": F.col("dob_norm"),
+        "source_lineage": F.array_join(F.sort_array("positions"), ";"),
+    }
+    for plan_type in PLAN_TYPES:
+        plan = F.when(F.col("plan_type") == plan_type, F.struct(*PLAN_COLUMNS))
+        gathered[plan_type] = F.first(plan, ignorenulls=True).over(member)
+        columns |= {f"{plan_type}_{name}": F.col(plan_type)[name] for name in PLAN_COLUMNS}
+    return accepted.withColumns(gathered).where(F.col("plan_type") == "medical").withColumns(columns)

@@ -1,6 +1,7 @@
-"""Look at folders through Hadoop's file system, with the same schemes and credentials as Spark itself."""
+"""Reach files through Hadoop's file system, with the same schemes and credentials as Spark itself."""
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
     return modified_at(spark, path) is not None
 
 
@@ -32,6 +34,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it does not exist."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        return None
+    with closing(system.open(target)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, and the folders above it."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target)) as stream:
+        stream.write(text.encode())
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme and host."""
     system, target = _resolve(spark, path)
@@ -49,6 +67,7 @@ def to_folder_name(value: str) -> str:
 
 
 def from_folder_name(name: str) -> str:
+    """The value that `to_folder_name` spelled."""
     return "" if name == _EMPTY_VALUE else unquote(name)
 
 

@@ -4,19 +4,21 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig, Run
 from rosterforge.errors import IntegrityError
-from rosterforge.operators.bronze import stage_records
-from rosterforge.operators.integrity import latest_run, summarize_load, validate_layers
+from rosterforge.operators.bronze import fill_promoted_columns, stage_records
+from rosterforge.operators.integrity import summarize_load
 from rosterforge.operators.manifest import build_manifest
 from rosterforge.operators.silver import build_silver, to_silver
+from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import FILE, RUN, VENDOR
-from rosterforge.scratch import materialize
 from rosterforge.sinks.warehouse import Warehouse
+from rosterforge.sources.blocks import spread_blocks
 from rosterforge.sources.delivery import Delivery
+from rosterforge.sources.landing import read_delivery
 from rosterforge.sources.records import parse_blocks
 
 log = logging.getLogger(__name__)
@@ -32,11 +34,11 @@ class Load:
     run: Run
     require_non_empty: bool = True
 
-    def execute(self, resume: bool = False) -> DataFrame:
-        """Run the stages in order and return `summary`.
+    def execute(self, resume: bool = False) -> None:
+        """Run the stages in order.
 
         With `resume`, stages that an earlier attempt at this run finished are kept, provided that the
-        delivery still holds the very files in that attempt's manifest.
+        delivery still holds the very files in that attempt's manifest. The configuration must be the same.
         """
         warehouse = self.warehouse
         warehouse.create_layers()
@@ -47,17 +49,17 @@ class Load:
             (warehouse.silver, self.write_silver),
         )
         can_keep, previous_commit = resume and self._manifest_is_current(), 0
-        for table, stage in stages:
-            commit = table.committed_at(self.run.id) if can_keep else None
+        for target, stage in stages:
+            commit = target.committed_at(self.run.id) if can_keep else None
             # Output that is older than the stage before it was left by an attempt before the last one.
             can_keep = commit is not None and commit >= previous_commit
             previous_commit = commit
-            log.info("Run %s: %s %s", self.run.id, "keeping" if can_keep else "writing", table.path)
+            log.info("Run %s: %s %s", self.run.id, "keeping" if can_keep else "writing", target.path)
             if not can_keep:
                 stage()
-        return self.summary()
 
     def write_manifest(self) -> None:
+        """Fingerprint and count every expected file, and record which ones cannot be loaded."""
         delivery = self.delivery
         entries = build_manifest(
             delivery.expected, self.blocks, self.config, self.run, delivery.input_dir, self.require_non_empty
@@ -65,26 +67,36 @@ class Load:
         self.warehouse.manifests.write(entries, self.run, delivery.input_dir)
 
     def write_bronze(self) -> None:
-        self.warehouse.bronze.replace_run(self.run.id, self.staged)
+        """Store the records under the common column names. A file that failed has none."""
+        bronze = self.warehouse.bronze
+        bronze.replace_run(self.run.id, fill_promoted_columns(self.staged, bronze.schema))
 
     def write_payloads(self) -> None:
+        """Store the same records whole."""
         self.warehouse.payloads.replace_run(self.run.id, self.staged)
 
     def write_silver(self) -> None:
-        # A load stores each lineage key once, so there are no copies to remove and nothing is shuffled.
+        """Normalize the stored bronze. A load stores no copies, so nothing needs to be shuffled."""
         bronze = self.warehouse.bronze.read(self.run.id)
         self.warehouse.silver.replace_run(self.run.id, to_silver(bronze, self.config))
 
-    def summary(self) -> DataFrame:
-        """Per vendor, the counts of the stored manifest and layers, and whether they agree."""
+    def validate(self) -> DataFrame:
+        """Count the stored manifest and layers per vendor, and raise `IntegrityError` if they disagree.
+
+        A vendor whose files all failed has not `passed`, but that is no error of the load.
+        """
         warehouse = self.warehouse
-        tables = (warehouse.manifests, warehouse.bronze, warehouse.payloads, warehouse.silver)
-        return summarize_load(*(table.read(self.run.id) for table in tables))
+        stored = (warehouse.manifests, warehouse.bronze, warehouse.payloads, warehouse.silver)
+        summary = materialize(summarize_load(*(layer.read(self.run.id) for layer in stored)))
+        has_rows = F.greatest("manifest_rows", "bronze_rows", "payload_rows", "silver_rows") > 0
+        if faulty := summary.where(has_rows & ~F.col("passed")).first():
+            raise IntegrityError(f"The stored layers disagree: {faulty.asDict()}")
+        return summary
 
     @cached_property
     def blocks(self) -> DataFrame:
         """The files, read once, so that the manifest describes exactly the bytes that get loaded."""
-        return materialize(self.delivery.blocks(self.config))
+        return materialize(spread_blocks(self.delivery.blocks(self.config)))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -96,44 +108,40 @@ class Load:
             return False
         key = [FILE, VENDOR]
         recorded = self.warehouse.manifests.read(self.run.id).select(*key, F.col("sha256").alias("recorded"))
-        current = self.delivery.expected.join(self.delivery.fingerprints(), key, "left").fillna({"sha256": ""})
-        return recorded.join(current, key, "full").where(~F.equal_null("recorded", "sha256")).isEmpty()
+        current = self.delivery.expected.join(self.delivery.fingerprints(), key, "left")
+        compared = recorded.join(current.fillna({"sha256": ""}), key, "full")
+        return compared.where(~F.equal_null("recorded", "sha256")).isEmpty()
+
+
+def load_folder(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, config: FeedConfig, run_id: str | None = None
+) -> DataFrame:
+    """Load the vendors' files in a folder, under a new run id unless one is given. Returns the summary."""
+    delivery = read_delivery(spark, input_dir, config)
+    return run_load(Load(delivery, config, Warehouse(spark, warehouse_dir), Run.named(run_id)))
 
 
-def require_consistent(summary: DataFrame) -> None:
-    """Raise `IntegrityError` if a load's layers disagree. A vendor whose files all failed is no error."""
-    has_rows = F.greatest("manifest_rows", "bronze_rows", "payload_rows", "silver_rows") > 0
-    if faulty := summary.where(has_rows & ~F.col("passed")).first():
-        raise IntegrityError(f"The stored layers disagree: {faulty.asDict()}")
+def run_load(load: Load, resume: bool = False) -> DataFrame:
+    """Execute or resume a load and validate what it stored. Returns the summary per vendor."""
+    load.execute(resume)
+    return load.validate()
 
 
-def ingest_feeds(delivery: Delivery, config: FeedConfig, warehouse: Warehouse, run: Run) -> dict[str, int]:
+def ingest_feeds(load: Load) -> dict[str, int]:
     """Store a delivery's bronze and payloads, and nothing else. Returns the rows stored per vendor."""
-    load = Load(delivery, config, warehouse, run)
     load.write_bronze()
     load.write_payloads()
-    counts = dict(warehouse.bronze.read(run.id).groupBy(VENDOR).count().collect())
-    log.info("Run %s: stored %d rows: %s", run.id, sum(counts.values()), counts)
+    counts = dict(load.warehouse.bronze.read(load.run.id).groupBy(VENDOR).count().collect())
+    log.info("Run %s: stored %d rows: %s", load.run.id, sum(counts.values()), counts)
     return counts
 
 
-def store_silver(bronze: DataFrame, config: FeedConfig, warehouse: Warehouse, run_id: str | None = None) -> int:
+def store_silver(
+    bronze: DataFrame, config: FeedConfig, warehouse: Warehouse, run_id: str | None = None
+) -> int:
     """Normalize one run of `bronze`, or all, into the silver table. Returns the number of rows written."""
     if run_id is not None:
         bronze = bronze.where(F.col(RUN) == run_id)
     written = warehouse.silver.replace_runs(build_silver(bronze, config), source=bronze).count()
     log.info("Wrote %d silver rows", written)
     return written
-
-
-def latest_run_id(warehouse: Warehouse) -> str | None:
-    """The greatest run id in silver, or None if it has no rows."""
-    return latest_run(warehouse.silver.read()).first()[RUN]
-
-
-def validate_runs(bronze: DataFrame, payloads: DataFrame, silver: DataFrame, run_id: str | None = None) -> DataFrame:
-    """The integrity report of one run, or of all; `is_latest` marks the greatest run in silver."""
-    layers = (bronze, payloads, silver)
-    report = validate_layers(*(rows if run_id is None else rows.where(F.col(RUN) == run_id) for rows in layers))
-    latest = latest_run(silver).withColumn("is_latest", F.lit(True))
-    return report.join(latest, RUN, "left").fillna({"is_latest": False})

@@ -1,65 +1,65 @@
-"""Keep a warehouse in step with changing feeds, without going back to the vendors' files."""
+"""Keep a warehouse in step with changing feeds, without going back to the vendors' files.
 
+Where a job takes `bronze` and a `target`, the target may be the very table that `bronze` was read from.
+"""
+
+import re
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, FeedSpec, Run
+from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, FeedSpec
 from rosterforge.errors import ConfigError, IntegrityError
-from rosterforge.functions.expressions import total
-from rosterforge.operators.bronze import conform_schema, extra_field, stage_records
+from rosterforge.operators.bronze import (
+    conform_schema,
+    fill_promoted_columns,
+    stage_records,
+    with_promoted_column,
+)
+from rosterforge.operators.copies import count_records, without_copies
 from rosterforge.operators.eligibility import judge_records
-from rosterforge.operators.groups import look_up, stack
-from rosterforge.operators.manifest import stored_file_counts
 from rosterforge.operators.outcomes import compare_outcomes
 from rosterforge.operators.replay import replay_changes, replay_payloads
 from rosterforge.operators.silver import normalize_relationships
 from rosterforge.plans.load import Load
-from rosterforge.schemas import BRONZE, LINEAGE_KEY, RUN, VENDOR
-from rosterforge.scratch import materialize
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import lookup_join
+from rosterforge.schemas import BRONZE, FILE_KEY, LINEAGE_KEY, RUN, VENDOR
 from rosterforge.sinks.run_table import RunTable
-from rosterforge.sinks.warehouse import Warehouse
-from rosterforge.sources.delivery import Delivery
 
 
 def onboard_vendor(
-    feed: FeedSpec,
-    codes: Mapping[str, str],
-    delivery: Delivery,
-    config: FeedConfig,
-    warehouse: Warehouse,
-    run: Run,
-    policy: EligibilityPolicy = DEFAULT_POLICY,
+    load: Load, feed: FeedSpec, codes: Mapping[str, str], policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Load a delivery with one more feed configured, and count each vendor's outcomes without and with it."""
-    Load(delivery, config.with_feed(feed, codes), warehouse, run).execute()
-    after = warehouse.bronze.read(run.id)
+    """Run a load with one more feed configured, and count each vendor's outcomes without and with it."""
+    config, enlarged = load.config, load.config.with_feed(feed, codes)
+    replace(load, config=enlarged).execute()
+    after = load.warehouse.bronze.read(load.run.id).select(*BRONZE.names)
     before = after.where(F.col(VENDOR) != feed.source_vendor)
     if replaced := config.feed(feed.source_vendor):
-        former = stage_records(delivery.records(FeedConfig((replaced,))), config, run)
-        before = before.unionByName(conform_schema(former, BRONZE))
-    return compare_outcomes(
-        judge_records(before, config, policy), judge_records(after, config.with_feed(feed, codes), policy)
-    )
+        former = stage_records(load.delivery.records(FeedConfig((replaced,))), config, load.run)
+        before = before.unionByName(materialize(conform_schema(former, BRONZE)))
+    return compare_outcomes(judge_records(before, config, policy), judge_records(after, enlarged, policy))
 
 
 def replay_bronze(bronze: DataFrame, payloads: DataFrame, config: FeedConfig, target: RunTable) -> DataFrame:
     """Store bronze as `config` would have mapped the payloads. Returns the values that this changed."""
     replayed = materialize(replay_payloads(bronze, payloads, config))
-    target.replace_partitions(replayed)
+    target.replace_partitions(fill_promoted_columns(replayed, target.schema))
     return replay_changes(replayed)
 
 
-def promote_field(bronze: DataFrame, field: str, column: str, target: RunTable) -> RunTable:
-    """Store bronze with a field of `extra_payload` as a column of its own. Returns the widened table."""
+def promote_field(bronze: DataFrame, field: str, column: str, target: RunTable) -> None:
+    """Store bronze with a field of `extra_payload` as a column of its own, which later loads fill too."""
     if column.lower() in BRONZE.names:
         raise ConfigError(f"{column} is a column of every raw table and cannot be promoted into")
-    kept = [column_field for column_field in bronze.schema if column_field.name != column]
-    widened = target.with_schema(StructType([*kept, StructField(column, StringType())]))
-    widened.replace_partitions(bronze.distinct().withColumn(column, extra_field(field)))
-    return widened
+    if not re.fullmatch("[a-z][a-z0-9_]*", column):
+        raise ConfigError(f"{column!r} is no column name: use lower-case letters, digits and underscores")
+    widened = with_promoted_column(target.schema, field, column)
+    target.declare(widened)
+    target.replace_partitions(fill_promoted_columns(without_copies(bronze), widened))
 
 
 def restate_silver(silver: RunTable, config: FeedConfig) -> DataFrame:
@@ -67,13 +67,14 @@ def restate_silver(silver: RunTable, config: FeedConfig) -> DataFrame:
 
     Only partitions with a changed row are rewritten, and only changed rows get a new `cleaned_at`.
     """
-    rows = normalize_relationships(silver.read().withColumn("old_relationship", F.col("relationship_norm")), config)
+    stored = silver.read().withColumn("old_relationship", F.col("relationship_norm"))
+    rows = normalize_relationships(stored, config)
     is_changed = ~F.equal_null("old_relationship", "relationship_norm")
     new_relationship = F.col("relationship_norm").alias("new_relationship")
     changes = materialize(
         rows.where(is_changed).select(*LINEAGE_KEY, "relationship_raw", "old_relationship", new_relationship)
     )
-    touched = look_up(rows, changes.select(RUN, VENDOR).distinct(), [RUN, VENDOR], "left_semi")
+    touched = lookup_join(rows, changes.select(RUN, VENDOR).distinct(), [RUN, VENDOR], "left_semi")
     cleaned_at = F.when(is_changed, F.current_timestamp()).otherwise(F.col("cleaned_at"))
     silver.replace_partitions(touched.withColumn("cleaned_at", cleaned_at))
     return changes
@@ -81,22 +82,21 @@ def restate_silver(silver: RunTable, config: FeedConfig) -> DataFrame:
 
 def remove_stored_copies(bronze: DataFrame, target: RunTable) -> DataFrame:
     """Store bronze with each lineage key once, verify what was stored, and count what was removed."""
-    keys = (RUN, VENDOR)
-    before = stored_file_counts(bronze).groupBy(*keys).agg(
+    keys = [RUN, VENDOR]
+    files = count_records(bronze, *FILE_KEY)
+    before = files.groupBy(*keys).agg(
         F.sum("stored_rows").alias("rows_before"),
         F.sum("records").alias("records_before"),
         F.count_if(F.col("stored_rows") > F.col("records")).alias("files_affected"),
     )
-    # Counted first, because `bronze` may be the very table that is about to be replaced.
+    # Counted now, because the files behind `bronze` may be about to be replaced.
     before = materialize(before)
-    target.replace_partitions(bronze.distinct())
-
-    after = stored_file_counts(target.read()).withColumnRenamed("stored_rows", "rows_after")
-    counts = ("rows_before", "records_before", "files_affected", "rows_after", "records")
-    report = stack([before, after]).groupBy(*keys).agg(*map(total, counts)).where(F.col("rows_before") > 0)
-    report = materialize(report)
-    is_faulty = (F.col("rows_after") != F.col("records")) | (F.col("records") != F.col("records_before"))
-    if not report.where(is_faulty).isEmpty():
+    target.replace_partitions(without_copies(bronze))
+
+    after = count_records(target.read(), *keys).withColumnRenamed("stored_rows", "rows_after")
+    report = materialize(before.join(after, keys, "left"))
+    is_sound = F.equal_null("rows_after", "records") & F.equal_null("records", "records_before")
+    if not report.where(~is_sound).isEmpty():
         raise IntegrityError(f"{target.path} does not hold each lineage key exactly once")
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
     return report.select(*keys, "rows_before", "rows_after", removed, "files_affected")

@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.errors import IntegrityError
 from rosterforge.functions.expressions import total
-from rosterforge.operators.eligibility import ACCEPTED, accepted_records, judge_records, only
+from rosterforge.operators.constraints import UNIFIED_CONSTRAINTS, enforce_constraints
+from rosterforge.operators.copies import count_records
+from rosterforge.operators.eligibility import accepted_records, judge_records, with_outcome
 from rosterforge.operators.enrollment import employer_rosters
-from rosterforge.operators.groups import distinct_records
-from rosterforge.operators.integrity import UNIFIED_CONSTRAINTS, enforce_constraints
 from rosterforge.operators.outcomes import rejected_records, rejection_report
+from rosterforge.operators.rules import ACCEPTED
 from rosterforge.operators.unified import members_with_employer, unify_members
 from rosterforge.plans.load import Load
+from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import RUN
-from rosterforge.scratch import materialize
 from rosterforge.sinks.warehouse import Warehouse
 
 
-def deliver_unified(load: Load, policy: EligibilityPolicy = DEFAULT_POLICY, resume: bool = False) -> DataFrame:
+def deliver_unified(
+    load: Load, policy: EligibilityPolicy = DEFAULT_POLICY, resume: bool = False
+) -> DataFrame:
     """From vendor files to the unified table and the rejection report. Returns the run's members."""
     warehouse, run_id = load.warehouse, load.run.id
     load.execute(resume)
@@ -29,8 +32,8 @@ def deliver_unified(load: Load, policy: EligibilityPolicy = DEFAULT_POLICY, resu
     judged = materialize(judge_records(bronze, load.config, policy))
     announced = warehouse.manifests.read(run_id).agg(total("row_count_read")).first()[0]
     report = _complete_report(judged, announced)
-    warehouse.unified.replace_run(run_id, _valid_members(only(judged, ACCEPTED)))
-    warehouse.outcomes.replace_run(run_id, report)
+    warehouse.unified.replace_run(run_id, _valid_members(with_outcome(judged, ACCEPTED)))
+    warehouse.rejection_report.replace_run(run_id, report)
     return warehouse.unified.read(run_id)
 
 
@@ -38,15 +41,17 @@ def publish_unified(
     bronze: DataFrame, config: FeedConfig, warehouse: Warehouse, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write the unified table for the runs of `bronze`, unless it would break its constraints."""
-    return warehouse.unified.replace_runs(_valid_members(accepted_records(bronze, config, policy)), source=bronze)
+    members = _valid_members(accepted_records(bronze, config, policy))
+    return warehouse.unified.replace_runs(members, source=bronze)
 
 
 def publish_rejection_report(
     bronze: DataFrame, config: FeedConfig, warehouse: Warehouse, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write the counts by vendor and outcome for the runs of `bronze`, unless they miss a record."""
-    report = _complete_report(judge_records(bronze, config, policy), distinct_records(bronze).count())
-    return warehouse.outcomes.replace_runs(report, source=bronze)
+    input_records = count_records(bronze).first()["records"]
+    report = _complete_report(judge_records(bronze, config, policy), input_records)
+    return warehouse.rejection_report.replace_runs(report, source=bronze)
 
 
 def export_rejected_records(
@@ -69,12 +74,13 @@ def export_rosters(
     return warehouse.rosters.replace_runs(employer_rosters(members), source=bronze)
 
 
-def merge_unified(warehouse: Warehouse) -> None:
-    """Merge every published run that the lasting member table has not seen into it, one at a time."""
-    merged = warehouse.members.applied()
-    for run_id in warehouse.unified.run_ids():
-        if run_id not in merged:
-            warehouse.members.upsert(run_id, warehouse.unified.read(run_id).withColumn("first_run_id", F.col(RUN)))
+def merge_unified(warehouse: Warehouse) -> list[str]:
+    """Merge each published run that the lasting member table has not seen into it. Returns these runs."""
+    pending = sorted(set(warehouse.unified.run_ids()) - warehouse.members.applied())
+    for run_id in pending:
+        members = warehouse.unified.read(run_id)
+        warehouse.members.upsert(run_id, members.withColumn("first_run_id", F.col(RUN)))
+    return pending
 
 
 def current_members(warehouse: Warehouse, latest_run_id: str | None) -> DataFrame:

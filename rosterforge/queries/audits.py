@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge.config import FeedConfig
 from rosterforge.models import column_mapping, file_anomalies
-from rosterforge.operators import birth_dates, profiles, quality, sketches
-from rosterforge.operators.silver import silver_values
+from rosterforge.operators import birth_dates, drift, profiles, quality, sketches
+from rosterforge.operators.silver import normalize
 from rosterforge.queries import defaults
 from rosterforge.queries.layers import verify_extraction
 from rosterforge.sources.records import read_records
@@ -15,7 +15,7 @@ from rosterforge.sources.tables import InputTables
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: missing raw fields, the scorecard, failed extraction checks and one traced record."""
     bronze = InputTables(spark, data_dir).bronze
-    return quality.data_audit(bronze, _silver(spark, data_dir), verify_extraction(spark, data_dir))
+    return quality.data_audit(bronze, _normalized(spark, data_dir), verify_extraction(spark, data_dir))
 
 
 def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +25,22 @@ def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, how well birth dates, relationships and names normalized."""
-    return quality.normalization_scorecard(_silver(spark, data_dir))
+    return quality.normalization_scorecard(_normalized(spark, data_dir))
 
 
 def trace_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's first record, raw beside normalized."""
-    return quality.trace_per_vendor(_silver(spark, data_dir))
+    return quality.trace_per_vendor(_normalized(spark, data_dir))
 
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's success rates from run to run, with an alert on a sudden drop."""
-    return quality.quality_trend(_silver(spark, data_dir))
+    return quality.quality_trend(_normalized(spark, data_dir))
 
 
 def sample_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-separated feed's first three records of each run, raw beside normalized."""
-    return quality.sample_normalized(_silver(spark, data_dir), defaults.CSV_VENDOR)
+    return quality.sample_normalized(_normalized(spark, data_dir), defaults.CSV_VENDOR)
 
 
 def relationship_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +95,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each vendor has sent, and in which runs."""
     tables = InputTables(spark, data_dir)
-    return profiles.payload_schema_history(tables.payloads, tables.read("column_mappings"))
+    return drift.payload_schema_history(tables.payloads, tables.read("column_mappings"))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated age percentiles per vendor and relationship, which expose shifted centuries."""
-    return sketches.age_quantiles(_silver(spark, data_dir))
+    tables = InputTables(spark, data_dir)
+    return sketches.age_quantiles(tables.bronze, tables.config)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,6 @@ def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_mapping.suggest_column_mapping(tables.bronze, records)
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return silver_values(tables.bronze, tables.config)
+    return normalize(tables.bronze, tables.config)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from rosterforge.config import FeedSpec, Run
-from rosterforge.scratch import new_folder
+from rosterforge.scale.checkpoints import new_folder
 from rosterforge.sinks.warehouse import Warehouse
 
 # The run under which the pending delivery is loaded.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import DELIMITED_FORMATS, FeedSpec
-from rosterforge.operators import manifest
+from rosterforge.operators import drift, manifest
 from rosterforge.queries import defaults
 from rosterforge.queries.defaults import DECLARED_FIELDS, DELIVERY_RUN, new_warehouse
 from rosterforge.schemas import FILE, ROW, RUN, VENDOR
@@ -20,7 +20,8 @@ from rosterforge.sources.tables import InputTables
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-separated feed in its declared columns, picked by header name in each file."""
     feed = _bare_feed(defaults.CSV_VENDOR, "csv")
-    return scan_feed(InputTables(spark, data_dir).read("landed_files"), feed, DECLARED_FIELDS[feed.source_vendor])
+    files = InputTables(spark, data_dir).read("landed_files")
+    return scan_feed(files, feed, DECLARED_FIELDS[feed.source_vendor])
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def count_xlsx_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time and SHA-256 of each landed file, and whether its bytes were sent or loaded before."""
     tables = InputTables(spark, data_dir)
-    return manifest.find_resent_files(add_fingerprint(tables.read("landed_files")), tables.read("manifest_entries"))
+    fingerprints = add_fingerprint(tables.read("landed_files"))
+    return manifest.find_resent_files(fingerprints, tables.read("manifest_entries"))
 
 
 def extract_source_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each landed file adds to its vendor's configuration or drops from it."""
     tables = InputTables(spark, data_dir)
-    return manifest.schema_drift(records.read_records(tables.read("landed_files"), tables.config), tables.config)
+    return drift.schema_drift(records.read_records(tables.read("landed_files"), tables.config), tables.config)
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterforge.operators import integrity, manifest, silver
+from rosterforge.operators import constraints, integrity, manifest, silver
 from rosterforge.operators.bronze import extra_field
-from rosterforge.operators.groups import distinct_records, stack
+from rosterforge.operators.copies import distinct_records
 from rosterforge.plans import load, maintenance
 from rosterforge.queries import defaults
 from rosterforge.queries.defaults import new_warehouse
+from rosterforge.scale.joins import stack
 from rosterforge.schemas import LINEAGE_KEY, RUN, VENDOR
 from rosterforge.sinks.run_table import RunTable
 from rosterforge.sources.tables import InputTables
@@ -56,13 +57,14 @@ def normalize_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then report per run whether bronze, payloads and silver hold the same rows."""
     tables = InputTables(spark, data_dir)
-    return load.validate_runs(tables.bronze, tables.payloads, _stored_silver(tables).read())
+    return integrity.validate_runs(tables.bronze, tables.payloads, _stored_silver(tables).read())
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each layer per run and vendor, to find whose rows make a run fail validation."""
     tables = InputTables(spark, data_dir)
-    return integrity.layer_counts(tables.bronze, tables.payloads, distinct_records(tables.bronze), (RUN, VENDOR))
+    silver_keys = distinct_records(tables.bronze)
+    return integrity.layer_counts(tables.bronze, tables.payloads, silver_keys, by=(RUN, VENDOR))
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +76,11 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared constraint of bronze, payloads and silver."""
     tables = InputTables(spark, data_dir)
     layers = (
-        (tables.bronze, integrity.BRONZE_CONSTRAINTS),
-        (tables.payloads, integrity.PAYLOAD_CONSTRAINTS),
-        (silver.silver_values(tables.bronze, tables.config), integrity.SILVER_CONSTRAINTS),
+        (tables.bronze, constraints.BRONZE_CONSTRAINTS),
+        (tables.payloads, constraints.PAYLOAD_CONSTRAINTS),
+        (silver.build_silver(tables.bronze, tables.config), constraints.SILVER_CONSTRAINTS),
     )
-    return stack(integrity.check_constraints(rows, constraints) for rows, constraints in layers)
+    return stack(constraints.check_constraints(rows, declared) for rows, declared in layers)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +97,13 @@ def lineage_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored first name of the nested JSON feed against the one in its payload."""
     tables = InputTables(spark, data_dir)
-    checks = integrity.verify_extraction(
-        tables.bronze, tables.payloads, defaults.JSON_VENDOR, "name.first", "first_name_raw"
-    )
+    fields = {defaults.JSON_VENDOR: "name.first"}
+    checks = integrity.verify_extraction(tables.bronze, tables.payloads, "first_name_raw", fields)
     return checks.withColumnRenamed("payload_value", "payload_first_name")
 
 
 def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's manifest against what was stored: files that loaded short, twice, despite failing or unlisted."""
+    """Manifests against what was stored: files that loaded short, twice, despite failing or unlisted."""
     tables = InputTables(spark, data_dir)
     return manifest.reconcile_manifest(tables.read("manifest_entries"), tables.bronze)
 
@@ -117,14 +118,17 @@ def replay_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze with the contact preference as a new column, and return it with whether it was sent."""
     field, column = defaults.PROMOTED_FIELD, defaults.PROMOTED_COLUMN
-    widened = maintenance.promote_field(InputTables(spark, data_dir).bronze, field, column, new_warehouse(spark).bronze)
-    return widened.read().select(*LINEAGE_KEY, column, extra_field(field, "variant").isNotNull().alias("was_sent"))
+    target = new_warehouse(spark).bronze
+    maintenance.promote_field(InputTables(spark, data_dir).bronze, field, column, target)
+    was_sent = extra_field(field, "variant").isNotNull().alias("was_sent")
+    return target.read().select(*LINEAGE_KEY, column, was_sent)
 
 
 def restate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, apply the newly learned relationship codes to it, and list the rows that changed."""
     tables = InputTables(spark, data_dir)
-    return maintenance.restate_silver(_stored_silver(tables), tables.config.with_common_codes(defaults.LEARNED_CODES))
+    config = tables.config.with_common_codes(defaults.LEARNED_CODES)
+    return maintenance.restate_silver(_stored_silver(tables), config)
 
 
 def repair_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from rosterforge.operators.eligibility import accepted_records, judge_records
 from rosterforge.operators.integrity import latest_run
 from rosterforge.plans import publish
 from rosterforge.queries.defaults import new_warehouse
+from rosterforge.scale.checkpoints import new_folder
 from rosterforge.schemas import RUN
-from rosterforge.scratch import new_folder
 from rosterforge.sinks.formats import save_table
 from rosterforge.sources.tables import InputTables
 

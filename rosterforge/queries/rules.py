@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY
-from rosterforge.operators import eligibility, outcomes
-from rosterforge.operators.groups import distinct_records
+from rosterforge.operators import copies, outcomes, rules
+from rosterforge.operators.copies import distinct_records
+from rosterforge.operators.eligibility import judge_records, with_outcome
 from rosterforge.operators.silver import normalize_dates
 from rosterforge.plans import publish
 from rosterforge.queries.defaults import new_warehouse
@@ -20,38 +21,36 @@ def apply_eligibility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record numbered among those of its run with the same content, and the one that is kept."""
-    return eligibility.dedupe_records(InputTables(spark, data_dir).bronze)
+    return copies.dedupe_records(InputTables(spark, data_dir).bronze)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing or unusable required field of every record."""
     tables = InputTables(spark, data_dir)
-    return eligibility.required_field_problems(tables.bronze, tables.config)
+    return rules.required_field_problems(tables.bronze, tables.config)
 
 
 def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rule alone: each record's status as a boolean, and whether the rule keeps it."""
     records = distinct_records(InputTables(spark, data_dir).bronze, "is_active_raw")
-    return _with_is_kept(eligibility.filter_active(records, DEFAULT_POLICY))
+    return _with_is_kept(rules.filter_active(records, DEFAULT_POLICY))
 
 
 def filter_adults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age rule alone: each record's birth date, and whether the rule keeps it."""
     tables = InputTables(spark, data_dir)
     records = normalize_dates(distinct_records(tables.bronze, "dob_raw"), tables.config)
-    return _with_is_kept(eligibility.filter_adults(records, DEFAULT_POLICY))
+    return _with_is_kept(rules.filter_adults(records, DEFAULT_POLICY))
 
 
 def resolve_plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one plan that each member keeps per run and plan type."""
-    plans = eligibility.resolve_plan_conflicts(_screened(InputTables(spark, data_dir)))
-    return plans.select(*LINEAGE_KEY, MEMBER, "plan_type", *PLAN_COLUMNS)
+    return _kept_plans(InputTables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", *PLAN_COLUMNS)
 
 
 def require_medical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept plans, each accepted or rejected by whether its member has a medical one."""
-    plans = eligibility.resolve_plan_conflicts(_screened(InputTables(spark, data_dir)))
-    return eligibility.require_medical(plans).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
+    return _kept_plans(InputTables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
 
 
 def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,18 +61,18 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every rejected record with its reason and original row, and return the files' content."""
-    tables = InputTables(spark, data_dir)
-    return publish.export_rejected_records(tables.bronze, tables.payloads, tables.config, new_warehouse(spark))
+    tables, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
+    return publish.export_rejected_records(tables.bronze, tables.payloads, tables.config, warehouse)
 
 
 def minors_aging_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members turned away as too young, with the day on which each comes of age."""
-    return outcomes.minors_aging_in(_screened(InputTables(spark, data_dir)))
+    return outcomes.minors_aging_in(_judged(InputTables(spark, data_dir)))
 
 
 def plan_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members enrolled more than once in a plan type, and the plan that was kept."""
-    return outcomes.plan_conflicts(_screened(InputTables(spark, data_dir)))
+    return outcomes.plan_conflicts(_judged(InputTables(spark, data_dir)))
 
 
 def standalone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +92,11 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(tables: InputTables) -> DataFrame:
-    return eligibility.judge_records(tables.bronze, tables.config)
+    return judge_records(tables.bronze, tables.config)
 
 
-def _screened(tables: InputTables) -> DataFrame:
-    originals = eligibility.drop_repeated_content(tables.bronze)
-    return eligibility.screen_records(originals, tables.config, DEFAULT_POLICY)
+def _kept_plans(tables: InputTables) -> DataFrame:
+    return with_outcome(_judged(tables), rules.ACCEPTED, rules.NO_MEDICAL)
 
 
 def _with_is_kept(records: DataFrame) -> DataFrame:

@@ -11,18 +11,21 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """All statements: those named after a query, and the intermediate results that they share."""
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    file_names = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in file_names if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
     """A statement that runs on its own, with everything it uses as common table expressions."""
-    parts: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
-        for used in text.splitlines()[0].removeprefix(_USES).split() if text.startswith(_USES) else ():
-            include(used)
-        parts.setdefault(part, text)
-
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_used(name).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _with_used(name: str) -> dict[str, str]:
+    """The text of a statement, after those of all that it uses."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    texts = {}
+    if text.startswith(_USES):
+        for used in text.splitlines()[0].removeprefix(_USES).split():
+            texts |= _with_used(used)
+    return texts | {name: text}

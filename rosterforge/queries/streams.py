@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge.queries.defaults import DELIVERY_RUN
-from rosterforge.scratch import new_folder
+from rosterforge.scale.checkpoints import new_folder
 from rosterforge.sources.tables import InputTables
 from rosterforge.streaming import layers, monitors
 

@@ -1,4 +1,4 @@
-"""Column names, keys and declared schemas of every table."""
+"""Column names, keys and the declared schema of every table."""
 
 from pyspark.sql import types as T
 
@@ -13,7 +13,10 @@ LINEAGE_KEY = (RUN, VENDOR, FILE, ROW)
 FILE_KEY = (RUN, VENDOR, FILE)
 # Orders the records of one run; wherever a rule keeps "the first" record, this decides.
 POSITION = (VENDOR, FILE, ROW)
+# The lineage key for joins and windows. Spark sorts fastest with the most varied column in front.
+RECORD_KEY = (ROW, FILE, VENDOR, RUN)
 
+# The values that the unified table allows.
 PLAN_TYPES = ("medical", "dental", "vision")
 RELATIONSHIPS = ("employee", "spouse", "dependent")
 OTHER_RELATIONSHIP = "OTHER"
@@ -21,79 +24,198 @@ OTHER_RELATIONSHIP = "OTHER"
 ADDRESS_COLUMNS = ("address_line1", "city", "state", "zip")
 PLAN_COLUMNS = ("provider", "plan_id", "plan_tier")
 IDENTITY_COLUMNS = ("identity_first", "identity_last", "dob_norm")
-CONTENT_COLUMNS = (
-    *("group_id_raw", "subscriber_id_raw", "person_id_raw", "dependent_seq_raw", "ssn_hash_raw"),
-    *("first_name_raw", "last_name_raw", "dob_raw", "relationship_raw"),
-    *ADDRESS_COLUMNS,
-    *("plan_type", *PLAN_COLUMNS, "is_active_raw"),
+
+TEXT = T.StringType()
+TEXTS = T.ArrayType(TEXT)
+LONG = T.LongType()
+DATE = T.DateType()
+INSTANT = T.TimestampType()
+
+
+def table(**columns: T.DataType) -> T.StructType:
+    """A schema with these columns, in this order."""
+    return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
+
+
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A schema with further columns at its end."""
+    return T.StructType([*schema, *table(**columns)])
+
+
+# Bronze: every record of every run, under common column names but with its values untouched.
+BRONZE = table(
+    source_vendor=TEXT,
+    source_file=TEXT,
+    source_row=LONG,
+    load_run_id=TEXT,
+    ingested_at=INSTANT,
+    source_extract_date=DATE,
+    record_hash_raw=TEXT,
+    group_id_raw=TEXT,
+    subscriber_id_raw=TEXT,
+    person_id_raw=TEXT,
+    dependent_seq_raw=TEXT,
+    ssn_hash_raw=TEXT,
+    first_name_raw=TEXT,
+    last_name_raw=TEXT,
+    dob_raw=TEXT,
+    relationship_raw=TEXT,
+    address_line1=TEXT,
+    city=TEXT,
+    state=TEXT,
+    zip=TEXT,
+    plan_type=TEXT,
+    provider=TEXT,
+    plan_id=TEXT,
+    plan_tier=TEXT,
+    is_active_raw=TEXT,
+    extra_payload=TEXT,
 )
+# The content is what a record says, as opposed to where it came from.
+_BOOKKEEPING = (*LINEAGE_KEY, "ingested_at", "source_extract_date", "record_hash_raw", "extra_payload")
+CONTENT_COLUMNS = tuple(name for name in BRONZE.names if name not in _BOOKKEEPING)
 # Plan type and provider are constants of a feed; the other content comes from the vendor's fields.
 MAPPED_COLUMNS = tuple(name for name in CONTENT_COLUMNS if name not in ("plan_type", "provider"))
 
-_TYPES = {
-    T.LongType(): (
-        *(ROW, "first_row", "left_row", "right_row", "review_id", "size_bytes", "row_count_read"),
-        *("record_count", "member_count", "line_no", "family_no", "roster_size"),
-    ),
-    T.DoubleType(): ("share",),
-    T.TimestampType(): ("ingested_at", "cleaned_at", "modified_at", "due_at", "queued_at"),
-    T.DateType(): ("source_extract_date", "dob_norm", "dob"),
-    T.BooleanType(): ("same_person",),
-    T.BinaryType(): ("content",),
-    T.ArrayType(T.StringType()): ("internal_fields", "header", "records"),
-}
-
-
-def _schema(*names: str) -> T.StructType:
-    """A column has the same type in every table; it is text unless `_TYPES` says otherwise."""
-    types = {name: kind for kind, typed in _TYPES.items() for name in typed}
-    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
-
-
-BRONZE = _schema(
-    *(*POSITION, RUN, "ingested_at", "source_extract_date", "record_hash_raw"),
-    *(*CONTENT_COLUMNS, "extra_payload"),
+# Payloads: each record whole, as the vendor sent it.
+PAYLOAD = table(
+    load_run_id=TEXT,
+    source_vendor=TEXT,
+    source_file=TEXT,
+    source_row=LONG,
+    ingested_at=INSTANT,
+    record_hash_raw=TEXT,
+    raw_payload_json=TEXT,
+)
+
+# Silver: each record's normalized identity, beside the raw values that it came from.
+SILVER = table(
+    load_run_id=TEXT,
+    source_vendor=TEXT,
+    source_file=TEXT,
+    source_row=LONG,
+    record_hash_raw=TEXT,
+    first_name_norm=TEXT,
+    last_name_norm=TEXT,
+    dob_norm=DATE,
+    relationship_norm=TEXT,
+    plan_type=TEXT,
+    provider=TEXT,
+    first_name_raw=TEXT,
+    last_name_raw=TEXT,
+    dob_raw=TEXT,
+    relationship_raw=TEXT,
+    ingested_at=INSTANT,
+    cleaned_at=INSTANT,
 )
-PAYLOAD = _schema(*LINEAGE_KEY, "ingested_at", "record_hash_raw", "raw_payload_json")
-SILVER = _schema(
-    *(*LINEAGE_KEY, "record_hash_raw"),
-    *("first_name_norm", "last_name_norm", "dob_norm", "relationship_norm", "plan_type", "provider"),
-    *("first_name_raw", "last_name_raw", "dob_raw", "relationship_raw", "ingested_at", "cleaned_at"),
+
+# Unified: one row per run and eligible member, with a slot for each plan type.
+UNIFIED = table(
+    member_id_canonical=TEXT,
+    family_id=TEXT,
+    relationship=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    dob=DATE,
+    address_line1=TEXT,
+    city=TEXT,
+    state=TEXT,
+    zip=TEXT,
+    medical_provider=TEXT,
+    medical_plan_id=TEXT,
+    medical_plan_tier=TEXT,
+    dental_provider=TEXT,
+    dental_plan_id=TEXT,
+    dental_plan_tier=TEXT,
+    vision_provider=TEXT,
+    vision_plan_id=TEXT,
+    vision_plan_tier=TEXT,
+    source_lineage=TEXT,
+    load_run_id=TEXT,
 )
-UNIFIED = _schema(
-    *(MEMBER, "family_id", "relationship", "first_name", "last_name", "dob", *ADDRESS_COLUMNS),
-    *(f"{plan_type}_{name}" for plan_type in PLAN_TYPES for name in PLAN_COLUMNS),
-    *("source_lineage", RUN),
+MEMBER_MASTER = extended(UNIFIED, first_run_id=TEXT)
+
+MANIFEST = table(
+    load_run_id=TEXT,
+    source_vendor=TEXT,
+    source_file=TEXT,
+    relative_path=TEXT,
+    size_bytes=LONG,
+    modified_time_utc=TEXT,
+    sha256=TEXT,
+    row_count_read=LONG,
+    status=TEXT,
+    failure=TEXT,
+    error=TEXT,
 )
-MEMBER_MASTER = _schema(*UNIFIED.names, "first_run_id")
-OUTCOME_COUNTS = _schema(RUN, VENDOR, "outcome", "record_count", "member_count", "share")
-QUARANTINE = _schema(
-    *(*LINEAGE_KEY, "reason", "subscriber_id_raw", "person_id_raw"),
-    *("first_name_raw", "last_name_raw", "dob_raw", "raw_payload_json"),
+REJECTION_REPORT = table(
+    load_run_id=TEXT,
+    source_vendor=TEXT,
+    outcome=TEXT,
+    record_count=LONG,
+    member_count=LONG,
+    share=T.DoubleType(),
 )
-ROSTER = _schema(
-    *(RUN, "employer", "line_no", "family_no", "roster_size"),
-    *(MEMBER, "family_id", "relationship", "first_name", "last_name", "dob"),
-    *(f"{plan_type}_plan_id" for plan_type in PLAN_TYPES),
+QUARANTINE = table(
+    load_run_id=TEXT,
+    source_vendor=TEXT,
+    source_file=TEXT,
+    source_row=LONG,
+    reason=TEXT,
+    subscriber_id_raw=TEXT,
+    person_id_raw=TEXT,
+    first_name_raw=TEXT,
+    last_name_raw=TEXT,
+    dob_raw=TEXT,
+    raw_payload_json=TEXT,
 )
-MANIFEST = _schema(
-    *(*FILE_KEY, "relative_path", "size_bytes", "modified_time_utc", "sha256"),
-    *("row_count_read", "status", "failure", "error"),
+ROSTER = table(
+    load_run_id=TEXT,
+    employer=TEXT,
+    line_no=LONG,
+    family_no=LONG,
+    roster_size=LONG,
+    member_id_canonical=TEXT,
+    family_id=TEXT,
+    relationship=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    dob=DATE,
+    medical_plan_id=TEXT,
+    dental_plan_id=TEXT,
+    vision_plan_id=TEXT,
 )
 
-LANDED_FILES = _schema(FILE, VENDOR, "modified_at", "content")
-EXPECTED_FILES = _schema(FILE, VENDOR, "due_at")
-FINGERPRINT = _schema(VENDOR, FILE, "modified_at", "size_bytes", "sha256")
+LANDED_FILES = table(source_file=TEXT, source_vendor=TEXT, modified_at=INSTANT, content=T.BinaryType())
+EXPECTED_FILES = table(source_file=TEXT, source_vendor=TEXT, due_at=INSTANT)
+FINGERPRINT = table(source_vendor=TEXT, source_file=TEXT, modified_at=INSTANT, size_bytes=LONG, sha256=TEXT)
 # Files are read as blocks of consecutive, still unparsed records. Every file gives at least one block,
 # so that one without records, or with an `error`, is still accounted for.
-BLOCK = _schema(*FINGERPRINT.names, "error", "header", "first_row", "records")
+BLOCK = extended(FINGERPRINT, error=TEXT, header=TEXTS, first_row=LONG, records=TEXTS)
 
-FEED_SPECS = _schema(
-    VENDOR, "plan_type", "provider", "file_format", "delimiter", "sheet_name", "dob_format", "internal_fields"
+FEED_SPECS = table(
+    source_vendor=TEXT,
+    plan_type=TEXT,
+    provider=TEXT,
+    file_format=TEXT,
+    delimiter=TEXT,
+    sheet_name=TEXT,
+    dob_format=TEXT,
+    internal_fields=TEXTS,
 )
-COLUMN_MAPPINGS = _schema(VENDOR, "source_column", "canonical_column")
-RELATIONSHIP_CODES = _schema(VENDOR, "code", "relationship")
-MATCH_REVIEWS = _schema(
-    *("review_id", "queued_at", RUN),
-    *("left_vendor", "left_file", "left_row", "right_vendor", "right_file", "right_row", "same_person"),
+COLUMN_MAPPINGS = table(source_vendor=TEXT, source_column=TEXT, canonical_column=TEXT)
+RELATIONSHIP_CODES = table(source_vendor=TEXT, code=TEXT, relationship=TEXT)
+
+# Pairs of look-alike records that were queued for a data steward, with the verdict if there is one yet.
+MATCH_REVIEWS = table(
+    review_id=LONG,
+    queued_at=INSTANT,
+    load_run_id=TEXT,
+    left_vendor=TEXT,
+    left_file=TEXT,
+    left_row=LONG,
+    right_vendor=TEXT,
+    right_file=TEXT,
+    right_row=LONG,
+    same_person=T.BooleanType(),
 )

@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from rosterforge import paths
+
+# Without this, a stream would ignore a late file whose own time is a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_BYTES_PER_BATCH = 256 * 2**30
+
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -16,18 +23,27 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue"
 
 
 def writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer for `parquet`, `csv` or `json`."""
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
 def reader(spark: SparkSession, schema: StructType, file_format: str = "parquet") -> DataFrameReader:
+    """A reader for what `writer` wrote. Nothing is inferred."""
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(schema)
 
 
+def stream_reader(spark: SparkSession, schema: StructType, file_format: str = "parquet") -> DataStreamReader:
+    """`reader` for a stream of files. A backlog is worked off in batches of a bounded size."""
+    options = {**_READ_OPTIONS[file_format], "maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.format(file_format).options(**options, **ANY_FILE_AGE).schema(schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    """An empty table that Spark knows to be empty, so that it drops all work on it."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def save_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a table to a path that does not exist yet, and return it as stored."""
     writer(rows, file_format).save(path)
-    return reader(rows.sparkSession, rows.schema, file_format).load(path)
+    return reader(rows.sparkSession, rows.schema, file_format).load(paths.literal(path))

@@ -10,17 +10,12 @@ from pyspark.sql import types as T
 
 from rosterforge import paths
 from rosterforge.config import Run
-from rosterforge.schemas import FILE, MANIFEST, RUN
-from rosterforge.scratch import materialize
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.schemas import FILE, MANIFEST, RUN, TEXT, table
 from rosterforge.sinks.formats import no_rows, reader, writer
 
-DOCUMENT = (
-    T.StructType()
-    .add(RUN, "string")
-    .add("ingested_at_utc", "string")
-    .add("input_dir", "string")
-    .add("files", T.ArrayType(T.StructType([field for field in MANIFEST if field.name != RUN])))
-)
+_ENTRY = T.StructType([field for field in MANIFEST if field.name != RUN])
+DOCUMENT = table(load_run_id=TEXT, ingested_at_utc=TEXT, input_dir=TEXT, files=T.ArrayType(_ENTRY))
 
 
 @dataclass(frozen=True)
@@ -40,7 +35,7 @@ class ManifestStore:
         entries = materialize(entries)
         pages = math.ceil(entries.count() / self.page_files)
         page = [F.pmod(F.xxhash64(FILE), F.lit(pages))] if pages > 1 else []
-        files = F.sort_array(F.collect_list(F.struct(*entries.drop(RUN).columns))).alias("files")
+        files = F.sort_array(F.collect_list(F.struct(*_ENTRY.names))).alias("files")
         started = run.started_at.astimezone(UTC).isoformat(timespec="seconds")
         head = {RUN: F.lit(run.id), "ingested_at_utc": F.lit(started), "input_dir": F.lit(input_dir)}
         documents = entries.groupBy(*page).agg(files).withColumns(head).select(*DOCUMENT.names)
@@ -59,6 +54,7 @@ class ManifestStore:
         return self.documents(run_id).select(RUN, F.inline("files"))
 
     def committed_at(self, run_id: str) -> int | None:
+        """When a run's manifest was last written in full; None if it never was."""
         return paths.committed_at(self.spark, self._folder(run_id))
 
     def _folder(self, run_id: str | None) -> str:

@@ -1,16 +1,17 @@
 """A table with one folder per load run, so that a run can be read or replaced without touching another."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterforge import paths
+from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import RUN
-from rosterforge.scratch import materialize
-from rosterforge.sinks.formats import no_rows, reader, writer
+from rosterforge.sinks.formats import no_rows, reader, stream_reader, writer
 
 
 @dataclass(frozen=True)
@@ -22,20 +23,25 @@ class RunTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    initial_schema: StructType
     within_run: Sequence[str] = ()
     file_format: str = "parquet"
     order: Sequence[str] = ()
 
-    def with_schema(self, schema: StructType) -> "RunTable":
-        """The same files under another schema; those written without one of its columns give null there."""
-        return replace(self, schema=schema)
+    @property
+    def schema(self) -> StructType:
+        """The schema that is stored with the table, or the initial one if none is."""
+        stored = paths.read_text(self.spark, self._schema_file)
+        return StructType.fromJson(json.loads(stored)) if stored else self.initial_schema
 
     def create(self) -> None:
-        """Make the table, without rows, unless it exists."""
-        if not paths.exists(self.spark, self.path):
-            empty = no_rows(self.spark, self.schema)
-            writer(empty, self.file_format).partitionBy(*self._partitions).save(self.path, mode="ignore")
+        """Make the table, with its schema but without rows, unless it exists."""
+        if not paths.exists(self.spark, self._schema_file):
+            self.declare(self.initial_schema)
+
+    def declare(self, schema: StructType) -> None:
+        """Store the schema for all runs. Files written without one of its columns give null there."""
+        paths.write_text(self.spark, self._schema_file, schema.json())
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """All rows, or those of one run, which opens no other run's files. An unknown run has no rows."""
@@ -43,9 +49,15 @@ class RunTable:
         if not paths.exists(self.spark, folder):
             return no_rows(self.spark, self.schema)
         source = reader(self.spark, self.schema, self.file_format).option("basePath", self.path)
-        # Spark stores empty text as a null partition, and partition columns are never null here.
-        restored = {name: F.coalesce(name, F.lit("")) for name in self._partitions}
-        return source.load(paths.literal(folder)).withColumns(restored).select(*self.schema.names)
+        return self._as_written(source.load(paths.literal(folder)))
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream that picks up each run once it is stored; a run that is redone comes again."""
+        self.create()
+        # Spark finds partition columns last, also in a table that has no folders yet when the stream starts.
+        stored_order = StructType(sorted(self.schema, key=lambda field: field.name in self._partitions))
+        source = stream_reader(self.spark, stored_order, self.file_format).option("basePath", self.path)
+        return self._as_written(source.load(paths.literal(self.path)))
 
     def run_ids(self) -> list[str]:
         """The runs that have a folder, in order."""
@@ -71,7 +83,7 @@ class RunTable:
         of a vendor or run that no longer has rows. Returns the written rows, as stored.
         """
         stored = self.run_ids()
-        redone = _runs_among(source, stored) if stored else []
+        redone = runs_in(source.where(F.col(RUN).isin(stored))) if stored else []
         if redone:
             rows = materialize(rows)
             for run_id in redone:
@@ -99,9 +111,19 @@ class RunTable:
     def _partitions(self) -> tuple[str, ...]:
         return (RUN, *self.within_run)
 
+    @property
+    def _schema_file(self) -> str:
+        return f"{self.path}/_schema.json"
+
     def _folder(self, run_id: str) -> str:
         return f"{self.path}/{RUN}={paths.to_folder_name(run_id)}"
 
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        # Spark stores empty text as a null partition, and partition columns are never null here.
+        restored = {name: F.coalesce(name, F.lit("")) for name in self._partitions}
+        return rows.withColumns(restored).select(*self.schema.names)
+
 
-def _runs_among(rows: DataFrame, run_ids: list[str]) -> list[str]:
-    return [run_id for (run_id,) in rows.select(RUN).where(F.col(RUN).isin(run_ids)).distinct().collect()]
+def runs_in(rows: DataFrame) -> list[str]:
+    """The ids of the runs that have rows. There is one per load, however large the loads are."""
+    return [run_id for (run_id,) in rows.select(RUN).distinct().collect()]

@@ -1,16 +1,18 @@
 """A keyed Parquet table that takes named changes, each exactly once, and stays readable throughout."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from rosterforge import paths
-from rosterforge.operators.groups import first_per_group
+from rosterforge.scale.groups import first_per_group
+from rosterforge.schemas import extended
 from rosterforge.sinks.formats import no_rows, reader, writer
 
 CHANGE_NO = "change_no"
@@ -56,8 +58,9 @@ class UpsertTable:
     def split_at(self, name: str) -> tuple[DataFrame, DataFrame]:
         """Of a table that only appends: the rows of one change, and those of all others."""
         changes = self._changes()
-        parts = ([change for change in changes if (change.name == name) == wanted] for wanted in (True, False))
-        return tuple(self._rows(part).select(*self.schema.names) for part in parts)
+        named = self._rows([change for change in changes if change.name == name])
+        others = self._rows([change for change in changes if change.name != name])
+        return named.drop(CHANGE_NO), others.drop(CHANGE_NO)
 
     def applied(self) -> set[str]:
         """The names of all committed changes."""
@@ -84,16 +87,23 @@ class UpsertTable:
         return [change.folder for change in changes[: len(changes) - len(_live(changes))]]
 
     def _changes(self) -> list[_Change]:
+        """The committed changes, in order."""
         matches = filter(None, map(_FOLDER.fullmatch, paths.child_names(self.spark, self.path)))
-        changes = (
-            _Change(int(match[1]), match[2] == "snapshot", paths.from_folder_name(match[3]), folder)
-            for match in matches
-            if paths.committed_at(self.spark, folder := f"{self.path}/{match[0]}") is not None
+        begun = sorted(
+            _Change(int(number), kind == "snapshot", paths.from_folder_name(name), f"{self.path}/{folder}")
+            for folder, number, kind, name in (match.group(0, 1, 2, 3) for match in matches)
         )
-        return sorted(changes)
+        # A number is only left behind once a change has committed under it, so few folders need a look.
+        attempts = Counter(change.number for change in begun)
+        settled = {number for number, count in attempts.items() if count == 1 and number + 1 in attempts}
+        return [
+            change
+            for change in begun
+            if change.number in settled or paths.committed_at(self.spark, change.folder) is not None
+        ]
 
     def _rows(self, changes: Sequence[_Change]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(CHANGE_NO, IntegerType())])
+        schema = extended(self.schema, change_no=IntegerType())
         folders = [paths.literal(change.folder) for change in changes]
         return reader(self.spark, schema).load(folders) if folders else no_rows(self.spark, schema)
 

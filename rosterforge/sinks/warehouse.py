@@ -1,6 +1,7 @@
 """The layout of a warehouse folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from rosterforge import schemas
 from rosterforge.operators.unified import newest_per_member
@@ -9,22 +10,24 @@ from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sinks.run_table import RunTable
 from rosterforge.sinks.upsert_table import UpsertTable
 
+# Each format of the unified table has its own folder, so that no table ever mixes two.
+UNIFIED_FOLDERS = {"parquet": "unified", "csv": "unified_csv"}
+
 
 class Warehouse:
     """All stored tables under one folder. The unified table is kept as `parquet` or as `csv`."""
 
     def __init__(self, spark: SparkSession, path: str, unified_format: str = "parquet"):
-        self.spark, self.path = spark, path
+        self.spark = spark
+        self.path = path
         self.manifests = ManifestStore(spark, f"{path}/manifests")
-        self.bronze = RunTable(spark, f"{path}/bronze", schemas.BRONZE, [VENDOR])
-        self.payloads = RunTable(spark, f"{path}/payloads", schemas.PAYLOAD, [VENDOR])
-        self.silver = RunTable(spark, f"{path}/silver", schemas.SILVER, [VENDOR])
-        self.unified = RunTable(spark, f"{path}/unified", schemas.UNIFIED, file_format=unified_format)
-        self.outcomes = RunTable(spark, f"{path}/rejection_report", schemas.OUTCOME_COUNTS, file_format="csv")
-        self.quarantine = RunTable(spark, f"{path}/quarantine", schemas.QUARANTINE, [VENDOR], "json")
-        self.rosters = RunTable(
-            spark, f"{path}/rosters", schemas.ROSTER, file_format="csv", order=["employer", "line_no"]
-        )
+        self.bronze = self._table("bronze", schemas.BRONZE, within_run=[VENDOR])
+        self.payloads = self._table("payloads", schemas.PAYLOAD, within_run=[VENDOR])
+        self.silver = self._table("silver", schemas.SILVER, within_run=[VENDOR])
+        self.unified = self._table(UNIFIED_FOLDERS[unified_format], schemas.UNIFIED, unified_format)
+        self.rejection_report = self._table("rejection_report", schemas.REJECTION_REPORT, "csv")
+        self.quarantine = self._table("quarantine", schemas.QUARANTINE, "json", within_run=[VENDOR])
+        self.rosters = self._table("rosters", schemas.ROSTER, "csv", order=["employer", "line_no"])
         # A run is a full roster and touches nearly every member, so each merge writes a snapshot.
         self.members = UpsertTable(
             spark, f"{path}/members", schemas.MEMBER_MASTER, newest_per_member, max_deltas=0
@@ -32,5 +35,8 @@ class Warehouse:
 
     def create_layers(self) -> None:
         """Make the bronze, payload and silver tables where they are missing."""
-        for table in (self.bronze, self.payloads, self.silver):
-            table.create()
+        for layer in (self.bronze, self.payloads, self.silver):
+            layer.create()
+
+    def _table(self, name: str, schema: StructType, file_format: str = "parquet", **layout) -> RunTable:
+        return RunTable(self.spark, f"{self.path}/{name}", schema, file_format=file_format, **layout)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig
+from rosterforge.scale.groups import spread
 from rosterforge.schemas import BLOCK, FILE, FINGERPRINT, VENDOR
 from rosterforge.sources.dialects import split_fields, split_records
 from rosterforge.sources.workbook import read_sheet
@@ -24,23 +25,26 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 def add_fingerprint(files: DataFrame) -> DataFrame:
     """Add each file's size and the SHA-256 of its bytes."""
-    return files.withColumns({"size_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)})
+    size = F.length("content").cast("long")
+    return files.withColumns({"size_bytes": size, "sha256": F.sha2("content", 256)})
 
 
 def read_blocks(files: DataFrame, config: FeedConfig, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """The blocks (`schemas.BLOCK`) of files in any mix of formats. A bad file never fails the job."""
     files = add_fingerprint(files).select(*FINGERPRINT.names, "content")
-    # A fixed count, because Spark sizes partitions by their bytes, and these bytes are much more work.
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_workbook = F.col(VENDOR).isin(config.vendors("xlsx"))
     blocks = _text_blocks(files.where(~is_workbook), config, block_records)
-    blocks = blocks.repartition(partitions, FILE, "first_row")
     if not config.vendors("xlsx"):
         return blocks
-    workbooks = files.where(is_workbook).repartition(partitions, FILE)
+    workbooks = spread(files.where(is_workbook), FILE)
     return _workbook_blocks(workbooks, config, block_records).unionByName(blocks)
 
 
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Deal the blocks out evenly, whichever files they came from."""
+    return spread(blocks, FILE, "first_row")
+
+
 def _text_blocks(files: DataFrame, config: FeedConfig, block_records: int) -> DataFrame:
     has_header = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS))
     has_mark = has_header & (F.substring("content", 1, 3) == F.lit(_BYTE_ORDER_MARK))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
 from rosterforge.schemas import FILE, FINGERPRINT, VENDOR
-from rosterforge.sources.blocks import add_fingerprint, read_blocks
+from rosterforge.sources.blocks import add_fingerprint, read_blocks, spread_blocks
 from rosterforge.sources.large_files import read_large_files
 from rosterforge.sources.records import parse_blocks
 
@@ -40,7 +40,8 @@ class Delivery:
 
     def records(self, config: FeedConfig) -> DataFrame:
         """The source records of the expected files that can be read."""
-        return parse_blocks(self.blocks(config).where(F.col(VENDOR).isin(config.vendors())), config)
+        configured = self.blocks(config).where(F.col(VENDOR).isin(config.vendors()))
+        return parse_blocks(spread_blocks(configured), config)
 
     def _expected_among(self, files: DataFrame) -> DataFrame:
         return files.join(self.expected.select(FILE, VENDOR), [FILE, VENDOR], "left_semi")

@@ -14,10 +14,6 @@ from rosterforge.errors import ConfigError
 Document = dict[str, Any]
 
 
-def has_feed_files(folder: str) -> bool:
-    return bool(_feed_files(folder))
-
-
 def config_from_yaml(folder: str) -> FeedConfig:
     """Read every `.yaml` and `.yml` file of a local folder."""
     documents = [_load(path) for path in _feed_files(folder)]

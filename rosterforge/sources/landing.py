@@ -1,4 +1,4 @@
-"""A delivery that lies in an input folder."""
+"""A delivery that lies in an input folder. Like all of Spark, this skips names that start with `_` or `.`."""
 
 import hashlib
 import posixpath
@@ -11,14 +11,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterforge import paths
 from rosterforge.config import FeedConfig, FeedSpec
 from rosterforge.functions.expressions import constant
-from rosterforge.schemas import FILE, FINGERPRINT, LANDED_FILES, VENDOR
-from rosterforge.scratch import materialize
-from rosterforge.sinks.formats import no_rows
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.groups import spread
+from rosterforge.schemas import FILE, FINGERPRINT, LANDED_FILES, TEXT, VENDOR, extended
+from rosterforge.sinks.formats import ANY_FILE_AGE, no_rows
 from rosterforge.sources.delivery import Delivery
 from rosterforge.sources.large_files import scanned_path, uri_to_path
 
@@ -28,7 +28,7 @@ UNKNOWN_VENDOR = "unknown"
 
 _LARGEST_BINARY_VALUE = 2**31 - 1
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FILE_BY_PATH = StructType([*FINGERPRINT.fields, StructField("path", StringType())])
+_FILE_BY_PATH = extended(FINGERPRINT, path=TEXT)
 
 
 def read_delivery(
@@ -57,18 +57,16 @@ def read_delivery(
     scan = spark.read.load(paths.literal(input_dir), "binaryFile", recursiveFileLookup=True)
     files = identify(_scanned_files(scan))
     whole = files.where(F.col("length") <= whole_file_bytes)
-    large_workbooks = files.where(
-        F.col("length").between(whole_file_bytes + 1, _LARGEST_BINARY_VALUE)
-        & F.col(VENDOR).isin(config.vendors("xlsx"))
-    )
-    # These cannot be split. They are scanned by name, lest Spark open every large file to find them.
+    is_large = F.col("length").between(whole_file_bytes + 1, _LARGEST_BINARY_VALUE)
+    large_workbooks = files.where(is_large & F.col(VENDOR).isin(config.vendors("xlsx")))
+    # These cannot be split. They are scanned by name, so that Spark does not open every large file for them.
     if names := [paths.literal(path) for (path,) in large_workbooks.select("path").collect()]:
         whole = whole.unionByName(identify(_scanned_files(spark.read.load(names, "binaryFile"))))
 
     # Spark's scan skips files without bytes, so the rest is taken from the listing that it has made.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed = identify(listing.select(uri_to_path(F.col("uri")).alias("path")))
-    rest = listed.join(whole.select("path"), "path", "left_anti").repartition(spark.sparkContext.defaultParallelism)
+    rest = spread(listed.join(whole.select("path"), "path", "left_anti"), "path")
     by_path = materialize(rest.mapInArrow(_fingerprint_by_path, _FILE_BY_PATH))
     return Delivery(
         landed=whole.select(*LANDED_FILES.names),
@@ -78,17 +76,18 @@ def read_delivery(
     )
 
 
-def stream_landed_files(spark: SparkSession, input_dir: str, config: FeedConfig, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a folder as they arrive, each whole. Spark passes over files without bytes."""
-    source = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    # Without this, Spark would ignore a late file whose own time is a week older than the newest.
-    scan = source.option("maxFileAge", "36500d").load(paths.literal(input_dir), "binaryFile", _BINARY_FILE)
+def stream_landed_files(
+    spark: SparkSession, input_dir: str, config: FeedConfig, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The files of a folder as they arrive, each whole and so of at most 2 GB. Spark skips empty ones."""
+    options = {**ANY_FILE_AGE, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    scan = spark.readStream.load(paths.literal(input_dir), "binaryFile", _BINARY_FILE, **options)
     named = _scanned_files(scan).withColumn(FILE, _name_below(spark, input_dir))
     return named.withColumn(VENDOR, _vendor_by_name(config)).select(*LANDED_FILES.names)
 
 
 def _scanned_files(scan: DataFrame) -> DataFrame:
-    return scan.select(scanned_path().alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
+    return scan.withColumn("path", scanned_path()).withColumnRenamed("modificationTime", "modified_at")
 
 
 def _name_below(spark: SparkSession, input_dir: str) -> Column:
@@ -102,16 +101,18 @@ def _file_pattern(feed: FeedSpec) -> str:
 
 def _vendor_by_name(config: FeedConfig) -> Column:
     """The vendor with the longest pattern that the end of the file's path matches."""
-    vendor = F.when(F.lit(False), UNKNOWN_VENDOR)
+    matches = []
     for feed in sorted(config.feeds, key=lambda feed: -len(_file_pattern(feed))):
         pattern = re.escape(_file_pattern(feed)).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
-        vendor = vendor.when(F.col(FILE).rlike(rf"(?:\A|/){pattern}\z"), feed.source_vendor)
-    return vendor.otherwise(UNKNOWN_VENDOR)
+        matches.append(F.when(F.col(FILE).rlike(rf"(?:\A|/){pattern}\z"), feed.source_vendor))
+    return F.coalesce(*matches, F.lit(UNKNOWN_VENDOR))
 
 
 def _expect_every_feed(files: DataFrame, config: FeedConfig) -> DataFrame:
-    patterns = constant({feed.source_vendor: _file_pattern(feed) for feed in config.feeds}, "map<string,string>")
-    feeds = files.sparkSession.range(1).select(F.explode(patterns).alias(VENDOR, FILE))
+    """The files that are there, and the file pattern of each feed that sent none."""
+    patterns = {feed.source_vendor: _file_pattern(feed) for feed in config.feeds}
+    feed_file = F.explode(constant(patterns, "map<string,string>")).alias(VENDOR, FILE)
+    feeds = files.sparkSession.range(1).select(feed_file)
     silent = feeds.join(files.select(VENDOR).distinct(), VENDOR, "left_anti")
     return materialize(files.select(VENDOR, FILE).unionByName(silent))
 
@@ -119,7 +120,8 @@ def _expect_every_feed(files: DataFrame, config: FeedConfig) -> DataFrame:
 def _fingerprint_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file through SHA-256, which is sequential by design, in constant memory."""
     for file in (file for batch in batches for file in batch.to_pylist()):
-        system, path = FileSystem.from_uri(quote(file["path"], safe=":/@"))
+        # Arrow knows Hadoop's `s3a` as plain `s3`.
+        system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file["path"]), safe=":/@"))
         info, digest = system.get_file_info(path), hashlib.sha256()
         with system.open_input_stream(path, compression=None) as content:
             while piece := content.read(2**22):

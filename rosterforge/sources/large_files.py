@@ -3,6 +3,9 @@
 Spark can split a file between any two lines, but a line may continue a quoted field, and a record's number
 depends on all records before it. Both are settled without reading a file in sequence: each split works out
 what it holds for either state that it might start in, and a running total over the splits picks the true one.
+
+The state is 0 outside quotes and 1 inside. Columns that depend on it come in pairs: `exit_0` and `exit_1`
+are the state after a line or split, and `starts_0` and `starts_1` the number of records that start in it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,22 +15,26 @@ from rosterforge import paths
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig
 from rosterforge.functions.text import is_blank
 from rosterforge.operators.bronze import conform_schema
-from rosterforge.operators.groups import look_up
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import lookup_join
 from rosterforge.schemas import BLOCK, FILE, VENDOR
-from rosterforge.scratch import materialize
 from rosterforge.sources.blocks import BLOCK_RECORDS, INVALID_UTF8
 from rosterforge.sources.dialects import ends_inside_quotes, split_fields, split_records
 
 UNCLOSED_QUOTE = "a quoted field is never closed"
 
+_STATES = (0, 1)
+
 
 def scanned_path() -> Column:
-    """The path of the file that a scan's row came from; Spark gives it as an escaped URI."""
+    """The path of the file that a scan's row came from."""
     return uri_to_path(F.col("_metadata.file_path"))
 
 
 def uri_to_path(uri: Column) -> Column:
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^/]+:)///", "$1/")
+    """One plain spelling for the escaped URIs by which Spark names files."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^([^/]+:)///", "$1/")
 
 
 def read_large_files(files: DataFrame, config: FeedConfig, block_records: int = BLOCK_RECORDS) -> DataFrame:
@@ -43,46 +50,52 @@ def read_large_files(files: DataFrame, config: FeedConfig, block_records: int =
     lines = files.sparkSession.read.text(text_paths, lineSep="\n", recursiveFileLookup=True).select(
         scanned_path().alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
+        # Only orders the lines of one split, which a task that is run again reads in the same order.
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    numbered = _number_records(look_up(lines, texts, ["path"], "inner").drop("path"), config)
+    numbered = _number_records(lookup_join(lines, texts, ["path"], "inner").drop("path"), config)
     blocks = materialize(_gather_blocks(numbered, config, block_records))
 
     is_head = F.col("first_row") < 1
-    heads = blocks.where(is_head).select(FILE, "error", split_fields(F.get("records", 0), config).alias("header"))
-    described = files.join(heads, FILE, "left").withColumn("error", F.coalesce("error", no_workbook))
-    data = look_up(blocks.where(~is_head).select(FILE, "first_row", "records"), described, [FILE], "inner")
-    return conform_schema(data, BLOCK).unionByName(conform_schema(described, BLOCK))
+    header = split_fields(F.get("records", 0), config).alias("header")
+    described = files.join(blocks.where(is_head).select(FILE, "error", header), FILE, "left")
+    described = described.withColumn("error", F.coalesce("error", no_workbook))
+    bodies = blocks.where(~is_head).select(FILE, "first_row", "records")
+    filled = lookup_join(bodies, described, [FILE], "inner")
+    return conform_schema(filled, BLOCK).unionByName(conform_schema(described, BLOCK))
 
 
 def _number_records(lines: DataFrame, config: FeedConfig) -> DataFrame:
-    """Give each line the `record_no` of the record that it belongs to (0: the header), and its file's `error`."""
+    """Give each line its file's `error`, and the `record_no` that it belongs to; the header's is 0."""
     line = F.col("line")
     opens = ends_inside_quotes(line, config)
     stays_open = ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), config)
+    lines = lines.withColumns({"exit_0": opens.cast("int"), "exit_1": stays_open.cast("int")})
+
     has_header = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS))
     is_filled = F.when(has_header, ~line.isin("", "\r")).otherwise(~is_blank("line"))
     in_split = Window.partitionBy(FILE, "split").orderBy("line_no")
+    summaries = [F.bool_and(F.is_valid_utf8(line)).alias("is_valid")]
+    for entry in _STATES:
+        state = F.col(f"state_{entry}")
+        lines = lines.withColumn(f"state_{entry}", _state_before(in_split, entry))
+        lines = lines.withColumn(f"starts_{entry}", (is_filled & (state == 0)).cast("long"))
+        summaries.append(F.max_by(_in_state("exit", state), "line_no").alias(f"exit_{entry}"))
+        summaries.append(F.sum(f"starts_{entry}").alias(f"starts_{entry}"))
+    splits = _place_splits(lines.groupBy(FILE, "split").agg(*summaries))
 
-    lines = lines.withColumns({"exit_0": opens.cast("int"), "exit_1": stays_open.cast("int")})
-    lines = lines.withColumns({f"state_{entry}": _state_before(in_split, entry) for entry in (0, 1)})
-    lines = lines.withColumns({f"starts_{e}": (is_filled & (F.col(f"state_{e}") == 0)).cast("long") for e in (0, 1)})
-    splits = lines.groupBy(FILE, "split").agg(
-        *(F.max_by(_pick("exit", F.col(f"state_{e}")), "line_no").alias(f"exit_{e}") for e in (0, 1)),
-        *(F.sum(f"starts_{e}").alias(f"starts_{e}") for e in (0, 1)),
-        F.bool_and(F.is_valid_utf8(line)).alias("is_valid"),
-    )
-    started = F.sum(_pick("starts", F.col("entry"))).over(in_split)
-    record_no = F.col("records_before") + started - has_header.cast("int")
-    placed = lines.join(_place_splits(splits), [FILE, "split"])
-    return placed.select(VENDOR, FILE, "split", "line_no", "line", "error", record_no.alias("record_no"))
+    started = F.sum(_in_state("starts", F.col("entry"))).over(in_split)
+    record_no = (F.col("records_before") + started - has_header.cast("int")).alias("record_no")
+    placed = lines.join(splits, [FILE, "split"])
+    return placed.select(VENDOR, FILE, "split", "line_no", "line", "error", record_no)
 
 
 def _place_splits(splits: DataFrame) -> DataFrame:
+    """The state that each split truly starts in, `entry`, and the records before it."""
     in_file = Window.partitionBy(FILE).orderBy("split")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts, ends_inside = _pick("starts", F.col("entry")), _pick("exit", F.col("entry")) == 1
+    starts, ends_inside = _in_state("starts", F.col("entry")), _in_state("exit", F.col("entry")) == 1
     error = F.when(~F.bool_and("is_valid").over(whole_file), INVALID_UTF8)
     return splits.withColumn("entry", _state_before(in_file, 0)).select(
         FILE,
@@ -94,11 +107,10 @@ def _place_splits(splits: DataFrame) -> DataFrame:
 
 
 def _state_before(pieces: WindowSpec, entry: int) -> Column:
-    """Whether a piece of text starts inside quotes (1) or outside (0), if the first starts in `entry`.
+    """The state in which a line or split starts, if the first of them starts in `entry`.
 
-    `exit_0` and `exit_1` give the state that a piece ends in for either start. Where they agree, all that
-    came before is irrelevant; otherwise the piece keeps or flips the state. So the answer is the last fixed
-    state, flipped once for every flip since.
+    Where a piece's two exits agree, all that came before is irrelevant; otherwise it keeps or flips the
+    state. So the answer is the last fixed state, flipped once for every flip since.
     """
     earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
     flips = F.coalesce(F.sum((F.col("exit_0") > F.col("exit_1")).cast("long")).over(earlier), F.lit(0))
@@ -106,8 +118,8 @@ def _state_before(pieces: WindowSpec, entry: int) -> Column:
     return F.pmod(F.coalesce(F.last(fixed, ignorenulls=True).over(earlier), F.lit(entry)) + flips, F.lit(2))
 
 
-def _pick(name: str, state: Column) -> Column:
-    return F.when(state == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
+def _in_state(pair: str, state: Column) -> Column:
+    return F.when(state == 0, F.col(f"{pair}_0")).otherwise(F.col(f"{pair}_1"))
 
 
 def _gather_blocks(numbered: DataFrame, config: FeedConfig, block_records: int) -> DataFrame:

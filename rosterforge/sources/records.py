@@ -16,19 +16,21 @@ from rosterforge.functions.dates import date_in_path
 from rosterforge.functions.documents import flat_fields, parse_object
 from rosterforge.functions.expressions import once
 from rosterforge.schemas import FILE, ROW, VENDOR
-from rosterforge.sources.blocks import read_blocks
+from rosterforge.sources.blocks import read_blocks, spread_blocks
 from rosterforge.sources.dialects import split_fields
 
 
 def read_records(files: DataFrame, config: FeedConfig) -> DataFrame:
     """The source records of all readable files of configured vendors."""
-    return parse_blocks(read_blocks(files.where(F.col(VENDOR).isin(config.vendors())), config), config)
+    configured = files.where(F.col(VENDOR).isin(config.vendors()))
+    return parse_blocks(spread_blocks(read_blocks(configured, config)), config)
 
 
 def number_source_rows(blocks: DataFrame) -> DataFrame:
     """One row per record, with its `text` and its `source_row`: 1 to N within each file, in file order."""
     records = blocks.select("*", F.posexplode("records").alias("offset", "text"))
-    return records.withColumn(ROW, F.col("first_row") + F.col("offset")).drop("records", "first_row", "offset")
+    numbered = records.withColumn(ROW, F.col("first_row") + F.col("offset"))
+    return numbered.drop("records", "first_row", "offset")
 
 
 def parse_blocks(blocks: DataFrame, config: FeedConfig) -> DataFrame:
@@ -36,13 +38,13 @@ def parse_blocks(blocks: DataFrame, config: FeedConfig) -> DataFrame:
     per_block = {"source_extract_date": date_in_path(FILE), "layout": _layout(F.col("header"))}
     records = number_source_rows(blocks.withColumns(per_block))
     is_json = F.col(VENDOR).isin(config.vendors("jsonl"))
-    records = records.withColumn("document", F.when(is_json, parse_object(F.col("text"))))
+    records = records.withColumn("document", F.when(is_json, parse_object("text")))
 
     def by_layout(values: Column) -> Column:
         return F.transform("layout.position", lambda at: F.when(F.get(values, at) != "", F.get(values, at)))
 
     table_fields = F.map_from_arrays("layout.name", once(split_fields(F.col("text"), config), by_layout))
-    fields = F.when(is_json, flat_fields(F.col("document"))).otherwise(table_fields)
+    fields = F.when(is_json, flat_fields("document")).otherwise(table_fields)
     return records.select(
         VENDOR, FILE, ROW, "modified_at", "source_extract_date", "text", "document", fields.alias("fields")
     )
@@ -50,14 +52,17 @@ def parse_blocks(blocks: DataFrame, config: FeedConfig) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Stored payloads as source records again."""
-    text = F.col("raw_payload_json")
-    columns = {"source_extract_date": date_in_path(FILE), "text": text, "document": parse_object(text)}
+    columns = {
+        "source_extract_date": date_in_path(FILE),
+        "text": F.col("raw_payload_json"),
+        "document": parse_object("raw_payload_json"),
+    }
     return flatten_nested(payloads.withColumns(columns))
 
 
 def flatten_nested(records: DataFrame) -> DataFrame:
     """Derive `fields` from `document`, lifting the leaves of nested objects as `parent.key`."""
-    return records.withColumn("fields", flat_fields(F.col("document")))
+    return records.withColumn("fields", flat_fields("document"))
 
 
 def _layout(header: Column) -> Column:

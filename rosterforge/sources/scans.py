@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig, FeedSpec
-from rosterforge.functions.documents import value_at
-from rosterforge.operators.bronze import assemble_split_date
+from rosterforge.operators.bronze import assemble_split_date, json_field
 from rosterforge.schemas import FILE, ROW
 from rosterforge.sources.records import read_records
 
@@ -21,11 +20,8 @@ def scan_feed(files: DataFrame, feed: FeedSpec, fields: Sequence[str] | Mapping[
     config = FeedConfig((feed,))
     records = read_records(files, config)
     columns = fields if isinstance(fields, Mapping) else {field: field for field in fields}
-    if not feed.is_json:
-        return records.select(FILE, ROW, *(F.col("fields")[field].alias(name) for name, field in columns.items()))
-    document = F.col("document")
-    values = (
-        (F.col("assembled_dob") if field == "dob_raw" else value_at(document, field.split("."))).alias(name)
-        for name, field in columns.items()
-    )
-    return assemble_split_date(records, config).select(FILE, ROW, document.isNull().alias("malformed"), *values)
+    if feed.is_json:
+        malformed = F.isnull("document").alias("malformed")
+        values = (json_field(field).alias(name) for name, field in columns.items())
+        return assemble_split_date(records, config).select(FILE, ROW, malformed, *values)
+    return records.select(FILE, ROW, *(F.col("fields")[field].alias(name) for name, field in columns.items()))

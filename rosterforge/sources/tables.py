@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rosterforge import paths, schemas
 from rosterforge.config import FeedConfig, FeedSpec
 from rosterforge.errors import ConfigError
-from rosterforge.operators.groups import stack
+from rosterforge.scale.joins import stack
+from rosterforge.sinks.formats import reader, stream_reader
 from rosterforge.sources.delivery import Delivery
 
 MAX_CONFIG_ROWS = 50_000
@@ -35,29 +36,34 @@ class InputTables:
     spark: SparkSession
     folder: str
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{paths.literal(self.folder)}/{table}.parquet")
+    def read(self, name: str) -> DataFrame:
+        """One of `TABLE_SCHEMAS`, in its declared schema."""
+        return reader(self.spark, TABLE_SCHEMAS[name]).load(f"{paths.literal(self.folder)}/{name}.parquet")
 
-    def stream(self, table: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        source = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
         # A stream takes a single file only through a pattern, which the braces make of its name.
-        return source.parquet(f"{paths.literal(self.folder)}/{{{table}}}.parquet")
+        pattern = f"{paths.literal(self.folder)}/{{{name}}}.parquet"
+        return stream_reader(self.spark, TABLE_SCHEMAS[name]).load(pattern)
 
     @cached_property
     def bronze(self) -> DataFrame:
+        """The raw rows of earlier runs, stored copies included."""
         return self.read("raw_staging")
 
     @cached_property
     def payloads(self) -> DataFrame:
+        """The payloads that were kept of earlier runs."""
         return self.read("raw_staging_payload")
 
     @cached_property
     def delivery(self) -> Delivery:
+        """The files that are waiting to be loaded."""
         return Delivery(self.read("landed_files"), self.read("expected_files"))
 
     @cached_property
     def config(self) -> FeedConfig:
+        """The feeds, their mappings and their relationship codes."""
         return config_from_tables(*map(self.read, ("feed_specs", "column_mappings", "relationship_codes")))
 
 

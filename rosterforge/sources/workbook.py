@@ -57,6 +57,7 @@ class _Workbook:
         self.counts_from_1904 = self._setting("workbookPr", "date1904") in ("1", "true")
 
     def sheet_path(self, name: str | None) -> str:
+        """Where the archive keeps the sheet of this name, or else the active one."""
         sheets = self.root.findall("{*}sheets/{*}sheet")
         named = [sheet for sheet in sheets if sheet.get("name") == name]
         sheet = named[0] if named else sheets[int(self._setting("workbookView", "activeTab") or 0)]
@@ -64,12 +65,12 @@ class _Workbook:
         return self.links[link]
 
     def cells(self, row: Element) -> Cells:
+        """A row's values by column. The file leaves empty cells out, so each says where it belongs."""
         cells = []
         for cell in row.findall(self.namespace + "c"):
-            column = 0
-            for letter in cell.get("r", "").rstrip("0123456789")[:3]:
-                column = column * 26 + ord(letter) - ord("A") + 1
-            cells += [""] * (column - 1 - len(cells))
+            column = _column_number(cell.get("r", "").rstrip("0123456789"))
+            if column > len(cells) + 1:
+                cells += [""] * (column - 1 - len(cells))
             cells.append(self._value(cell))
         return cells
 
@@ -111,6 +112,14 @@ class _Workbook:
         return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
+def _column_number(letters: str) -> int:
+    """1 for `A` and 27 for `AA`. No sheet is wider than three letters."""
+    number = 0
+    for letter in letters[:3]:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
     """The paths that a part of the archive points to, by link id and by kind."""
     folder, name = posixpath.split(part)

@@ -30,7 +30,7 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def batch_name(batch_id: int) -> str:

@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rosterforge import schemas
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, Run
 from rosterforge.operators.bronze import stage_records
 from rosterforge.operators.eligibility import accepted_records
-from rosterforge.operators.groups import attach
-from rosterforge.operators.identity import identity_name, member_rows
+from rosterforge.operators.identity import member_rows, name_in_run
 from rosterforge.operators.manifest import build_manifest
-from rosterforge.operators.silver import SILVER_INPUTS, normalize_names, to_silver
+from rosterforge.operators.silver import SILVER_INPUTS, to_silver
 from rosterforge.operators.unified import unify_members
+from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import skewed_join
 from rosterforge.schemas import CONTENT_COLUMNS, FILE, LINEAGE_KEY, MEMBER, RUN, VENDOR
-from rosterforge.scratch import materialize
-from rosterforge.sinks.run_table import RunTable
+from rosterforge.sinks.run_table import RunTable, runs_in
 from rosterforge.sinks.upsert_table import UpsertTable, newest_by
-from rosterforge.sources.blocks import read_blocks
+from rosterforge.sources.blocks import read_blocks, spread_blocks
 from rosterforge.sources.records import parse_blocks
 from rosterforge.streaming.job import StreamJob, batch_name
 
-_SEEN = StructType(
-    [*(schemas.BRONZE[name] for name in (*LINEAGE_KEY, *CONTENT_COLUMNS)), StructField("name_key", LongType())]
+# What `maintain_unified` keeps of every row, in order to judge it again when another of that name arrives.
+_SEEN = schemas.extended(
+    StructType([schemas.BRONZE[name] for name in (*LINEAGE_KEY, *CONTENT_COLUMNS)]), name_key=schemas.LONG
 )
 
 
@@ -40,21 +41,23 @@ def ingest_files(files: DataFrame, config: FeedConfig, run: Run, folder: str) ->
     tables = IngestedTables(files.sparkSession, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        blocks = materialize(read_blocks(batch, config))
-        rows = stage_records(parse_blocks(blocks, config), config, run).withColumn("ingested_at", F.col("modified_at"))
+        blocks = materialize(spread_blocks(read_blocks(batch, config)))
+        staged = stage_records(parse_blocks(blocks, config), config, run)
+        rows = staged.withColumn("ingested_at", F.col("modified_at"))
         entries = build_manifest(blocks.select(FILE, VENDOR).distinct(), blocks, config, run)
-        for table, content in ((tables.payloads, rows), (tables.bronze, rows), (tables.manifest, entries)):
-            table.upsert(batch_name(batch_id), content)
+        tables.payloads.upsert(batch_name(batch_id), rows)
+        tables.bronze.upsert(batch_name(batch_id), rows)
+        tables.manifest.upsert(batch_name(batch_id), entries)
 
     return StreamJob(files.writeStream.foreachBatch(load), folder, tables.bronze.read)
 
 
 def maintain_silver(raw_rows: DataFrame, config: FeedConfig, folder: str) -> StreamJob:
     """Append each record's silver row once. The state is the lineage keys seen, without their content."""
-    table = RunTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
+    target = RunTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
     silver = to_silver(raw_rows.select(*SILVER_INPUTS).dropDuplicates(list(LINEAGE_KEY)), config)
-    writer = silver.writeStream.format("parquet").option("path", table.path).partitionBy(RUN)
-    return StreamJob(writer, folder, table.read)
+    sink = silver.writeStream.format("parquet").option("path", target.path).partitionBy(RUN)
+    return StreamJob(sink, folder, target.read)
 
 
 def maintain_unified(
@@ -68,13 +71,15 @@ def maintain_unified(
     spark = raw_rows.sparkSession
     seen = UpsertTable(spark, f"{folder}/seen", _SEEN)
     unified = UpsertTable(spark, f"{folder}/table", schemas.UNIFIED, newest_by(MEMBER, RUN))
-    name_key = F.xxhash64(identity_name("first_name"), identity_name("last_name"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
-        seen.upsert(name, normalize_names(batch).withColumn("name_key", name_key))
+        seen.upsert(name, batch.withColumn("name_key", name_in_run()))
         arrived, earlier = seen.split_at(name)
-        touched = attach(earlier, arrived.select("name_key", RUN).distinct(), ["name_key", RUN], "left_semi")
+        # Naming the runs lets the scan skip the files of all others.
+        same_runs = earlier.where(F.col(RUN).isin(runs_in(arrived)))
+        names = arrived.select("name_key").distinct()
+        touched = materialize(skewed_join(same_runs, names, ["name_key"], "left_semi"))
         members = unify_members(accepted_records(touched.unionByName(arrived), config, policy))
         # Whoever is no longer eligible is left with nothing but the key, a row that hides the earlier one.
         known = member_rows(touched, config).select(MEMBER, RUN).distinct()

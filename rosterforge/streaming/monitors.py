@@ -5,12 +5,23 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.dates import floor_time
-from rosterforge.operators.eligibility import is_active
-from rosterforge.operators.groups import first_per_group, stack
 from rosterforge.operators.identity import member_rows
-from rosterforge.operators.quality import normalization_scorecard
-from rosterforge.operators.silver import to_silver
-from rosterforge.schemas import FILE, LINEAGE_KEY, MEMBER, PLAN_COLUMNS, POSITION, ROW, RUN, VENDOR
+from rosterforge.operators.quality import normalization_checks, with_date_success
+from rosterforge.operators.rules import is_active
+from rosterforge.operators.silver import normalize
+from rosterforge.scale.groups import first_per_group
+from rosterforge.scale.joins import stack
+from rosterforge.schemas import (
+    FILE,
+    LINEAGE_KEY,
+    MEMBER,
+    PLAN_COLUMNS,
+    POSITION,
+    RECORD_KEY,
+    ROW,
+    RUN,
+    VENDOR,
+)
 from rosterforge.sinks.upsert_table import newest_by
 from rosterforge.streaming.job import StreamJob, upsert_stream
 
@@ -20,7 +31,9 @@ HOUR_SECONDS = 3600
 def register_source_rows(raw_rows: DataFrame, folder: str) -> StreamJob:
     """Each vendor's distinct source rows, by their hash, with where they were first and last sent."""
     key = ("record_hash_raw", VENDOR)
-    rows = raw_rows.groupBy(*key).agg(F.min(F.struct(RUN, FILE, ROW)).alias("first"), F.collect_set(RUN).alias("runs"))
+    rows = raw_rows.groupBy(*key).agg(
+        F.min(F.struct(RUN, FILE, ROW)).alias("first"), F.collect_set(RUN).alias("runs")
+    )
     register = rows.select(
         VENDOR,
         "record_hash_raw",
@@ -36,8 +49,9 @@ def register_source_rows(raw_rows: DataFrame, folder: str) -> StreamJob:
 def hourly_scorecard(raw_rows: DataFrame, config: FeedConfig, folder: str) -> StreamJob:
     """The normalization scorecard per vendor and UTC hour of ingestion. As traffic, stored copies count."""
     hour = floor_time("ingested_at", HOUR_SECONDS).alias("window_start")
-    scorecard = normalization_scorecard(to_silver(raw_rows, config), by=(VENDOR, hour))
-    return upsert_stream(scorecard, folder, newest_by(VENDOR, "window_start"))
+    counts = (F.count_if(check).alias(name) for name, check in normalization_checks().items())
+    scorecard = normalize(raw_rows, config).groupBy(VENDOR, hour).agg(F.count("*").alias("total"), *counts)
+    return upsert_stream(with_date_success(scorecard), folder, newest_by(VENDOR, "window_start"))
 
 
 def pair_with_payloads(
@@ -48,9 +62,10 @@ def pair_with_payloads(
     A stream-stream join would report a lone row only after a watermark, and lose a counterpart that comes
     later still. Here a lone row is reported at once, and its pairing is revised when the other side arrives.
     """
-    sides = {"raw_at": raw_rows, "payload_at": payloads}
-    arrivals = stack(rows.select(*LINEAGE_KEY, F.col("ingested_at").alias(name)) for name, rows in sides.items())
-    times = arrivals.groupBy(*LINEAGE_KEY).agg(*(F.max(name).alias(name) for name in sides))
+    raw = raw_rows.select(*LINEAGE_KEY, F.col("ingested_at").alias("raw_at"))
+    kept = payloads.select(*LINEAGE_KEY, F.col("ingested_at").alias("payload_at"))
+    arrivals = stack([raw, kept]).groupBy(*LINEAGE_KEY)
+    times = arrivals.agg(F.max("raw_at").alias("raw_at"), F.max("payload_at").alias("payload_at"))
     gap = F.abs(F.unix_micros("raw_at") - F.unix_micros("payload_at"))
     pairing = (
         F.when(F.isnull("payload_at"), "missing_payload")
@@ -58,7 +73,7 @@ def pair_with_payloads(
         .when(gap <= max_gap_seconds * 1_000_000, "matched")
         .otherwise("late")
     )
-    return upsert_stream(times.withColumn("pairing", pairing), folder, newest_by(*reversed(LINEAGE_KEY)))
+    return upsert_stream(times.withColumn("pairing", pairing), folder, newest_by(*RECORD_KEY))
 
 
 def track_current_coverage(
