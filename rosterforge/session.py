@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # The JVM compiles no longer method. With many feeds, Spark then splits a stage instead of crawling.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share most of their stages, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams forget nothing, so their state belongs on disk and not in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -54,8 +54,11 @@ class RunTable:
     def stream(self) -> DataFrame:
         """The rows as a stream that picks up each run once it is stored; a run that is redone comes again."""
         self.create()
-        # Spark finds partition columns last, also in a table that has no folders yet when the stream starts.
-        stored_order = StructType(sorted(self.schema, key=lambda field: field.name in self._partitions))
+        # Batches have their partition columns last, in the order of the folders, and bind to the stream by
+        # position. Spark arranges for that only if the table has folders when the stream starts.
+        schema = self.schema
+        in_files = [field for field in schema if field.name not in self._partitions]
+        stored_order = StructType(in_files + [schema[name] for name in self._partitions])
         source = stream_reader(self.spark, stored_order, self.file_format).option("basePath", self.path)
         return self._as_written(source.load(paths.literal(self.path)))
 

@@ -1,8 +1,8 @@
 """The feed configuration as a folder of YAML files, the form in which a team keeps it under version control.
 
 A file with a `source_vendor` describes that vendor's feed. Any other file holds rules for many vendors:
-`date_formats` by vendor, and relationship codes by vendor, under `relationship_mappings` or at the top.
-These shared rules win over a feed's own.
+`date_formats` by vendor, `fallback_fields` by column, and relationship codes by vendor, which stand under
+`relationship_mappings` or at the top. These shared rules win over a feed's own.
 """
 
 from pathlib import Path
@@ -17,9 +17,10 @@ Document = dict[str, Any]
 def config_from_yaml(folder: str) -> FeedConfig:
     """Read every `.yaml` and `.yml` file of a local folder."""
     documents = [_load(path) for path in _feed_files(folder)]
-    date_formats, codes = {}, {}
+    date_formats, fallbacks, codes = {}, {}, {}
     for rules in (dict(document) for document in documents if "source_vendor" not in document):
         date_formats |= rules.pop("date_formats", None) or {}
+        fallbacks |= rules.pop("fallback_fields", None) or {}
         codes |= rules.pop("relationship_mappings", None) or {}
         codes |= rules
 
@@ -32,7 +33,7 @@ def config_from_yaml(folder: str) -> FeedConfig:
         config = config.with_feed(_feed(document, date_formats.get(vendor)), own_codes)
     if not config.feeds:
         raise ConfigError(f"No feed is configured in {folder}")
-    return config
+    return config.with_fallbacks({column: _names(fields) for column, fields in fallbacks.items()})
 
 
 def _feed_files(folder: str) -> list[Path]:
@@ -48,6 +49,12 @@ def _load(path: Path) -> Document:
     return yaml.load(path.read_text(encoding="utf-8"), Loader=yaml.BaseLoader) or {}
 
 
+def _names(one_or_many: str | list[str] | None) -> tuple[str, ...]:
+    if not one_or_many:
+        return ()
+    return (one_or_many,) if isinstance(one_or_many, str) else tuple(one_or_many)
+
+
 def _feed(document: Document, shared_dob_format: str | None) -> FeedSpec:
     vendor = document["source_vendor"]
     missing = [key for key in ("plan_type", "provider") if not document.get(key)]
@@ -67,7 +74,7 @@ def _feed(document: Document, shared_dob_format: str | None) -> FeedSpec:
         sheet_name=document.get("sheet_name"),
         dob_format=shared_dob_format or document.get("dob_format") or ("%Y-%m-%d" if parts else None),
         columns=columns,
-        internal_fields=tuple(document.get("internal_fields") or ()),
+        internal_fields=_names(document.get("internal_fields")),
         dob_fields=(parts["year"], parts["month"], parts["day"]) if parts else SPLIT_DOB_FIELDS,
         source_file=document.get("source_file"),
     )

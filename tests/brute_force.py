@@ -14,6 +14,8 @@ from rosterforge import FeedConfig, FeedSpec
 from rosterforge.schemas import MAPPED_COLUMNS
 from tests.support import RUN
 
+_DOB_PARTS = ("dob_year", "dob_month", "dob_day")
+
 
 @dataclass
 class Record:
@@ -25,7 +27,8 @@ class Record:
 
     @property
     def position(self) -> dict:
-        return {name: self.file[name] for name in ("source_vendor", "source_file")} | {"source_row": self.row}
+        vendor, name = self.file["source_vendor"], self.file["source_file"]
+        return {"source_vendor": vendor, "source_file": name, "source_row": self.row}
 
     @property
     def fields(self) -> dict:
@@ -36,7 +39,7 @@ class Record:
 
     @property
     def extra(self) -> dict:
-        taken = {*self.feed.columns.values(), *MAPPED_COLUMNS, *(_DOB_PARTS if self.line is not None else ())}
+        taken = {*self.feed.columns.values(), *MAPPED_COLUMNS, *(_DOB_PARTS if self.feed.is_json else ())}
         return {key: value for key, value in self.fields.items() if key not in taken}
 
     @property
@@ -69,9 +72,6 @@ class Record:
         }
 
 
-_DOB_PARTS = ("dob_year", "dob_month", "dob_day")
-
-
 def read_file(file: dict, feed: FeedSpec | None) -> tuple[str | None, list[Record]]:
     """Why the file fails, if it does, and its records."""
     if feed is None:
@@ -82,8 +82,7 @@ def read_file(file: dict, feed: FeedSpec | None) -> tuple[str | None, list[Recor
             records = [Record(file, feed, at, _json_object(line), line) for at, line in enumerate(lines, 1)]
         else:
             header, *rows = _table(file["content"], feed) or [[]]
-            padded = (dict(zip(header, [value or None for value in row] + [None] * len(header))) for row in rows)
-            records = [Record(file, feed, at, payload) for at, payload in enumerate(padded, 1)]
+            records = [Record(file, feed, at, _by_header(header, row)) for at, row in enumerate(rows, 1)]
     except (UnicodeDecodeError, zipfile.BadZipFile):
         return "unreadable", []
     return (None if records else "empty"), records
@@ -116,6 +115,10 @@ def manifest_entry(entry: dict, files: list[dict], config: FeedConfig) -> dict:
     }
 
 
+def _by_header(header: list[str], row: list[str]) -> dict:
+    return dict.fromkeys(header) | {name: value or None for name, value in zip(header, row, strict=False)}
+
+
 def _table(content: bytes, feed: FeedSpec) -> list[list[str]]:
     if feed.file_format == "xlsx":
         header, *rows = _sheet(zipfile.ZipFile(io.BytesIO(content)), feed.sheet_name)
@@ -133,8 +136,10 @@ def _sheet(archive: zipfile.ZipFile, name: str) -> list[list[str]]:
     links = part("_rels/workbook.xml.rels")
     sheets = {sheet.get("name"): sheet for sheet in part("workbook.xml").find("{*}sheets")}
     active = list(sheets)[int(part("workbook.xml").find(".//{*}workbookView").get("activeTab"))]
-    (target,) = (link for link in links if link.get("Id") in sheets[name if name in sheets else active].attrib.values())
-    shared = [item for link in links if link.get("Type").endswith("Strings") for item in part(link.get("Target"))]
+    chosen = sheets[name if name in sheets else active]
+    (target,) = (link for link in links if link.get("Id") in chosen.attrib.values())
+    string_tables = (part(link.get("Target")) for link in links if link.get("Type").endswith("Strings"))
+    shared = [item for strings in string_tables for item in strings]
     rows = []
     for row in part(target.get("Target")).iterfind(".//{*}row"):
         cells = {}

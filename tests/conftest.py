@@ -1,9 +1,12 @@
+"""The session, and the folders of input tables that the ready-made queries are tested on."""
+
 import os
 import time
 from pathlib import Path
 
 import pytest
 
+from rosterforge.scale.groups import MIN_HOT_ROWS_SETTING
 from rosterforge.session import build_session
 from rosterforge.sinks.warehouse import Warehouse
 from tests.hostile import write_hostile_tables
@@ -26,16 +29,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
-
-
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for the length of one test."""
@@ -54,11 +47,40 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
-@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    """A folder of input tables: ordinary ones, ones full of odd rows, and ones without any row."""
-    sample = data_root / "sf0.01"
-    if request.param == "sample":
-        return str(sample)
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_hostile_tables(folder, sample) if request.param == "hostile" else write_tables(folder)
+@pytest.fixture
+def small_groups_are_hot(set_conf):
+    """Send the larger groups of a small table down the path for groups that no task could hold."""
+    set_conf({MIN_HOT_ROWS_SETTING: 2})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(sample_dir, tmp_path_factory) -> str:
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), sample_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "hostile", "empty"])
+def data_dir(request) -> str:
+    """Input tables: ordinary ones, ones full of odd rows and hot keys, and ones without any row."""
+    if request.param == "hostile":
+        request.getfixturevalue("small_groups_are_hot")
+    return request.getfixturevalue(f"{request.param}_dir")

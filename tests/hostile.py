@@ -1,68 +1,90 @@
 """Small input tables in which nearly every value is awkward and nearly every key collides.
 
-Everything here, including the damaged files and corrupted text, is made up for the tests.
+Everything here, including the damaged files and corrupted text, is made up for the tests. Values are drawn
+from lists in which the repeated ones are the likelier.
 """
 
 import csv
 import hashlib
 import io
 import json
-import random
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 
-from tests.support import NOON, landed, read_table, sheet_row, workbook, write_tables
+from tests.support import NOON, landed, read_table, write_tables
+from tests.workbooks import sheet, workbook
 
-_RUNS = ("007", "7", "2024/11 a=b", "20241202T060005Z_08b347c4", "é%41[x]")
-_VENDORS = ("medical_provider_a", "medical_provider_c", "dental_provider", "vision_provider", "no spec:*")
-_BLANKS = (None, "", " ", "\t\xa0")
+_RUNS = ["007", "7", "2024/11 a=b", "20241202T060005Z_08b347c4", "é%41[x]"]
+_VENDORS = ["medical_provider_a", "medical_provider_c", "dental_provider", "vision_provider", "no spec:*"]
+_BLANKS = [None, "", " ", "\t\xa0"]
+_ODD_FIRST_NAMES = [" ADA", "A-da", "Straße", "STRASSE", "李", "None None", "?|"]
 _VALUES = {
-    "group_id_raw": ("G1", " g1\n", "G2", 'G"3,', *_BLANKS),
-    "subscriber_id_raw": (*(f"S{n}" for n in range(40)), *["000"] * 30, "S1 ", *_BLANKS),
-    "person_id_raw": (*(f"P{n}" for n in range(150)), *["UNKNOWN"] * 60, *_BLANKS * 10),
-    "dependent_seq_raw": ("0", "01", "x", "9" * 30, None),
-    "ssn_hash_raw": ("P1", "0000", *[None] * 30, ""),
-    "first_name_raw": (*["Ada", "Bo"] * 12, " ADA", "A-da", "Straße", "STRASSE", "李", "None None", "?|", *_BLANKS),
-    "last_name_raw": (*["Quill"] * 24, "O'ﬁn", "Ofin", "Иванов", "x" * 3000, "Ada", 'a"b,\r\nc\\', None, ""),
-    "address_line1": ("1 Elm St", "1 ELM ST.", "2 Oak\r\nUnit 9", "東", *_BLANKS),
-    "city": ("Ash", "ASH", "Birch", None),
-    "state": ("QA", "qb", None, ""),
-    "zip": ("02134", "2134", "02134-1111", None),
-    "plan_type": ("medical", "medical", "medical", "dental", "vision", "Vision", ""),
-    "provider": ("One", "One", "One", ""),
-    "plan_id": ("A", "A", "B", None, "", ' "q",\n'),
-    "plan_tier": ("B", "B", None),
-    "is_active_raw": ("Y", "ELIG", "true", "1", " term\t", "maybe", None, ""),
-    "extra_payload": (None, "{}", "[1]", "{", '{"contact pref":null}', '{"contact pref":" \\u00e9"}', '{"contact pref":"a"}}'),
+    "group_id_raw": ["G1", " g1\n", "G2", 'G"3,'] + _BLANKS,
+    "subscriber_id_raw": [f"S{n}" for n in range(40)] + ["000"] * 30 + ["S1 "] + _BLANKS,
+    "person_id_raw": [f"P{n}" for n in range(150)] + ["UNKNOWN"] * 60 + _BLANKS * 10,
+    "dependent_seq_raw": ["0", "01", "x", "9" * 30, None],
+    "ssn_hash_raw": ["P1", "0000"] + [None] * 30 + [""],
+    "first_name_raw": ["Ada", "Bo"] * 12 + _ODD_FIRST_NAMES + _BLANKS,
+    "last_name_raw": ["Quill"] * 24 + ["O'ﬁn", "Ofin", "Иванов", "x" * 3000, "Ada", 'a"b,\r\nc\\', None, ""],
+    "address_line1": ["1 Elm St", "1 ELM ST.", "2 Oak\r\nUnit 9", "東"] + _BLANKS,
+    "city": ["Ash", "ASH", "Birch", None],
+    "state": ["QA", "qb", None, ""],
+    "zip": ["02134", "2134", "02134-1111", None],
+    "plan_type": ["medical", "medical", "medical", "dental", "vision", "Vision", ""],
+    "provider": ["One", "One", "One", ""],
+    "plan_id": ["A", "A", "B", None, "", ' "q",\n'],
+    "plan_tier": ["B", "B", None],
+    "is_active_raw": ["Y", "ELIG", "true", "1", " term\t", "maybe", None, ""],
+    "extra_payload": [
+        None,
+        "{}",
+        "[1]",
+        "{",
+        '{"contact pref":null}',
+        json.dumps({"contact pref": " é"}),
+        '{"contact pref":"a"}}',
+    ],
 }
-_DAYS = (*[date(1980, 1, 2)] * 6, date(1980, 2, 1), date(2007, 1, 1), date(2007, 1, 2), date(2008, 2, 29))
-_EXTREME_DAYS = (date(1, 1, 1), date(1582, 10, 10), date(2025, 1, 1), date(2030, 1, 1), date(9999, 12, 31))
-_BAD_DATES = ("02/30/1990", "0000-01-01", "1990-01-05 00:00", "٢٠٠٠-01-01", "29-Feb-1500", "1/5/90", *_BLANKS)
-_PAYLOADS = (
+_CODES = {
+    "medical_provider_a": ["EMP", "sps", "\tDep"],
+    "dental_provider": ["Employee", "Spouse", "Dependent"],
+}
+_DAYS = [date(1980, 1, 2)] * 6 + [date(1980, 2, 1), date(2007, 1, 1), date(2007, 1, 2), date(2008, 2, 29)]
+_EXTREME_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(2025, 1, 1), date(2030, 1, 1), date(9999, 12, 31)]
+_BAD_DATES = ["02/30/1990", "0000-01-01", "1990-01-05 00:00", "٢٠٠٠-01-01", "29-Feb-1500", "1/5/90"] + _BLANKS
+_PAYLOADS = [
     '{"name":{"first":"Ada","last":null},"dob_year":1980,"dob_month":1,"dob_day":"123"}',
-    ' { "name" : { "first" : "\\u0042o" }, "employer":{"id":7}, "address":{"postal_code":"1","geo":{"x":1}} } ',
-    '{"name":"{\\"first\\":\\"Ada\\"}","Name":{"first":"Ada"},"zip":"9","tags":[],"plan":{},"eligibility":false}',
+    ' { "name" : {"first":"B\\/o"}, "employer":{"id":7}, "address":{"postal_code":"1","geo":{"x":1}} } ',
+    json.dumps({"name": '{"first":"Ada"}', "Name": {"first": "Ada"}, "zip": "9", "tags": [], "plan": {}}),
     '{"first_nm":"Ada","fname":"","FirstName":null,"postal_code":"02134","employer_no":"G1","dob_year":"1"}',
-    *("{}", "[]", "null", '"text"', "", '{"name":{"first":"Ada"', '{"name":{"first":"Ada"}} {}'),
-)
-
-
-def write_hostile_tables(folder: Path, config_folder: Path) -> str:
+    json.dumps({"name": {"first": "李"}, "eligibility": False}),
+    "{}",
+    "[]",
+    "null",
+    '"text"',
+    "",
+    '{"name":{"first":"Ada"',
+    '{"name":{"first":"Ada"}} {}',
+]
+_DELIMITERS = {"medical_provider_a": ",", "medical_provider_b": "|", "medical_provider_d": ";"}
+# Fields that no mapping names, and the column whose values they hold.
+_UNMAPPED = {"zip": "zip", "plan_type": "plan_id", "née.😀 x": "city", "ﬁ": "state", "forename": "city"}
+
+
+def write_hostile_tables(folder: Path, config_folder: str) -> str:
     """Write the tables, under the feed configuration of another folder."""
-    chance = random.Random(7)
-    config = {name: read_table(config_folder, name) for name in ("feed_specs", "column_mappings", "relationship_codes")}
+    chance = Random(7)
+    config_tables = ("feed_specs", "column_mappings", "relationship_codes")
+    config = {name: read_table(config_folder, name) for name in config_tables}
     records = _records(chance)
-    files = _files(chance, config["column_mappings"])
-    expected = [
-        {**file, "due_at": chance.choice((None, NOON, NOON - timedelta(seconds=1.9)))} for file in files[:-1]
-    ]
-    expected += [landed("never came.csv", b"", _VENDORS[0]), landed("other.csv", b"", "absent vendor")]
-    expected[0]["source_vendor"] = "vision_provider"
+    files = _sound_files(chance, config["column_mappings"])
+    files += _awkward_files(files)
     return write_tables(
         folder,
         **config,
         landed_files=files,
-        expected_files=expected,
+        expected_files=_expected_files(chance, files),
         raw_staging=chance.sample(records, len(records)) + records[:40] + records[:1] * 300,
         raw_staging_payload=_payloads(chance, records),
         manifest_entries=_manifest_entries(chance, files),
@@ -70,106 +92,134 @@ def write_hostile_tables(folder: Path, config_folder: Path) -> str:
     )
 
 
-def _records(chance: random.Random) -> list[dict]:
+def _records(chance: Random) -> list[dict]:
     records = []
     for row in range(1, 1501):
-        vendor, day = chance.choice(_VENDORS), chance.choice(_DAYS * 3 + _EXTREME_DAYS)
-        spellings = {
-            "medical_provider_a": f"{day.month}/{day.day:02}/{day.year:04}",
-            "vision_provider": f" {day.day}-{day:%b}-{day.year:04}\n".upper(),
-        }
-        dob = chance.choice((*[spellings.get(vendor, day.isoformat())] * 60, *spellings.values(), *_BAD_DATES))
-        codes = {"medical_provider_a": ("EMP", "sps", "\tDep"), "dental_provider": ("Employee", "Spouse", "Dependent")}
-        relationship = chance.choice((*codes.get(vendor, "ESD") * 8, " SELF", "child", "X", None))
-        content = {name: chance.choice(options) for name, options in _VALUES.items()}
-        content |= {"dob_raw": dob, "relationship_raw": relationship}
+        vendor = chance.choice(_VENDORS)
         lineage = {
             "load_run_id": chance.choice(_RUNS[:3] if vendor == "dental_provider" else _RUNS[1:]),
             "source_vendor": vendor,
-            "source_file": chance.choice(("a", "a.b", "B/é 1")),
+            "source_file": chance.choice(["a", "a.b", "B/é 1"]),
             "source_row": row,
-            "ingested_at": NOON + timedelta(minutes=chance.choice((0, 59.9999, 60, -100_000))),
-            "record_hash_raw": chance.choice(("h1", "H1", "h2", "")),
+            "ingested_at": NOON + timedelta(minutes=chance.choice([0, 59.9999, 60, -100_000])),
+            "record_hash_raw": chance.choice(["h1", "H1", "h2", ""]),
         }
-        records.append((chance.choice(records) if row % 4 == 0 else content) | lineage)
+        content = chance.choice(records) if row % 4 == 0 else _content(chance, vendor)
+        records.append(content | lineage)
     return records
 
 
-def _payloads(chance: random.Random, records: list[dict]) -> list[dict]:
+def _content(chance: Random, vendor: str) -> dict:
+    day = chance.choice(_DAYS * 3 + _EXTREME_DAYS)
+    spellings = {
+        "medical_provider_a": f"{day.month}/{day.day:02}/{day.year:04}",
+        "vision_provider": f" {day.day}-{day:%b}-{day.year:04}\n".upper(),
+    }
+    options = _VALUES | {
+        "dob_raw": [spellings.get(vendor, day.isoformat())] * 60 + list(spellings.values()) + _BAD_DATES,
+        "relationship_raw": _CODES.get(vendor, ["E", "S", "D"]) * 8 + [" SELF", "child", "X", None],
+    }
+    return {name: chance.choice(choices) for name, choices in options.items()}
+
+
+def _payloads(chance: Random, records: list[dict]) -> list[dict]:
     orphans = [record | {"load_run_id": "zz", "source_row": -record["source_row"]} for record in records[:20]]
-    return [
-        record
-        | {
-            "ingested_at": record["ingested_at"] + timedelta(seconds=chance.choice((0, 3600, -3600, 3600.000001))),
-            "record_hash_raw": chance.choice((record["record_hash_raw"], record["record_hash_raw"], "h3", None)),
+    payloads = []
+    for record in records[::2] + orphans:
+        delay = timedelta(seconds=chance.choice([0, 3600, -3600, 3600.000001]))
+        stored = {
+            "ingested_at": record["ingested_at"] + delay,
+            "record_hash_raw": chance.choice([record["record_hash_raw"]] * 2 + ["h3", None]),
             "raw_payload_json": chance.choice(_PAYLOADS),
         }
-        for record in records[::2] + orphans
-    ]
+        payloads.append(record | stored)
+    return payloads
 
 
-def _manifest_entries(chance: random.Random, files: list[dict]) -> list[dict]:
-    keys = [(run, vendor, name) for run in _RUNS for vendor in _VENDORS for name in ("a", "a.b")]
+def _manifest_entries(chance: Random, files: list[dict]) -> list[dict]:
     return [
-        dict(zip(("load_run_id", "source_vendor", "source_file"), key))
-        | {
+        {
+            "load_run_id": run,
+            "source_vendor": vendor,
+            "source_file": name,
             "relative_path": "input/a",
             "size_bytes": 0,
             "modified_time_utc": "",
             "sha256": hashlib.sha256(chance.choice(files[::3])["content"]).hexdigest(),
-            "row_count_read": chance.choice((0, *range(20, 30))),
-            "status": chance.choice(("success", "success", "success", "failed", "Success")),
+            "row_count_read": chance.choice([0, *range(20, 30)]),
+            "status": chance.choice(["success"] * 3 + ["failed", "Success"]),
         }
-        for key in keys
+        for run in _RUNS
+        for vendor in _VENDORS
+        for name in ("a", "a.b")
     ]
 
 
-def _reviews(chance: random.Random, records: list[dict]) -> list[dict]:
+def _reviews(chance: Random, records: list[dict]) -> list[dict]:
     reviews = []
     for review_id in range(-5, 300):
         left, right = chance.choice(records), chance.choice(records)
         review = {"review_id": review_id, "queued_at": NOON, "load_run_id": left["load_run_id"]}
         for side, record in (("left", left), ("right", right)):
             review |= {f"{side}_{part}": record[f"source_{part}"] for part in ("vendor", "file", "row")}
-        reviews.append(review | {"same_person": chance.choice((True, False, None))})
+        reviews.append(review | {"same_person": chance.choice([True, False, None])})
     return reviews
 
 
-def _files(chance: random.Random, mappings: list[dict]) -> list[dict]:
+def _expected_files(chance: Random, files: list[dict]) -> list[dict]:
+    deadlines = [None, NOON, NOON - timedelta(seconds=1.9)]
+    expected = [file | {"due_at": chance.choice(deadlines)} for file in files[:-1]]
+    expected[0]["source_vendor"] = "vision_provider"
+    return expected + [landed("never came.csv", b"", _VENDORS[0]), landed("other.csv", b"", "absent vendor")]
+
+
+def _sound_files(chance: Random, mappings: list[dict]) -> list[dict]:
     files = []
-    dialects = {"medical_provider_a": ",", "medical_provider_b": "|", "medical_provider_d": ";", "dental_provider": ""}
-    for number, (vendor, delimiter) in enumerate([*dialects.items()] * 3):
-        columns = {m["source_column"]: m["canonical_column"] for m in mappings if m["source_vendor"] == vendor}
-        columns |= {"zip": "zip", "plan_type": "plan_id", "née.😀 x": "city", "ﬁ": "state", "forename": "first_name_raw"}
-        header = chance.sample(sorted(columns), len(columns) - 1)
-        people = [record for record in _records(chance) if record["source_vendor"] in (vendor, _VENDORS[-1])][:60]
-        rows = [[person[columns[name]] or "" for name in header] for person in people]
-        rows = [header, *rows, header, rows[0], rows[1][:3], [*rows[2], "surplus"], [" "], [""]]
-        if delimiter:
-            text = io.StringIO()
-            quoting, line_end = (csv.QUOTE_ALL, "\n") if number % 3 else (csv.QUOTE_MINIMAL, "\r\n\r\n")
-            csv.writer(text, delimiter=delimiter, quoting=quoting, lineterminator=line_end).writerows(rows)
-            content = text.getvalue().rstrip("\r\n" * (number % 2)).encode("utf-8-sig" if number < 4 else "utf-8")
+    for number, vendor in enumerate([*_DELIMITERS, "dental_provider"] * 3):
+        rows = _table(chance, vendor, mappings)
+        if vendor in _DELIMITERS:
+            content = _delimited(rows, _DELIMITERS[vendor], variant=number)
         else:
-            sheet = "".join(sheet_row(at + 1, *row) for at, row in enumerate(rows))
-            content = workbook({"cover": sheet_row(1, "x"), "eligibility": sheet})
-        files.append(landed(f"2024-12-2{number % 10}/{vendor} {number}_2024023{number % 2}.dat", content, vendor))
-
-    lines = [*_PAYLOADS, json.dumps(json.loads(_PAYLOADS[1]), sort_keys=True), "\xa0", '{"zip":"9"}', '{"zip":9}']
-    contents = {
-        "lines_20240229_00000101.jsonl": ("medical_provider_c", "\r\n".join(lines)),
-        "same 20241230174500.jsonl": ("medical_provider_c", "\n".join(lines) + "\n"),
-        "only malformed.jsonl": ("medical_provider_c", "[\n"),
-        "blank.jsonl": ("medical_provider_c", " \n\t\r\n"),
-        "latin.jsonl": ("medical_provider_c", b'{"a":"\xe9"}'),
-        "like json.csv": ("vision_provider", "zip\n9"),
-        "header only.csv": ("vision_provider", "\nzip\n"),
-        "mark only.csv": ("vision_provider", b"\xef\xbb\xbf"),
-        "surrogate.csv": ("vision_provider", b"zip\n\xed\xa0\x80"),
-        "empty.csv": ("vision_provider", b""),
-        "empty.xlsx": ("dental_provider", b""),
-        "cut.xlsx": ("dental_provider", files[3]["content"][:900]),
-        "sent again.txt": ("medical_provider_b", files[1]["content"]),
-        "unasked.csv": ("medical_provider_a", files[4]["content"]),
-    }
-    return files + [landed(name, content, vendor) for name, (vendor, content) in contents.items()]
+            content = workbook({"cover": sheet(["x"]), "eligibility": sheet(*rows)})
+        name = f"2024-12-2{number % 10}/{vendor} {number}_2024023{number % 2}.dat"
+        files.append(landed(name, content, vendor))
+    return files
+
+
+def _table(chance: Random, vendor: str, mappings: list[dict]) -> list[list[str]]:
+    """A shuffled header that lacks a field, and rows that repeat, fall short, overflow or are blank."""
+    columns = {m["source_column"]: m["canonical_column"] for m in mappings if m["source_vendor"] == vendor}
+    columns |= _UNMAPPED
+    header = chance.sample(sorted(columns), len(columns) - 1)
+    people = [_content(chance, vendor) for _ in range(60)]
+    rows = [[person[columns[name]] or "" for name in header] for person in people]
+    return [header, *rows, header, rows[0], rows[1][:3], [*rows[2], "surplus"], [" "], [""]]
+
+
+def _delimited(rows: list[list[str]], delimiter: str, variant: int) -> bytes:
+    quoting, line_end = (csv.QUOTE_ALL, "\n") if variant % 3 else (csv.QUOTE_MINIMAL, "\r\n\r\n")
+    buffer = io.StringIO()
+    csv.writer(buffer, delimiter=delimiter, quoting=quoting, lineterminator=line_end).writerows(rows)
+    text = buffer.getvalue().rstrip("\r\n") if variant % 2 else buffer.getvalue()
+    return text.encode("utf-8-sig" if variant < 4 else "utf-8")
+
+
+def _awkward_files(sound: list[dict]) -> list[dict]:
+    respelled = json.dumps(json.loads(_PAYLOADS[1]), sort_keys=True)
+    lines = [*_PAYLOADS, respelled, "\xa0", '{"zip":"9"}', '{"zip":9}']
+    return [
+        landed("lines_20240229_00000101.jsonl", "\r\n".join(lines), "medical_provider_c"),
+        landed("same 20241230174500.jsonl", "\n".join(lines) + "\n", "medical_provider_c"),
+        landed("only malformed.jsonl", "[\n", "medical_provider_c"),
+        landed("blank.jsonl", " \n\t\r\n", "medical_provider_c"),
+        landed("latin.jsonl", b'{"a":"\xe9"}', "medical_provider_c"),
+        landed("like json.csv", "zip\n9", "vision_provider"),
+        landed("header only.csv", "\nzip\n", "vision_provider"),
+        landed("mark only.csv", b"\xef\xbb\xbf", "vision_provider"),
+        landed("surrogate.csv", b"zip\n\xed\xa0\x80", "vision_provider"),
+        landed("empty.csv", b"", "vision_provider"),
+        landed("empty.xlsx", b"", "dental_provider"),
+        landed("cut.xlsx", sound[3]["content"][:900], "dental_provider"),
+        landed("sent again.txt", sound[1]["content"], "medical_provider_b"),
+        landed("unasked.csv", sound[4]["content"], "medical_provider_a"),
+    ]

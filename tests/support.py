@@ -1,19 +1,19 @@
 """Builders for test input, and comparisons. All people, ids and addresses here are made up."""
 
-import io
-import zipfile
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
-from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterforge import FeedConfig, FeedSpec, Run, schemas
+from rosterforge.plans.load import Load
+from rosterforge.sinks.warehouse import Warehouse
 from rosterforge.sources.delivery import Delivery
 from rosterforge.sources.tables import TABLE_SCHEMAS
 
@@ -93,41 +93,32 @@ def delivery_of(spark, *files: dict, also_expected: tuple[dict, ...] = ()) -> De
     return Delivery(frame(spark, list(files), schemas.LANDED_FILES), expected)
 
 
-def sheet_row(number: int, *texts: str) -> str:
-    cells = "".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in texts)
-    return f'<row r="{number}">{cells}</row>'
-
-
-def workbook(sheets: dict[str, str], active: int = 0, strings: str = "", settings: str = "") -> bytes:
-    """A workbook from the row XML of each sheet. Styles 1 and 2 show dates; 0 and 3 show numbers."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-    def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="l{i}" Type="{kinds}/{k}" Target="{t}"/>' for i, (k, t) in enumerate(targets))
-        return f"<Relationships>{''.join(items)}</Relationships>"
-
-    listed = "".join(f'<sheet name="{name}" r:id="l{at}"/>' for at, name in enumerate(sheets))
-    parts = {
-        "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{settings}<bookViews>'
-        f'<workbookView activeTab="{active}"/></bookViews><sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(
-            *(("worksheet", f"sheets/{at}.xml") for at in range(len(sheets))),
-            *(("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml")),
-        ),
-        "xl/strings.xml": f"<sst {main}>{strings}</sst>",
-        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="d\\.m\\.yyyy"/>'
-        '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
-        '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
-    }
-    for at, rows in enumerate(sheets.values()):
-        parts[f"xl/sheets/{at}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, xml in parts.items():
-            archive.writestr(name, xml)
-    return buffer.getvalue()
+def csv_of(*first_names: str) -> str:
+    """A file of the vendor `comma` with one eligible employee for each name."""
+    rows = (f"S{at},{name},Quill,1980-05-06,E\n" for at, name in enumerate(first_names))
+    return "sub,first,last,born,rel\n" + "".join(rows)
+
+
+def load_of(warehouse: Warehouse, *files: dict, run: Run = RUN, config: FeedConfig = CONFIG) -> Load:
+    return Load(delivery_of(warehouse.spark, *files), config, warehouse, run)
+
+
+def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
+    """Write files, given by their path below a folder, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files below a folder. Spark names each write's files anew, so equal sets mean no write."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose job breaks off as soon as a task computes one."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -169,7 +160,13 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFr
 
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
-    assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:2]}\n{len(lacking)} lacking: {lacking[:2]}"
+    details = f"{len(surplus)} surplus: {surplus[:2]}\n{len(lacking)} lacking: {lacking[:2]}"
+    assert not (surplus or lacking), details
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return list(Counter(rows.select(F.spark_partition_id()).collect()).values())
 
 
 def final_plan(rows: DataFrame) -> str:

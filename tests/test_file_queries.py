@@ -3,6 +3,7 @@
 import json
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -14,10 +15,13 @@ from tests.support import RUN, assert_same_rows, dicts, read_table, run_sql, wri
 
 
 class Expected:
+    """What a folder's files hold, read in plain Python."""
+
     def __init__(self, spark, data_dir):
         self.data_dir = data_dir
         self.config = InputTables(spark, data_dir).config
-        self.landed, self.listed = read_table(data_dir, "landed_files"), read_table(data_dir, "expected_files")
+        self.landed = read_table(data_dir, "landed_files")
+        self.listed = read_table(data_dir, "expected_files")
         self.delivered = brute_force.only_expected(self.landed, self.listed)
         self.all_records = brute_force.read_files(self.landed, self.config)
         self.records = brute_force.read_files(self.delivered, self.config)
@@ -40,9 +44,12 @@ class Expected:
         return run_sql(folder, sql.statement(name)).to_pylist()
 
 
-@pytest.fixture(scope="session")
+read_once = cache(Expected)
+
+
+@pytest.fixture
 def expected(spark, data_dir) -> Expected:
-    return Expected(spark, data_dir)
+    return read_once(spark, data_dir)
 
 
 def pick(rows: list[dict], *columns: str) -> list[dict]:
@@ -162,7 +169,7 @@ def test_single_steps_of_the_ingest(spark, data_dir, expected):
 
 def test_flattened_and_extra_fields(spark, data_dir, expected):
     def rows(record, fields):
-        return [record.position | {"field_name": name, "field_value": value} for name, value in fields.items()]
+        return [record.position | {"field_name": name, "field_value": fields[name]} for name in fields]
 
     flattened = [row for record in expected.records if record.line for row in rows(record, record.fields)]
     assert_same_rows(loading.flatten_nested(spark, data_dir), flattened)
@@ -175,25 +182,30 @@ def test_capture_payload(spark, data_dir, expected):
     for payload in payloads:
         if payload["source_vendor"] != defaults.JSON_VENDOR:
             payload["raw_payload_json"] = json.dumps(json.loads(payload["raw_payload_json"]), sort_keys=True)
+    stamps = pick(expected.bronze, *LINEAGE_KEY, "ingested_at", "record_hash_raw")
     rows = [
-        stamp
-        | {
+        {
+            **stamp,
             "raw_payload_json": record.line or record.sameness,
             "field_count": None if record.payload is None else len(record.payload),
             "null_count": None if record.payload is None else list(record.payload.values()).count(None),
         }
-        for record, stamp in zip(expected.records, pick(expected.bronze, *LINEAGE_KEY, "ingested_at", "record_hash_raw"))
+        for record, stamp in zip(expected.records, stamps, strict=True)
     ]
     assert_same_rows(payloads, rows)
 
 
 def test_hash_records(spark, data_dir, expected):
     repeats = Counter(record.sameness for record in expected.records)
-    rows = [r.position | {"record_hash_raw": r.sameness, "same_rows": repeats[r.sameness]} for r in expected.records]
+    rows = [
+        record.position | {"record_hash_raw": record.sameness, "same_rows": repeats[record.sameness]}
+        for record in expected.records
+    ]
     assert_same_rows(comparable(loading.hash_records(spark, data_dir), expected.records), rows)
 
 
 def test_run_load(spark, data_dir, expected, tmp_path):
+    layers = ("manifest", "bronze", "payload", "silver", "joined")
     all_silver, rows = expected.by_sql("silver_rows", tmp_path), []
     for vendor in {entry["source_vendor"] for entry in expected.listed}:
         statuses = [entry["status"] for entry in expected.manifest if entry["source_vendor"] == vendor]
@@ -204,7 +216,7 @@ def test_run_load(spark, data_dir, expected, tmp_path):
                 "source_vendor": vendor,
                 "files_loaded": statuses.count("success"),
                 "files_failed": statuses.count("failed"),
-                **{f"{layer}_rows": len(silver) for layer in ("manifest", "bronze", "payload", "silver", "joined")},
+                **{f"{layer}_rows": len(silver) for layer in layers},
                 "parsed_dobs": sum(row["dob_norm"] is not None for row in silver),
                 "unknown_rels": sum(row["relationship_norm"] == "OTHER" for row in silver),
                 "passed": bool(silver),
@@ -218,12 +230,12 @@ def test_deliver_unified(spark, data_dir, expected, tmp_path):
 
 
 def test_onboard_vendor(spark, data_dir, expected, tmp_path):
-    before, after = (
-        Counter((r["source_vendor"], r["outcome"]) for r in expected.by_sql("apply_eligibility_rules", tmp_path, config))
-        for config in (expected.config, expected.config.with_feed(defaults.NEW_FEED, defaults.NEW_FEED_CODES))
-    )
-    rows = [
-        {"source_vendor": key[0], "outcome": key[1], "records_before": before[key], "records_after": after[key]}
-        for key in before | after
-    ]
-    assert_same_rows(loading.onboard_vendor(spark, data_dir), rows)
+    def outcomes(config) -> Counter:
+        judged = expected.by_sql("apply_eligibility_rules", tmp_path, config)
+        return Counter((row["source_vendor"], row["outcome"]) for row in judged)
+
+    before = outcomes(expected.config)
+    after = outcomes(expected.config.with_feed(defaults.NEW_FEED, defaults.NEW_FEED_CODES))
+    report = loading.onboard_vendor(spark, data_dir)
+    assert report.columns == ["source_vendor", "outcome", "records_before", "records_after"]
+    assert sorted(report.collect()) == sorted((*key, before[key], after[key]) for key in before | after)
