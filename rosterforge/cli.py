@@ -47,14 +47,14 @@ def build_parser() -> ArgumentParser:
 
     add(commands.load, _delivery, _warehouse, _feeds)
     add(commands.deliver, _delivery, _warehouse, _feeds, _policy, _unified_format)
-    add(commands.silver, _warehouse, _feeds, _stored_run)
-    add(commands.audit, _warehouse, _feeds, _stored_run, _output)
+    add(commands.silver, _warehouse, _stored_feeds, _stored_run)
+    add(commands.audit, _warehouse, _stored_feeds, _stored_run, _output)
 
     runs = add(commands.validate, _warehouse).add_mutually_exclusive_group()
     runs.add_argument("--run-id", help="the run to check (default: the latest)")
     runs.add_argument("--all-runs", action="store_true", help="check every run")
 
-    publish = add(commands.publish, _warehouse, _feeds, _stored_run, _policy, _unified_format)
+    publish = add(commands.publish, _warehouse, _stored_feeds, _stored_run, _policy, _unified_format)
     publish.add_argument("product", choices=commands.PRODUCTS)
     add(commands.merge, _warehouse, _unified_format)
 
@@ -67,12 +67,12 @@ def build_parser() -> ArgumentParser:
 
     watch = add(commands.watch, _input, _feeds, _streaming)
     watch.add_argument("--run-id", required=True, help="the run under which files are loaded")
-    stream = add(commands.stream, _warehouse, _feeds, _policy, _streaming)
+    stream = add(commands.stream, _warehouse, _stored_feeds, _policy, _streaming)
     stream.add_argument("table", choices=commands.STREAMED_TABLES)
 
     query = add(commands.query, _output)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, metavar="DIR", help="the folder of input tables")
+    query.add_argument("--tables", required=True, metavar="DIR", help="a warehouse or a folder of tables")
     return parser
 
 
@@ -108,6 +108,10 @@ def _feeds(options: ArgumentParser) -> None:
     )
 
 
+def _stored_feeds(options: ArgumentParser) -> None:
+    options.add_argument("--feeds", metavar="DIR", help="the feed configuration (default: the latest run's)")
+
+
 def _stored_run(options: ArgumentParser) -> None:
     options.add_argument("--run-id", help="the run to work on (default: all)")
 

@@ -141,11 +141,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made queries on a folder of input tables."""
+    """Run one of the ready-made queries on a warehouse or a folder of Parquet tables."""
     _show(all_queries()[args.name](spark, args.tables), args, args.output)
 
 
 def _config(spark: SparkSession, args: Namespace) -> FeedConfig:
+    if args.feeds is None:
+        return Warehouse(spark, args.warehouse).configs.latest()
     if paths.exists(spark, f"{args.feeds}/feed_specs.parquet"):
         return InputTables(spark, args.feeds).config
     return config_from_yaml(args.feeds)

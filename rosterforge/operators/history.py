@@ -107,6 +107,24 @@ def coverage_spans(accepted: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def coverage_lapses(accepted: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each time a member lost a plan type and later had it again, which mostly means a faulty feed.
+
+    A plan lapses when its vendor's next run no longer gives it; a run that lacks the vendor proves nothing.
+    """
+    held = _dated(accepted.select(MEMBER, "plan_type", VENDOR, RUN), run_calendar(bronze))
+    in_order = Window.partitionBy(MEMBER, "plan_type").orderBy(RUN)
+    followed = held.select(
+        MEMBER,
+        "plan_type",
+        F.col("next_run_id").alias("lapsed_in_run_id"),
+        F.lead(RUN).over(in_order).alias("resumed_in_run_id"),
+        F.col(VENDOR).alias("vendor_before"),
+        F.lead(VENDOR).over(in_order).alias("vendor_after"),
+    )
+    return followed.where(F.col("lapsed_in_run_id") < F.col("resumed_in_run_id"))
+
+
 def record_delta(bronze: DataFrame) -> DataFrame:
     """Per vendor and run, how many distinct contents are new, back, unchanged or gone."""
     contents = bronze.select(content_digest().alias("content"), VENDOR, RUN).distinct()

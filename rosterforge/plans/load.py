@@ -37,18 +37,19 @@ class Load:
     def execute(self, resume: bool = False) -> None:
         """Run the stages in order.
 
-        With `resume`, stages that an earlier attempt at this run finished are kept, provided that the
-        delivery still holds the very files in that attempt's manifest. The configuration must be the same.
+        With `resume`, stages that an earlier attempt at this run finished are kept, provided that it had
+        the same configuration and that the delivery still holds the very files in its manifest.
         """
         warehouse = self.warehouse
         warehouse.create_layers()
         stages = (
+            (warehouse.configs, self.write_config),
             (warehouse.manifests, self.write_manifest),
             (warehouse.bronze, self.write_bronze),
             (warehouse.payloads, self.write_payloads),
             (warehouse.silver, self.write_silver),
         )
-        can_keep, previous_commit = resume and self._manifest_is_current(), 0
+        can_keep, previous_commit = resume and self._inputs_are_unchanged(), 0
         for target, stage in stages:
             commit = target.committed_at(self.run.id) if can_keep else None
             # Output that is older than the stage before it was left by an attempt before the last one.
@@ -58,6 +59,10 @@ class Load:
             if not can_keep:
                 stage()
 
+    def write_config(self) -> None:
+        """Record how the feeds were configured for this run."""
+        self.warehouse.configs.write(self.run.id, self.config)
+
     def write_manifest(self) -> None:
         """Fingerprint and count every expected file, and record which ones cannot be loaded."""
         delivery = self.delivery
@@ -103,8 +108,8 @@ class Load:
         """The delivery's records with all columns of bronze and of the payload table."""
         return stage_records(parse_blocks(self.blocks, self.config), self.config, self.run)
 
-    def _manifest_is_current(self) -> bool:
-        if self.warehouse.manifests.committed_at(self.run.id) is None:
+    def _inputs_are_unchanged(self) -> bool:
+        if self.warehouse.configs.read(self.run.id) != self.config:
             return False
         key = [FILE, VENDOR]
         recorded = self.warehouse.manifests.read(self.run.id).select(*key, F.col("sha256").alias("recorded"))

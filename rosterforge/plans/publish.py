@@ -3,10 +3,12 @@
 Each job replaces its output for the runs that it is given, and returns that output as stored.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
+from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, Run
 from rosterforge.errors import IntegrityError
 from rosterforge.functions.expressions import total
 from rosterforge.operators.constraints import UNIFIED_CONSTRAINTS, enforce_constraints
@@ -20,6 +22,21 @@ from rosterforge.plans.load import Load
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import RUN
 from rosterforge.sinks.warehouse import Warehouse
+from rosterforge.sources.landing import read_delivery
+
+
+def deliver_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    config: FeedConfig,
+    run_id: str | None = None,
+    as_of: date = DEFAULT_POLICY.as_of,
+) -> DataFrame:
+    """`deliver_unified` for the vendors' files in a folder, under a new run id unless one is given."""
+    delivery = read_delivery(spark, input_dir, config)
+    load = Load(delivery, config, Warehouse(spark, output_dir), Run.named(run_id))
+    return deliver_unified(load, EligibilityPolicy(as_of=as_of))
 
 
 def deliver_unified(

@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
+"""Ready-made queries: each takes a session and a warehouse or folder of tables, and returns a DataFrame.
 
 Those that stand for a job run it into a new warehouse in the session's shared folder, and return what it
 stored.

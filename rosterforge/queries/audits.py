@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge.config import FeedConfig
 from rosterforge.models import column_mapping, file_anomalies
-from rosterforge.operators import birth_dates, drift, profiles, quality, sketches
+from rosterforge.operators import birth_dates, drift, profiles, quality, sketches, suggestions
 from rosterforge.operators.silver import normalize
 from rosterforge.queries import defaults
 from rosterforge.queries.layers import verify_extraction
 from rosterforge.sources.records import read_records
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import open_tables
 
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: missing raw fields, the scorecard, failed extraction checks and one traced record."""
-    bronze = InputTables(spark, data_dir).bronze
+    bronze = open_tables(spark, data_dir).bronze
     return quality.data_audit(bronze, _normalized(spark, data_dir), verify_extraction(spark, data_dir))
 
 
 def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the stored rows without a first name, birth date or address."""
-    return quality.missing_field_profile(InputTables(spark, data_dir).bronze)
+    return quality.missing_field_profile(open_tables(spark, data_dir).bronze)
 
 
 def normalization_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +45,24 @@ def sample_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relationship code of each vendor against what it was normalized to."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return quality.relationship_matrix(tables.bronze, tables.config)
 
 
+def suggest_relationship_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unknown relationship code probably means, going by its members' other records."""
+    tables = open_tables(spark, data_dir)
+    return suggestions.suggest_relationship_codes(tables.bronze, tables.config)
+
+
 def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status of each vendor, and whether it means active, inactive or nothing known."""
-    return quality.status_matrix(InputTables(spark, data_dir).bronze)
+    return quality.status_matrix(open_tables(spark, data_dir).bronze)
 
 
 def dob_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw birth date of each vendor against the day it parsed to."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return quality.dob_matrix(tables.bronze, tables.config)
 
 
@@ -77,52 +83,52 @@ def unparsed_date_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded files whose birth dates fit another known format better than their vendor's."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return birth_dates.date_format_shift(tables.bronze, tables.config)
 
 
 def dob_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed birth date, and its basis, for each record whose own did not parse."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return birth_dates.dob_repair_candidates(tables.bronze, tables.config)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, longest and commonest value per vendor and content column."""
-    return profiles.column_profile(InputTables(spark, data_dir).bronze)
+    return profiles.column_profile(open_tables(spark, data_dir).bronze)
 
 
 def payload_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each vendor has sent, and in which runs."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return drift.payload_schema_history(tables.payloads, tables.read("column_mappings"))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated age percentiles per vendor and relationship, which expose shifted centuries."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return sketches.age_quantiles(tables.bronze, tables.config)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholders and other overused values among each vendor's ids, birth dates and ZIP codes."""
-    return sketches.frequent_values(InputTables(spark, data_dir).bronze)
+    return sketches.frequent_values(open_tables(spark, data_dir).bronze)
 
 
 def detect_anomalous_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loaded files, ranked by how far they stray from their vendor's normal profile, and in what."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     symptoms = file_anomalies.file_symptoms(tables.bronze, tables.read("manifest_entries"), tables.config)
     return file_anomalies.detect_anomalous_files(symptoms)
 
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw-table column for each field of the new vendor's files, judged by its values alone."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     records = read_records(tables.read("landed_files"), FeedConfig((defaults.UNMAPPED_NEW_FEED,)))
     return column_mapping.suggest_column_mapping(tables.bronze, records)
 
 
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return normalize(tables.bronze, tables.config)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import DELIMITED_FORMATS, FeedSpec
-from rosterforge.operators import drift, manifest
+from rosterforge.operators import drift, manifest, suggestions
 from rosterforge.queries import defaults
 from rosterforge.queries.defaults import DECLARED_FIELDS, DELIVERY_RUN, new_warehouse
 from rosterforge.schemas import FILE, ROW, RUN, VENDOR
@@ -14,26 +14,26 @@ from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sources import records
 from rosterforge.sources.blocks import add_fingerprint, read_blocks
 from rosterforge.sources.scans import scan_feed
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import InputTables, open_tables
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-separated feed in its declared columns, picked by header name in each file."""
     feed = _bare_feed(defaults.CSV_VENDOR, "csv")
-    files = InputTables(spark, data_dir).read("landed_files")
+    files = open_tables(spark, data_dir).read("landed_files")
     return scan_feed(files, feed, DECLARED_FIELDS[feed.source_vendor])
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text feed in its declared columns, split at its configured delimiter."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     feed = _configured_feed(tables, defaults.DELIMITED_VENDOR, "txt")
     return scan_feed(tables.read("landed_files"), feed, DECLARED_FIELDS[feed.source_vendor])
 
 
 def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook feed in its declared columns, named in lower case, with every cell as text."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     feed = _configured_feed(tables, defaults.WORKBOOK_VENDOR, "xlsx")
     columns = {field.lower(): field for field in DECLARED_FIELDS[feed.source_vendor]}
     return scan_feed(tables.read("landed_files"), feed, columns)
@@ -43,63 +43,68 @@ def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines feed, flattened into its declared columns; a malformed line keeps its row."""
     feed = _bare_feed(defaults.JSON_VENDOR, "jsonl")
     columns = {field.replace(".", "_"): field for field in DECLARED_FIELDS[feed.source_vendor]}
-    return scan_feed(InputTables(spark, data_dir).read("landed_files"), feed, columns)
+    return scan_feed(open_tables(spark, data_dir).read("landed_files"), feed, columns)
 
 
 def number_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed text of every landed record under its row number, to look up what a vendor sent."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     numbered = records.number_source_rows(read_blocks(tables.read("landed_files"), tables.config))
     return numbered.select(VENDOR, FILE, ROW, "text")
 
 
 def count_delimited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per delimited file: a quoted line break counts once, header and empty lines not at all."""
-    return _count_rows(InputTables(spark, data_dir), *DELIMITED_FORMATS)
+    return _count_rows(open_tables(spark, data_dir), *DELIMITED_FORMATS)
 
 
 def count_jsonl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank lines per JSON Lines file, malformed ones included."""
-    return _count_rows(InputTables(spark, data_dir), "jsonl")
+    return _count_rows(open_tables(spark, data_dir), "jsonl")
 
 
 def count_xlsx_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank rows below the header, per workbook."""
-    return _count_rows(InputTables(spark, data_dir), "xlsx")
+    return _count_rows(open_tables(spark, data_dir), "xlsx")
 
 
 def fingerprint_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time and SHA-256 of each landed file, and whether its bytes were sent or loaded before."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     fingerprints = add_fingerprint(tables.read("landed_files"))
     return manifest.find_resent_files(fingerprints, tables.read("manifest_entries"))
 
 
 def extract_source_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's extract date, from its path, and the extract's age on arrival."""
-    return manifest.extract_source_date(InputTables(spark, data_dir).read("landed_files"))
+    return manifest.extract_source_date(open_tables(spark, data_dir).read("landed_files"))
 
 
 def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the files that came on time, late, not at all or unasked."""
-    delivery = InputTables(spark, data_dir).delivery
+    delivery = open_tables(spark, data_dir).delivery
     return manifest.delivery_timeliness(delivery.expected, delivery.landed)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each landed file adds to its vendor's configuration or drops from it."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return drift.schema_drift(records.read_records(tables.read("landed_files"), tables.config), tables.config)
 
 
+def suggest_renamed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new fields that landed files send in place of a mapped one: candidates for a fallback."""
+    return suggestions.suggest_renamed_fields(schema_drift_report(spark, data_dir))
+
+
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivery's manifest and return its entries: each expected file, loadable or why not."""
-    return _store_manifest(InputTables(spark, data_dir)).read(DELIVERY_RUN.id)
+    return _store_manifest(open_tables(spark, data_dir)).read(DELIVERY_RUN.id)
 
 
 def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivery's manifest and return the latest copy, the run's own fields beside each entry."""
-    documents = _store_manifest(InputTables(spark, data_dir)).documents()
+    documents = _store_manifest(open_tables(spark, data_dir)).documents()
     return documents.select(RUN, "ingested_at_utc", "input_dir", F.inline("files"))
 
 

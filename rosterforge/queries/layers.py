@@ -12,23 +12,23 @@ from rosterforge.queries.defaults import new_warehouse
 from rosterforge.scale.joins import stack
 from rosterforge.schemas import LINEAGE_KEY, RUN, VENDOR
 from rosterforge.sinks.run_table import RunTable
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import InputTables, open_tables
 
 
 def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows by run and vendor, exactly as they are, and return them as they read back."""
-    return _stored_bronze(InputTables(spark, data_dir)).read()
+    return _stored_bronze(open_tables(spark, data_dir)).read()
 
 
 def scan_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows by run, then read the latest run back from its own folder."""
-    table = _stored_bronze(InputTables(spark, data_dir))
+    table = _stored_bronze(open_tables(spark, data_dir))
     return table.read(max(table.run_ids(), default=None))
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the records of all runs into the silver table, and return it."""
-    return _stored_silver(InputTables(spark, data_dir)).read()
+    return _stored_silver(open_tables(spark, data_dir)).read()
 
 
 def write_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,43 +38,43 @@ def write_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's raw names beside their case-folded, alphanumeric form."""
-    records = distinct_records(InputTables(spark, data_dir).bronze, "first_name_raw", "last_name_raw")
+    records = distinct_records(open_tables(spark, data_dir).bronze, "first_name_raw", "last_name_raw")
     return silver.normalize_names(records)
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's raw birth date beside the day that it is in the vendor's format."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return silver.normalize_dates(distinct_records(tables.bronze, "dob_raw"), tables.config)
 
 
 def normalize_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's relationship code beside what it means for its vendor."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return silver.normalize_relationships(distinct_records(tables.bronze, "relationship_raw"), tables.config)
 
 
 def validate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then report per run whether bronze, payloads and silver hold the same rows."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return integrity.validate_runs(tables.bronze, tables.payloads, _stored_silver(tables).read())
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each layer per run and vendor, to find whose rows make a run fail validation."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     silver_keys = distinct_records(tables.bronze)
     return integrity.layer_counts(tables.bronze, tables.payloads, silver_keys, by=(RUN, VENDOR))
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest run id that has records."""
-    return integrity.latest_run(InputTables(spark, data_dir).bronze)
+    return integrity.latest_run(open_tables(spark, data_dir).bronze)
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every declared constraint of bronze, payloads and silver."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     layers = (
         (tables.bronze, constraints.BRONZE_CONSTRAINTS),
         (tables.payloads, constraints.PAYLOAD_CONSTRAINTS),
@@ -85,18 +85,18 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows, records and files per run and vendor, with totals."""
-    return integrity.ingest_counts(InputTables(spark, data_dir).bronze)
+    return integrity.ingest_counts(open_tables(spark, data_dir).bronze)
 
 
 def lineage_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded file, how well its records and its payloads pair up."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return integrity.lineage_completeness(tables.bronze, tables.payloads)
 
 
 def verify_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored first name of the nested JSON feed against the one in its payload."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     fields = {defaults.JSON_VENDOR: "name.first"}
     checks = integrity.verify_extraction(tables.bronze, tables.payloads, "first_name_raw", fields)
     return checks.withColumnRenamed("payload_value", "payload_first_name")
@@ -104,13 +104,13 @@ def verify_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifests against what was stored: files that loaded short, twice, despite failing or unlisted."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return manifest.reconcile_manifest(tables.read("manifest_entries"), tables.bronze)
 
 
 def replay_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze from the payloads, now also taking the renamed fields, and list the changed values."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     config = tables.config.with_fallbacks(defaults.RENAMED_FIELDS)
     return maintenance.replay_bronze(tables.bronze, tables.payloads, config, new_warehouse(spark).bronze)
 
@@ -119,21 +119,21 @@ def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze with the contact preference as a new column, and return it with whether it was sent."""
     field, column = defaults.PROMOTED_FIELD, defaults.PROMOTED_COLUMN
     target = new_warehouse(spark).bronze
-    maintenance.promote_field(InputTables(spark, data_dir).bronze, field, column, target)
+    maintenance.promote_field(open_tables(spark, data_dir).bronze, field, column, target)
     was_sent = extra_field(field, "variant").isNotNull().alias("was_sent")
     return target.read().select(*LINEAGE_KEY, column, was_sent)
 
 
 def restate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, apply the newly learned relationship codes to it, and list the rows that changed."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     config = tables.config.with_common_codes(defaults.LEARNED_CODES)
     return maintenance.restate_silver(_stored_silver(tables), config)
 
 
 def repair_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze without the copies that retried loads appended, and count them per run and vendor."""
-    return maintenance.remove_stored_copies(InputTables(spark, data_dir).bronze, new_warehouse(spark).bronze)
+    return maintenance.remove_stored_copies(open_tables(spark, data_dir).bronze, new_warehouse(spark).bronze)
 
 
 def _stored_bronze(tables: InputTables) -> RunTable:

@@ -10,18 +10,18 @@ from rosterforge.queries.defaults import new_warehouse
 from rosterforge.scale.checkpoints import new_folder
 from rosterforge.schemas import RUN
 from rosterforge.sinks.formats import save_table
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import InputTables, open_tables
 
 
 def unify_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the target table: one row per run and eligible member, with three plan slots."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return publish.publish_unified(tables.bronze, tables.config, new_warehouse(spark))
 
 
 def merge_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all runs, one by one, into a lasting member table, and return it with who is still current."""
-    tables, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     publish.publish_unified(tables.bronze, tables.config, warehouse)
     publish.merge_unified(warehouse)
     return publish.current_members(warehouse, latest_run(tables.bronze).first()[RUN])
@@ -29,57 +29,63 @@ def merge_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment per run by plan type, provider, plan and tier, with subtotals."""
-    return enrollment.enrollment_rollup(_accepted(InputTables(spark, data_dir)))
+    return enrollment.enrollment_rollup(_accepted(open_tables(spark, data_dir)))
 
 
 def employer_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and employer: family make-up, dental and vision take-up, and median age."""
-    return enrollment.employer_census(unified.members_with_employer(_accepted(InputTables(spark, data_dir))))
+    return enrollment.employer_census(unified.members_with_employer(_accepted(open_tables(spark, data_dir))))
 
 
 def employer_roster_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each employer's members as a numbered CSV roster, and return the files' content."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return publish.export_rosters(tables.bronze, tables.config, new_warehouse(spark))
 
 
 def family_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families without an employee, with several employees or spouses, or with too old a dependent."""
-    return enrollment.family_problems(unified.unify_members(_accepted(InputTables(spark, data_dir))))
+    return enrollment.family_problems(unified.unify_members(_accepted(open_tables(spark, data_dir))))
 
 
 def cross_vendor_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a member's vendors disagree on relationship or address."""
-    return enrollment.cross_vendor_conflicts(_accepted(InputTables(spark, data_dir)))
+    return enrollment.cross_vendor_conflicts(_accepted(open_tables(spark, data_dir)))
 
 
 def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members added, ended or changed from each run to the next."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return history.member_changes(unified.unify_members(_accepted(tables)), tables.bronze)
 
 
 def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the coverage spans: who held which plan from which run to which."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     spans = history.coverage_spans(_accepted(tables), tables.bronze)
     return save_table(spans, new_folder(spark, "coverage-history"))
 
 
+def coverage_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a member lost a plan type and got it back in a later run."""
+    tables = open_tables(spark, data_dir)
+    return history.coverage_lapses(_accepted(tables), tables.bronze)
+
+
 def record_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each vendor's roster is new, back, unchanged or gone since its run before."""
-    return history.record_delta(InputTables(spark, data_dir).bronze)
+    return history.record_delta(open_tables(spark, data_dir).bronze)
 
 
 def rejection_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vendor's people move between outcomes from run to run."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return history.rejection_transitions(judge_records(tables.bronze, tables.config), tables.bronze)
 
 
 def roster_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employers whose people vanished from a feed in bulk, as after a cut or missing file."""
-    return history.roster_drop_alerts(InputTables(spark, data_dir).bronze)
+    return history.roster_drop_alerts(open_tables(spark, data_dir).bronze)
 
 
 def _accepted(tables: InputTables) -> DataFrame:

@@ -11,84 +11,84 @@ from rosterforge.operators.silver import normalize_dates
 from rosterforge.plans import publish
 from rosterforge.queries.defaults import new_warehouse
 from rosterforge.schemas import LINEAGE_KEY, MEMBER, PLAN_COLUMNS
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import InputTables, open_tables
 
 
 def apply_eligibility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its member and its outcome: accepted, or the first reason to reject it."""
-    return _judged(InputTables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
+    return _judged(open_tables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
 
 
 def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record numbered among those of its run with the same content, and the one that is kept."""
-    return copies.dedupe_records(InputTables(spark, data_dir).bronze)
+    return copies.dedupe_records(open_tables(spark, data_dir).bronze)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing or unusable required field of every record."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return rules.required_field_problems(tables.bronze, tables.config)
 
 
 def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rule alone: each record's status as a boolean, and whether the rule keeps it."""
-    records = distinct_records(InputTables(spark, data_dir).bronze, "is_active_raw")
+    records = distinct_records(open_tables(spark, data_dir).bronze, "is_active_raw")
     return _with_is_kept(rules.filter_active(records, DEFAULT_POLICY))
 
 
 def filter_adults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age rule alone: each record's birth date, and whether the rule keeps it."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     records = normalize_dates(distinct_records(tables.bronze, "dob_raw"), tables.config)
     return _with_is_kept(rules.filter_adults(records, DEFAULT_POLICY))
 
 
 def resolve_plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one plan that each member keeps per run and plan type."""
-    return _kept_plans(InputTables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", *PLAN_COLUMNS)
+    return _kept_plans(open_tables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", *PLAN_COLUMNS)
 
 
 def require_medical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept plans, each accepted or rejected by whether its member has a medical one."""
-    return _kept_plans(InputTables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
+    return _kept_plans(open_tables(spark, data_dir)).select(*LINEAGE_KEY, MEMBER, "plan_type", "outcome")
 
 
 def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the numbers of accepted and rejected records by run, vendor and reason."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return publish.publish_rejection_report(tables.bronze, tables.config, new_warehouse(spark))
 
 
 def rejected_record_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every rejected record with its reason and original row, and return the files' content."""
-    tables, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     return publish.export_rejected_records(tables.bronze, tables.payloads, tables.config, warehouse)
 
 
 def minors_aging_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members turned away as too young, with the day on which each comes of age."""
-    return outcomes.minors_aging_in(_judged(InputTables(spark, data_dir)))
+    return outcomes.minors_aging_in(_judged(open_tables(spark, data_dir)))
 
 
 def plan_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members enrolled more than once in a plan type, and the plan that was kept."""
-    return outcomes.plan_conflicts(_judged(InputTables(spark, data_dir)))
+    return outcomes.plan_conflicts(_judged(open_tables(spark, data_dir)))
 
 
 def standalone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members with other plans but no medical one, and whether theirs was rejected or never sent."""
-    return outcomes.standalone_coverage(_judged(InputTables(spark, data_dir)))
+    return outcomes.standalone_coverage(_judged(open_tables(spark, data_dir)))
 
 
 def member_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unified member traced back to all their records, payloads and file fingerprints."""
-    tables = InputTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return outcomes.member_lineage(_judged(tables), tables.payloads, tables.read("manifest_entries"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible, weighted sample of 25 records from each run, vendor and outcome."""
-    return outcomes.audit_sample(_judged(InputTables(spark, data_dir)))
+    return outcomes.audit_sample(_judged(open_tables(spark, data_dir)))
 
 
 def _judged(tables: InputTables) -> DataFrame:

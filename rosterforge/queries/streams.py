@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge.queries.defaults import DELIVERY_RUN
 from rosterforge.scale.checkpoints import new_folder
-from rosterforge.sources.tables import InputTables
+from rosterforge.sources.tables import open_tables
 from rosterforge.streaming import layers, monitors
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, loaded file by file as they land."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "ingest")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "ingest")
     return layers.ingest_files(tables.stream("landed_files"), tables.config, DELIVERY_RUN, folder).catch_up()
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, with each retried or late raw row in it once."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "silver")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "silver")
     return layers.maintain_silver(tables.stream("raw_staging"), tables.config, folder).catch_up()
 
 
 def stream_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified table, with earlier verdicts revised as late rows arrive."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "unified")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "unified")
     return layers.maintain_unified(tables.stream("raw_staging"), tables.config, folder).catch_up()
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of each vendor's distinct source rows, with when they were first and last sent."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "register")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "register")
     return monitors.register_source_rows(tables.stream("raw_staging"), folder).catch_up()
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load volume and data quality per vendor and hour."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "scorecard")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "scorecard")
     return monitors.hourly_scorecard(tables.stream("raw_staging"), tables.config, folder).catch_up()
 
 
 def stream_lineage_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lineage key, whether its raw row and its payload came within an hour of each other."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "pairings")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "pairings")
     streams = (tables.stream("raw_staging"), tables.stream("raw_staging_payload"))
     return monitors.pair_with_payloads(*streams, folder).catch_up()
 
 
 def stream_current_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's latest reported plan and status per plan type."""
-    tables, folder = InputTables(spark, data_dir), new_folder(spark, "coverage")
+    tables, folder = open_tables(spark, data_dir), new_folder(spark, "coverage")
     return monitors.track_current_coverage(tables.stream("raw_staging"), tables.config, folder).catch_up()

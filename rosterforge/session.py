@@ -25,6 +25,10 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, it and all sizing are left to `spark-submit`."""
+    """Start or join a session. Without `master`, it and a cluster's sizing are left to `spark-submit`."""
     builder = SparkSession.builder.appName("rosterforge").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

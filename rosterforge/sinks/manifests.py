@@ -14,6 +14,7 @@ from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import FILE, MANIFEST, RUN, TEXT, table
 from rosterforge.sinks.formats import no_rows, reader, writer
 
+_RUN_PREFIX = "run_"
 _ENTRY = T.StructType([field for field in MANIFEST if field.name != RUN])
 DOCUMENT = table(load_run_id=TEXT, ingested_at_utc=TEXT, input_dir=TEXT, files=T.ArrayType(_ENTRY))
 
@@ -53,9 +54,16 @@ class ManifestStore:
         """The manifest of a run, or the latest, as one row per file."""
         return self.documents(run_id).select(RUN, F.inline("files"))
 
+    def read_all(self) -> DataFrame:
+        """The entries of all runs."""
+        names = (name for name in paths.child_names(self.spark, self.path) if name.startswith(_RUN_PREFIX))
+        folders = [paths.literal(f"{self.path}/{name}") for name in names]
+        return reader(self.spark, DOCUMENT, "json").load(folders).select(RUN, F.inline("files"))
+
     def committed_at(self, run_id: str) -> int | None:
         """When a run's manifest was last written in full; None if it never was."""
         return paths.committed_at(self.spark, self._folder(run_id))
 
     def _folder(self, run_id: str | None) -> str:
-        return f"{self.path}/latest" if run_id is None else f"{self.path}/run_{paths.to_folder_name(run_id)}"
+        name = "latest" if run_id is None else _RUN_PREFIX + paths.to_folder_name(run_id)
+        return f"{self.path}/{name}"

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from rosterforge import schemas
 from rosterforge.operators.unified import newest_per_member
 from rosterforge.schemas import VENDOR
+from rosterforge.sinks.configs import ConfigStore
 from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sinks.run_table import RunTable
 from rosterforge.sinks.upsert_table import UpsertTable
@@ -20,6 +21,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, unified_format: str = "parquet"):
         self.spark = spark
         self.path = path
+        self.configs = ConfigStore(spark, f"{path}/feed_configs")
         self.manifests = ManifestStore(spark, f"{path}/manifests")
         self.bronze = self._table("bronze", schemas.BRONZE, within_run=[VENDOR])
         self.payloads = self._table("payloads", schemas.PAYLOAD, within_run=[VENDOR])

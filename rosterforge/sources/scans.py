@@ -2,26 +2,37 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig, FeedSpec
 from rosterforge.operators.bronze import assemble_split_date, json_field
 from rosterforge.schemas import FILE, ROW
+from rosterforge.sources.landing import read_delivery
 from rosterforge.sources.records import read_records
 
+Fields = Sequence[str] | Mapping[str, str]
 
-def scan_feed(files: DataFrame, feed: FeedSpec, fields: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """The feed's records, with `fields` picked by their exact names, wherever a file has them.
+
+def scan_feed(files: DataFrame, feed: FeedSpec, fields: Fields) -> DataFrame:
+    """The feed's records among landed files, with `fields` picked by exact name, wherever a file has them.
 
     `fields` lists the names, or maps each column to its field. A field that a record lacks is null, and an
     unreadable file gives no rows. JSON feeds also get `malformed`, and have the assembled field `dob_raw`.
     """
+    return _declared_columns(read_records(files, FeedConfig((feed,))), feed, fields)
+
+
+def scan_folder(spark: SparkSession, input_dir: str, feed: FeedSpec, fields: Fields) -> DataFrame:
+    """`scan_feed` for the feed's files in and below a folder, whatever their size."""
     config = FeedConfig((feed,))
-    records = read_records(files, config)
+    return _declared_columns(read_delivery(spark, input_dir, config).records(config), feed, fields)
+
+
+def _declared_columns(records: DataFrame, feed: FeedSpec, fields: Fields) -> DataFrame:
     columns = fields if isinstance(fields, Mapping) else {field: field for field in fields}
     if feed.is_json:
         malformed = F.isnull("document").alias("malformed")
         values = (json_field(field).alias(name) for name, field in columns.items())
-        return assemble_split_date(records, config).select(FILE, ROW, malformed, *values)
+        return assemble_split_date(records, FeedConfig((feed,))).select(FILE, ROW, malformed, *values)
     return records.select(FILE, ROW, *(F.col("fields")[field].alias(name) for name, field in columns.items()))

@@ -1,4 +1,4 @@
-"""A folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
+"""The tables that the ready-made queries read: from a folder of Parquet tables, or from a warehouse."""
 
 from collections import defaultdict
 from dataclasses import dataclass
@@ -12,6 +12,8 @@ from rosterforge.config import FeedConfig, FeedSpec
 from rosterforge.errors import ConfigError
 from rosterforge.scale.joins import stack
 from rosterforge.sinks.formats import reader, stream_reader
+from rosterforge.sinks.run_table import RunTable
+from rosterforge.sinks.warehouse import Warehouse
 from rosterforge.sources.delivery import Delivery
 
 MAX_CONFIG_ROWS = 50_000
@@ -31,7 +33,10 @@ TABLE_SCHEMAS = {
 
 @dataclass
 class InputTables:
-    """The feed configuration, a delivery that is not loaded yet, and the tables of earlier runs."""
+    """The feed configuration, a delivery that is not loaded yet, and the tables of earlier runs.
+
+    Each table is a Parquet file or folder called `<table>.parquet`; only those in use need to exist.
+    """
 
     spark: SparkSession
     folder: str
@@ -67,6 +72,48 @@ class InputTables:
         return config_from_tables(*map(self.read, ("feed_specs", "column_mappings", "relationship_codes")))
 
 
+class WarehouseTables(InputTables):
+    """The same view of a warehouse: its layers, its manifests and the configuration of its latest run."""
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table under the name of its input table. Any other is looked for beside them."""
+        if name in self._layers:
+            return self._layers[name].read().select(*TABLE_SCHEMAS[name].names)
+        if name == "manifest_entries":
+            return self._warehouse.manifests.read_all()
+        if name == "column_mappings":
+            mappings = [
+                (feed.source_vendor, field, column)
+                for feed in self.config.feeds
+                for column, field in feed.columns.items()
+            ]
+            return self.spark.createDataFrame(mappings, schemas.COLUMN_MAPPINGS)
+        return super().read(name)
+
+    def stream(self, name: str) -> DataFrame:
+        """`read` as a stream."""
+        return self._layers[name].stream() if name in self._layers else super().stream(name)
+
+    @cached_property
+    def config(self) -> FeedConfig:
+        """The configuration that the latest run was loaded with."""
+        return self._warehouse.configs.latest()
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+    @property
+    def _layers(self) -> dict[str, RunTable]:
+        return {"raw_staging": self._warehouse.bronze, "raw_staging_payload": self._warehouse.payloads}
+
+
+def open_tables(spark: SparkSession, folder: str) -> InputTables:
+    """The tables of a folder, which is taken for a warehouse if a load has stored its feeds there."""
+    is_warehouse = paths.exists(spark, Warehouse(spark, folder).configs.path)
+    return WarehouseTables(spark, folder) if is_warehouse else InputTables(spark, folder)
+
+
 def config_from_tables(specs: DataFrame, mappings: DataFrame, codes: DataFrame) -> FeedConfig:
     """Fetch the configuration, which becomes literals in every plan, after checking that it is small."""
     tables = {"spec": specs, "mapping": mappings, "code": codes}

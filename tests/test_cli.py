@@ -51,7 +51,7 @@ def test_deliver_publishes_members_as_of_a_day(run, spark, warehouse):
     assert values(members, "first_name", by="dob") == ["Ada", "Cy"]
     assert "1 runs merged" in run("merge --warehouse warehouse --format csv")
     for product, rows in {"unified": 1, "rejections": 3, "quarantine": 2, "rosters": 1}.items():
-        assert f"{rows} rows written" in run(f"publish {product} {STORED}")
+        assert f"{rows} rows written" in run(f"publish {product} --warehouse warehouse")
 
 
 def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
@@ -73,6 +73,18 @@ def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
     run("validate --warehouse warehouse --all-runs", status=1)
 
 
+def test_ready_made_queries_run_on_a_warehouse(run, warehouse):
+    run(f"load --input input {STORED}")
+    expected = {
+        "reconcile_manifest": "|ok",
+        "minors_aging_in": "2028-09-10",
+        "payload_schema_history": "postcode",
+        "stream_lineage_join": "matched",
+    }
+    for name, text in expected.items():
+        assert text in run(f"query {name} --tables {warehouse.path}")
+
+
 def test_watch_loads_what_has_landed(run):
     assert "3 rows stored" in run("watch --input input --feeds feeds --folder ingest --run-id r1")
 
@@ -85,6 +97,7 @@ def test_a_ready_made_query_is_printed_and_stored(run, sample_dir, tmp_path):
 def test_failures_end_with_status_one(run, tmp_path):
     run("validate --warehouse warehouse")
     run("validate --warehouse warehouse --run-id r9", status=1)
+    run("audit --warehouse warehouse", status=1)
     run("load --input input --warehouse warehouse --feeds nowhere", status=1)
     run(f"load --input input {STORED} --resume", status=1)
     write_files(tmp_path, {"warehouse": "a file where the folder should be"})

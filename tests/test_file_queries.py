@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
@@ -130,15 +130,16 @@ def test_manifest(spark, data_dir, expected, query, run_fields):
     assert_same_rows(entries, [entry | run_fields for entry in expected.manifest])
 
 
-def test_schema_drift_report(spark, data_dir, expected):
+def drift_of(expected: Expected) -> list[dict]:
     rows = []
     for file in expected.landed:
         feed = expected.config.feed(file["source_vendor"])
         if records := [record.fields for record in brute_force.read_file(file, feed)[1]]:
             sent = set().union(*records)
             rows += [
-                pick([file], *POSITION[:2])[0]
-                | {
+                {
+                    "source_vendor": file["source_vendor"],
+                    "source_file": file["source_file"],
                     "field_name": field,
                     "drift": "added" if field in sent else "dropped",
                     "is_mapped": field in feed.columns.values(),
@@ -146,7 +147,26 @@ def test_schema_drift_report(spark, data_dir, expected):
                 }
                 for field in sent ^ {*feed.used_fields, *feed.internal_fields}
             ]
-    assert_same_rows(files.schema_drift_report(spark, data_dir), rows)
+    return rows
+
+
+def test_schema_drift_report(spark, data_dir, expected):
+    assert_same_rows(files.schema_drift_report(spark, data_dir), drift_of(expected))
+
+
+def test_suggest_renamed_fields(spark, data_dir, expected):
+    added, dropped = defaultdict(dict), defaultdict(dict)
+    for row in drift_of(expected):
+        if row["drift"] == "added" or row["is_mapped"]:
+            side = added if row["drift"] == "added" else dropped
+            side[row["source_vendor"], row["field_name"]][row["source_file"]] = row["filled_records"]
+    rows = [
+        (vendor, mapped_field, new_field, len(filled), sum(filled.values()))
+        for (vendor, new_field), filled in added.items()
+        for (_, mapped_field), lacking in dropped.items()
+        if filled.keys() <= lacking.keys()
+    ]
+    assert sorted(files.suggest_renamed_fields(spark, data_dir).collect()) == sorted(rows)
 
 
 @pytest.mark.parametrize("query", [loading.ingest_feeds, loading.conform_schema])

@@ -11,6 +11,7 @@ import pytest
 from rosterforge.operators.manifest import build_manifest
 from rosterforge.schemas import EXPECTED_FILES
 from rosterforge.sources.landing import read_delivery
+from rosterforge.sources.scans import scan_folder
 from tests.support import CONFIG, RUN, csv_of, frame, landed, values, write_files
 from tests.workbooks import sheet, workbook
 
@@ -43,6 +44,12 @@ def test_files_are_found_by_their_feeds_patterns(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_files_with_different_headers_is_scanned_by_name(spark, tmp_path):
+    files = {"comma_1.csv": "a,b\n1,2", "comma_2.csv": "B,b\n3,4", "comma_3.csv": b"a\n\xff", "x.csv": "a\n6"}
+    rows = scan_folder(spark, write_files(tmp_path, files), CONFIG.feed("comma"), ["a", "b"])
+    assert sorted(rows.collect()) == [("comma_1.csv", 1, "1", "2"), ("comma_2.csv", 1, None, "4")]
+
+
 def test_a_list_of_expected_files_decides_alone(spark, tmp_path):
     folder = write_files(tmp_path, {"a.dat": csv_of("Ada"), "comma.csv": csv_of("Bo")})
     expected = frame(spark, [landed("a.dat", b"", "comma"), landed("b.dat", b"", "comma")], EXPECTED_FILES)

@@ -94,6 +94,14 @@ def test_resuming_keeps_nothing_that_came_from_other_files(warehouse):
     assert sorted(values(warehouse.silver.read(), "first_name_norm")) == ["cy", "di", "ed", "flo"]
 
 
+def test_resuming_under_another_configuration_starts_over(warehouse):
+    load_of(warehouse, *FILES, config=CONFIG.with_common_codes({"self": "employee"})).execute()
+    resumed = watched(warehouse, *FILES)
+    resumed.execute(resume=True)
+    assert resumed.stages == STAGES
+    assert warehouse.configs.latest() == CONFIG
+
+
 def test_a_lost_payload_fails_validation(warehouse):
     job = load_of(warehouse, *FILES)
     job.execute()

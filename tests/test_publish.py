@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date
 
 import pytest
 
@@ -10,13 +11,21 @@ from rosterforge.plans import publish
 from rosterforge.schemas import PAYLOAD
 from rosterforge.sinks.formats import no_rows
 from rosterforge.sinks.warehouse import Warehouse
-from tests.support import CONFIG, bronze_of, data_files, raw, values
+from tests.support import CONFIG, bronze_of, csv_of, data_files, raw, values, write_files
 
 
 def names(members) -> list[tuple]:
     return values(members, "load_run_id", "first_name", by=["load_run_id", "first_name"])
 
 
+def test_a_folder_is_delivered_as_of_a_day(spark, tmp_path, warehouse):
+    folder = write_files(tmp_path / "input", {"comma.csv": csv_of("Ada") + "S0,Bo,Quill,1980-05-07,S\n"})
+    members = publish.deliver_folder(spark, folder, warehouse.path, CONFIG, "r1", as_of=date(1998, 5, 6))
+    assert names(members) == [("r1", "Ada")]
+    report = values(warehouse.rejection_report.read(), "outcome", "share", by="outcome")
+    assert report == [("ACCEPTED", 0.5), ("UNDER_18", 0.5)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path, file_format):
     warehouse = Warehouse(spark, str(tmp_path), file_format)

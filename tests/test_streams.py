@@ -83,6 +83,15 @@ def test_a_stream_equals_its_sql_after_every_restart(spark, hostile_dir, tmp_pat
         forget_last_commit(tmp_path / "job")
 
 
+def test_a_table_of_many_files_can_be_streamed(spark, tmp_path):
+    rows = Arrivals(tmp_path / "raw_staging.parquet", BRONZE)
+    rows.add([raw(1, load_run_id="r2")])
+    rows.add([raw(1), raw(2)])
+    stream = InputTables(spark, str(tmp_path)).stream("raw_staging")
+    job = monitors.register_source_rows(stream, str(tmp_path / "job"))
+    assert values(job.catch_up(), "first_run_id", "run_count", by="record_hash_raw") == [("r1", 2), ("r1", 1)]
+
+
 def test_late_rows_revise_earlier_verdicts(spark, tmp_path):
     rows = Arrivals(tmp_path / "rows", BRONZE)
 
