@@ -37,7 +37,10 @@ def vendor_case(
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` evaluated a single time, even if a lambda in `use` reads it per element."""
+    """`use(value)` with `value` evaluated a single time, even if a lambda in `use` reads it per element.
+
+    Making the value a column is not enough: Spark inlines a column that only one expression refers to.
+    """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

@@ -9,6 +9,7 @@ from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.groups import top_per_group
 from rosterforge.scale.joins import lookup_join
 from rosterforge.schemas import MAPPED_COLUMNS
+from rosterforge.sources.records import field_rows
 
 # Capitals, other letters, digits and punctuation, and the symbol that stands for each in a value's shape.
 _CHARACTER_CLASSES = {r"\p{Lu}": "A", r"[\p{L}&&[^A]]": "a", r"\d": "9", r"[^Aa9 ]": "-"}
@@ -22,7 +23,7 @@ def suggest_column_mapping(bronze: DataFrame, records: DataFrame, min_confidence
     (`A-9`). `confidence` is the mean overlap, or Bhattacharyya coefficient, of field and column in these
     views. The most alike are paired first, and no column is proposed twice.
     """
-    sent = materialize(records.select(F.explode("fields").alias("source_column", "value")))
+    sent = materialize(field_rows(records, "fields").toDF("source_column", "value"))
     stored = bronze.unpivot([], list(MAPPED_COLUMNS), "canonical_column", "value")
     shared = _looks(sent, "source_column").join(_looks(stored, "canonical_column"), ["look", "view"])
     overlap = F.sum(F.sqrt(F.col("source_column_share") * F.col("canonical_column_share"))) / _VIEWS

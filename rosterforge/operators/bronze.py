@@ -63,7 +63,8 @@ def map_columns(records: DataFrame, config: FeedConfig) -> DataFrame:
     json_feeds = {feed.source_vendor: _candidates(feed, config) for feed in config.feeds if feed.is_json}
     table_feeds = {feed.source_vendor: _candidates(feed, config) for feed in config.feeds if not feed.is_json}
     from_json = vendor_case(json_feeds, _first_json_values, "array<string>")
-    from_table = F.transform(vendor_value(table_feeds, "array<array<string>>"), _first_table_value)
+    candidates = vendor_value(table_feeds, "array<array<string>>")
+    from_table = once(F.col("fields"), lambda fields: _first_table_values(fields, candidates))
     mapped = assemble_split_date(records, config).withColumn("values", F.coalesce(from_json, from_table))
 
     columns = {name: F.col("values")[at] for at, name in enumerate(MAPPED_COLUMNS)}
@@ -77,7 +78,7 @@ def capture_extra_fields(records: DataFrame, config: FeedConfig) -> DataFrame:
     taken = {feed.source_vendor: [*feed.used_fields, *MAPPED_COLUMNS] for feed in config.feeds}
     extra = once(
         F.array_except(F.map_keys("fields"), vendor_value(taken, "array<string>")),
-        lambda names: F.map_from_arrays(names, _table_values(names)),
+        lambda names: F.map_from_arrays(names, _looked_up(F.col("fields"), names)),
     )
     as_json = F.when(F.size("extra_fields") > 0, F.to_json("extra_fields"))
     return records.withColumn("extra_fields", extra).withColumn("extra_payload", as_json)
@@ -127,12 +128,12 @@ def _first_json_values(candidates: tuple[tuple[str, ...], ...]) -> Column:
     return F.array(*(F.coalesce(*map(json_field, names)) for names in candidates))
 
 
-def _first_table_value(names: Column) -> Column:
-    return F.get(F.array_compact(_table_values(names)), 0)
+def _first_table_values(fields: Column, candidates: Column) -> Column:
+    return F.transform(candidates, lambda names: F.get(F.array_compact(_looked_up(fields, names)), 0))
 
 
-def _table_values(names: Column) -> Column:
-    return F.transform(names, lambda name: F.col("fields")[name])
+def _looked_up(fields: Column, names: Column) -> Column:
+    return F.transform(names, lambda name: fields[name])
 
 
 def _sent_value(name: str) -> Column:

@@ -36,20 +36,19 @@ def resolve_members(rows: DataFrame, config: FeedConfig) -> DataFrame:
     names = {"identity_first": "first_name_raw", "identity_last": "last_name_raw"}
     named = rows.withColumns({name: comparable_name(raw) for name, raw in names.items()})
     dated = normalize_dates(named, config)
-    identified = dated.withColumns({name: F.when(_has_member(), F.col(name)) for name in names})
+    has_member = ~is_blank("first_name_raw") & ~is_blank("last_name_raw") & F.isnotnull("dob_norm")
+    identified = dated.withColumns({name: F.when(has_member, F.col(name)) for name in names})
     return identified.withColumn(MEMBER, F.sha2(identity_text(), 256))
 
 
 def member_rows(rows: DataFrame, config: FeedConfig) -> DataFrame:
     """Like `resolve_members`, but only the rows that have a member."""
-    return resolve_members(rows, config).where(_has_member())
+    # Spark would copy a filter, with all the normalizing behind it, down to the scan. This runs it once.
+    if_any = F.explode(F.when(F.isnotnull(MEMBER), F.array(MEMBER)))
+    return resolve_members(rows, config).withColumn(MEMBER, if_any)
 
 
 def distinct_members(bronze: DataFrame, config: FeedConfig) -> DataFrame:
     """The identity columns of each member. Every raw spelling is normalized only once."""
     spellings = bronze.select(*IDENTITY_INPUTS).distinct()
     return member_rows(spellings, config).select(*IDENTITY_COLUMNS).distinct()
-
-
-def _has_member() -> Column:
-    return ~is_blank("first_name_raw") & ~is_blank("last_name_raw") & F.isnotnull("dob_norm")

@@ -21,18 +21,12 @@ def replay_payloads(bronze: DataFrame, payloads: DataFrame, config: FeedConfig)
     `MAPPED_COLUMNS`, and is null where none of them changed.
     """
     stored = without_copies(bronze).select(*LINEAGE_KEY, F.struct(*_VALUES).alias("old"))
-    usable = payloads.where(F.col(VENDOR).isin(config.vendors()))
-    pairs = stored.join(usable.withColumnRenamed("record_hash_raw", "stored_hash"), list(RECORD_KEY), "full")
-
-    mapped = capture_extra_fields(map_columns(hash_records(parse_payloads(pairs)), config), config)
-    mapped = mapped.withColumn("record_hash_raw", F.coalesce("stored_hash", "record_hash_raw"))
-    old, has_payload = F.col("old"), F.isnotnull("raw_payload_json")
-    merged = {
-        name: F.when(has_payload if name in _REBUILT else old.isNull(), F.col(name)).otherwise(old[name])
-        for name in _VALUES
-    }
-    old_values = F.nullif(F.array(*(old[name] for name in MAPPED_COLUMNS)), F.array(*MAPPED_COLUMNS))
-    return mapped.withColumns(merged).select(*BRONZE.names, old_values.alias("old_values"))
+    rebuilt = _as_bronze(payloads, config).select(*LINEAGE_KEY, F.struct(*_VALUES).alias("new"))
+    pairs = stored.join(rebuilt, list(RECORD_KEY), "full")
+    newer, older = F.coalesce("new", "old"), F.coalesce("old", "new")
+    merged = pairs.withColumns({name: (newer if name in _REBUILT else older)[name] for name in _VALUES})
+    old_values = F.array(*(F.col("old")[name] for name in MAPPED_COLUMNS))
+    return merged.select(*BRONZE.names, F.nullif(old_values, F.array(*MAPPED_COLUMNS)).alias("old_values"))
 
 
 def replay_changes(replayed: DataFrame) -> DataFrame:
@@ -40,3 +34,11 @@ def replay_changes(replayed: DataFrame) -> DataFrame:
     cells = F.arrays_zip(F.lit(list(MAPPED_COLUMNS)), "old_values", F.array(*MAPPED_COLUMNS))
     compared = replayed.select(*LINEAGE_KEY, F.inline(cells).alias("column_name", "old_value", "new_value"))
     return compared.where(~F.equal_null("old_value", "new_value"))
+
+
+def _as_bronze(payloads: DataFrame, config: FeedConfig) -> DataFrame:
+    # The join needs this shuffle anyway. Done first, it also spreads the parsing evenly.
+    usable = payloads.where(F.col(VENDOR).isin(config.vendors())).repartition(*RECORD_KEY)
+    records = hash_records(parse_payloads(usable.withColumnRenamed("record_hash_raw", "stored_hash")))
+    records = records.withColumn("record_hash_raw", F.coalesce("stored_hash", "record_hash_raw"))
+    return capture_extra_fields(map_columns(records, config), config)

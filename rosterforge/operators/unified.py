@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterforge.functions.text import employer_id, strip
 from rosterforge.operators.identity import family_id
 from rosterforge.operators.rules import MEMBER_IN_RUN
-from rosterforge.schemas import MEMBER, PLAN_COLUMNS, PLAN_TYPES, POSITION, RUN, UNIFIED
+from rosterforge.schemas import PLAN_COLUMNS, PLAN_TYPES, POSITION, UNIFIED
 
 
 def unify_members(accepted: DataFrame) -> DataFrame:
@@ -22,17 +22,6 @@ def members_with_employer(accepted: DataFrame) -> DataFrame:
     return _fold_into_medical_record(employed).select(*UNIFIED.names, "employer")
 
 
-def newest_per_member(members: DataFrame) -> DataFrame:
-    """Each member's row of the greatest run, whole, with the smallest `first_run_id` of all their rows."""
-    # A member has at most one row per run, so no window is large.
-    newest_first = Window.partitionBy(MEMBER).orderBy(F.desc(RUN))
-    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = members.withColumns(
-        {"first_run_id": F.min("first_run_id").over(whole), "rank": F.row_number().over(newest_first)}
-    )
-    return ranked.where(F.col("rank") == 1).drop("rank")
-
-
 def _fold_into_medical_record(accepted: DataFrame) -> DataFrame:
     """Every member has exactly one medical record. It describes the person and takes in the other plans."""
     member = Window.partitionBy(*MEMBER_IN_RUN)

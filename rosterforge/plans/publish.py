@@ -92,12 +92,18 @@ def export_rosters(
 
 
 def merge_unified(warehouse: Warehouse) -> list[str]:
-    """Merge each published run that the lasting member table has not seen into it. Returns these runs."""
-    pending = sorted(set(warehouse.unified.run_ids()) - warehouse.members.applied())
-    for run_id in pending:
-        members = warehouse.unified.read(run_id)
-        warehouse.members.upsert(run_id, members.withColumn("first_run_id", F.col(RUN)))
-    return pending
+    """Merge the published runs, one by one, into the lasting member table. Returns those that were new to it.
+
+    A run that was published again is merged again; nobody is ever deleted.
+    """
+    applied, merged = warehouse.members.applied(), []
+    for run_id in warehouse.unified.run_ids():
+        change = f"{run_id}_{warehouse.unified.version(run_id)}"
+        if change not in applied:
+            members = warehouse.unified.read(run_id)
+            warehouse.members.upsert(change, members.withColumn("first_run_id", F.col(RUN)))
+            merged.append(run_id)
+    return merged
 
 
 def current_members(warehouse: Warehouse, latest_run_id: str | None) -> DataFrame:

@@ -1,6 +1,8 @@
 """A table with one folder per load run, so that a run can be read or replaced without touching another."""
 
+import hashlib
 import json
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,6 +73,11 @@ class RunTable:
         """When `replace_run` last finished for a run; None if it never did or has been started since."""
         return paths.committed_at(self.spark, self._folder(run_id))
 
+    def version(self, run_id: str) -> str:
+        """A short text that changes whenever a run is written, as Spark names each write's files anew."""
+        names = sorted(posixpath.basename(file) for file in self.read(run_id).inputFiles())
+        return hashlib.sha256("/".join(names).encode()).hexdigest()[:12]
+
     def replace_run(self, run_id: str, rows: DataFrame) -> None:
         """Make `rows`, which may be none, the whole content of one run."""
         rows = rows.select(*self.schema.names).drop(RUN)

@@ -1,15 +1,15 @@
 """The layout of a warehouse folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterforge import schemas
-from rosterforge.operators.unified import newest_per_member
-from rosterforge.schemas import VENDOR
+from rosterforge.schemas import MEMBER, RUN, VENDOR
 from rosterforge.sinks.configs import ConfigStore
 from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sinks.run_table import RunTable
-from rosterforge.sinks.upsert_table import UpsertTable
+from rosterforge.sinks.upsert_table import CHANGE_NO, UpsertTable
 
 # Each format of the unified table has its own folder, so that no table ever mixes two.
 UNIFIED_FOLDERS = {"parquet": "unified", "csv": "unified_csv"}
@@ -32,7 +32,7 @@ class Warehouse:
         self.rosters = self._table("rosters", schemas.ROSTER, "csv", order=["employer", "line_no"])
         # A run is a full roster and touches nearly every member, so each merge writes a snapshot.
         self.members = UpsertTable(
-            spark, f"{path}/members", schemas.MEMBER_MASTER, newest_per_member, max_deltas=0
+            spark, f"{path}/members", schemas.MEMBER_MASTER, _newest_per_member, max_deltas=0
         )
 
     def create_layers(self) -> None:
@@ -42,3 +42,14 @@ class Warehouse:
 
     def _table(self, name: str, schema: StructType, file_format: str = "parquet", **layout) -> RunTable:
         return RunTable(self.spark, f"{self.path}/{name}", schema, file_format=file_format, **layout)
+
+
+def _newest_per_member(members: DataFrame) -> DataFrame:
+    """Each member's row of the greatest run, whole, with the smallest `first_run_id` of all their rows."""
+    # A member has one row per change here, so no window is large.
+    newest_first = Window.partitionBy(MEMBER).orderBy(F.desc(RUN), F.desc(CHANGE_NO))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = members.withColumns(
+        {"first_run_id": F.min("first_run_id").over(whole), "rank": F.row_number().over(newest_first)}
+    )
+    return ranked.where(F.col("rank") == 1).drop("rank")

@@ -65,6 +65,13 @@ def flatten_nested(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", flat_fields("document"))
 
 
+def field_rows(records: DataFrame, fields: str, *kept: str) -> DataFrame:
+    """One row per entry of a map of fields, with `field_name` and `field_value` after the `kept` columns."""
+    # From a plain `explode`, Spark would derive a filter that parses every record once more.
+    field = F.explode_outer(fields).alias("field_name", "field_value")
+    return records.select(*kept, field).where(F.isnotnull("field_name"))
+
+
 def _layout(header: Column) -> Column:
     """A header's names in sorted order, each with its first position.
 

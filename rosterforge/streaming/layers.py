@@ -7,15 +7,16 @@ from pyspark.sql.types import StructType
 from rosterforge import schemas
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, Run
 from rosterforge.operators.bronze import stage_records
+from rosterforge.operators.copies import without_copies
 from rosterforge.operators.eligibility import accepted_records
 from rosterforge.operators.identity import member_rows, name_in_run
 from rosterforge.operators.manifest import build_manifest
 from rosterforge.operators.silver import SILVER_INPUTS, to_silver
 from rosterforge.operators.unified import unify_members
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.joins import skewed_join
-from rosterforge.schemas import CONTENT_COLUMNS, FILE, LINEAGE_KEY, MEMBER, RUN, VENDOR
-from rosterforge.sinks.run_table import RunTable, runs_in
+from rosterforge.scale.joins import lookup_join, skewed_join
+from rosterforge.schemas import CONTENT_COLUMNS, FILE, FILE_KEY, LINEAGE_KEY, MEMBER, RECORD_KEY, RUN, VENDOR
+from rosterforge.sinks.run_table import runs_in
 from rosterforge.sinks.upsert_table import UpsertTable, newest_by
 from rosterforge.sources.blocks import read_blocks, spread_blocks
 from rosterforge.sources.records import parse_blocks
@@ -53,11 +54,20 @@ def ingest_files(files: DataFrame, config: FeedConfig, run: Run, folder: str) ->
 
 
 def maintain_silver(raw_rows: DataFrame, config: FeedConfig, folder: str) -> StreamJob:
-    """Append each record's silver row once. The state is the lineage keys seen, without their content."""
-    target = RunTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
-    silver = to_silver(raw_rows.select(*SILVER_INPUTS).dropDuplicates(list(LINEAGE_KEY)), config)
-    sink = silver.writeStream.format("parquet").option("path", target.path).partitionBy(RUN)
-    return StreamJob(sink, folder, target.read)
+    """Append each record's silver row once, however often and however far apart its copies arrive.
+
+    The table itself knows which records have come. A batch is checked against just the stored rows of its
+    own files, so there is no state to grow, and its copies collapse before any shuffle.
+    """
+    silver = UpsertTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        files = materialize(batch.select(*FILE_KEY).distinct())
+        stored = lookup_join(_of_same_runs(silver.read(), files), files, FILE_KEY, "left_semi")
+        fresh = without_copies(batch).join(stored, list(RECORD_KEY), "left_anti")
+        silver.upsert(batch_name(batch_id), to_silver(fresh, config))
+
+    return StreamJob(raw_rows.select(*SILVER_INPUTS).writeStream.foreachBatch(append), folder, silver.read)
 
 
 def maintain_unified(
@@ -76,10 +86,8 @@ def maintain_unified(
         name = batch_name(batch_id)
         seen.upsert(name, batch.withColumn("name_key", name_in_run()))
         arrived, earlier = seen.split_at(name)
-        # Naming the runs lets the scan skip the files of all others.
-        same_runs = earlier.where(F.col(RUN).isin(runs_in(arrived)))
         names = arrived.select("name_key").distinct()
-        touched = materialize(skewed_join(same_runs, names, ["name_key"], "left_semi"))
+        touched = materialize(skewed_join(_of_same_runs(earlier, arrived), names, ["name_key"], "left_semi"))
         members = unify_members(accepted_records(touched.unionByName(arrived), config, policy))
         # Whoever is no longer eligible is left with nothing but the key, a row that hides the earlier one.
         known = member_rows(touched, config).select(MEMBER, RUN).distinct()
@@ -88,4 +96,10 @@ def maintain_unified(
     def read() -> DataFrame:
         return unified.read().where(F.isnotnull("source_lineage"))
 
-    return StreamJob(raw_rows.writeStream.foreachBatch(revise), folder, read)
+    records = raw_rows.select(*LINEAGE_KEY, *CONTENT_COLUMNS)
+    return StreamJob(records.writeStream.foreachBatch(revise), folder, read)
+
+
+def _of_same_runs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Naming the runs, unlike joining on them, lets the scan skip the files of all others."""
+    return stored.where(F.col(RUN).isin(runs_in(arrived)))

@@ -90,3 +90,10 @@ def test_merging_goes_on_from_the_stored_table_in_any_order_of_runs(spark, wareh
         (None, "r1", "r2", True),
         ("Birch", "r1", "r1", False),
     ]
+
+
+def test_a_corrected_run_is_merged_again(spark, warehouse):
+    for city in ("Birch", "Ash"):
+        publish.publish_unified(bronze_of(spark, raw(1, city=city)), CONFIG, warehouse)
+        assert publish.merge_unified(warehouse) == ["r1"]
+        assert values(warehouse.members.read(), "city", by="city") == [city]
