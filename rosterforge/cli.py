@@ -45,8 +45,11 @@ def build_parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    add(commands.load, _delivery, _warehouse, _feeds)
-    add(commands.deliver, _delivery, _warehouse, _feeds, _policy, _unified_format)
+    add(commands.load, _delivery, _resume, _warehouse, _feeds)
+    add(commands.deliver, _delivery, _resume, _warehouse, _feeds, _policy, _unified_format)
+    onboard = add(commands.onboard, _delivery, _warehouse, _feeds, _policy)
+    onboard.add_argument("--vendor", required=True, help="the new vendor, which --feeds must configure")
+
     add(commands.silver, _warehouse, _stored_feeds, _stored_run)
     add(commands.audit, _warehouse, _stored_feeds, _stored_run, _output)
 
@@ -94,10 +97,13 @@ def _delivery(options: ArgumentParser) -> None:
         help="a Parquet table of the source_file and source_vendor to load (default: by the feeds' patterns)",
     )
     options.add_argument("--run-id", help="the run to make or redo (default: a new one)")
-    options.add_argument("--resume", action="store_true", help="keep the stages that this run has finished")
     options.add_argument("--allow-empty", action="store_true", help="let a file without records succeed")
 
 
+def _resume(options: ArgumentParser) -> None:
+    options.add_argument("--resume", action="store_true", help="keep the stages that this run has finished")
+
+
 def _warehouse(options: ArgumentParser) -> None:
     options.add_argument("--warehouse", required=True, metavar="DIR", help="the folder of stored tables")
 

@@ -1,6 +1,7 @@
 """What each command of `cli` does. A command raises if its job or its check fails."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +35,26 @@ STREAMED_TABLES = ("silver", "unified", "coverage", "scorecard", "register", "pa
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of vendors' files: manifest, bronze, payloads and silver, validated."""
-    _show(run_load(_load(Warehouse(spark, args.warehouse), args), args.resume).orderBy(VENDOR), args)
+    _show(run_load(_load(Warehouse(spark, args.warehouse), args), _resumes(args)).orderBy(VENDOR), args)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of vendors' files, and publish its unified members and its rejection report."""
     job = _load(Warehouse(spark, args.warehouse, args.format), args)
-    publishing.deliver_unified(job, _policy(args), args.resume)
+    publishing.deliver_unified(job, _policy(args), _resumes(args))
     _show(job.warehouse.rejection_report.read(job.run.id).orderBy(VENDOR, "outcome"), args)
 
 
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of vendors' files, and count the outcomes without and with a newly configured vendor."""
+    job = _load(Warehouse(spark, args.warehouse), args)
+    feed, codes = job.config.feed(args.vendor), job.config.relationship_codes.get(args.vendor, {})
+    if feed is None:
+        raise ConfigError(f"{args.vendor} is not configured in {args.feeds}")
+    as_before = replace(job, config=job.config.without_feed(args.vendor))
+    _show(maintenance.onboard_vendor(as_before, feed, codes, _policy(args)).orderBy(VENDOR, "outcome"), args)
+
+
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Build silver anew from the stored bronze."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -157,9 +168,13 @@ def _policy(args: Namespace) -> EligibilityPolicy:
     return EligibilityPolicy(as_of=args.as_of, min_age=args.min_age)
 
 
-def _load(warehouse: Warehouse, args: Namespace) -> Load:
+def _resumes(args: Namespace) -> bool:
     if args.resume and not args.run_id:
         raise ConfigError("--resume needs the --run-id of the run to finish")
+    return args.resume
+
+
+def _load(warehouse: Warehouse, args: Namespace) -> Load:
     spark = warehouse.spark
     config = _config(spark, args)
     expected = reader(spark, EXPECTED_FILES).load(args.expected) if args.expected else None

@@ -82,10 +82,14 @@ class FeedConfig:
         """The same configuration with just the feeds in these formats."""
         return replace(self, feeds=tuple(feed for feed in self.feeds if feed.file_format in file_formats))
 
+    def without_feed(self, vendor: str) -> FeedConfig:
+        """The same configuration as if a vendor had no feed."""
+        return replace(self, feeds=tuple(feed for feed in self.feeds if feed.source_vendor != vendor))
+
     def with_feed(self, feed: FeedSpec, codes: Mapping[str, str]) -> FeedConfig:
         """Add a vendor, replacing whatever was configured for it."""
         _require_known_columns(feed.columns, f"The mapping of {feed.source_vendor}")
-        others = tuple(other for other in self.feeds if other.source_vendor != feed.source_vendor)
+        others = self.without_feed(feed.source_vendor).feeds
         all_codes = {**self.relationship_codes, feed.source_vendor: _lower_keys(codes)}
         return replace(self, feeds=(*others, feed), relationship_codes=all_codes)
 
@@ -96,6 +100,7 @@ class FeedConfig:
         return replace(self, relationship_codes={**own, **enlarged})
 
     def with_fallbacks(self, fallbacks: Mapping[str, tuple[str, ...]]) -> FeedConfig:
+        """Name, for some columns, the fields to try when the mapped one has no value."""
         _require_known_columns(fallbacks, "A fallback")
         return replace(self, fallbacks={**self.fallbacks, **fallbacks})
 

@@ -29,6 +29,7 @@ class Classifier:
         priors = rows.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(self.classes))).alias(label), F.lit(1).alias("weight")
         )
+        # In one fixed order, the few weighted rows give the same model however the data was partitioned.
         examples = stack([patterns, priors]).repartition(1).sortWithinPartitions(*patterns.columns)
         target = (F.array_position(F.lit(list(self.classes)), F.col(label)) - 1).alias("label")
         solver = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=40, tol=1e-5)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterforge import paths
 from rosterforge.errors import ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,8 +29,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and cut their lineage with a reliable checkpoint."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    """Compute `rows` once, now, and cut their lineage with a reliable checkpoint in the shared folder."""
+    spark = rows.sparkSession
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if in_use is None or not paths.absolute(spark, in_use).startswith(paths.absolute(spark, folder)):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -7,7 +7,7 @@ length needs only logarithmically many steps. Each step ends in a reliable check
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from rosterforge.scale.joins import skewed_join
 
 # A node's hash in the current step, and its name.
 _Node = tuple[int, str]
+# With Spark's default of 10,000 rows per Arrow batch, a quarter of a million edges.
+_BATCHES_AT_ONCE = 25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,7 +53,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one partition's edges, in which the smaller root always wins."""
+    """Each few batches count as a task of their own, so that memory is bounded whatever a partition holds."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = (edge for batch in some for edge in zip(*batch.to_pydict().values(), strict=True))
+        roots = _union_find(((rank_a, a), (rank_b, b)) for rank_a, a, rank_b, b in edges)
+        ranks, leaders = zip(*roots.values(), strict=True)
+        names = [name for _, name in roots]
+        yield pa.RecordBatch.from_pydict({"node": names, "rank": ranks, "leader": leaders})
+
+
+def _union_find(edges: Iterator[tuple[_Node, _Node]]) -> dict[_Node, _Node]:
+    """For each node, the smallest one that these edges connect it to."""
     parents: dict[_Node, _Node] = {}
 
     def root(node: _Node) -> _Node:
@@ -60,14 +72,10 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             node = parents[node]
         return node
 
-    for batch in batches:
-        for rank_a, a, rank_b, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            smaller, greater = sorted([root((rank_a, a)), root((rank_b, b))])
-            parents[greater] = smaller
-    if parents:
-        ranks, leaders = zip(*map(root, parents), strict=True)
-        names = [name for _, name in parents]
-        yield pa.RecordBatch.from_pydict({"node": names, "rank": ranks, "leader": leaders})
+    for ends in edges:
+        smaller, greater = sorted(map(root, ends))
+        parents[greater] = smaller
+    return {node: root(node) for node in parents}
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

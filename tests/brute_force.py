@@ -74,7 +74,7 @@ class Record:
 
 def read_file(file: dict, feed: FeedSpec | None) -> tuple[str | None, list[Record]]:
     """Why the file fails, if it does, and its records."""
-    if feed is None:
+    if feed is None or feed.file_format is None:
         return "unsupported", []
     try:
         if feed.file_format == "jsonl":

@@ -12,11 +12,13 @@ from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
+from rosterforge.sources.tables import TABLE_SCHEMAS
 from tests.support import NOON, landed, read_table, write_tables
 from tests.workbooks import sheet, workbook
 
 _RUNS = ["007", "7", "2024/11 a=b", "20241202T060005Z_08b347c4", "é%41[x]"]
-_VENDORS = ["medical_provider_a", "medical_provider_c", "dental_provider", "vision_provider", "no spec:*"]
+_CONFIGURED_VENDORS = ["medical_provider_a", "medical_provider_c", "dental_provider", "vision_provider"]
+_VENDORS = _CONFIGURED_VENDORS + ["no spec:*", "no 'formats'"]
 _BLANKS = [None, "", " ", "\t\xa0"]
 _ODD_FIRST_NAMES = [" ADA", "A-da", "Straße", "STRASSE", "李", "None None", "?|"]
 _VALUES = {
@@ -73,10 +75,9 @@ _UNMAPPED = {"zip": "zip", "plan_type": "plan_id", "née.😀 x": "city", "ﬁ":
 
 
 def write_hostile_tables(folder: Path, config_folder: str) -> str:
-    """Write the tables, under the feed configuration of another folder."""
+    """Write the tables, starting from the feed configuration of another folder."""
     chance = Random(7)
-    config_tables = ("feed_specs", "column_mappings", "relationship_codes")
-    config = {name: read_table(config_folder, name) for name in config_tables}
+    config = _config(config_folder)
     records = _records(chance)
     files = _sound_files(chance, config["column_mappings"])
     files += _awkward_files(files)
@@ -92,6 +93,35 @@ def write_hostile_tables(folder: Path, config_folder: str) -> str:
     )
 
 
+def _config(folder: str) -> dict[str, list[dict]]:
+    specs = read_table(folder, "feed_specs")
+    for spec in specs:
+        spec["delimiter"] = {"txt": "", "csv": ";"}.get(spec["file_format"])
+        spec["internal_fields"] = None if spec["file_format"] == "txt" else [None, "zip", "zip"]
+    specs.append({"source_vendor": "no 'formats'", "plan_type": "medical", "provider": ""})
+    mappings = [
+        ("medical_provider_a", "ﬁ", "provider"),
+        ("medical_provider_c", "address.geo.x", "ssn_hash_raw"),
+    ]
+    codes = [
+        ("no spec:*", "e", "employee"),
+        ("no 'formats'", "s", "spouse"),
+        ("medical_provider_a", "self", "spouse"),
+        ("medical_provider_a", "X", "employee"),
+        ("vision_provider", "x", "Ex-Partner"),
+        ("dental_provider", "child", "OTHER"),
+    ]
+    return {
+        "feed_specs": specs,
+        "column_mappings": _enlarged(folder, "column_mappings", mappings),
+        "relationship_codes": _enlarged(folder, "relationship_codes", codes),
+    }
+
+
+def _enlarged(folder: str, name: str, rows: list[tuple]) -> list[dict]:
+    return read_table(folder, name) + [dict(zip(TABLE_SCHEMAS[name].names, row, strict=True)) for row in rows]
+
+
 def _records(chance: Random) -> list[dict]:
     records = []
     for row in range(1, 1501):
@@ -146,7 +176,7 @@ def _manifest_entries(chance: Random, files: list[dict]) -> list[dict]:
             "size_bytes": 0,
             "modified_time_utc": "",
             "sha256": hashlib.sha256(chance.choice(files[::3])["content"]).hexdigest(),
-            "row_count_read": chance.choice([0, *range(20, 30)]),
+            "row_count_read": chance.choice([0, *range(15, 30)]),
             "status": chance.choice(["success"] * 3 + ["failed", "Success"]),
         }
         for run in _RUNS
@@ -220,6 +250,7 @@ def _awkward_files(sound: list[dict]) -> list[dict]:
         landed("empty.csv", b"", "vision_provider"),
         landed("empty.xlsx", b"", "dental_provider"),
         landed("cut.xlsx", sound[3]["content"][:900], "dental_provider"),
+        landed("formatless.csv", "zip\n9", "no 'formats'"),
         landed("sent again.txt", sound[1]["content"], "medical_provider_b"),
         landed("unasked.csv", sound[4]["content"], "medical_provider_a"),
     ]

@@ -85,6 +85,10 @@ def test_ready_made_queries_run_on_a_warehouse(run, warehouse):
         assert text in run(f"query {name} --tables {warehouse.path}")
 
 
+def test_onboard_counts_outcomes_without_and_with_the_vendor(run):
+    assert re.search(r"ACCEPTED *\|0 *\|1", run(f"onboard --input input {STORED} --vendor acme"))
+
+
 def test_watch_loads_what_has_landed(run):
     assert "3 rows stored" in run("watch --input input --feeds feeds --folder ingest --run-id r1")
 

@@ -115,6 +115,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert kept.count() == 3 and Path(new_folder(spark, "table")).parent == shared
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark, skewed, small_groups_are_hot):
+    numbered = number_within(skewed, ["group"], ["place", "id"]).drop("group_first")
+    before = sorted(numbered.collect())
+    # What the scheduler knows once the host of every executor is gone.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    assert sorted(numbered.collect()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
