@@ -99,13 +99,14 @@ def _year_month_day(column: str, date_format: str) -> Column:
 
 
 def _token_pattern(token: str, touches_number: bool) -> str:
-    if token == "%Y":
-        return _YEAR
-    if token == "%b":
-        return f"(?i:{'|'.join(MONTHS)})"
-    if token in _NUMERIC_DIRECTIVES:
-        return r"\d\d" if touches_number else r"\d\d?"
-    return re.escape(token)
+    zero = "0" if touches_number else "0?"
+    patterns = {
+        "%Y": _YEAR,
+        "%m": f"(?:{zero}[1-9]|1[0-2])",
+        "%b": f"(?i:{'|'.join(MONTHS)})",
+        "%d": f"(?:{zero}[1-9]|[12][0-9]|3[01])",
+    }
+    return patterns.get(token, re.escape(token))
 
 
 def _real_day(year_month_day: Column) -> Column:

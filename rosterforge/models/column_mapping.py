@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rosterforge.functions.expressions import constant
 from rosterforge.functions.text import as_code, is_blank, strip
+from rosterforge.operators.fields import field_rows
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.groups import top_per_group
 from rosterforge.scale.joins import lookup_join
 from rosterforge.schemas import MAPPED_COLUMNS
-from rosterforge.sources.records import field_rows
 
 # Capitals, other letters, digits and punctuation, and the symbol that stands for each in a value's shape.
 _CHARACTER_CLASSES = {r"\p{Lu}": "A", r"[\p{L}&&[^A]]": "a", r"\d": "9", r"[^Aa9 ]": "-"}

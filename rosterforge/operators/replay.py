@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rosterforge.config import FeedConfig
 from rosterforge.operators.bronze import capture_extra_fields, hash_records, map_columns
 from rosterforge.operators.copies import without_copies
+from rosterforge.operators.fields import parse_payloads
 from rosterforge.schemas import BRONZE, LINEAGE_KEY, MAPPED_COLUMNS, RECORD_KEY, VENDOR
-from rosterforge.sources.records import parse_payloads
 
 _VALUES = tuple(name for name in BRONZE.names if name not in LINEAGE_KEY)
 _REBUILT = (*MAPPED_COLUMNS, "extra_payload")

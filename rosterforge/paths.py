@@ -61,6 +61,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def of_uri(uri: str) -> str:
+    """The `literal` path of a file that a scan has named by its escaped URI."""
+    return literal(unquote(uri))
+
+
 def to_folder_name(value: str) -> str:
     """Spell a value as Spark does in a partition folder; it can then never point outside its parent."""
     return _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_VALUE

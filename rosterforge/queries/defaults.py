@@ -62,4 +62,5 @@ PROMOTED_FIELD, PROMOTED_COLUMN = "contact pref", "contact_pref_raw"
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the session's shared folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"))

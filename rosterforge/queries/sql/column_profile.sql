@@ -3,7 +3,8 @@ WITH counts AS (
     SELECT source_vendor, column_name, value, count(*) AS n
     FROM records UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         group_id_raw, subscriber_id_raw, person_id_raw, dependent_seq_raw, ssn_hash_raw, first_name_raw,
-        last_name_raw, dob_raw, relationship_raw, address_line1, city, state, zip, plan_type, provider, plan_id,
+        last_name_raw, dob_raw, relationship_raw, address_line1, city, state, zip, plan_type, provider,
+        plan_id,
         plan_tier, is_active_raw
     ))
     GROUP BY ALL

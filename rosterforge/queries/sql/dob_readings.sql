@@ -14,7 +14,8 @@ WITH patterns AS (
 ), numbers AS (
     SELECT dob_raw, dob_format,
         max(nullif(try_cast(piece AS int), 0)) FILTER (part = 'Y') AS y,
-        max(coalesce(try_cast(piece AS int), month(try_strptime(piece, '%b')))) FILTER (part IN ('m', 'b')) AS m,
+        max(coalesce(try_cast(piece AS int), month(try_strptime(piece, '%b')))) FILTER (part IN ('m', 'b'))
+            AS m,
         max(try_cast(piece AS int)) FILTER (part = 'd') AS d
     FROM pieces
     GROUP BY ALL

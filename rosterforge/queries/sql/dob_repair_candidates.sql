@@ -1,6 +1,9 @@
 -- uses: normalized dob_readings
 WITH by_text AS (
-    SELECT dob_raw, min(reading) AS from_text FROM dob_readings GROUP BY ALL HAVING count(DISTINCT reading) = 1
+    SELECT dob_raw, min(reading) AS from_text
+    FROM dob_readings
+    GROUP BY ALL
+    HAVING count(DISTINCT reading) = 1
 ), by_person AS (
     SELECT source_vendor, person_id_raw, min(dob_norm) AS from_person
     FROM normalized

@@ -2,7 +2,8 @@
 SELECT load_run_id, employer,
     row_number() OVER (
         roster ORDER BY
-            family_id, list_position(['employee', 'spouse', 'dependent'], relationship), dob, member_id_canonical
+            family_id, list_position(['employee', 'spouse', 'dependent'], relationship), dob,
+            member_id_canonical
     ) AS line_no,
     dense_rank() OVER (roster ORDER BY family_id) AS family_no,
     count(*) OVER roster AS roster_size,

@@ -5,7 +5,8 @@ WITH starts AS (
         regexp_extract((' ' || source_file || ' ')[start:], '^\D(\d{4}-\d\d-\d\d|\d{8})\D', 1) AS token
     FROM starts
 ), days AS (
-    SELECT source_file, arg_max(try_strptime(replace(token, '-', ''), '%Y%m%d')::date, start) AS source_extract_date
+    SELECT source_file, arg_max(try_strptime(replace(token, '-', ''), '%Y%m%d')::date, start)
+        AS source_extract_date
     FROM tokens
     WHERE token NOT LIKE '0000%'
     GROUP BY ALL

@@ -7,6 +7,7 @@ SELECT text, regexp_replace(
             'ﬀ': 'ff', 'ﬁ': 'fi', 'ﬂ': 'fl', 'ﬃ': 'ffi', 'ﬄ': 'ffl', 'ﬅ': 'st', 'ﬆ': 'st'}[c], c
     )), ''), '[^a-z0-9]', '', 'g') AS folded
 FROM (
-    SELECT DISTINCT unnest([first_name_raw, last_name_raw, address_line1, city, state, zip]) AS text FROM records
+    SELECT DISTINCT unnest([first_name_raw, last_name_raw, address_line1, city, state, zip]) AS text
+    FROM records
     UNION SELECT relationship FROM relationship_codes
 )

@@ -13,6 +13,8 @@ WITH owned AS (
     WHERE stripped_address_line1 <> ''
     QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY load_run_id DESC, lineage_no) = 1
 ), totals AS (
-    SELECT person_id, count(*) AS records, count(DISTINCT source_vendor) AS vendor_count FROM owned GROUP BY ALL
+    SELECT person_id, count(*) AS records, count(DISTINCT source_vendor) AS vendor_count
+    FROM owned
+    GROUP BY ALL
 )
 SELECT * FROM identities LEFT JOIN addresses USING (person_id) JOIN totals USING (person_id)

@@ -3,7 +3,9 @@ WITH RECURSIVE identifiers AS (
     SELECT member_id_canonical AS member, [source_vendor, person_id_raw] AS identifier
     FROM normalized WHERE has_member AND stripped_person_id_raw <> ''
     UNION
-    SELECT member_id_canonical, [ssn_hash_raw] FROM normalized WHERE has_member AND stripped_ssn_hash_raw <> ''
+    SELECT member_id_canonical, [ssn_hash_raw]
+    FROM normalized
+    WHERE has_member AND stripped_ssn_hash_raw <> ''
 ), usable AS (
     FROM identifiers
     QUALIFY count(*) OVER (PARTITION BY member) <= 20 AND count(*) OVER (PARTITION BY identifier) <= 20

@@ -1,2 +1,3 @@
 -- uses: normalized
-SELECT load_run_id, source_vendor, source_file, source_row, relationship_raw, relationship_norm FROM normalized
+SELECT load_run_id, source_vendor, source_file, source_row, relationship_raw, relationship_norm
+FROM normalized

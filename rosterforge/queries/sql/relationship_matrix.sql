@@ -1,2 +1,4 @@
 -- uses: normalized
-SELECT source_vendor, relationship_raw, relationship_norm, count(*) AS record_count FROM normalized GROUP BY ALL
+SELECT source_vendor, relationship_raw, relationship_norm, count(*) AS record_count
+FROM normalized
+GROUP BY ALL

@@ -23,7 +23,8 @@ WITH cells AS (
 SELECT load_run_id, source_vendor, source_file, source_row, column_name, old_value, coalesce(
     mapped,
     CASE WHEN column_name = 'dob_raw' AND file_format = 'jsonl' THEN dob[1]
-        || '-' || repeat('0', 2 - length(dob[2])) || dob[2] || '-' || repeat('0', 2 - length(dob[3])) || dob[3]
+        || '-' || repeat('0', 2 - length(dob[2])) || dob[2]
+        || '-' || repeat('0', 2 - length(dob[3])) || dob[3]
     END,
     own,
     CASE column_name

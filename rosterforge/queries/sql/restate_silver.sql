@@ -2,7 +2,8 @@
 WITH learned AS (
     FROM (
         FROM (SELECT source_vendor FROM feed_specs),
-            (VALUES ('self', 'employee'), ('partner', 'spouse'), ('child', 'dependent')) AS t(code, relationship)
+            (VALUES ('self', 'employee'), ('partner', 'spouse'), ('child', 'dependent'))
+                AS t(code, relationship)
     )
     ANTI JOIN relationship_codes USING (source_vendor, code)
 )

@@ -1,5 +1,6 @@
 -- uses: records
-SELECT load_run_id, source_vendor, source_file, source_row, r.ingested_at AS raw_at, p.ingested_at AS payload_at,
+SELECT load_run_id, source_vendor, source_file, source_row, r.ingested_at AS raw_at,
+    p.ingested_at AS payload_at,
     CASE
         WHEN payload_at IS NULL THEN 'missing_payload'
         WHEN raw_at IS NULL THEN 'orphan_payload'

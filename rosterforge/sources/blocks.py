@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig
 from rosterforge.scale.groups import spread
 from rosterforge.schemas import BLOCK, FILE, FINGERPRINT, VENDOR
-from rosterforge.sources.dialects import split_fields, split_records
+from rosterforge.sources.dialects import join_fields, split_fields, split_records
 from rosterforge.sources.workbook import read_sheet
 
 BLOCK_RECORDS = 500
@@ -72,21 +72,16 @@ def _workbook_blocks(files: DataFrame, config: FeedConfig, block_records: int) -
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             try:
-                file["header"], rows = read_sheet(file.pop("content"), sheet_names[file[VENDOR]])
+                rows = read_sheet(file.pop("content"), sheet_names[file[VENDOR]])
+                file["header"] = next(rows, [])
+                records = [join_fields(cells) for cells in rows]
             except MemoryError:
                 raise
             except Exception as error:
                 # Damaged archives fail in too many ways to list, and none may stop the other files.
-                file["error"], rows = f"the bytes are no complete workbook ({error!r})", []
-            records = [",".join(map(_quote, cells)) for cells in rows]
-            blocks = [
-                {**file, "first_row": start + 1, "records": records[start : start + block_records]}
-                for start in range(0, max(len(records), 1), block_records)
-            ]
-            yield pa.RecordBatch.from_pylist(blocks, schema)
+                file["error"], records = f"the bytes are no complete workbook ({error!r})", []
+            for start in range(0, max(len(records), 1), block_records):
+                block = {**file, "first_row": start + 1, "records": records[start : start + block_records]}
+                yield pa.RecordBatch.from_pylist([block], schema)
 
     return files.mapInArrow(decode, BLOCK)
-
-
-def _quote(cell: str) -> str:
-    return '"' + cell.replace('"', '""') + '"' if '"' in cell or "," in cell else cell

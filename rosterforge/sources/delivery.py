@@ -16,27 +16,27 @@ from rosterforge.sources.records import parse_blocks
 class Delivery:
     """`landed` holds files with their bytes, and `expected` names the ones to load, by file and vendor.
 
-    Files that are too large to be a row come in `by_path` instead, with their fingerprint and `path`.
+    Files that are too large to be a row come in `by_uri` instead, with their fingerprint and `uri`.
     """
 
     landed: DataFrame
     expected: DataFrame
     input_dir: str = "input"
-    by_path: DataFrame | None = None
+    by_uri: DataFrame | None = None
 
     def fingerprints(self) -> DataFrame:
         """Size, time and SHA-256 of the expected files that landed."""
         files = add_fingerprint(self.landed).select(*FINGERPRINT.names)
-        if self.by_path is not None:
-            files = files.unionByName(self.by_path.drop("path"))
+        if self.by_uri is not None:
+            files = files.unionByName(self.by_uri.drop("uri"))
         return self._expected_among(files)
 
     def blocks(self, config: FeedConfig) -> DataFrame:
         """The blocks of the expected files that landed."""
         blocks = read_blocks(self._expected_among(self.landed), config)
-        if self.by_path is None:
+        if self.by_uri is None:
             return blocks
-        return blocks.unionByName(read_large_files(self._expected_among(self.by_path), config))
+        return blocks.unionByName(read_large_files(self._expected_among(self.by_uri), config))
 
     def records(self, config: FeedConfig) -> DataFrame:
         """The source records of the expected files that can be read."""

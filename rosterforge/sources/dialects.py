@@ -1,7 +1,7 @@
 """How the text formats separate records and fields, stated as regular expressions for Spark.
 
 A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character.
-All loops are possessive, so that matching needs neither backtracking nor stack, however long a value is.
+All loops are possessive (`++`, `*+`), so that matching needs no backtracking, however long a value is.
 """
 
 import re
@@ -9,53 +9,72 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterforge.config import DELIMITED_FORMATS, FeedConfig, FeedSpec
+from rosterforge.config import DELIMITED_FORMATS, FeedConfig
 from rosterforge.functions.expressions import vendor_case, vendor_value
 from rosterforge.functions.text import SPACE
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+# An opening quote and all up to the closing one; a doubled quote stands for itself.
+_OPEN_QUOTED = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPEN_QUOTED}"'
+# Only LF and CRLF end a line.
 _LONE_CR = r"\r(?!\n)"
-_NON_BLANK_LINE = rf"(?<![^\n])(?=[{SPACE}&&[^\n]]*+[^\n])((?:[^\r\n]++|{_LONE_CR})++)"
+_AT_LINE_START = r"(?<![^\n])"
+_LINE_IS_NOT_BLANK = rf"(?=[{SPACE}&&[^\n]]*+[^\n])"
+_JSON_RECORD = rf"{_AT_LINE_START}{_LINE_IS_NOT_BLANK}(?:[^\r\n]++|{_LONE_CR})++"
 
 
 def split_records(text: Column, config: FeedConfig) -> Column:
     """The records of a text in the vendor's format, header included, without line ends or empty lines."""
-    patterns = {feed.source_vendor: _delimited_record(feed.separator) for feed in _delimited_feeds(config)}
-    patterns |= dict.fromkeys(config.vendors("jsonl"), _NON_BLANK_LINE)
-    return F.regexp_extract_all(text, vendor_value(patterns), 1)
+    patterns = {vendor: _delimited_record(separator) for vendor, separator in _separators(config).items()}
+    patterns |= dict.fromkeys(config.vendors("jsonl"), _JSON_RECORD)
+    return F.regexp_extract_all(text, vendor_value(patterns), 0)
 
 
 def split_fields(record: Column, config: FeedConfig) -> Column:
     """The unquoted fields of one record; null for vendors that send JSON."""
-    separators = {feed.source_vendor: feed.separator for feed in config.feeds if not feed.is_json}
+    separators = _separators(config) | dict.fromkeys(config.vendors("xlsx"), ",")
     return vendor_case(separators, lambda separator: _fields(record, separator), "array<string>")
 
 
+def join_fields(cells: list[str]) -> str:
+    """A worksheet's row as the comma-separated record that `split_fields` expects of it."""
+    return ",".join(map(_quote, cells))
+
+
 def ends_inside_quotes(line: Column, config: FeedConfig) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
 
     def is_open(separator: str) -> Column:
-        between = re.escape(separator)
-        closed_field = rf'(?:{_QUOTED}|(?!"))(?:(?!{between}).)*+{between}'
-        return line.rlike(rf'(?s)\A(?:{closed_field})*+"(?:[^"]++|"")*+\z')
+        closed_field = rf'(?:{_QUOTED}|(?!")){_up_to(separator)}{re.escape(separator)}'
+        return line.rlike(rf"(?s)\A(?:{closed_field})*+{_OPEN_QUOTED}\z")
 
-    separators = {feed.source_vendor: feed.separator for feed in _delimited_feeds(config)}
-    return line.contains('"') & F.coalesce(vendor_case(separators, is_open, "boolean"), F.lit(False))
+    return line.contains('"') & F.coalesce(vendor_case(_separators(config), is_open, "boolean"), F.lit(False))
 
 
-def _delimited_feeds(config: FeedConfig) -> list[FeedSpec]:
-    return [feed for feed in config.feeds if feed.file_format in DELIMITED_FORMATS]
+def _separators(config: FeedConfig) -> dict[str, str]:
+    return {feed.source_vendor: feed.separator for feed in config.only(*DELIMITED_FORMATS).feeds}
 
 
 def _delimited_record(separator: str) -> str:
-    return rf'((?:[^"\r\n]++|(?<=\A|\n|{re.escape(separator)}){_QUOTED}|"|{_LONE_CR})++)'
+    """Plain text, quoted fields and stray quotes, up to a line end that is in no quoted field."""
+    at_field_start = rf"(?<=\A|\n|{re.escape(separator)})"
+    return rf'(?:[^"\r\n]++|{at_field_start}{_QUOTED}|"|{_LONE_CR})++'
+
+
+def _up_to(separator: str) -> str:
+    return rf"(?:(?!{re.escape(separator)}).)*+"
 
 
 def _fields(record: Column, separator: str) -> Column:
-    between = re.escape(separator)
-    field = rf"(?s){between}((?:{_QUOTED})?+(?:(?!{between}).)*+)"
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1), _unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, between))
+    # With a separator put in front, every field follows one, so that even an empty field is a match.
+    field = rf"(?s){re.escape(separator)}((?:{_QUOTED})?+{_up_to(separator)})"
+    matched = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
+    plainly_split = F.split(record, re.escape(separator))
+    return F.when(record.contains('"'), F.transform(matched, _unquote)).otherwise(plainly_split)
+
+
+def _quote(cell: str) -> str:
+    return '"' + cell.replace('"', '""') + '"' if '"' in cell or "," in cell else cell
 
 
 def _unquote(field: Column) -> Column:

@@ -3,7 +3,7 @@
 import hashlib
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +20,6 @@ from rosterforge.scale.groups import spread
 from rosterforge.schemas import FILE, FINGERPRINT, LANDED_FILES, TEXT, VENDOR, extended
 from rosterforge.sinks.formats import ANY_FILE_AGE, no_rows
 from rosterforge.sources.delivery import Delivery
-from rosterforge.sources.large_files import scanned_path, uri_to_path
 
 # A text file above this size is read in splits instead of by one task.
 WHOLE_FILE_BYTES = 128 * 2**20
@@ -28,7 +27,7 @@ UNKNOWN_VENDOR = "unknown"
 
 _LARGEST_BINARY_VALUE = 2**31 - 1
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FILE_BY_PATH = extended(FINGERPRINT, path=TEXT)
+_FILE_BY_URI = extended(FINGERPRINT, uri=TEXT)
 
 
 def read_delivery(
@@ -55,24 +54,16 @@ def read_delivery(
         return named.join(expected.select(FILE, VENDOR), FILE)
 
     scan = spark.read.load(paths.literal(input_dir), "binaryFile", recursiveFileLookup=True)
-    files = identify(_scanned_files(scan))
-    whole = files.where(F.col("length") <= whole_file_bytes)
-    is_large = F.col("length").between(whole_file_bytes + 1, _LARGEST_BINARY_VALUE)
-    large_workbooks = files.where(is_large & F.col(VENDOR).isin(config.vendors("xlsx")))
-    # These cannot be split. They are scanned by name, so that Spark does not open every large file for them.
-    if names := [paths.literal(path) for (path,) in large_workbooks.select("path").collect()]:
-        whole = whole.unionByName(identify(_scanned_files(spark.read.load(names, "binaryFile"))))
-
+    whole = _whole_files(scan, identify, config, whole_file_bytes)
     # Spark's scan skips files without bytes, so the rest is taken from the listing that it has made.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = identify(listing.select(uri_to_path(F.col("uri")).alias("path")))
-    rest = spread(listed.join(whole.select("path"), "path", "left_anti"), "path")
-    by_path = materialize(rest.mapInArrow(_fingerprint_by_path, _FILE_BY_PATH))
+    listed = identify(_listed_files(scan))
+    rest = spread(listed.join(whole.select("uri"), "uri", "left_anti"), "uri")
+    by_uri = materialize(rest.mapInArrow(_fingerprint_by_uri, _FILE_BY_URI))
     return Delivery(
         landed=whole.select(*LANDED_FILES.names),
         expected=_expect_every_feed(listed, config) if expected is None else expected,
         input_dir=label,
-        by_path=None if by_path.isEmpty() else by_path,
+        by_uri=None if by_uri.isEmpty() else by_uri,
     )
 
 
@@ -86,13 +77,35 @@ def stream_landed_files(
     return named.withColumn(VENDOR, _vendor_by_name(config)).select(*LANDED_FILES.names)
 
 
+def _whole_files(
+    scan: DataFrame, identify: Callable[[DataFrame], DataFrame], config: FeedConfig, whole_file_bytes: int
+) -> DataFrame:
+    """The files that one task reads: the small ones, and workbooks, which cannot be split."""
+    files = identify(_scanned_files(scan))
+    whole = files.where(F.col("length") <= whole_file_bytes)
+    is_large = F.col("length").between(whole_file_bytes + 1, _LARGEST_BINARY_VALUE)
+    large_workbooks = files.where(is_large & F.col(VENDOR).isin(config.vendors("xlsx")))
+    # These few are scanned by name, so that Spark does not read every large file in order to find them.
+    if names := [paths.of_uri(uri) for (uri,) in large_workbooks.select("uri").collect()]:
+        whole = whole.unionByName(identify(_scanned_files(scan.sparkSession.read.load(names, "binaryFile"))))
+    return whole
+
+
 def _scanned_files(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("path", scanned_path()).withColumnRenamed("modificationTime", "modified_at")
+    return scan.withColumns({"uri": F.col("_metadata.file_path"), "modified_at": F.col("modificationTime")})
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    listing = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # Without a host, the listing writes `file:///a` where a scan writes `file:/a`.
+    return listing.withColumn("uri", F.regexp_replace("uri", "^([^/]+:)///", "$1/"))
 
 
 def _name_below(spark: SparkSession, input_dir: str) -> Column:
     root = paths.absolute(spark, input_dir).rstrip("/")
-    return F.regexp_replace("path", rf"^[^/]+:(?://[^/]*)?{re.escape(root)}/", "")
+    # `url_decode` would take a plus for a space.
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, rf"^[^/]+:(?://[^/]*)?{re.escape(root)}/", "")
 
 
 def _file_pattern(feed: FeedSpec) -> str:
@@ -117,14 +130,14 @@ def _expect_every_feed(files: DataFrame, config: FeedConfig) -> DataFrame:
     return materialize(files.select(VENDOR, FILE).unionByName(silent))
 
 
-def _fingerprint_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint_by_uri(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file through SHA-256, which is sequential by design, in constant memory."""
     for file in (file for batch in batches for file in batch.to_pylist()):
         # Arrow knows Hadoop's `s3a` as plain `s3`.
-        system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file["path"]), safe=":/@"))
+        system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file["uri"]), safe=":/@%"))
         info, digest = system.get_file_info(path), hashlib.sha256()
         with system.open_input_stream(path, compression=None) as content:
             while piece := content.read(2**22):
                 digest.update(piece)
         file |= {"modified_at": info.mtime, "size_bytes": info.size, "sha256": digest.hexdigest()}
-        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(_FILE_BY_PATH))
+        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(_FILE_BY_URI))

@@ -26,35 +26,24 @@ UNCLOSED_QUOTE = "a quoted field is never closed"
 _STATES = (0, 1)
 
 
-def scanned_path() -> Column:
-    """The path of the file that a scan's row came from."""
-    return uri_to_path(F.col("_metadata.file_path"))
-
-
-def uri_to_path(uri: Column) -> Column:
-    """One plain spelling for the escaped URIs by which Spark names files."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, "^([^/]+:)///", "$1/")
-
-
 def read_large_files(files: DataFrame, config: FeedConfig, block_records: int = BLOCK_RECORDS) -> DataFrame:
-    """The blocks of files that are given by their fingerprint and `path`."""
+    """The blocks of files that are given by their fingerprint and `uri`."""
     is_text = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS, "jsonl"))
     no_workbook = F.when(F.col(VENDOR).isin(config.vendors("xlsx")), "no workbook has this size")
-    texts = files.where(is_text & (F.col("size_bytes") > 0)).select("path", VENDOR, FILE)
+    texts = files.where(is_text & (F.col("size_bytes") > 0)).select("uri", VENDOR, FILE)
     # One name per large file, which Spark needs in order to plan the scan.
-    text_paths = [paths.literal(path) for (path,) in texts.select("path").collect()]
+    text_paths = [paths.of_uri(uri) for (uri,) in texts.select("uri").collect()]
     if not text_paths:
         return conform_schema(files.withColumn("error", no_workbook), BLOCK)
 
     lines = files.sparkSession.read.text(text_paths, lineSep="\n", recursiveFileLookup=True).select(
-        scanned_path().alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         # Only orders the lines of one split, which a task that is run again reads in the same order.
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    numbered = _number_records(lookup_join(lines, texts, ["path"], "inner").drop("path"), config)
+    numbered = _number_records(lookup_join(lines, texts, ["uri"], "inner").drop("uri"), config)
     blocks = materialize(_gather_blocks(numbered, config, block_records))
 
     is_head = F.col("first_row") < 1

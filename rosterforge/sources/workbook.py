@@ -23,22 +23,20 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 Cells = list[str]
 
 
-def read_sheet(content: bytes, sheet_name: str | None) -> tuple[Cells, list[Cells]]:
-    """Row 1 and the later non-blank rows of the named sheet, or of the active one if there is none.
+def read_sheet(content: bytes, sheet_name: str | None) -> Iterator[Cells]:
+    """Row 1, then the later non-blank rows, of the named sheet or of the active one if there is none.
 
     Absent and error cells are empty. Raises if the bytes are no complete workbook.
     """
-    header, rows, number = [], [], 0
     with ZipFile(io.BytesIO(content)) as archive:
         book = _Workbook(archive)
-        for row in _stream(archive, book.sheet_path(sheet_name), "row"):
-            number = int(row.get("r", number + 1))
+        for at, row in enumerate(_stream(archive, book.sheet_path(sheet_name), "row")):
+            is_header = at == 0 and row.get("r", "1") == "1"
+            if at == 0 and not is_header:
+                yield []
             cells = book.cells(row)
-            if number == 1:
-                header = cells
-            elif any(map(_NON_SPACE.search, cells)):
-                rows.append(cells)
-    return header, rows
+            if is_header or any(map(_NON_SPACE.search, cells)):
+                yield cells
 
 
 class _Workbook:

@@ -3,7 +3,7 @@
 import json
 import re
 import sys
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -68,6 +68,13 @@ def test_dates_must_match_their_format_and_exist(evaluate, date_format, valid, i
     assert evaluate(dates.parse_date("v", date_format), expected) == expected
 
 
+@pytest.mark.parametrize("date_format", ["%m/%d/%Y", "%Y%m%d", "%d-%b-%Y"])
+def test_every_day_of_a_leap_year_is_read(evaluate, date_format):
+    days = [date(2000, 1, 1) + timedelta(offset) for offset in range(366)]
+    expected = {day.strftime(date_format): day for day in days}
+    assert evaluate(dates.parse_date("v", date_format), expected) == expected
+
+
 def test_split_dates_are_padded_but_never_cut(evaluate):
     parts = (F.get(F.split("v", " "), at) for at in range(3))
     expected = {"2016 5 21": "2016-05-21", "2016 123 1": "2016-123-01", "2016 5": None}

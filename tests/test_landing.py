@@ -64,6 +64,12 @@ def test_without_files_every_feed_is_missing(spark, tmp_path, folder):
     assert all("Missing expected input file" in error for error in errors)
 
 
+def test_small_files_of_awkward_values_read_back_exactly(spark, tmp_path):
+    records, text = awkward_table(0, ",")
+    delivery = read_delivery(spark, write_files(tmp_path, {"comma.csv": text}), CONFIG)
+    assert values(delivery.records(CONFIG), "fields") == records
+
+
 @pytest.mark.parametrize("split_bytes", [1_500, 20_000])
 def test_large_files_read_in_splits_give_the_same_records(spark, set_conf, tmp_path, split_bytes):
     set_conf({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
@@ -76,8 +82,9 @@ def test_large_files_read_in_splits_give_the_same_records(spark, set_conf, tmp_p
         "json.jsonl": "\n \n".join(map(json.dumps, json_records)).encode(),
         "pipe.txt": f"\n\r\n{pipe_text}".removesuffix("\r\n").encode(),
     }
-    delivery = read_delivery(spark, write_files(tmp_path, files), CONFIG, whole_file_bytes=100)
-    assert delivery.by_path.count() == 3
+    folder = write_files(tmp_path / "é [1]+50%25", files)
+    delivery = read_delivery(spark, folder, CONFIG, whole_file_bytes=100)
+    assert delivery.by_uri.count() == 3
 
     by_file = ([{"a": "cell"}], comma_records, json_records, pipe_records)
     found = values(delivery.records(CONFIG), "source_row", "fields", by=["source_file", "source_row"])

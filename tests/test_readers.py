@@ -11,7 +11,7 @@ from rosterforge.operators.bronze import stage_records
 from rosterforge.operators.manifest import build_manifest
 from rosterforge.sources.workbook import read_sheet
 from tests.support import CONFIG, RUN, csv_of, delivery_of, landed, partition_sizes, values
-from tests.workbooks import sheet, workbook
+from tests.workbooks import sheet, sheet_row, workbook
 
 
 def fields(spark, *files: dict, config=CONFIG) -> list[dict | None]:
@@ -115,12 +115,18 @@ def test_hashes_ignore_order_dialect_and_spacing_but_not_types(spark):
 )
 def test_workbook_cells_become_text(cell, expected):
     strings = "<si><t> Ada </t></si><si><r><t>O'</t></r><r><t>Neil</t></r><rPh><t>hint</t></rPh></si>"
-    assert read_sheet(workbook({"s": f'<row r="1">{cell}</row>'}, strings=strings), "s") == ([expected], [])
+    content = workbook({"s": f'<row r="1">{cell}</row>'}, strings=strings)
+    assert list(read_sheet(content, "s")) == [[expected]]
 
 
 def test_a_workbook_may_count_its_days_from_1904():
     content = workbook({"s": '<row><c s="1"><v>31416</v></c></row>'}, settings='<workbookPr date1904="1"/>')
-    assert read_sheet(content, "s") == (["1990-01-05"], [])
+    assert list(read_sheet(content, "s")) == [["1990-01-05"]]
+
+
+def test_only_row_one_can_be_a_workbooks_header():
+    assert list(read_sheet(workbook({"s": sheet_row(3, "a")}), "s")) == [[], ["a"]]
+    assert list(read_sheet(workbook({"s": sheet([" "], ["a"])}), "s")) == [[" "], ["a"]]
 
 
 def test_workbook_gaps_blank_rows_and_sheet_choice(spark):
