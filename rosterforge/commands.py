@@ -14,12 +14,12 @@ from rosterforge.plans.audit import audit_warehouse, latest_run_id, validate_war
 from rosterforge.plans.load import Load, run_load, store_silver
 from rosterforge.queries.catalog import all_queries
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.schemas import EXPECTED_FILES, RUN, VENDOR
+from rosterforge.schemas import EXPECTED_FILES, FILE, RUN, VENDOR
 from rosterforge.sinks.formats import reader, save_table
 from rosterforge.sinks.run_table import runs_in
 from rosterforge.sinks.warehouse import Warehouse
 from rosterforge.sources.feed_files import config_from_yaml
-from rosterforge.sources.landing import read_delivery, stream_landed_files
+from rosterforge.sources.landing import read_delivery
 from rosterforge.sources.tables import InputTables
 from rosterforge.streaming import layers, monitors
 from rosterforge.streaming.job import StreamJob
@@ -35,7 +35,9 @@ STREAMED_TABLES = ("silver", "unified", "coverage", "scorecard", "register", "pa
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of vendors' files: manifest, bronze, payloads and silver, validated."""
-    _show(run_load(_load(Warehouse(spark, args.warehouse), args), _resumes(args)).orderBy(VENDOR), args)
+    job = _load(Warehouse(spark, args.warehouse), args)
+    _show(run_load(job, _resumes(args)).orderBy(VENDOR), args)
+    _show_failed_files(job, args)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
@@ -43,6 +45,7 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
     job = _load(Warehouse(spark, args.warehouse, args.format), args)
     publishing.deliver_unified(job, _policy(args), _resumes(args))
     _show(job.warehouse.rejection_report.read(job.run.id).orderBy(VENDOR, "outcome"), args)
+    _show_failed_files(job, args)
 
 
 def onboard(spark: SparkSession, args: Namespace) -> None:
@@ -100,15 +103,18 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze from the stored payloads under the present mappings, and list what changed."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, config = Warehouse(spark, args.warehouse), _config(spark, args)
     bronze, payloads = warehouse.bronze.read(args.run_id), warehouse.payloads.read(args.run_id)
-    changes = maintenance.replay_bronze(bronze, payloads, _config(spark, args), warehouse.bronze)
+    changes = maintenance.replay_bronze(bronze, payloads, config, warehouse.bronze)
+    _record_config(warehouse, config, runs_in(payloads))
     _show(changes, args, args.output)
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Apply the present relationship codes to the stored silver, and list what changed."""
-    changes = maintenance.restate_silver(Warehouse(spark, args.warehouse).silver, _config(spark, args))
+    warehouse, config = Warehouse(spark, args.warehouse), _config(spark, args)
+    changes = maintenance.restate_silver(warehouse.silver, config)
+    _record_config(warehouse, config, warehouse.silver.run_ids())
     _show(changes, args, args.output)
 
 
@@ -126,9 +132,8 @@ def promote(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the files of a folder as they land, each exactly once."""
-    config = _config(spark, args)
-    files = stream_landed_files(spark, args.input, config)
-    _run_stream(layers.ingest_files(files, config, Run.named(args.run_id), args.folder), args)
+    config, run = _config(spark, args), Run.named(args.run_id)
+    _run_stream(layers.ingest_folder(spark, args.input, config, run, args.folder), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +181,9 @@ def _resumes(args: Namespace) -> bool:
 
 def _load(warehouse: Warehouse, args: Namespace) -> Load:
     spark = warehouse.spark
+    # Otherwise a mistyped folder would count as a delivery without files, and redo the run as such.
+    if not paths.exists(spark, args.input):
+        raise ConfigError(f"The input folder {args.input} does not exist")
     config = _config(spark, args)
     expected = reader(spark, EXPECTED_FILES).load(args.expected) if args.expected else None
     delivery = read_delivery(spark, args.input, config, expected)
@@ -189,5 +197,18 @@ def _run_stream(job: StreamJob, args: Namespace) -> None:
         print(f"{job.catch_up().count()} rows stored")
 
 
+def _record_config(warehouse: Warehouse, config: FeedConfig, run_ids: list[str]) -> None:
+    """These runs now follow this configuration, and later commands are to default to it."""
+    for run_id in run_ids:
+        warehouse.configs.write(run_id, config)
+
+
+def _show_failed_files(job: Load, args: Namespace) -> None:
+    failed = job.warehouse.manifests.read(job.run.id).where("failure IS NOT NULL")
+    if not failed.isEmpty():
+        print("Files that were not loaded")
+        _show(failed.select(VENDOR, FILE, "error").orderBy(VENDOR, FILE), args)
+
+
 def _show(report: DataFrame, args: Namespace, output: str | None = None) -> None:
     (save_table(report, output) if output else report).show(args.show, truncate=False)

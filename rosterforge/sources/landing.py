@@ -3,7 +3,7 @@
 import hashlib
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,11 +36,13 @@ def read_delivery(
     config: FeedConfig,
     expected: DataFrame | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    uris: Sequence[str] | None = None,
 ) -> Delivery:
     """The files in and below a folder, each named by its path from there.
 
     `expected` lists the files to load and their vendors. Without it, a file belongs to the feed whose
     `source_file` it matches, or whose vendor its name starts with, and a feed with no file misses one.
+    With `uris` from `stream_arrivals`, only these files are looked at and the folder is not listed again.
     """
     label = posixpath.basename(input_dir.rstrip("/"))
     if not paths.exists(spark, input_dir):
@@ -53,7 +55,8 @@ def read_delivery(
             return named.withColumn(VENDOR, _vendor_by_name(config))
         return named.join(expected.select(FILE, VENDOR), FILE)
 
-    scan = spark.read.load(paths.literal(input_dir), "binaryFile", recursiveFileLookup=True)
+    sources = [paths.literal(input_dir)] if uris is None else [paths.of_uri(uri) for uri in uris]
+    scan = spark.read.load(sources, "binaryFile", recursiveFileLookup=True)
     whole = _whole_files(scan, identify, config, whole_file_bytes)
     # Spark's scan skips files without bytes, so the rest is taken from the listing that it has made.
     listed = identify(_listed_files(scan))
@@ -67,14 +70,14 @@ def read_delivery(
     )
 
 
-def stream_landed_files(
-    spark: SparkSession, input_dir: str, config: FeedConfig, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The files of a folder as they arrive, each whole and so of at most 2 GB. Spark skips empty ones."""
+def stream_arrivals(spark: SparkSession, input_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The `uri` of each file that arrives in or below a folder, in batches of a bounded number.
+
+    A file must appear complete, for instance by being renamed into place. Spark skips those without bytes.
+    """
     options = {**ANY_FILE_AGE, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     scan = spark.readStream.load(paths.literal(input_dir), "binaryFile", _BINARY_FILE, **options)
-    named = _scanned_files(scan).withColumn(FILE, _name_below(spark, input_dir))
-    return named.withColumn(VENDOR, _vendor_by_name(config)).select(*LANDED_FILES.names)
+    return _scanned_files(scan).select("uri")
 
 
 def _whole_files(

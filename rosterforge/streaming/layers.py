@@ -1,5 +1,7 @@
 """Bronze, silver and the unified table, from streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from rosterforge.schemas import CONTENT_COLUMNS, FILE, FILE_KEY, LINEAGE_KEY, ME
 from rosterforge.sinks.run_table import runs_in
 from rosterforge.sinks.upsert_table import UpsertTable, newest_by
 from rosterforge.sources.blocks import read_blocks, spread_blocks
+from rosterforge.sources.landing import WHOLE_FILE_BYTES, read_delivery, stream_arrivals
 from rosterforge.sources.records import parse_blocks
 from rosterforge.streaming.job import StreamJob, batch_name
 
@@ -38,19 +41,25 @@ class IngestedTables:
 
 
 def ingest_files(files: DataFrame, config: FeedConfig, run: Run, folder: str) -> StreamJob:
-    """Load each landed file once, as of its own time. One that fails gets only its manifest entry."""
-    tables = IngestedTables(files.sparkSession, folder)
+    """Load each row of a stream of landed files once. A file that fails gets only its manifest entry."""
+    return _ingest(files, lambda batch: read_blocks(batch, config), config, run, folder)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        blocks = materialize(spread_blocks(read_blocks(batch, config)))
-        staged = stage_records(parse_blocks(blocks, config), config, run)
-        rows = staged.withColumn("ingested_at", F.col("modified_at"))
-        entries = build_manifest(blocks.select(FILE, VENDOR).distinct(), blocks, config, run)
-        tables.payloads.upsert(batch_name(batch_id), rows)
-        tables.bronze.upsert(batch_name(batch_id), rows)
-        tables.manifest.upsert(batch_name(batch_id), entries)
 
-    return StreamJob(files.writeStream.foreachBatch(load), folder, tables.bronze.read)
+def ingest_folder(
+    spark: SparkSession,
+    input_dir: str,
+    config: FeedConfig,
+    run: Run,
+    folder: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> StreamJob:
+    """`ingest_files` for the files that land in a folder, whatever their size."""
+
+    def blocks_of(batch: DataFrame) -> DataFrame:
+        uris = [uri for (uri,) in batch.collect()]
+        return read_delivery(spark, input_dir, config, None, whole_file_bytes, uris).blocks(config)
+
+    return _ingest(stream_arrivals(spark, input_dir), blocks_of, config, run, folder)
 
 
 def maintain_silver(raw_rows: DataFrame, config: FeedConfig, folder: str) -> StreamJob:
@@ -100,6 +109,28 @@ def maintain_unified(
     return StreamJob(records.writeStream.foreachBatch(revise), folder, read)
 
 
+def _ingest(
+    arrivals: DataFrame,
+    blocks_of: Callable[[DataFrame], DataFrame],
+    config: FeedConfig,
+    run: Run,
+    folder: str,
+) -> StreamJob:
+    tables = IngestedTables(arrivals.sparkSession, folder)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        blocks = materialize(spread_blocks(blocks_of(batch)))
+        staged = stage_records(parse_blocks(blocks, config), config, run)
+        # A file's own time, unlike that of its batch, is the same however often the batch is replayed.
+        rows = staged.withColumn("ingested_at", F.col("modified_at"))
+        entries = build_manifest(blocks.select(FILE, VENDOR).distinct(), blocks, config, run)
+        tables.payloads.upsert(batch_name(batch_id), rows)
+        tables.bronze.upsert(batch_name(batch_id), rows)
+        tables.manifest.upsert(batch_name(batch_id), entries)
+
+    return StreamJob(arrivals.writeStream.foreachBatch(load), folder, tables.bronze.read)
+
+
 def _of_same_runs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Naming the runs, unlike joining on them, lets the scan skip the files of all others."""
     return stored.where(F.col(RUN).isin(runs_in(arrived)))

@@ -55,7 +55,8 @@ def test_deliver_publishes_members_as_of_a_day(run, spark, warehouse):
 
 
 def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
-    run(f"load --input input {STORED}")
+    write_files(tmp_path, {"input/acme_empty.csv": ""})
+    assert "File without records: input/acme_empty.csv" in run(f"load --input input {STORED}")
     run("validate --warehouse warehouse")
     assert re.search(r"partner *\|OTHER", run(f"audit {STORED} --output reports"))
     assert data_files(tmp_path / "reports" / "dob_review")
@@ -66,7 +67,8 @@ def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
     run("repair --warehouse warehouse")
     assert values(warehouse.bronze.read(), "zip", "postcode_raw") == [(None, "02134")] * 3
     assert "02134" in run(f"replay {STORED}")
-    assert "3 silver rows" in run(f"silver {STORED}")
+    assert "3 silver rows" in run("silver --warehouse warehouse")
+    assert values(warehouse.silver.read(), "relationship_norm") == ["employee", "spouse", "dependent"]
     assert "3 rows stored" in run(f"stream coverage {STORED} --folder coverage")
 
     warehouse.silver.replace_partitions(warehouse.silver.read().where("source_row = 1"))
@@ -104,5 +106,6 @@ def test_failures_end_with_status_one(run, tmp_path):
     run("audit --warehouse warehouse", status=1)
     run("load --input input --warehouse warehouse --feeds nowhere", status=1)
     run(f"load --input input {STORED} --resume", status=1)
+    run(f"load --input nowhere {STORED}", status=1)
     write_files(tmp_path, {"warehouse": "a file where the folder should be"})
     run(f"load --input input {STORED}", status=1)

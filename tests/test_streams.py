@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterforge.queries import sql
-from rosterforge.schemas import BRONZE, PAYLOAD
+from rosterforge.schemas import BRONZE, LANDED_FILES, PAYLOAD
 from rosterforge.sinks.formats import stream_reader
-from rosterforge.sources.landing import stream_landed_files
 from rosterforge.sources.tables import TABLE_SCHEMAS, InputTables
 from rosterforge.streaming import layers, monitors
 from tests.support import (
@@ -19,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     bronze_of,
     csv_of,
+    landed,
     raw,
     read_table,
     run_sql,
@@ -110,10 +110,11 @@ def test_late_rows_revise_earlier_verdicts(spark, tmp_path):
 
 def test_landing_files_are_loaded_once_each(spark, tmp_path):
     def catch_up(files: dict) -> list[str]:
-        arrivals = stream_landed_files(spark, write_files(tmp_path / "input", files), CONFIG)
-        bronze = layers.ingest_files(arrivals, CONFIG, RUN, str(tmp_path / "job")).catch_up()
-        return values(bronze, "first_name_raw", by=["source_file", "source_row"])
+        folder = write_files(tmp_path / "in box", files)
+        job = layers.ingest_folder(spark, folder, CONFIG, RUN, str(tmp_path / "job"), whole_file_bytes=50)
+        return values(job.catch_up(), "first_name_raw", by=["source_file", "source_row"])
 
+    assert catch_up({"comma_0.csv": ""}) == []
     assert catch_up({"comma_1.csv": csv_of("Ada", "Bo"), "book.xlsx": "made-up damage"}) == ["Ada", "Bo"]
     forget_last_commit(tmp_path / "job")
     later = {"late/comma_1.csv": csv_of("Ada", "Bo"), "json.jsonl": '{"name": {"first": "Cy"}}'}
@@ -125,6 +126,21 @@ def test_landing_files_are_loaded_once_each(spark, tmp_path):
     assert entries == [("unreadable", 0), (None, 2), (None, 1), (None, 2)]
 
 
+def test_a_table_of_landed_files_is_loaded_once_across_a_stop_between_its_writes(spark, tmp_path):
+    files = Arrivals(tmp_path / "files", LANDED_FILES)
+    files.add([landed("comma_1.csv", csv_of("Ada"))])
+    layers.ingest_files(files.stream(spark), CONFIG, RUN, str(tmp_path / "job")).catch_up()
+    # As if the job had stopped with payloads and bronze stored, but not yet the manifest.
+    next(tmp_path.glob("job/manifest/*/_SUCCESS")).unlink()
+    forget_last_commit(tmp_path / "job")
+
+    files.add([landed("comma_2.csv", csv_of("Ada"))])
+    layers.ingest_files(files.stream(spark), CONFIG, RUN, str(tmp_path / "job")).catch_up()
+    stored = layers.IngestedTables(spark, str(tmp_path / "job"))
+    for layer in (stored.bronze, stored.payloads, stored.manifest):
+        assert values(layer.read(), "source_file", by="source_file") == ["comma_1.csv", "comma_2.csv"]
+
+
 def test_a_running_stream_picks_up_the_runs_of_a_warehouse(spark, warehouse, tmp_path):
     job = layers.maintain_silver(warehouse.bronze.stream(), CONFIG, str(tmp_path / "job"))
     running = job.start("100 milliseconds")
