@@ -3,6 +3,7 @@
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +109,9 @@ class WarehouseTables(InputTables):
         return {"raw_staging": self._warehouse.bronze, "raw_staging_payload": self._warehouse.payloads}
 
 
-def open_tables(spark: SparkSession, folder: str) -> InputTables:
+def open_tables(spark: SparkSession, folder: str | Path) -> InputTables:
     """The tables of a folder, which is taken for a warehouse if a load has stored its feeds there."""
+    folder = str(folder)
     is_warehouse = paths.exists(spark, Warehouse(spark, folder).configs.path)
     return WarehouseTables(spark, folder) if is_warehouse else InputTables(spark, folder)
 
