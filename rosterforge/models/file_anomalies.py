@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.dates import age_in_years
+from rosterforge.functions.expressions import total
 from rosterforge.functions.text import is_blank
-from rosterforge.operators.copies import without_copies
+from rosterforge.operators.copies import count_records
 from rosterforge.operators.manifest import SUCCESS
 from rosterforge.operators.rules import REQUIRED_FIELDS, is_active
 from rosterforge.operators.silver import normalize
@@ -62,13 +63,13 @@ def file_symptoms(
 ) -> DataFrame:
     """Each loaded file's profile: its `records`, and one row with the `rate` of each `symptom`."""
     own_signs = _signs_of_one_record(policy)
-    records = normalize(without_copies(bronze), config).withColumns(own_signs)
-    evidence = ("person_id_raw", "first_name_norm", "last_name_norm", "dob_norm")
-    records = materialize(records.select(*FILE_KEY, *evidence, *own_signs))
+    evidence = ("person_id_raw", "first_name_norm", "last_name_norm", "dob_norm", *own_signs)
+    # A file's records with the same evidence, such as a placeholder's, go on as one row with their number.
+    described = normalize(bronze, config).withColumns(own_signs)
+    records = materialize(count_records(described, *FILE_KEY, *evidence))
     records = _mark_exchanged_names(_mark_shifted_dobs(records), records)
     signs = [*own_signs, "shifted_dobs_or_ids", "exchanged_names"]
-    rates = ((F.count_if(name) / F.count("*")).alias(name) for name in signs)
-    files = records.groupBy(*FILE_KEY).agg(F.count("*").alias("records"), *rates)
+    files = records.groupBy(*FILE_KEY).agg(total("records"), *map(_rate, signs))
 
     is_cleared = F.col("status").eqNullSafe(SUCCESS)
     gap = F.abs(F.col("row_count_read") - F.col("records")) / F.greatest("row_count_read", "records")
@@ -81,6 +82,10 @@ def file_symptoms(
     return profiles.unpivot([*FILE_KEY, "records"], [*signs, *against_manifest], "symptom", "rate")
 
 
+def _rate(sign: str) -> Column:
+    return (F.sum(F.when(F.col(sign), F.col("records")).otherwise(0)) / F.sum("records")).alias(sign)
+
+
 def _signs_of_one_record(policy: EligibilityPolicy) -> dict[str, Column]:
     return {
         "missing_required": reduce(or_, map(is_blank, REQUIRED_FIELDS)),
@@ -96,8 +101,8 @@ def _mark_shifted_dobs(records: DataFrame) -> DataFrame:
     """Mark the records whose birth date is not the commonest one under their person id, over all runs."""
     person = ("person_id_raw", VENDOR)
     dated = records.where(~is_blank("person_id_raw") & F.isnotnull("dob_norm"))
-    dates = dated.groupBy(*person, "dob_norm").count().withColumnRenamed("dob_norm", "usual_dob")
-    usual = first_per_group(dates, person, [F.desc("count"), "usual_dob"]).drop("count")
+    dates = dated.groupBy(*person, F.col("dob_norm").alias("usual_dob")).agg(total("records"))
+    usual = first_per_group(dates, person, [F.desc("records"), "usual_dob"]).drop("records")
     is_shifted = F.col("dob_norm") != F.col("usual_dob")
     return skewed_join(records, usual, person).withColumn("shifted_dobs_or_ids", is_shifted)
 
@@ -105,7 +110,8 @@ def _mark_shifted_dobs(records: DataFrame) -> DataFrame:
 def _mark_exchanged_names(records: DataFrame, all_records: DataFrame) -> DataFrame:
     """Mark the records whose first name is mostly a last name, and whose last name mostly a first name."""
     use = F.posexplode(F.array("last_name_norm", "first_name_norm")).alias("is_first", "name")
-    leads = all_records.select(use).groupBy("name").agg(F.sum(2 * F.col("is_first") - 1))
+    lead_as_first_name = F.sum((2 * F.col("is_first") - 1) * F.col("records"))
+    leads = all_records.select(use, "records").groupBy("name").agg(lead_as_first_name)
     for name in ("first_name", "last_name"):
         records = skewed_join(records, leads.toDF(f"{name}_norm", f"{name}_lead"), [f"{name}_norm"])
     is_exchanged = (F.col("first_name_lead") < 0) & (F.col("last_name_lead") > 0)

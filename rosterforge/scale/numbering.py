@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.groups import split_hot_groups
+from rosterforge.scale.groups import shuffle_partitions, split_hot_groups
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,12 +39,11 @@ def _number_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def _number_by_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The checkpoint fixes each row's slice, which a recomputed shuffle might draw differently.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    in_order = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    # The checkpoint fixes each row's slice, which a second evaluation might draw differently.
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     numbered = _number_by_window(sliced, [*keys, "_slice"], order)
-    # There is at most one offset per hot group plus one per slice; the partition count bounds both.
-    offsets = F.broadcast(_slice_offsets(sliced, keys, order))
-    return numbered.join(offsets, [*keys, "_slice"]).select(
+    return numbered.join(_slice_offsets(sliced, keys, order), [*keys, "_slice"]).select(
         *rows.columns,
         (F.col("row_no") + F.col("_rows_before")).alias("row_no"),
         (F.col("section_no") + F.col("_sections_before")).alias("section_no"),
