@@ -1,5 +1,7 @@
 """Two kinds of repetition: stored copies of one record, and different records with the same content."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,13 @@ def count_records(rows: DataFrame, *keys: str) -> DataFrame:
     return masks.groupBy(*keys).agg(total("stored_rows"), total("records"))
 
 
+@cache
 def content_digest() -> Column:
     """The SHA-256 of the content columns: 32 bytes to shuffle in place of all eighteen values."""
     # These two bytes occur in no UTF-8 text, so no value can pass for a boundary or for null.
     boundary, null = F.lit(b"\xff").cast("string"), F.lit(b"\xfe").cast("string")
-    return F.unhex(F.sha2(F.call_function("array_join", F.array(*CONTENT_COLUMNS), boundary, null), 256))
+    content = F.call_function("concat_ws", boundary, *(F.coalesce(name, null) for name in CONTENT_COLUMNS))
+    return F.unhex(F.sha2(content, 256))
 
 
 def dedupe_records(bronze: DataFrame) -> DataFrame:
