@@ -9,15 +9,15 @@ length needs only logarithmically many steps. Each step ends in a reliable check
 from collections.abc import Iterator
 from itertools import count, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.joins import skewed_join
 
-# A node's hash in the current step, and its name.
-_Node = tuple[int, str]
 # With Spark's default of 10,000 rows per Arrow batch, a quarter of a million edges.
 _BATCHES_AT_ONCE = 25
 
@@ -45,7 +45,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     # Edges with a common end travel together, except those of a hub, which Spark splits over tasks.
     gathered = edges.hint("rebalance", "a")
     ranked = gathered.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
-    offers = ranked.mapInArrow(_offer_leaders, "node string, rank long, leader string")
+    name = edges.schema["a"].dataType.simpleString()
+    offers = ranked.mapInArrow(_offer_leaders, f"rank long, leader {name}, node {name}")
     offer = F.struct("rank", "leader")
     return offers.groupBy("node").agg(
         F.min(offer)["leader"].alias("leader"), (F.min(offer) != F.max(offer)).alias("is_disputed")
@@ -55,27 +56,28 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each few batches count as a task of their own, so that memory is bounded whatever a partition holds."""
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = (edge for batch in some for edge in zip(*batch.to_pydict().values(), strict=True))
-        roots = _union_find(((rank_a, a), (rank_b, b)) for rank_a, a, rank_b, b in edges)
-        ranks, leaders = zip(*roots.values(), strict=True)
-        names = [name for _, name in roots]
-        yield pa.RecordBatch.from_pydict({"node": names, "rank": ranks, "leader": leaders})
-
-
-def _union_find(edges: Iterator[tuple[_Node, _Node]]) -> dict[_Node, _Node]:
-    """For each node, the smallest one that these edges connect it to."""
-    parents: dict[_Node, _Node] = {}
-
-    def root(node: _Node) -> _Node:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for ends in edges:
-        smaller, greater = sorted(map(root, ends))
-        parents[greater] = smaller
-    return {node: root(node) for node in parents}
+        edges = pa.Table.from_batches(some)
+        ends = pa.concat_tables(pa.table(edges.columns[at : at + 2], ["rank", "leader"]) for at in (0, 2))
+        # Numbering the nodes in the order of their hashes makes the smallest number the leader.
+        by_hash = [("rank", "ascending"), ("leader", "ascending")]
+        order = pc.sort_indices(ends, by_hash).to_numpy()
+        numbers = np.empty(len(ends), np.int64)
+        numbers[order] = ends["leader"].take(order).combine_chunks().dictionary_encode().indices
+        nodes = ends.take(np.unique(numbers, return_index=True)[1])
+        leaders = nodes.take(_smallest_connected(len(nodes), *numbers.reshape(2, -1)))
+        yield from leaders.append_column("node", nodes["leader"]).to_batches()
+
+
+def _smallest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node number, the smallest one that the edges connect it to, by hooking and pointer jumping."""
+    roots = np.arange(nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        is_open = roots[a] != roots[b]
+        a, b = roots[a[is_open]], roots[b[is_open]]
+    return roots
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
