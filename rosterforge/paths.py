@@ -2,8 +2,9 @@
 
 import re
 from contextlib import closing
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # The characters that Spark writes as %XX in the name of a partition folder.
@@ -56,6 +57,18 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The escaped URI of a path, which means the same on every machine."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def in_arrow(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task, which cannot use Hadoop's, reaches an escaped URI."""
+    # Arrow knows Hadoop's `s3a` as plain `s3`.
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
+
+
 def literal(path: str) -> str:
     """A path in the form in which Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

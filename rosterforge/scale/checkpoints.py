@@ -11,6 +11,7 @@ from rosterforge import paths
 from rosterforge.errors import ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     if in_use is None or not paths.absolute(spark, in_use).startswith(paths.absolute(spark, folder)):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: smaller, and its readers can skip columns.
+
+    Nothing can need the shuffles behind the table again, so Spark frees their disk space at once, and not
+    whenever they happen to be garbage-collected.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    earlier = spark.conf.get(_SHUFFLE_RELEASE_SETTING)
+    spark.conf.set(_SHUFFLE_RELEASE_SETTING, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_RELEASE_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(paths.literal(folder))

@@ -4,10 +4,8 @@ import hashlib
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -136,8 +134,7 @@ def _expect_every_feed(files: DataFrame, config: FeedConfig) -> DataFrame:
 def _fingerprint_by_uri(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file through SHA-256, which is sequential by design, in constant memory."""
     for file in (file for batch in batches for file in batch.to_pylist()):
-        # Arrow knows Hadoop's `s3a` as plain `s3`.
-        system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file["uri"]), safe=":/@%"))
+        system, path = paths.in_arrow(file["uri"])
         info, digest = system.get_file_info(path), hashlib.sha256()
         with system.open_input_stream(path, compression=None) as content:
             while piece := content.read(2**22):
