@@ -41,8 +41,7 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the longest stretches of true elements, none crossing into another row."""
-    is_cut = np.ones(len(mask) + 1, bool)
-    np.not_equal(mask[1:], mask[:-1], out=is_cut[1:-1])
+    is_cut = changes(mask)
     is_cut[offsets] = True
     return np.flatnonzero(mask & is_cut[:-1]), np.flatnonzero(mask & is_cut[1:]) + 1
 
@@ -57,6 +56,31 @@ def is_least(groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
     return np.bincount(leading, minlength=len(groups)) > 0
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit hashes, and the offsets of the groups of equal ones in it.
+
+    Sorting values is several times faster than sorting indices, so each index rides in its hash's low bits.
+    That leaves an almost sorted array, which a stable sort finishes in one pass.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, np.flatnonzero(changes(ordered))
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """True at the start, wherever a value differs from the one before, and after the end."""
+    is_new = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:-1])
+    return is_new
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     mixed = values * GOLDEN

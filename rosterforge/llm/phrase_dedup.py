@@ -27,10 +27,9 @@ WINDOW_WORDS = 20
 # A word is three nodes of about 60 bytes.
 _AUTOMATON_WORDS = 300_000
 # `start` counts a block's words through, and `word_no` those of the document.
-_SEGMENTS = (
-    "shard int, block int, start int, windows int, doc_id long, word_no int, has_copies boolean, text binary"
-)
-_PASSAGES = "block long, start int, windows int, is_first boolean"
+_PLACE = "block long, start int, windows int, recurs_in_block boolean"
+_SEGMENTS = f"shard int, {_PLACE}, doc_id long, word_no int, has_copies boolean, text binary"
+_PASSAGES = f"{_PLACE}, is_first boolean"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start int, end int>>, text binary"
 
 
@@ -89,7 +88,8 @@ class _Job:
             "has_copies": np.zeros(len(rows), bool),
             "text": phrases(words.strings, segments.starts, segments.windows + self.window - 1),
         }
-        return _collapse(pa.record_batch(offered))[0]
+        distinct = _collapse(pa.record_batch(offered))[0]
+        return distinct.append_column("recurs_in_block", distinct["has_copies"])
 
     def confirm(self, segments: pa.RecordBatch) -> Columns:
         """The runs of windows that truly recur in a shard, split by whether they occur there first."""
@@ -110,19 +110,20 @@ class _Job:
             "block": of_window("block")[starts],
             "start": (of_window("start") + into)[starts],
             "windows": ends - starts,
+            "recurs_in_block": of_window("recurs_in_block")[starts],
             "is_first": is_first[starts],
         }
 
     def remove(self, block: pa.RecordBatch, passages: pa.RecordBatch) -> Columns:
         """Locate the block's recurring passages in all its documents, and cut them out but for the first."""
         words = Words(block["text"])
-        starts, windows = passages["start"].to_numpy(), passages["windows"].to_numpy()
-        sizes, is_first = windows + self.window - 1, passages["is_first"].to_numpy(zero_copy_only=False)
+        starts, windows = _join_neighbours(passages, words.offsets)
+        sizes = windows + self.window - 1
         word_ids, begins_repeat = arrays.dense_ids(words.strings), np.zeros(len(words), bool)
         for low, high in cuts(sizes, _AUTOMATON_WORDS):
             found, found_sizes = _locate(word_ids, words.offsets, starts[low:high], sizes[low:high])
             begins_repeat |= arrays.covered(len(words), found, found + found_sizes - self.window + 1)
-        begins_repeat[arrays.ranges(starts[is_first], windows[is_first])] = False
+        begins_repeat[arrays.ranges(*_places(passages.filter(passages["is_first"])))] = False
 
         repeats = np.flatnonzero(begins_repeat)
         is_removed = arrays.covered(len(words), repeats, repeats + self.window)
@@ -154,11 +155,23 @@ def _collapse(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
     return segments.filter(is_first), copies.append_column("is_first", pa.repeat(False, len(copies)))
 
 
+def _places(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return passages["start"].to_numpy(), passages["windows"].to_numpy()
+
+
+def _join_neighbours(passages: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages that continue each other become one, unless the block has them again, maybe apart."""
+    recurs = passages["recurs_in_block"].to_numpy(zero_copy_only=False)
+    (starts, windows), separate = _places(passages.filter(~recurs)), _places(passages.filter(recurs))
+    starts, ends = arrays.runs(arrays.covered(offsets[-1], starts, starts + windows), offsets)
+    return np.append(starts, separate[0]), np.append(ends - starts, separate[1])
+
+
 def _locate(
     word_ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The start and size of every occurrence, within one document, of the passages at these places."""
-    text = _spell(word_ids, np.unique(word_ids[arrays.ranges(starts, sizes)]))
+    text = _spell(word_ids, np.flatnonzero(np.bincount(word_ids[arrays.ranges(starts, sizes)])))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for start, end in zip((3 * starts).tolist(), (3 * (starts + sizes)).tolist(), strict=True):
         automaton.add_word(text[start:end])

@@ -39,10 +39,10 @@ class Segments:
     def of(cls, gram_hashes: HashesAt, offsets: np.ndarray, window: int, gram: int) -> "Segments":
         """Cut all windows of the texts into segments. Positions and lengths are in any one unit."""
         shifts = _anchor_shifts(gram_hashes, offsets[-1], window, gram)
-        is_long = np.diff(offsets) >= window
-        begins, ends = offsets[:-1][is_long], offsets[1:][is_long] - window + 1
+        tails, begins_window = np.minimum(np.diff(offsets), window - 1), np.ones(len(shifts), bool)
+        begins_window[arrays.ranges(offsets[1:] - tails, tails)] = False
         moves = np.flatnonzero(shifts[1:] + 1 != shifts[:-1]) + 1
-        starts, ends = arrays.runs(arrays.covered(len(shifts), begins, ends), np.concatenate([begins, moves]))
+        starts, ends = arrays.runs(begins_window, np.concatenate([offsets, moves]))
         shifts = shifts[starts].astype(np.int64)
         return cls(starts, ends - starts, shifts, arrays.mix(gram_hashes(starts + shifts)))
 
@@ -55,7 +55,8 @@ class Segments:
         if not len(hot.starts):
             return ordinary
         starts = arrays.ranges(hot.starts, hot.windows)
-        single = Segments(starts, np.ones_like(starts), np.zeros_like(starts), window_hashes(starts))
+        keys = arrays.mix(window_hashes(starts))
+        single = Segments(starts, np.ones_like(starts), np.zeros_like(starts), keys)
         return Segments(*map(np.concatenate, zip(astuple(ordinary), astuple(single), strict=True)))
 
     def shards(self, count: int) -> np.ndarray:
