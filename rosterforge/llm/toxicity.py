@@ -27,7 +27,13 @@ _PREFIX_BYTES = (4, 5, 6, 7, 8)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 # A feature gets a weight only if a G-test finds it in toxic documents more often than chance would, at 0.1%.
 _MIN_EVIDENCE = 10.83
-_STEPS, _STEP_SIZE, _L1_PENALTY = 400, 0.15, 0.3
+# The L1 penalty on a weight with just that evidence. It falls with the square of the evidence.
+_PENALTY = 3.0
+# The share of documents that are labelled toxic for no reason in their text, so that no sentence is blamed.
+_LEAK = 0.01
+# A sentence without any feature. So unlikely to offend that a whole book of them still scores low.
+_BIAS = -13.0
+_STEPS, _STEP_SIZE, _DAMPING = 300, 0.2, 1.0
 _SCORES = "score double, sentences array<struct<start int, end int, score double>>"
 
 
@@ -64,13 +70,12 @@ class ToxicityModel:
 
     features: arrays.HashIndex
     weights: np.ndarray
-    bias: float
 
     def score(self, texts: pa.Array, sentence_threshold: float) -> Columns:
         """Each text's score, and its sentences from the threshold on."""
         sentences = _Sentences(texts)
         feature, sentence = sentences.known_features(self.features)
-        logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.rows))
+        logits = _BIAS + np.bincount(sentence, self.weights[feature], len(sentences.rows))
         hazards = np.logaddexp(0, logits)
         offending = np.flatnonzero(_probability(hazards) >= sentence_threshold)
         bounds = sentences.word_offsets
@@ -96,7 +101,7 @@ def train_model(
     """
     sample = list(portions(_sample(documents, labels, sample_documents, sample_bytes).to_batches(), "text"))
     is_toxic = np.array([label for portion in sample for label in portion["is_toxic"].to_pylist()], bool)
-    features = _telling_features(sample, is_toxic.mean() if sample else 0)
+    features, evidence = _telling_features(sample, is_toxic.mean() if sample else 0)
     index = arrays.HashIndex(features)
 
     occurrences, rows, done = np.zeros((2, 0), np.int64), np.zeros(0, np.int64), 0
@@ -104,8 +109,7 @@ def train_model(
         sentences = _Sentences(portion["text"])
         occurrences = np.hstack([occurrences, sentences.known_features(index) + [[0], [len(rows)]]])
         rows, done = np.append(rows, sentences.rows + done), done + len(portion)
-    *weights, bias = _fit(*occurrences, rows, is_toxic, len(features))
-    return ToxicityModel(index, np.array(weights), bias)
+    return ToxicityModel(index, _fit(*occurrences, rows, is_toxic, evidence))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -144,8 +148,8 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_byt
     return sized.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
 
 
-def _telling_features(sample: list[pa.RecordBatch], toxic_share: float) -> np.ndarray:
-    """The hashes of the features that are significantly more widespread among the toxic documents."""
+def _telling_features(sample: list[pa.RecordBatch], toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are significantly more widespread among toxic documents, and their G statistics."""
 
     def once_per_document(is_toxic: bool) -> Iterator[np.ndarray]:
         for portion in sample:
@@ -155,7 +159,7 @@ def _telling_features(sample: list[pa.RecordBatch], toxic_share: float) -> np.nd
                 yield hashes[np.unique(hashes + sentences.rows[sentence].view(np.uint64), return_index=True)[1]]
 
     if not 0 < toxic_share < 1:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     features, toxic = np.unique(np.concatenate([*once_per_document(True)]), return_counts=True)
     features, toxic = features[toxic > 1], toxic[toxic > 1]
     index, clean = arrays.HashIndex(features), np.zeros_like(toxic)
@@ -168,33 +172,33 @@ def _telling_features(sample: list[pa.RecordBatch], toxic_share: float) -> np.nd
     all_toxic, all_clean = sum(map(len, sample)) * np.array([toxic_share, 1 - toxic_share])
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_clean))
-    return features[(evidence >= _MIN_EVIDENCE) & (toxic * all_clean > clean * all_toxic)]
+    is_telling = (evidence >= _MIN_EVIDENCE) & (toxic * all_clean > clean * all_toxic)
+    return features[is_telling], evidence[is_telling]
 
 
 def _fit(
-    feature: np.ndarray, sentence: np.ndarray, rows: np.ndarray, is_toxic: np.ndarray, features: int
+    feature: np.ndarray, sentence: np.ndarray, rows: np.ndarray, is_toxic: np.ndarray, evidence: np.ndarray
 ) -> np.ndarray:
-    """The weights, then the bias, that maximize the penalized noisy-or likelihood, found with Adam.
+    """The weights that maximize the penalized noisy-or likelihood, found with Adam.
 
-    `feature` and `sentence` list the occurrences, and `rows` has each sentence's document.
+    `feature` and `sentence` list the occurrences, and `rows` has each sentence's document. Sentences without
+    a feature have no say.
     """
-    # A document's sentences without any feature are alike, and so are one sentence with a multiplicity.
     telling, sentence = np.unique(sentence, return_inverse=True)
-    plain = np.bincount(np.delete(rows, telling), minlength=len(is_toxic))
-    rows, repeats = np.append(rows[telling], np.arange(len(plain))), np.append(np.ones(len(telling)), plain)
-
-    parameters = np.append(np.zeros(features), -7.0)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    rows, penalties = rows[telling], _PENALTY * (_MIN_EVIDENCE / evidence) ** 2
+    # Every feature starts out as a suspect, since a sentence that seems harmless passes on no gradient.
+    weights = np.full(len(evidence), -_BIAS)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        hazards = np.logaddexp(0, parameters[-1] + np.bincount(sentence, parameters[feature], len(rows)))
-        totals = np.bincount(rows, hazards * repeats, len(is_toxic))
-        by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1.0)
-        by_logit = by_total[rows] * _probability(hazards) * repeats
-        gradient = np.append(np.bincount(feature, by_logit[sentence], features) + _L1_PENALTY, by_logit.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        parameters -= _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        parameters[:-1] = parameters[:-1].clip(0)
-    return parameters
+        hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, weights[feature], len(rows)))
+        totals = _LEAK + np.bincount(rows, hazards, len(is_toxic))
+        by_total = np.where(is_toxic, -1 / np.expm1(np.minimum(totals, 50)), 1.0)
+        by_logit = by_total[rows] * _probability(hazards)
+        gradient = np.bincount(feature, by_logit[sentence], len(weights)) + penalties
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
+        change = _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + _DAMPING)
+        weights = np.maximum(weights - change, 0)
+    return weights
 
 
 def _probability(hazard: np.ndarray) -> np.ndarray:
