@@ -7,6 +7,7 @@ judged by their log-likelihood ratio.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 import numpy as np
@@ -57,14 +58,14 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The mean over the steps of a token that consists of the characters of `RANDOM`."""
-        table = constant(self.log_ratios, "array<double>")
 
-        def mean(codes: Column) -> Column:
+        def mean(table: Column, codes: Column) -> Column:
             followers = F.slice(codes, 2, F.size(codes))
             steps = F.transform(followers, lambda code, at: table[codes[at] * len(_ALPHABET) + code])
             return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b), F.size(codes) - 1)
 
-        return once(F.transform(F.split(token, ""), lambda char: F.instr(F.lit(_ALPHABET), char) - 1), mean)
+        codes = F.transform(F.split(token, ""), lambda char: F.instr(F.lit(_ALPHABET), char) - 1)
+        return once(constant(self.log_ratios, "array<double>"), lambda table: once(codes, partial(mean, table)))
 
     def is_random(self, token: Column) -> Column:
         """Whether a token is above the threshold. One without a letter is a number or a ruler, and never is."""
