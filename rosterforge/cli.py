@@ -53,22 +53,30 @@ def build_parser() -> ArgumentParser:
     add(commands.silver, _warehouse, _stored_feeds, _stored_run)
     add(commands.audit, _warehouse, _stored_feeds, _stored_run, _output)
 
-    runs = add(commands.validate, _warehouse).add_mutually_exclusive_group()
-    runs.add_argument("--run-id", help="the run to check (default: the latest)")
-    runs.add_argument("--all-runs", action="store_true", help="check every run")
-
+    add(commands.validate, _warehouse, _checked_runs)
+    add(commands.release, _warehouse, _stored_feeds, _checked_runs, _policy, _unified_format)
     publish = add(commands.publish, _warehouse, _stored_feeds, _stored_run, _policy, _unified_format)
     publish.add_argument("product", choices=commands.PRODUCTS)
+    verdicts = add(commands.verdicts, _warehouse, _stored_feeds, _policy, _unified_format, _output)
+    verdicts.add_argument("--reviews", required=True, metavar="TABLE", help="a Parquet table of reviews")
     add(commands.merge, _warehouse, _unified_format)
 
     add(commands.replay, _warehouse, _feeds, _stored_run, _output)
     add(commands.restate, _warehouse, _feeds, _output)
     add(commands.repair, _warehouse, _stored_run)
+    retract = add(commands.retract, _warehouse, _stored_feeds, _policy, _unified_format, _output)
+    retract.add_argument(
+        "--files",
+        required=True,
+        metavar="TABLE",
+        help="a Parquet table of the load_run_id, source_vendor and source_file to take out",
+    )
     promote = add(commands.promote, _warehouse)
     promote.add_argument("--field", required=True, help="the field, exactly as vendors name it")
     promote.add_argument("--column", required=True, help="the name of the new column")
 
-    watch = add(commands.watch, _input, _feeds, _streaming)
+    watch = add(commands.watch, _input, _warehouse, _feeds, _policy, _unified_format, _streaming)
+    watch.add_argument("--publish", action="store_true", help="also validate the run and publish its members")
     watch.add_argument("--run-id", required=True, help="the run under which files are loaded")
     stream = add(commands.stream, _warehouse, _stored_feeds, _policy, _streaming)
     stream.add_argument("table", choices=commands.STREAMED_TABLES)
@@ -122,6 +130,12 @@ def _stored_run(options: ArgumentParser) -> None:
     options.add_argument("--run-id", help="the run to work on (default: all)")
 
 
+def _checked_runs(options: ArgumentParser) -> None:
+    runs = options.add_mutually_exclusive_group()
+    runs.add_argument("--run-id", help="the run to check (default: the latest)")
+    runs.add_argument("--all-runs", action="store_true", help="check every run")
+
+
 def _policy(options: ArgumentParser) -> None:
     options.add_argument(
         "--as-of",
@@ -142,5 +156,4 @@ def _output(options: ArgumentParser) -> None:
 
 
 def _streaming(options: ArgumentParser) -> None:
-    options.add_argument("--folder", required=True, metavar="DIR", help="for the tables and the checkpoint")
     options.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")

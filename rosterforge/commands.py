@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterforge import paths
 from rosterforge.config import EligibilityPolicy, FeedConfig, Run
 from rosterforge.errors import ConfigError, IntegrityError
+from rosterforge.operators.quality import sample_normalized
 from rosterforge.plans import maintenance
 from rosterforge.plans import publish as publishing
 from rosterforge.plans.audit import audit_warehouse, latest_run_id, validate_warehouse
 from rosterforge.plans.load import Load, run_load, store_silver
 from rosterforge.queries.catalog import all_queries
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.schemas import EXPECTED_FILES, FILE, RUN, VENDOR
+from rosterforge.schemas import EXPECTED_FILES, FILE, LINEAGE_KEY, MATCH_REVIEWS, RUN, VENDOR
 from rosterforge.sinks.formats import reader, save_table
 from rosterforge.sinks.run_table import runs_in
 from rosterforge.sinks.warehouse import Warehouse
 from rosterforge.sources.feed_files import config_from_yaml
-from rosterforge.sources.landing import read_delivery
+from rosterforge.sources.landing import read_delivery, require_folder
 from rosterforge.sources.tables import InputTables
-from rosterforge.streaming import layers, monitors
-from rosterforge.streaming.job import StreamJob
+from rosterforge.streaming import follow, ingest, monitors
+from rosterforge.streaming.job import PollingJob
 
 PRODUCTS = {
     "unified": publishing.publish_unified,
@@ -66,11 +67,13 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Check that bronze, payloads and silver hold the same rows."""
+    """Check that bronze, payloads and silver hold the same rows, and show a sample of them."""
     warehouse = Warehouse(spark, args.warehouse)
     run_id = None if args.all_runs else args.run_id or latest_run_id(warehouse)
     report = materialize(validate_warehouse(warehouse, run_id))
     _show(report.orderBy(RUN), args)
+    print("Raw values beside normalized ones")
+    _show(sample_normalized(warehouse.silver.read(run_id)).orderBy(*LINEAGE_KEY), args)
     if args.run_id and report.isEmpty():
         raise IntegrityError(f"Nothing is stored of run {args.run_id}")
     if failed := runs_in(report.where("NOT passed")):
@@ -95,6 +98,32 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     print(f"{written.count()} rows written")
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish the members and rejection counts of runs whose stored layers agree, and withhold the others."""
+    warehouse = Warehouse(spark, args.warehouse, args.format)
+    run_id = None if args.all_runs else args.run_id or max(warehouse.bronze.run_ids(), default=None)
+    layers, config = warehouse.layers(run_id), _config(spark, args)
+    report = publishing.publish_validated_runs(layers, config, warehouse, _policy(args))
+    _show(report.orderBy(RUN), args)
+    if args.run_id and report.isEmpty():
+        raise IntegrityError(f"Nothing is stored of run {args.run_id}")
+    if withheld := runs_in(report.where("NOT published")):
+        raise IntegrityError(f"Withheld: {', '.join(sorted(withheld))}")
+
+
+def verdicts(spark: SparkSession, args: Namespace) -> None:
+    """Publish all runs' members anew, with those merged whom stewards confirmed as one person."""
+    warehouse, reviews = Warehouse(spark, args.warehouse, args.format), reader(spark, MATCH_REVIEWS)
+    inputs = (warehouse.bronze.read(), reviews.load(args.reviews), _config(spark, args))
+    _show(publishing.apply_steward_verdicts(*inputs, warehouse, _policy(args)), args, args.output)
+
+
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take wrongly loaded files out of all layers, and list the members that this changes."""
+    warehouse, files = Warehouse(spark, args.warehouse, args.format), spark.read.parquet(args.files)
+    _show(maintenance.retract_files(warehouse, files, _config(spark, args), _policy(args)), args, args.output)
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the published runs into the lasting member table, going on from where it stands."""
     merged = publishing.merge_unified(Warehouse(spark, args.warehouse, args.format))
@@ -131,28 +160,29 @@ def promote(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Load the files of a folder as they land, each exactly once."""
+    """Load the files of a folder into a warehouse as they land, each exactly once."""
+    warehouse, policy = Warehouse(spark, args.warehouse, args.format), _policy(args) if args.publish else None
     config, run = _config(spark, args), Run.named(args.run_id)
-    _run_stream(layers.ingest_folder(spark, args.input, config, run, args.folder), args)
+    _run_stream(ingest.ingest_folder(args.input, config, run, warehouse, policy), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table up to date with the rows that arrive in a warehouse's bronze."""
+    """Keep silver, the unified table or a monitor in step with a warehouse's bronze."""
     warehouse, config, policy = Warehouse(spark, args.warehouse), _config(spark, args), _policy(args)
-    rows = warehouse.bronze.stream()
+    rows, payloads = warehouse.bronze.stream(), warehouse.payloads.stream()
+    monitor_in = {
+        "coverage": lambda folder: monitors.track_current_coverage(rows, config, folder, policy),
+        "scorecard": lambda folder: monitors.hourly_scorecard(rows, config, folder),
+        "register": lambda folder: monitors.register_source_rows(rows, folder),
+        "pairings": lambda folder: monitors.pair_with_payloads(rows, payloads, folder),
+    }
     match args.table:
         case "silver":
-            job = layers.maintain_silver(rows, config, args.folder)
+            job = follow.follow_silver(warehouse, config)
         case "unified":
-            job = layers.maintain_unified(rows, config, args.folder, policy)
-        case "coverage":
-            job = monitors.track_current_coverage(rows, config, args.folder, policy)
-        case "scorecard":
-            job = monitors.hourly_scorecard(rows, config, args.folder)
-        case "register":
-            job = monitors.register_source_rows(rows, args.folder)
-        case "pairings":
-            job = monitors.pair_with_payloads(rows, warehouse.payloads.stream(), args.folder)
+            job = follow.follow_unified(warehouse, config, policy)
+        case name:
+            job = follow.follow_with_monitor(warehouse, monitor_in[name], f"{warehouse.path}/monitors/{name}")
     _run_stream(job, args)
 
 
@@ -181,16 +211,14 @@ def _resumes(args: Namespace) -> bool:
 
 def _load(warehouse: Warehouse, args: Namespace) -> Load:
     spark = warehouse.spark
-    # Otherwise a mistyped folder would count as a delivery without files, and redo the run as such.
-    if not paths.exists(spark, args.input):
-        raise ConfigError(f"The input folder {args.input} does not exist")
+    require_folder(spark, args.input)
     config = _config(spark, args)
     expected = reader(spark, EXPECTED_FILES).load(args.expected) if args.expected else None
     delivery = read_delivery(spark, args.input, config, expected)
     return Load(delivery, config, warehouse, Run.named(args.run_id), require_non_empty=not args.allow_empty)
 
 
-def _run_stream(job: StreamJob, args: Namespace) -> None:
+def _run_stream(job: PollingJob, args: Namespace) -> None:
     if args.every:
         job.start(args.every).awaitTermination()
     else:

@@ -24,6 +24,7 @@ class FeedSpec:
     `columns` gives the vendor's field for each raw-table column; a dot descends into a JSON object.
     `dob_fields` names the year, month and day of a JSON feed that sends its birth dates in parts.
     `source_file` is the name of the vendor's file in an input folder, or a pattern with `*` and `?`.
+    Without `has_header`, a delimited file starts with a record, and its fields are named `1`, `2` and so on.
     """
 
     source_vendor: str
@@ -37,6 +38,7 @@ class FeedSpec:
     internal_fields: tuple[str, ...] = ()
     dob_fields: tuple[str, str, str] = SPLIT_DOB_FIELDS
     source_file: str | None = None
+    has_header: bool = True
 
     @property
     def is_json(self) -> bool:
@@ -69,6 +71,10 @@ class FeedConfig:
         """The vendors that send one of these formats, or all vendors if none is named."""
         return [f.source_vendor for f in self.feeds if not file_formats or f.file_format in file_formats]
 
+    def vendors_with_header_line(self) -> list[str]:
+        """The vendors whose text files name their fields in the first record."""
+        return [feed.source_vendor for feed in self.only(*DELIMITED_FORMATS).feeds if feed.has_header]
+
     def feed(self, vendor: str) -> FeedSpec | None:
         """A vendor's feed, or None if it is not configured."""
         return next((feed for feed in self.feeds if feed.source_vendor == vendor), None)

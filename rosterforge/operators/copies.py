@@ -1,12 +1,13 @@
 """Two kinds of repetition: stored copies of one record, and different records with the same content."""
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.functions.expressions import total
-from rosterforge.scale.groups import first_per_group
+from rosterforge.scale.groups import first_per_group, shuffle_partitions, split_hot_groups
 from rosterforge.scale.numbering import number_within
 from rosterforge.schemas import (
     CONTENT_COLUMNS,
@@ -20,6 +21,10 @@ from rosterforge.schemas import (
     VENDOR,
 )
 
+# One vendor's part of a run is spread over this share of the tasks, in stretches of so many rows.
+_TASKS_PER_VENDOR = 1 / 8
+_STRETCH_ROWS = 4_096
+
 
 def distinct_records(bronze: DataFrame, *columns: str) -> DataFrame:
     """One row per lineage key, with the given columns. Stored copies collapse before the shuffle."""
@@ -31,17 +36,31 @@ def without_copies(bronze: DataFrame) -> DataFrame:
     return first_per_group(bronze, RECORD_KEY, [ROW])
 
 
+def gather_records(bronze: DataFrame) -> DataFrame:
+    """`without_copies`, in a shuffle that also gathers the rows by run and vendor, ready to be stored."""
+    ordinary, hot = split_hot_groups(bronze, F.xxhash64(*LINEAGE_KEY))
+    rows = ordinary if hot is None else ordinary.unionByName(without_copies(hot))
+    parts = math.ceil(shuffle_partitions(rows) * _TASKS_PER_VENDOR)
+    part = F.pmod(F.xxhash64(FILE, F.floor(F.col(ROW) / _STRETCH_ROWS)), F.lit(parts))
+    gathered = rows.withColumn("_part", part).repartition(RUN, VENDOR, "_part")
+    return first_per_group(gathered, [*RECORD_KEY, "_part"], [ROW]).drop("_part")
+
+
 def count_records(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per value of the keys, the `stored_rows`, copies included, and the `records`, exactly.
+    """Per value of the keys, the `stored_rows`, copies included, and the `records`, exactly."""
+    return record_stretches(rows, *keys).groupBy(*keys).agg(total("stored_rows"), total("records"))
+
+
+def record_stretches(rows: DataFrame, *keys: str) -> DataFrame:
+    """`count_records` for each stretch of a file, with its least row number.
 
     A file's row numbers are consecutive, so tasks fold each 64 of them into one bit mask. Only the masks
     are shuffled, where counting distinct lineage keys would shuffle every record.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(ROW, F.lit(64)).cast("int"))
-    masks = rows.groupBy(*dict.fromkeys([*keys, *FILE_KEY]), F.shiftright(ROW, 6)).agg(
-        F.count("*").alias("stored_rows"), F.bit_count(F.bit_or(bit)).alias("records")
+    return rows.groupBy(*dict.fromkeys([*keys, *FILE_KEY]), F.shiftright(ROW, 6)).agg(
+        F.count("*").alias("stored_rows"), F.bit_count(F.bit_or(bit)).alias("records"), F.min(ROW).alias(ROW)
     )
-    return masks.groupBy(*keys).agg(total("stored_rows"), total("records"))
 
 
 @cache

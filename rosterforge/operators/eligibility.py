@@ -20,7 +20,7 @@ from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.operators import rules
 from rosterforge.operators.copies import content_digest, without_copies
 from rosterforge.operators.identity import name_in_run, resolve_members
-from rosterforge.operators.rules import ACCEPTED, PEERS
+from rosterforge.operators.rules import ACCEPTED, NO_MEDICAL, PEERS
 from rosterforge.operators.silver import normalize_relationships
 from rosterforge.scale.groups import salt, split_hot_groups
 from rosterforge.schemas import LINEAGE_KEY, MEMBER, RUN
@@ -42,6 +42,18 @@ def judge_records(
     return judged.withColumn("outcome", F.coalesce("outcome", F.lit(ACCEPTED))).drop("content")
 
 
+def judge_merged(judged: DataFrame) -> DataFrame:
+    """Apply the rules that compare a member's plans once more, after judged records have got new members.
+
+    A record that lost a conflict stays lost. However many members became one, salted parts come first.
+    """
+    is_settled = ~F.col("outcome").isin(ACCEPTED, NO_MEDICAL)
+    records = judged.withColumn("outcome", F.when(is_settled, F.col("outcome")))
+    for peers in (salt(records, *LINEAGE_KEY), F.xxhash64(MEMBER, RUN)):
+        records = rules.resolve_plan_conflicts(_regroup(records, peers).repartition(PEERS))
+    return rules.require_medical(records).withColumn("outcome", F.coalesce("outcome", F.lit(ACCEPTED)))
+
+
 def accepted_records(
     bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from rosterforge.functions.documents import parse_object, value_at
 from rosterforge.functions.expressions import total, vendor_case
 from rosterforge.operators.copies import count_records, distinct_records
-from rosterforge.operators.manifest import SUCCESS
+from rosterforge.operators.manifest import SUCCESS, reconcile_manifest
 from rosterforge.scale.joins import stack
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, OTHER_RELATIONSHIP, RECORD_KEY, ROW, RUN, VENDOR
 
+FAULT_COUNTS = ("payload_faults", "silver_faults", "file_faults")
+# The verdicts of `reconcile_manifest` by which a file's stored records are not the announced ones.
+_FILE_FAULTS = ("unlisted", "failed_but_loaded", "short", "over")
+
 
 def layer_counts(
     bronze: DataFrame, payloads: DataFrame, silver: DataFrame, by: Sequence[str] = (RUN,)
@@ -52,6 +56,24 @@ def validate_runs(
     return report.join(latest, RUN, "left").fillna({"is_latest": False})
 
 
+def count_faults(manifest: DataFrame, bronze: DataFrame, payloads: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per run, its bronze `records` and its `FAULT_COUNTS`.
+
+    A lineage key is a fault if just one of bronze and the other layer has it, so lost and surplus keys do not
+    cancel out. Stored copies count once and are none.
+    """
+    layers = {"bronze": bronze, "payload": payloads, "silver": silver}
+    keys = stack(rows.select(*LINEAGE_KEY, F.lit(1).alias(name)) for name, rows in layers.items())
+    has = {name: F.count(name) > 0 for name in layers}
+    records = keys.groupBy(*RECORD_KEY).agg(
+        has["bronze"].alias("records"),
+        *((has["bronze"] != has[name]).alias(f"{name}_faults") for name in ("payload", "silver")),
+    )
+    is_faulty = F.col("verdict").isin(*_FILE_FAULTS).alias("file_faults")
+    flags = stack([records, reconcile_manifest(manifest, bronze).select(RUN, is_faulty)])
+    return flags.groupBy(RUN).agg(*(F.count_if(name).alias(name) for name in ("records", *FAULT_COUNTS)))
+
+
 def summarize_load(
     manifest: DataFrame, bronze: DataFrame, payloads: DataFrame, silver: DataFrame
 ) -> DataFrame:

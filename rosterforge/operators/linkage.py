@@ -11,7 +11,16 @@ from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.components import connected_components
 from rosterforge.scale.groups import first_per_group, with_group_size
 from rosterforge.scale.joins import lookup_join, skewed_join
-from rosterforge.schemas import ADDRESS_COLUMNS, IDENTITY_COLUMNS, LINEAGE_KEY, MEMBER, POSITION, RUN, VENDOR
+from rosterforge.schemas import (
+    ADDRESS_COLUMNS,
+    IDENTITY_COLUMNS,
+    LINEAGE_KEY,
+    MEMBER,
+    POSITION,
+    RECORD_KEY,
+    RUN,
+    VENDOR,
+)
 
 # An id or family with more members than this is a placeholder, and so is a member with more of them.
 MAX_TIES = 20
@@ -31,13 +40,31 @@ def id_crosswalk(bronze: DataFrame, config: FeedConfig) -> DataFrame:
 
 def link_members(bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_TIES) -> DataFrame:
     """Persons: the members connected, over all runs, by chains of shared vendor ids and SSN hashes."""
-    rows = member_rows(bronze.select(*IDENTITY_INPUTS, "person_id_raw", "ssn_hash_raw").distinct(), config)
-    identifiers = F.array(
-        F.when(~is_blank("person_id_raw"), F.array(VENDOR, "person_id_raw")),
-        F.when(~is_blank("ssn_hash_raw"), F.array("ssn_hash_raw")),
+    return _link(_identifiers(bronze, config), max_ties).toDF(MEMBER, "person_id", "person_members")
+
+
+def confirmed_merges(
+    reviews: DataFrame, bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_TIES
+) -> DataFrame:
+    """The members whom chains of stewards' verdicts make one person, each with the smallest, `merged_id`.
+
+    For each two members the latest verdict stands. Verdicts on a placeholder member are ignored.
+    """
+    held = _identifiers(bronze, config).where(F.isnotnull("tie")).distinct()
+    placeholders = held.groupBy(F.col("node").alias(MEMBER)).count().where(F.col("count") > max_ties)
+    records = member_rows(distinct_records(bronze, *IDENTITY_INPUTS), config).select(*LINEAGE_KEY, MEMBER)
+    verdicts = reviews.where(F.isnotnull("same_person"))
+    sides = (
+        F.struct(*(F.col(name.replace("source", side)).alias(name) for name in POSITION))
+        for side in ("left", "right")
     )
-    ties = rows.select(F.col(MEMBER).alias("node"), F.explode(identifiers).alias("tie"))
-    return _link(ties, max_ties).toDF(MEMBER, "person_id", "person_members")
+    reviewed = skewed_join(verdicts.select("*", F.inline(F.array(*sides))), records, RECORD_KEY, "inner")
+    verdict = F.struct("queued_at", "review_id", "same_person").alias("verdict")
+    people = lookup_join(reviewed, placeholders, [MEMBER], "left_anti")
+    pairs = people.groupBy(verdict).agg(F.min(MEMBER).alias("a"), F.max(MEMBER).alias("b")).where("a != b")
+    standing = pairs.groupBy("a", "b").agg(F.max("verdict")["same_person"].alias("same_person"))
+    merged = connected_components(materialize(standing.where("same_person").select("a", "b")))
+    return merged.select(F.col("node").alias(MEMBER), F.col("root").alias("merged_id"))
 
 
 def link_households(bronze: DataFrame, config: FeedConfig, max_ties: int = MAX_TIES) -> DataFrame:
@@ -74,6 +101,16 @@ def golden_records(bronze: DataFrame, persons: DataFrame, config: FeedConfig) ->
     return described.select("person_id", "identity.*", *ADDRESS_COLUMNS, "records", "vendor_count")
 
 
+def _identifiers(bronze: DataFrame, config: FeedConfig) -> DataFrame:
+    """Each member, as `node`, with each vendor id and SSN hash of theirs as a `tie`, and with null."""
+    rows = member_rows(bronze.select(*IDENTITY_INPUTS, "person_id_raw", "ssn_hash_raw").distinct(), config)
+    identifiers = F.array(
+        F.when(~is_blank("person_id_raw"), F.array(VENDOR, "person_id_raw")),
+        F.when(~is_blank("ssn_hash_raw"), F.array("ssn_hash_raw")),
+    )
+    return rows.select(F.col(MEMBER).alias("node"), F.explode(identifiers).alias("tie"))
+
+
 def _link(ties: DataFrame, max_ties: int) -> DataFrame:
     """For each `node`, the `root` and number of `nodes` of all that shared values of `tie` connect it to."""
     ties = materialize(ties.distinct())

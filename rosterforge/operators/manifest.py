@@ -22,13 +22,13 @@ def count_file_rows(blocks: DataFrame) -> DataFrame:
 
 def build_manifest(
     expected: DataFrame,
-    blocks: DataFrame,
+    counted_files: DataFrame,
     config: FeedConfig,
     run: Run,
     input_dir: str = "input",
     require_non_empty: bool = True,
 ) -> DataFrame:
-    """One entry per expected file. A file that fails keeps its fingerprint, and its entry says why."""
+    """One entry per expected file, from `count_file_rows`. A failed one keeps its fingerprint."""
     path = F.concat(F.lit(f"{input_dir}/"), FILE)
     rows = F.coalesce("row_count_read", F.lit(0))
     failures = {
@@ -39,7 +39,7 @@ def build_manifest(
     }
     failure = F.coalesce(*(F.when(applies, name) for name, (applies, _) in failures.items()))
     message = F.coalesce(*(F.when(applies, text) for applies, text in failures.values()))
-    return expected.join(count_file_rows(blocks), [FILE, VENDOR], "left").select(
+    return expected.join(counted_files, [FILE, VENDOR], "left").select(
         F.lit(run.id).alias(RUN),
         VENDOR,
         FILE,

@@ -4,7 +4,7 @@
 are stored, unless a function says otherwise. The matrices normalize each distinct raw value only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,25 +13,24 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.functions.expressions import percentage
-from rosterforge.operators.copies import count_records, distinct_records
+from rosterforge.operators.copies import count_records, distinct_records, record_stretches
 from rosterforge.operators.rules import is_active
-from rosterforge.operators.silver import normalize_dates, normalize_relationships
+from rosterforge.operators.silver import normalize, normalize_dates, normalize_relationships
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.groups import top_per_group
-from rosterforge.scale.joins import skewed_join
-from rosterforge.schemas import FILE, LINEAGE_KEY, OTHER_RELATIONSHIP, ROW, RUN, VENDOR
+from rosterforge.scale.joins import lookup_join, skewed_join
+from rosterforge.schemas import FILE, FILE_KEY, LINEAGE_KEY, OTHER_RELATIONSHIP, ROW, RUN, VENDOR
 
 # What a loader that prints absent values leaves of a name without either part.
 _PRINTED_NULL_NAME = "nonenone"
 _NAME_TRACE = ("first_name_raw", "first_name_norm")
-_DOB_TRACE = ("dob_raw", "dob_norm")
 _RELATIONSHIP_TRACE = ("relationship_raw", "relationship_norm")
+_TRACE = (*_NAME_TRACE, "dob_raw", "dob_norm", *_RELATIONSHIP_TRACE)
 
 
 def missing_field_profile(bronze: DataFrame) -> DataFrame:
     """Per vendor, the stored rows whose first name, birth date or address is null or empty."""
-    fields = {"missing_names": "first_name_raw", "missing_dob": "dob_raw", "missing_address": "address_line1"}
-    missing = (F.count_if(F.coalesce(column, F.lit("")) == "").alias(name) for name, column in fields.items())
+    missing = (F.count_if(check).alias(name) for name, check in _missing_fields().items())
     return bronze.groupBy(VENDOR).agg(F.count("*").alias("total"), *missing)
 
 
@@ -57,22 +56,50 @@ def normalization_scorecard(silver: DataFrame, by: Sequence[str] = (VENDOR,)) ->
     return with_date_success(kinds.groupBy(*by).agg(F.sum("records").alias("total"), *counts))
 
 
-def trace_per_vendor(silver: DataFrame) -> DataFrame:
-    """Each vendor's first record, raw values beside normalized ones."""
-    first = F.min_by(F.struct(*_NAME_TRACE, *_DOB_TRACE, *_RELATIONSHIP_TRACE), F.struct(*LINEAGE_KEY))
-    return silver.groupBy(VENDOR).agg(first.alias("first")).select(VENDOR, "first.*")
+def trace_per_vendor(bronze: DataFrame, config: FeedConfig) -> DataFrame:
+    """Each vendor's first record, raw values beside normalized ones. No other record is normalized."""
+    files = bronze.groupBy(*FILE_KEY).agg(F.min(ROW).alias(ROW))
+    vendors = files.groupBy(VENDOR).agg(F.min(F.struct(*LINEAGE_KEY)).alias("first"))
+    return _trace(normalize(_first_records(bronze, vendors), config))
+
 
+def data_audit(
+    bronze: DataFrame, config: FeedConfig, extraction: DataFrame, silver: DataFrame | None = None
+) -> DataFrame:
+    """Per vendor: missing raw fields, the scorecard, failed `extraction` checks and one traced record.
+
+    One pass over bronze gives all counts and finds the record to trace. If the stored `silver` table is
+    given, the scorecard and the trace are of that instead.
+    """
+    scored, missing = (normalize(bronze, config), _missing_fields()) if silver is None else (silver, {})
+    checks = normalization_checks()
+    stretches = record_stretches(scored.withColumns(missing | checks), *missing, *checks)
 
-def data_audit(bronze: DataFrame, silver: DataFrame, extraction: DataFrame) -> DataFrame:
-    """Per vendor: missing raw fields, the scorecard, failed `extraction` checks and one traced record."""
-    scorecard = normalization_scorecard(silver).select(
-        VENDOR, F.col("total").alias("silver_total"), "date_success_pct", "unknown_rels", "failed_names"
+    def count(rows: str, flags: Iterable[str]) -> list[Column]:
+        return [F.sum(F.col(flag).cast("long") * F.col(rows)).alias(flag) for flag in flags]
+
+    vendors = stretches.groupBy(VENDOR).agg(
+        F.sum("stored_rows").alias("raw_total"),
+        *count("stored_rows", missing),
+        F.sum("records").alias("total"),
+        *count("records", checks),
+        F.min(F.struct(*LINEAGE_KEY)).alias("first"),
     )
+    vendors = audit = materialize(with_date_success(vendors).withColumnRenamed("total", "silver_total"))
+    if silver is None:
+        traced = normalize(_first_records(bronze, vendors), config)
+    else:
+        raw = missing_field_profile(bronze).withColumnRenamed("total", "raw_total")
+        audit, traced = raw.join(vendors.drop("raw_total"), VENDOR, "left"), _first_records(silver, vendors)
     failures = extraction.groupBy(VENDOR).agg(F.count_if(~F.col("is_match")).alias("extraction_failures"))
-    audit = missing_field_profile(bronze).withColumnRenamed("total", "raw_total")
-    for part in (scorecard, failures, trace_per_vendor(silver)):
-        audit = audit.join(part, VENDOR, "left")
-    return audit.fillna({"extraction_failures": 0})
+    audit = audit.join(failures, VENDOR, "left").join(_trace(traced), VENDOR, "left")
+    return audit.fillna({"extraction_failures": 0}).select(
+        VENDOR,
+        "raw_total",
+        *_missing_fields(),
+        *("silver_total", "date_success_pct", "unknown_rels", "failed_names", "extraction_failures"),
+        *_TRACE,
+    )
 
 
 def quality_trend(silver: DataFrame, max_drop_points: int = 5) -> DataFrame:
@@ -101,10 +128,11 @@ def quality_trend(silver: DataFrame, max_drop_points: int = 5) -> DataFrame:
     )
 
 
-def sample_normalized(silver: DataFrame, vendor: str, count: int = 3) -> DataFrame:
-    """A vendor's first records of each run, as a spot check of names and relationships."""
-    records = distinct_records(silver.where(F.col(VENDOR) == vendor), *_NAME_TRACE, *_RELATIONSHIP_TRACE)
-    return top_per_group(records, [RUN], [FILE, ROW], count).drop("rank")
+def sample_normalized(silver: DataFrame, vendor: str | None = None, count: int = 3) -> DataFrame:
+    """One vendor's first records of each run, or every vendor's: a spot check of names and relationships."""
+    rows = silver if vendor is None else silver.where(F.col(VENDOR) == vendor)
+    records = distinct_records(rows, *_NAME_TRACE, *_RELATIONSHIP_TRACE)
+    return top_per_group(records, [RUN, VENDOR], [FILE, ROW], count).drop("rank")
 
 
 def relationship_matrix(bronze: DataFrame, config: FeedConfig) -> DataFrame:
@@ -146,5 +174,18 @@ def dob_review(matrix: DataFrame, count: int = 3) -> DataFrame:
     return sample.fillna({"unparsed_values": 0})
 
 
+def _missing_fields() -> dict[str, Column]:
+    fields = {"missing_names": "first_name_raw", "missing_dob": "dob_raw", "missing_address": "address_line1"}
+    return {name: F.coalesce(column, F.lit("")) == "" for name, column in fields.items()}
+
+
+def _first_records(rows: DataFrame, vendors: DataFrame) -> DataFrame:
+    return lookup_join(rows, vendors.select("first.*"), LINEAGE_KEY, "left_semi")
+
+
+def _trace(silver: DataFrame) -> DataFrame:
+    return silver.select(VENDOR, *_TRACE).distinct()
+
+
 def _value_counts(bronze: DataFrame, column: str) -> DataFrame:
     return count_records(bronze, VENDOR, column).withColumnRenamed("records", "record_count")

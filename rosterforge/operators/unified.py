@@ -6,7 +6,21 @@ from pyspark.sql import functions as F
 from rosterforge.functions.text import employer_id, strip
 from rosterforge.operators.identity import family_id
 from rosterforge.operators.rules import MEMBER_IN_RUN
-from rosterforge.schemas import PLAN_COLUMNS, PLAN_TYPES, POSITION, UNIFIED
+from rosterforge.schemas import ADDRESS_COLUMNS, PLAN_COLUMNS, PLAN_TYPES, POSITION, UNIFIED
+
+# All that `unify_members` reads of a judged record.
+UNIFIED_INPUTS = (
+    *MEMBER_IN_RUN,
+    *POSITION,
+    *ADDRESS_COLUMNS,
+    *PLAN_COLUMNS,
+    "plan_type",
+    "subscriber_id_raw",
+    "first_name_raw",
+    "last_name_raw",
+    "dob_norm",
+    "relationship_norm",
+)
 
 
 def unify_members(accepted: DataFrame) -> DataFrame:

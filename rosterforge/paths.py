@@ -4,6 +4,7 @@ import re
 from contextlib import closing
 from urllib.parse import quote, unquote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken, and make the folders above it."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if not system.exists(target.getParent()):
+        system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the caller itself has just made, under a name of its own invention."""
+    system, target = _resolve(spark, folder)
+    system.delete(target, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme and host."""
     system, target = _resolve(spark, path)
@@ -69,16 +85,17 @@ def in_arrow(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
 
 
+def open_in_task(uri: str) -> NativeFile:
+    """A file as it is, whatever its name, for reading at any position."""
+    system, path = in_arrow(uri)
+    return system.open_input_file(path)
+
+
 def literal(path: str) -> str:
     """A path in the form in which Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def of_uri(uri: str) -> str:
-    """The `literal` path of a file that a scan has named by its escaped URI."""
-    return literal(unquote(uri))
-
-
 def to_folder_name(value: str) -> str:
     """Spell a value as Spark does in a partition folder; it can then never point outside its parent."""
     return _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_VALUE

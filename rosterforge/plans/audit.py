@@ -31,7 +31,7 @@ def audit_warehouse(
     extraction = integrity.verify_extraction(bronze, warehouse.payloads.read(run_id), column, nested)
     commonest_first = (VENDOR, F.desc("record_count"))
     return {
-        "data_audit": quality.data_audit(bronze, silver, extraction).orderBy(VENDOR),
+        "data_audit": quality.data_audit(bronze, config, extraction, silver).orderBy(VENDOR),
         "relationship_matrix": quality.relationship_matrix(bronze, config).orderBy(*commonest_first),
         "status_matrix": quality.status_matrix(bronze).orderBy(*commonest_first),
         "dob_review": quality.dob_review(quality.dob_matrix(bronze, config)).orderBy(*commonest_first),

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig, Run
-from rosterforge.errors import IntegrityError
+from rosterforge.errors import ConfigError, IntegrityError
 from rosterforge.operators.bronze import fill_promoted_columns, stage_records
+from rosterforge.operators.copies import gather_records
 from rosterforge.operators.integrity import summarize_load
 from rosterforge.operators.manifest import build_manifest
-from rosterforge.operators.silver import build_silver, to_silver
+from rosterforge.operators.silver import SILVER_INPUTS, to_silver
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.schemas import FILE, RUN, VENDOR
+from rosterforge.scale.joins import lookup_join
+from rosterforge.schemas import BRONZE, FILE, FILE_KEY, FINGERPRINT, PAYLOAD, RECORD_KEY, ROW, RUN, VENDOR
+from rosterforge.sinks.run_table import RunTable, runs_in
 from rosterforge.sinks.warehouse import Warehouse
-from rosterforge.sources.blocks import spread_blocks
 from rosterforge.sources.delivery import Delivery
-from rosterforge.sources.landing import read_delivery
+from rosterforge.sources.landing import read_delivery, require_folder
 from rosterforge.sources.records import parse_blocks
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,7 @@ class Load:
         With `resume`, stages that an earlier attempt at this run finished are kept, provided that it had
         the same configuration and that the delivery still holds the very files in its manifest.
         """
+        self.refuse_to_empty_run()
         warehouse = self.warehouse
         warehouse.create_layers()
         stages = (
@@ -59,17 +62,34 @@ class Load:
             if not can_keep:
                 stage()
 
+    def append(self) -> None:
+        """Add the delivery to what the run holds. The manifest comes last, and repeating this adds nothing.
+
+        Rows are stamped with their file's own time, which is the same however often that happens.
+        """
+        warehouse, rows = self.warehouse, self.staged.withColumn("ingested_at", F.col("modified_at"))
+        warehouse.create_layers()
+        self.write_config()
+        entries = materialize(self.entries)
+        files = entries.select(*FILE_KEY)
+        append_new_records(warehouse.payloads, rows, files)
+        append_new_records(warehouse.bronze, fill_promoted_columns(rows, warehouse.bronze.schema), files)
+        append_new_records(warehouse.silver, to_silver(rows, self.config), files)
+        earlier = warehouse.manifests.read(self.run.id).join(entries, FILE, "left_anti")
+        warehouse.manifests.write(earlier.unionByName(entries), self.run, self.delivery.input_dir)
+
+    def refuse_to_empty_run(self) -> None:
+        """Raise `ConfigError` if a run with records is about to be redone from a delivery without any."""
+        if not self.warehouse.bronze.read(self.run.id).isEmpty() and self.staged.isEmpty():
+            raise ConfigError(f"The delivery has no records, so run {self.run.id} is left as it is")
+
     def write_config(self) -> None:
         """Record how the feeds were configured for this run."""
         self.warehouse.configs.write(self.run.id, self.config)
 
     def write_manifest(self) -> None:
         """Fingerprint and count every expected file, and record which ones cannot be loaded."""
-        delivery = self.delivery
-        entries = build_manifest(
-            delivery.expected, self.blocks, self.config, self.run, delivery.input_dir, self.require_non_empty
-        )
-        self.warehouse.manifests.write(entries, self.run, delivery.input_dir)
+        self.warehouse.manifests.write(self.entries, self.run, self.delivery.input_dir)
 
     def write_bronze(self) -> None:
         """Store the records under the common column names. A file that failed has none."""
@@ -90,23 +110,30 @@ class Load:
 
         A vendor whose files all failed has not `passed`, but that is no error of the load.
         """
-        warehouse = self.warehouse
-        stored = (warehouse.manifests, warehouse.bronze, warehouse.payloads, warehouse.silver)
-        summary = materialize(summarize_load(*(layer.read(self.run.id) for layer in stored)))
+        summary = materialize(summarize_load(*self.warehouse.layers(self.run.id)))
         has_rows = F.greatest("manifest_rows", "bronze_rows", "payload_rows", "silver_rows") > 0
         if faulty := summary.where(has_rows & ~F.col("passed")).first():
             raise IntegrityError(f"The stored layers disagree: {faulty.asDict()}")
         return summary
 
-    @cached_property
-    def blocks(self) -> DataFrame:
-        """The files, read once, so that the manifest describes exactly the bytes that get loaded."""
-        return materialize(spread_blocks(self.delivery.blocks(self.config)))
-
-    @cached_property
+    @property
     def staged(self) -> DataFrame:
         """The delivery's records with all columns of bronze and of the payload table."""
-        return stage_records(parse_blocks(self.blocks, self.config), self.config, self.run)
+        return self._parsed.where(F.isnotnull(ROW))
+
+    @property
+    def entries(self) -> DataFrame:
+        """The delivery's manifest entries."""
+        expected, input_dir = self.delivery.expected, self.delivery.input_dir
+        counted = self._parsed.groupBy(*FINGERPRINT.names, "error").agg(F.count(ROW).alias("row_count_read"))
+        return build_manifest(expected, counted, self.config, self.run, input_dir, self.require_non_empty)
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """The files, read and parsed once, so that the manifest describes exactly what gets loaded."""
+        records = parse_blocks(self.delivery.expected_blocks(self.config), self.config, keep_empty=True)
+        columns = dict.fromkeys([*BRONZE.names, *PAYLOAD.names, *FINGERPRINT.names, "error"])
+        return materialize(stage_records(records, self.config, self.run).select(*columns))
 
     def _inputs_are_unchanged(self) -> bool:
         if self.warehouse.configs.read(self.run.id) != self.config:
@@ -122,6 +149,7 @@ def load_folder(
     spark: SparkSession, input_dir: str, warehouse_dir: str, config: FeedConfig, run_id: str | None = None
 ) -> DataFrame:
     """Load the vendors' files in a folder, under a new run id unless one is given. Returns the summary."""
+    require_folder(spark, input_dir)
     delivery = read_delivery(spark, input_dir, config)
     return run_load(Load(delivery, config, Warehouse(spark, warehouse_dir), Run.named(run_id)))
 
@@ -134,6 +162,7 @@ def run_load(load: Load, resume: bool = False) -> DataFrame:
 
 def ingest_feeds(load: Load) -> dict[str, int]:
     """Store a delivery's bronze and payloads, and nothing else. Returns the rows stored per vendor."""
+    load.refuse_to_empty_run()
     load.write_bronze()
     load.write_payloads()
     counts = dict(load.warehouse.bronze.read(load.run.id).groupBy(VENDOR).count().collect())
@@ -147,6 +176,13 @@ def store_silver(
     """Normalize one run of `bronze`, or all, into the silver table. Returns the number of rows written."""
     if run_id is not None:
         bronze = bronze.where(F.col(RUN) == run_id)
-    written = warehouse.silver.replace_runs(build_silver(bronze, config), source=bronze).count()
+    silver = to_silver(gather_records(bronze.select(*SILVER_INPUTS)), config)
+    written = warehouse.silver.replace_runs(silver, source=bronze).count()
     log.info("Wrote %d silver rows", written)
     return written
+
+
+def append_new_records(layer: RunTable, rows: DataFrame, files: DataFrame) -> None:
+    """Append the rows whose lineage key is not stored yet. `files` has the keys of their files."""
+    stored = lookup_join(layer.read_runs(runs_in(files)), files, FILE_KEY, "left_semi")
+    layer.append(rows.join(stored, list(RECORD_KEY), "left_anti"))

@@ -19,15 +19,17 @@ from rosterforge.operators.bronze import (
     with_promoted_column,
 )
 from rosterforge.operators.copies import count_records, without_copies
-from rosterforge.operators.eligibility import judge_records
+from rosterforge.operators.eligibility import accepted_records, judge_records
 from rosterforge.operators.outcomes import compare_outcomes
 from rosterforge.operators.replay import replay_changes, replay_payloads
 from rosterforge.operators.silver import normalize_relationships
 from rosterforge.plans.load import Load
+from rosterforge.plans.publish import valid_members
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.joins import lookup_join
-from rosterforge.schemas import BRONZE, FILE_KEY, LINEAGE_KEY, RUN, VENDOR
-from rosterforge.sinks.run_table import RunTable
+from rosterforge.schemas import BRONZE, FILE_KEY, LINEAGE_KEY, MEMBER, RUN, VENDOR
+from rosterforge.sinks.run_table import RunTable, runs_in
+from rosterforge.sinks.warehouse import Warehouse
 
 
 def onboard_vendor(
@@ -100,3 +102,38 @@ def remove_stored_copies(bronze: DataFrame, target: RunTable) -> DataFrame:
         raise IntegrityError(f"{target.path} does not hold each lineage key exactly once")
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
     return report.select(*keys, "rows_before", "rows_after", removed, "files_affected")
+
+
+def retract_files(
+    warehouse: Warehouse, files: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Take `files`, given by run, vendor and name, out of all layers, and restate those runs' members.
+
+    Only runs that change are rewritten, each whole, so running this again finishes an attempt that stopped
+    and otherwise changes nothing. Returns the published members who `ended`, were `added` or `changed`.
+    """
+    files = materialize(files.select(*FILE_KEY).distinct())
+    run_ids = runs_in(files)
+
+    def remaining(layer: RunTable, run_ids: list[str]) -> DataFrame:
+        return lookup_join(layer.read_runs(run_ids), files, FILE_KEY, "left_anti")
+
+    published = sorted({*run_ids} & {*warehouse.unified.run_ids()})
+    members = valid_members(accepted_records(remaining(warehouse.bronze, published), config, policy))
+    changes = materialize(_changed_members(warehouse.unified.read_runs(published), members))
+    restated = runs_in(changes)
+    # Members go first, so that none ever points to a record that is gone.
+    warehouse.unified.replace_listed_runs(members.where(F.col(RUN).isin(restated)), restated)
+    for layer in (warehouse.silver, warehouse.payloads, warehouse.bronze):
+        if touched := runs_in(lookup_join(layer.read_runs(run_ids), files, FILE_KEY, "left_semi")):
+            layer.replace_listed_runs(remaining(layer, touched), touched)
+    return changes
+
+
+def _changed_members(before: DataFrame, after: DataFrame) -> DataFrame:
+    sides = {"old": before, "new": after}
+    old, new = (rows.select(RUN, MEMBER, F.struct("*").alias(name)) for name, rows in sides.items())
+    differing = old.join(new, [RUN, MEMBER], "full").where(~F.equal_null("old", "new"))
+    change = F.when(F.isnull("new"), "ended").when(F.isnull("old"), "added").otherwise("changed")
+    lineages = (F.col(name)["source_lineage"].alias(f"{name}_lineage") for name in sides)
+    return differing.select(RUN, MEMBER, change.alias("change_type"), *lineages)

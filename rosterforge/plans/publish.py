@@ -3,6 +3,7 @@
 Each job replaces its output for the runs that it is given, and returns that output as stored.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,21 @@ from rosterforge.errors import IntegrityError
 from rosterforge.functions.expressions import total
 from rosterforge.operators.constraints import UNIFIED_CONSTRAINTS, enforce_constraints
 from rosterforge.operators.copies import count_records
-from rosterforge.operators.eligibility import accepted_records, judge_records, with_outcome
+from rosterforge.operators.eligibility import accepted_records, judge_merged, judge_records, with_outcome
 from rosterforge.operators.enrollment import employer_rosters
+from rosterforge.operators.integrity import FAULT_COUNTS, count_faults
+from rosterforge.operators.linkage import confirmed_merges
 from rosterforge.operators.outcomes import rejected_records, rejection_report
+from rosterforge.operators.quality import sample_normalized
 from rosterforge.operators.rules import ACCEPTED
-from rosterforge.operators.unified import members_with_employer, unify_members
+from rosterforge.operators.unified import UNIFIED_INPUTS, members_with_employer, unify_members
 from rosterforge.plans.load import Load
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.schemas import RUN
-from rosterforge.sinks.warehouse import Warehouse
-from rosterforge.sources.landing import read_delivery
+from rosterforge.scale.joins import lookup_join
+from rosterforge.schemas import LINEAGE_KEY, MEMBER, RUN
+from rosterforge.sinks.run_table import runs_in
+from rosterforge.sinks.warehouse import Layers, Warehouse
+from rosterforge.sources.landing import read_delivery, require_folder
 
 
 def deliver_folder(
@@ -34,6 +40,7 @@ def deliver_folder(
     as_of: date = DEFAULT_POLICY.as_of,
 ) -> DataFrame:
     """`deliver_unified` for the vendors' files in a folder, under a new run id unless one is given."""
+    require_folder(spark, input_dir)
     delivery = read_delivery(spark, input_dir, config)
     load = Load(delivery, config, Warehouse(spark, output_dir), Run.named(run_id))
     return deliver_unified(load, EligibilityPolicy(as_of=as_of))
@@ -43,23 +50,105 @@ def deliver_unified(
     load: Load, policy: EligibilityPolicy = DEFAULT_POLICY, resume: bool = False
 ) -> DataFrame:
     """From vendor files to the unified table and the rejection report. Returns the run's members."""
-    warehouse, run_id = load.warehouse, load.run.id
     load.execute(resume)
-    bronze = warehouse.bronze.read(run_id).drop("record_hash_raw", "extra_payload")
-    judged = materialize(judge_records(bronze, load.config, policy))
-    announced = warehouse.manifests.read(run_id).agg(total("row_count_read")).first()[0]
-    report = _complete_report(judged, announced)
-    warehouse.unified.replace_run(run_id, _valid_members(with_outcome(judged, ACCEPTED)))
-    warehouse.rejection_report.replace_run(run_id, report)
-    return warehouse.unified.read(run_id)
+    publish_sound_run(load.warehouse, load.run.id, load.config, policy)
+    return load.warehouse.unified.read(load.run.id)
+
+
+def publish_sound_run(
+    warehouse: Warehouse, run_id: str, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
+) -> None:
+    """`publish_runs` for one stored run. Raises `IntegrityError` instead if its layers disagree."""
+    layers = warehouse.layers(run_id)
+    check = count_faults(*layers).first()
+    if check and any(check[name] for name in FAULT_COUNTS):
+        raise IntegrityError(f"The stored layers disagree: {check.asDict()}")
+    publish_runs(layers.bronze, [run_id], config, warehouse, policy, check["records"] if check else 0)
+
+
+def publish_validated_runs(
+    layers: Layers, config: FeedConfig, warehouse: Warehouse, policy: EligibilityPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """`publish_runs` for the runs that have records and no fault. Whatever is stored of the others stays.
+
+    Stores each run's validation, with a sample of each vendor's records. Returns per run its counts, whether
+    it was `published`, its `members`, and `serving_run_id`: the greatest published run up to it.
+    """
+    is_sound = (F.col("records") > 0) & (F.greatest(*FAULT_COUNTS) == 0)
+    checks = materialize(count_faults(*layers).withColumn("published", is_sound))
+    examples = sample_normalized(layers.silver)
+    sample = F.sort_array(F.collect_list(F.struct(*examples.drop(RUN).columns))).alias("sample")
+    warehouse.validations.replace_runs(checks.join(examples.groupBy(RUN).agg(sample), RUN, "left"), checks)
+
+    sound = dict(checks.where("published").select(RUN, "records").collect())
+    bronze = layers.bronze.where(F.col(RUN).isin(list(sound)))
+    publish_runs(bronze, list(sound), config, warehouse, policy, sum(sound.values()))
+    members = warehouse.unified.read_runs(list(sound)).groupBy(RUN).agg(F.count("*").alias("members"))
+    published = F.lit(warehouse.unified.run_ids()).cast("array<string>")
+    serving = F.array_max(F.filter(published, lambda run_id: run_id <= F.col(RUN)))
+    return checks.join(members, RUN, "left").fillna({"members": 0}).withColumn("serving_run_id", serving)
+
+
+def serving_members(warehouse: Warehouse) -> DataFrame:
+    """The members of the greatest published run."""
+    return warehouse.unified.read_runs(warehouse.unified.run_ids()[-1:])
+
+
+def publish_runs(
+    bronze: DataFrame,
+    run_ids: Sequence[str],
+    config: FeedConfig,
+    warehouse: Warehouse,
+    policy: EligibilityPolicy = DEFAULT_POLICY,
+    records: int | None = None,
+) -> None:
+    """Judge the `bronze` of some runs once, and write their rejection report and then their members.
+
+    Nothing is written unless the report covers all `records`, which are counted here if they are not given.
+    """
+    judged = materialize(_judge(bronze, config, policy))
+    records = count_records(bronze).first()["records"] if records is None else records
+    report = _complete_report(judged, records)
+    members = valid_members(with_outcome(judged, ACCEPTED))
+    warehouse.rejection_report.replace_listed_runs(report, run_ids)
+    warehouse.unified.replace_listed_runs(members, run_ids)
 
 
 def publish_unified(
     bronze: DataFrame, config: FeedConfig, warehouse: Warehouse, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write the unified table for the runs of `bronze`, unless it would break its constraints."""
-    members = _valid_members(accepted_records(bronze, config, policy))
-    return warehouse.unified.replace_runs(members, source=bronze)
+    run_ids = runs_in(bronze)
+    warehouse.unified.replace_listed_runs(valid_members(accepted_records(bronze, config, policy)), run_ids)
+    return warehouse.unified.read_runs(run_ids)
+
+
+def apply_steward_verdicts(
+    bronze: DataFrame,
+    reviews: DataFrame,
+    config: FeedConfig,
+    warehouse: Warehouse,
+    policy: EligibilityPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """`publish_unified`, with the members whom stewards confirmed as one person merged in every run.
+
+    Also stores the map from member ids to merged ids. Returns the merged members' records, each with its
+    outcome without and with the merge.
+    """
+    merges = warehouse.replace_table("member_merges", confirmed_merges(reviews, bronze, config))
+    judged = materialize(lookup_join(_judge(bronze, config, policy), merges, [MEMBER]))
+    is_merged = F.isnotnull("merged_id")
+    before = judged.where(is_merged).withColumn("before", F.struct(MEMBER, "outcome"))
+    merged = materialize(judge_merged(before.withColumn(MEMBER, F.col("merged_id"))))
+    everybody = judged.where(~is_merged).unionByName(merged.drop("before"))
+    warehouse.unified.replace_listed_runs(valid_members(with_outcome(everybody, ACCEPTED)), runs_in(bronze))
+    return merged.select(
+        *LINEAGE_KEY,
+        F.col("before")[MEMBER].alias(MEMBER),
+        "merged_id",
+        F.col("before")["outcome"].alias("old_outcome"),
+        F.col("outcome").alias("new_outcome"),
+    )
 
 
 def publish_rejection_report(
@@ -111,12 +200,18 @@ def current_members(warehouse: Warehouse, latest_run_id: str | None) -> DataFram
     return warehouse.members.read().withColumn("is_current", F.col(RUN).eqNullSafe(latest_run_id))
 
 
-def _valid_members(accepted: DataFrame) -> DataFrame:
+def valid_members(accepted: DataFrame) -> DataFrame:
+    """The unified rows of accepted records. Raises `IntegrityError` if they break a constraint."""
     members = materialize(unify_members(accepted))
     enforce_constraints(members, UNIFIED_CONSTRAINTS)
     return members
 
 
+def _judge(bronze: DataFrame, config: FeedConfig, policy: EligibilityPolicy) -> DataFrame:
+    """The judged records, with only what members and reports are made of."""
+    return judge_records(bronze, config, policy).select(*UNIFIED_INPUTS, "outcome")
+
+
 def _complete_report(judged: DataFrame, input_records: int) -> DataFrame:
     report = materialize(rejection_report(judged))
     reported = report.agg(total("record_count")).first()[0]

@@ -14,8 +14,8 @@ from rosterforge.sources.tables import open_tables
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: missing raw fields, the scorecard, failed extraction checks and one traced record."""
-    bronze = open_tables(spark, data_dir).bronze
-    return quality.data_audit(bronze, _normalized(spark, data_dir), verify_extraction(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return quality.data_audit(tables.bronze, tables.config, verify_extraction(spark, data_dir))
 
 
 def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def normalization_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's first record, raw beside normalized."""
-    return quality.trace_per_vendor(_normalized(spark, data_dir))
+    tables = open_tables(spark, data_dir)
+    return quality.trace_per_vendor(tables.bronze, tables.config)
 
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

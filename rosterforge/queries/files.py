@@ -126,6 +126,7 @@ def _count_rows(tables: InputTables, *file_formats: str) -> DataFrame:
 def _store_manifest(tables: InputTables) -> ManifestStore:
     delivery, config = tables.delivery, tables.config
     store = new_warehouse(tables.spark).manifests
-    entries = manifest.build_manifest(delivery.expected, delivery.blocks(config), config, DELIVERY_RUN)
+    counted_files = manifest.count_file_rows(delivery.blocks(config))
+    entries = manifest.build_manifest(delivery.expected, counted_files, config, DELIVERY_RUN)
     store.write(entries, DELIVERY_RUN, delivery.input_dir)
     return store

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rosterforge.operators import constraints, integrity, manifest, silver
 from rosterforge.operators.bronze import extra_field
 from rosterforge.operators.copies import distinct_records
-from rosterforge.plans import load, maintenance
+from rosterforge.plans import load, maintenance, publish
 from rosterforge.queries import defaults
 from rosterforge.queries.defaults import new_warehouse
 from rosterforge.scale.joins import stack
 from rosterforge.schemas import LINEAGE_KEY, RUN, VENDOR
 from rosterforge.sinks.run_table import RunTable
-from rosterforge.sources.tables import InputTables, open_tables
+from rosterforge.sinks.warehouse import Layers
+from rosterforge.sources.tables import InputTables, WarehouseTables, open_tables
 
 
 def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +56,23 @@ def normalize_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, then report per run whether bronze, payloads and silver hold the same rows."""
+    """Per run, whether the stored bronze, payloads and silver hold the same rows."""
     tables = open_tables(spark, data_dir)
-    return integrity.validate_runs(tables.bronze, tables.payloads, _stored_silver(tables).read())
+    return integrity.validate_runs(tables.bronze, tables.payloads, _silver_layer(tables))
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each layer per run and vendor, to find whose rows make a run fail validation."""
+    """The rows of each stored layer per run and vendor, to find whose rows make a run fail validation."""
     tables = open_tables(spark, data_dir)
-    silver_keys = distinct_records(tables.bronze)
-    return integrity.layer_counts(tables.bronze, tables.payloads, silver_keys, by=(RUN, VENDOR))
+    return integrity.layer_counts(tables.bronze, tables.payloads, _silver_layer(tables), by=(RUN, VENDOR))
+
+
+def publish_validated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the runs whose manifest and layers agree, and report per run which one is being served."""
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
+    load.store_silver(tables.bronze, tables.config, warehouse)
+    layers = Layers(tables.read("manifest_entries"), tables.bronze, tables.payloads, warehouse.silver.read())
+    return publish.publish_validated_runs(layers, tables.config, warehouse)
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +144,17 @@ def repair_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.remove_stored_copies(open_tables(spark, data_dir).bronze, new_warehouse(spark).bronze)
 
 
+def retract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all tables, back out files loaded unlisted or despite failing, and list changed members."""
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
+    warehouse.bronze.replace_partitions(tables.bronze)
+    warehouse.payloads.replace_partitions(tables.payloads)
+    load.store_silver(tables.bronze, tables.config, warehouse)
+    publish.publish_unified(tables.bronze, tables.config, warehouse)
+    wrong = reconcile_manifest(spark, data_dir).where(F.col("verdict").isin("unlisted", "failed_but_loaded"))
+    return maintenance.retract_files(warehouse, wrong, tables.config)
+
+
 def _stored_bronze(tables: InputTables) -> RunTable:
     table = new_warehouse(tables.spark).bronze
     table.replace_partitions(tables.bronze)
@@ -146,3 +165,8 @@ def _stored_silver(tables: InputTables) -> RunTable:
     warehouse = new_warehouse(tables.spark)
     load.store_silver(tables.bronze, tables.config, warehouse)
     return warehouse.silver
+
+
+def _silver_layer(tables: InputTables) -> DataFrame:
+    """A warehouse's own silver. A folder of tables has none, so there it is stored first."""
+    return (tables.warehouse.silver if isinstance(tables, WarehouseTables) else _stored_silver(tables)).read()

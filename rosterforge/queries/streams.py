@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterforge.queries.defaults import DELIVERY_RUN
+from rosterforge.config import DEFAULT_POLICY
+from rosterforge.queries.defaults import DELIVERY_RUN, new_warehouse
 from rosterforge.scale.checkpoints import new_folder
 from rosterforge.sources.tables import open_tables
-from rosterforge.streaming import layers, monitors
+from rosterforge.streaming import ingest, layers, monitors
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table, loaded file by file as they land."""
-    tables, folder = open_tables(spark, data_dir), new_folder(spark, "ingest")
-    return layers.ingest_files(tables.stream("landed_files"), tables.config, DELIVERY_RUN, folder).catch_up()
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
+    files = tables.stream("landed_files")
+    return ingest.ingest_files(files, tables.config, DELIVERY_RUN, warehouse).catch_up()
+
+
+def stream_files_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified table of a warehouse whose layers are loaded and validated as files land."""
+    tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
+    files = tables.stream("landed_files")
+    ingest.ingest_files(files, tables.config, DELIVERY_RUN, warehouse, DEFAULT_POLICY).catch_up()
+    return warehouse.unified.read(DELIVERY_RUN.id)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,25 @@ REJECTION_REPORT = table(
     member_count=LONG,
     share=T.DoubleType(),
 )
+VALIDATION = table(
+    load_run_id=TEXT,
+    records=LONG,
+    payload_faults=LONG,
+    silver_faults=LONG,
+    file_faults=LONG,
+    published=T.BooleanType(),
+    sample=T.ArrayType(
+        table(
+            source_vendor=TEXT,
+            source_file=TEXT,
+            source_row=LONG,
+            first_name_raw=TEXT,
+            first_name_norm=TEXT,
+            relationship_raw=TEXT,
+            relationship_norm=TEXT,
+        )
+    ),
+)
 QUARANTINE = table(
     load_run_id=TEXT,
     source_vendor=TEXT,
@@ -189,6 +208,7 @@ ROSTER = table(
 LANDED_FILES = table(source_file=TEXT, source_vendor=TEXT, modified_at=INSTANT, content=T.BinaryType())
 EXPECTED_FILES = table(source_file=TEXT, source_vendor=TEXT, due_at=INSTANT)
 FINGERPRINT = table(source_vendor=TEXT, source_file=TEXT, modified_at=INSTANT, size_bytes=LONG, sha256=TEXT)
+FILE_BY_URI = extended(FINGERPRINT, uri=TEXT)
 # Files are read as blocks of consecutive, still unparsed records. Every file gives at least one block,
 # so that one without records, or with an `error`, is still accounted for.
 BLOCK = extended(FINGERPRINT, error=TEXT, header=TEXTS, first_row=LONG, records=TEXTS)

@@ -11,20 +11,30 @@ from pyspark.sql import types as T
 from rosterforge import paths
 from rosterforge.config import Run
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.schemas import FILE, MANIFEST, RUN, TEXT, table
+from rosterforge.scale.joins import stack
+from rosterforge.schemas import FILE, LONG, MANIFEST, RUN, TEXT, table
 from rosterforge.sinks.formats import no_rows, reader, writer
+from rosterforge.sinks.swaps import SwappedFolders
 
 _RUN_PREFIX = "run_"
 _ENTRY = T.StructType([field for field in MANIFEST if field.name != RUN])
-DOCUMENT = table(load_run_id=TEXT, ingested_at_utc=TEXT, input_dir=TEXT, files=T.ArrayType(_ENTRY))
+DOCUMENT = table(
+    load_run_id=TEXT,
+    ingested_at_utc=TEXT,
+    input_dir=TEXT,
+    file_count=LONG,
+    page=LONG,
+    pages=LONG,
+    files=T.ArrayType(_ENTRY),
+)
 
 
 @dataclass(frozen=True)
 class ManifestStore:
-    """A manifest is one JSON document: run id, time, input folder and the nested file entries.
+    """A manifest is one JSON document per page of about `page_files` entries, so no task ever holds them all.
 
-    A delivery of more than `page_files` files continues in further documents of the same shape, one per
-    line, so that no task ever holds all entries.
+    At every size, each page states the run, its time and input folder, the `file_count` of the whole run,
+    which `page` (from 1) of how many `pages` it is, and its nested entries.
     """
 
     spark: SparkSession
@@ -32,23 +42,34 @@ class ManifestStore:
     page_files: int = 20_000
 
     def write(self, entries: DataFrame, run: Run, input_dir: str) -> None:
-        """Store a run's manifest, replacing an earlier one of that run, and make it the latest."""
+        """Store a run's manifest and make it the latest. An earlier one stays until this one is complete."""
         entries = materialize(entries)
-        pages = math.ceil(entries.count() / self.page_files)
-        page = [F.pmod(F.xxhash64(FILE), F.lit(pages))] if pages > 1 else []
-        files = F.sort_array(F.collect_list(F.struct(*_ENTRY.names))).alias("files")
+        file_count = entries.count()
+        pages = max(math.ceil(file_count / self.page_files), 1)
+        page = (F.pmod(F.xxhash64(FILE), F.lit(pages)) + 1).alias("page")
+        every_page = self.spark.range(1, pages + 1, numPartitions=1).toDF("page")
+        paged = stack([entries.select(page, F.struct(*_ENTRY.names).alias("entry")), every_page])
         started = run.started_at.astimezone(UTC).isoformat(timespec="seconds")
-        head = {RUN: F.lit(run.id), "ingested_at_utc": F.lit(started), "input_dir": F.lit(input_dir)}
-        documents = entries.groupBy(*page).agg(files).withColumns(head).select(*DOCUMENT.names)
-        # The run's own copy comes last: it is what tells a restart that this step is done.
-        for folder in (self._folder(None), self._folder(run.id)):
-            writer(documents, "json").save(folder, mode="overwrite")
+        head = {RUN: run.id, "ingested_at_utc": started, "input_dir": input_dir}
+        head |= {"file_count": file_count, "pages": pages}
+        documents = paged.groupBy("page").agg(F.sort_array(F.collect_list("entry")).alias("files"))
+        documents = documents.withColumns({name: F.lit(value) for name, value in head.items()})
+
+        def write(root: str) -> list[str]:
+            # The run's own copy comes last: it is what tells a restart that this step is done.
+            names = [_name(None), _name(run.id)]
+            for name in names:
+                writer(documents.select(*DOCUMENT.names), "json").save(f"{root}/{name}")
+            return names
+
+        self._folders.replace(write)
 
     def documents(self, run_id: str | None = None) -> DataFrame:
         """The manifest of a run, or the latest, as stored."""
-        if paths.committed_at(self.spark, self._folder(run_id)) is None:
+        folder = self._folders.locate(_name(run_id))
+        if paths.committed_at(self.spark, folder) is None:
             return no_rows(self.spark, DOCUMENT)
-        return reader(self.spark, DOCUMENT, "json").load(paths.literal(self._folder(run_id)))
+        return reader(self.spark, DOCUMENT, "json").load(paths.literal(folder))
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The manifest of a run, or the latest, as one row per file."""
@@ -56,14 +77,19 @@ class ManifestStore:
 
     def read_all(self) -> DataFrame:
         """The entries of all runs."""
-        names = (name for name in paths.child_names(self.spark, self.path) if name.startswith(_RUN_PREFIX))
-        folders = [paths.literal(f"{self.path}/{name}") for name in names]
-        return reader(self.spark, DOCUMENT, "json").load(folders).select(RUN, F.inline("files"))
+        roots = dict.fromkeys(paths.child_names(self.spark, self.path), self.path) | self._folders.displaced()
+        folders = [f"{root}/{name}" for name, root in roots.items() if name.startswith(_RUN_PREFIX)]
+        documents = reader(self.spark, DOCUMENT, "json").load([*map(paths.literal, folders)])
+        return documents.select(RUN, F.inline("files"))
 
     def committed_at(self, run_id: str) -> int | None:
         """When a run's manifest was last written in full; None if it never was."""
-        return paths.committed_at(self.spark, self._folder(run_id))
+        return paths.committed_at(self.spark, f"{self.path}/{_name(run_id)}")
+
+    @property
+    def _folders(self) -> SwappedFolders:
+        return SwappedFolders(self.spark, self.path)
+
 
-    def _folder(self, run_id: str | None) -> str:
-        name = "latest" if run_id is None else _RUN_PREFIX + paths.to_folder_name(run_id)
-        return f"{self.path}/{name}"
+def _name(run_id: str | None) -> str:
+    return "latest" if run_id is None else _RUN_PREFIX + paths.to_folder_name(run_id)

@@ -2,25 +2,27 @@
 
 import hashlib
 import json
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterforge import paths
-from rosterforge.scale.checkpoints import materialize
+from rosterforge.scale.joins import stack
 from rosterforge.schemas import RUN
 from rosterforge.sinks.formats import no_rows, reader, stream_reader, writer
+from rosterforge.sinks.swaps import SwappedFolders
 
 
 @dataclass(frozen=True)
 class RunTable:
     """Files under `path/load_run_id=.../`, further partitioned by the text columns in `within_run`.
 
-    With `order`, the files of a run, taken by name, hold its rows in that order.
+    With `order`, the files of a run, taken by name, hold its rows in that order. Whatever is replaced stays
+    readable until its successor is complete (see `SwappedFolders`), so new rows may be derived from it, and
+    a job that fails or stops leaves each replaced folder whole, old or new.
     """
 
     spark: SparkSession
@@ -46,15 +48,26 @@ class RunTable:
         paths.write_text(self.spark, self._schema_file, schema.json())
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """All rows, or those of one run, which opens no other run's files. An unknown run has no rows."""
-        folder = self.path if run_id is None else self._folder(run_id)
-        if not paths.exists(self.spark, folder):
-            return no_rows(self.spark, self.schema)
-        source = reader(self.spark, self.schema, self.file_format).option("basePath", self.path)
-        return self._as_written(source.load(paths.literal(folder)))
+        """All rows, or those of one run, which lists no other run's files. An unknown run has no rows."""
+        return self.read_runs(None if run_id is None else [run_id])
+
+    def read_runs(self, run_ids: Sequence[str] | None) -> DataFrame:
+        """`read` for any number of runs."""
+        schema, names = self.schema, None if run_ids is None else {*map(run_folder, run_ids)}
+        in_place = [self.path] if names is None else [f"{self.path}/{name}" for name in sorted(names)]
+        sources = {self.path: [folder for folder in in_place if paths.exists(self.spark, folder)]}
+        for name, refuge in self._folders.displaced().items():
+            if names is None or name.partition("/")[0] in names:
+                sources.setdefault(refuge, []).append(f"{refuge}/{name}")
+        parts = [
+            reader(self.spark, schema, self.file_format).load([*map(paths.literal, folders)], basePath=root)
+            for root, folders in sources.items()
+            if folders
+        ]
+        return self._as_written(stack(parts)) if parts else no_rows(self.spark, schema)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream that picks up each run once it is stored; a run that is redone comes again."""
+        """The rows as a stream of new files. It knows nothing of replacements; see `streaming.follow`."""
         self.create()
         # Batches have their partition columns last, in the order of the folders, and bind to the stream by
         # position. Spark arranges for that only if the table has folders when the stream starts.
@@ -66,56 +79,70 @@ class RunTable:
 
     def run_ids(self) -> list[str]:
         """The runs that have a folder, in order."""
-        names = (name.partition("=") for name in paths.child_names(self.spark, self.path))
-        return sorted(paths.from_folder_name(value) for column, _, value in names if column == RUN)
+        displaced = (name.partition("/")[0] for name in self._folders.displaced())
+        return run_ids_of([*paths.child_names(self.spark, self.path), *displaced])
 
     def committed_at(self, run_id: str) -> int | None:
-        """When `replace_run` last finished for a run; None if it never did or has been started since."""
-        return paths.committed_at(self.spark, self._folder(run_id))
+        """When a run was last written whole, under its name; None if it never was."""
+        return paths.committed_at(self.spark, f"{self.path}/{run_folder(run_id)}")
 
     def version(self, run_id: str) -> str:
         """A short text that changes whenever a run is written, as Spark names each write's files anew."""
-        names = sorted(posixpath.basename(file) for file in self.read(run_id).inputFiles())
-        return hashlib.sha256("/".join(names).encode()).hexdigest()[:12]
+        folder = self._folders.locate(run_folder(run_id))
+        if not paths.exists(self.spark, folder):
+            return "none"
+        files = self.spark.read.load(paths.literal(folder), "binaryFile", recursiveFileLookup=True)
+        digest = files.select(F.bit_xor(F.xxhash64(F.substring_index("path", "/", -2)))).first()[0]
+        return hashlib.sha256(str(digest).encode()).hexdigest()[:12]
+
+    def superseded(self) -> list[str]:
+        """The folders with replaced content, oldest first. No reader needs them any longer."""
+        return self._folders.superseded()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A job that stops may have added some, so the next one must leave out what is stored."""
+
+        def write(root: str) -> list[str]:
+            folders = self._write_gathered(rows, root)
+            names = {folder: paths.child_names(self.spark, f"{root}/{folder}") for folder in folders}
+            return [f"{folder}/{name}" for folder in folders for name in names[folder]]
+
+        self._folders.replace(write)
 
     def replace_run(self, run_id: str, rows: DataFrame) -> None:
         """Make `rows`, which may be none, the whole content of one run."""
-        rows = rows.select(*self.schema.names).drop(RUN)
-        if self.order:
-            rows = rows.orderBy(*self.within_run, *self.order)
-        target = writer(rows, self.file_format).partitionBy(*self.within_run)
-        target.save(self._folder(run_id), mode="overwrite")
+
+        def write(root: str) -> list[str]:
+            self._writer(rows, self.within_run).save(f"{root}/{run_folder(run_id)}")
+            return [run_folder(run_id)]
+
+        self._folders.replace(write)
 
     def replace_runs(self, rows: DataFrame, source: DataFrame) -> DataFrame:
         """Make `rows` the whole content of every run in `source`, the table that they were derived from.
 
-        New runs are written together. Stored runs are replaced folder by folder, so that nothing is left
-        of a vendor or run that no longer has rows. Returns the written rows, as stored.
+        Nothing is left of a vendor or run that no longer has rows. The rows are written from the tasks that
+        they are in. Returns them as stored.
         """
         stored = self.run_ids()
         redone = runs_in(source.where(F.col(RUN).isin(stored))) if stored else []
-        if redone:
-            rows = materialize(rows)
-            for run_id in redone:
-                self.replace_run(run_id, rows.where(F.col(RUN) == run_id))
-            rows = rows.where(~F.col(RUN).isin(redone))
-        self.replace_partitions(rows)
+        self.replace_listed_runs(rows, redone)
         return self.read().where(~F.col(RUN).isin(sorted(set(stored) - set(redone))))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has, and keep all others.
+    def replace_listed_runs(self, rows: DataFrame, run_ids: Sequence[str]) -> None:
+        """Make `rows` the whole content of the listed runs, even of those without any, and of their own."""
 
-        Spark stages the new files and swaps them in only when all are written. Until then the table is
-        unchanged, so `rows` may be derived from it.
-        """
-        rows = rows.select(*self.schema.names)
-        if self.order:
-            rows = rows.orderBy(*self._partitions, *self.order)
-        else:
-            # Gathers small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self._partitions)
-        target = writer(rows, self.file_format).partitionBy(*self._partitions)
-        target.option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
+        def write(root: str) -> list[str]:
+            self._writer(rows, self._partitions).save(root)
+            for run_id in run_ids:
+                paths.write_text(self.spark, f"{root}/{run_folder(run_id)}/_SUCCESS", "")
+            return self._partition_folders(root, [RUN])
+
+        self._folders.replace(write)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` has, and keep all others."""
+        self._folders.replace(lambda root: self._write_gathered(rows, root))
 
     @property
     def _partitions(self) -> tuple[str, ...]:
@@ -125,8 +152,28 @@ class RunTable:
     def _schema_file(self) -> str:
         return f"{self.path}/_schema.json"
 
-    def _folder(self, run_id: str) -> str:
-        return f"{self.path}/{RUN}={paths.to_folder_name(run_id)}"
+    @property
+    def _folders(self) -> SwappedFolders:
+        return SwappedFolders(self.spark, self.path)
+
+    def _writer(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
+        rows = rows.select(*(name for name in self.schema.names if name != RUN or RUN in partitions))
+        ordered = rows.orderBy(*partitions, *self.order) if self.order else rows
+        return writer(ordered, self.file_format).partitionBy(*partitions)
+
+    def _write_gathered(self, rows: DataFrame, root: str) -> list[str]:
+        """Gathers small partitions into few files, and splits a large one over many tasks."""
+        gathered = rows if self.order else rows.hint("rebalance", *self._partitions)
+        self._writer(gathered, self._partitions).save(root)
+        return self._partition_folders(root, self._partitions)
+
+    def _partition_folders(self, folder: str, columns: Sequence[str]) -> list[str]:
+        column, *deeper = columns
+        names = [name for name in paths.child_names(self.spark, folder) if name.startswith(f"{column}=")]
+        if not deeper:
+            return names
+        below = {name: self._partition_folders(f"{folder}/{name}", deeper) for name in names}
+        return [f"{name}/{rest}" for name in names for rest in below[name]]
 
     def _as_written(self, rows: DataFrame) -> DataFrame:
         # Spark stores empty text as a null partition, and partition columns are never null here.
@@ -134,6 +181,17 @@ class RunTable:
         return rows.withColumns(restored).select(*self.schema.names)
 
 
+def run_folder(run_id: str) -> str:
+    """The name of a run's folder."""
+    return f"{RUN}={paths.to_folder_name(run_id)}"
+
+
+def run_ids_of(folder_names: Sequence[str]) -> list[str]:
+    """The runs that some of these names are the `run_folder` of, in order."""
+    names = (name.partition("=") for name in folder_names)
+    return sorted({paths.from_folder_name(value) for column, _, value in names if column == RUN})
+
+
 def runs_in(rows: DataFrame) -> list[str]:
     """The ids of the runs that have rows. There is one per load, however large the loads are."""
     return [run_id for (run_id,) in rows.select(RUN).distinct().collect()]

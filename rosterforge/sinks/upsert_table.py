@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from rosterforge import paths
+from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.groups import first_per_group
-from rosterforge.schemas import extended
+from rosterforge.scale.joins import stack
+from rosterforge.schemas import RUN, extended
 from rosterforge.sinks.formats import no_rows, reader, writer
+from rosterforge.sinks.run_table import run_folder, run_ids_of, runs_in
 
 CHANGE_NO = "change_no"
 
@@ -40,27 +43,20 @@ class UpsertTable:
 
     A change is stored as a delta holding just its rows, which readers fold in with `merge`. Once there are
     `max_deltas` of them, the next change is merged with the whole table into a snapshot instead. `merge`
-    gets rows with their `change_no` and returns one per key; without it, the table only appends.
+    gets rows with their `change_no` and returns one per key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Merge | None = None
+    merge: Merge
     max_deltas: int = 16
 
     def read(self) -> DataFrame:
         """The table as of its last committed change."""
         live = _live(self._changes())
         stored = self._rows(live)
-        return (self.merge(stored) if self.merge and len(live) > 1 else stored).select(*self.schema.names)
-
-    def split_at(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """Of a table that only appends: the rows of one change, and those of all others."""
-        changes = self._changes()
-        named = self._rows([change for change in changes if change.name == name])
-        others = self._rows([change for change in changes if change.name != name])
-        return named.drop(CHANGE_NO), others.drop(CHANGE_NO)
+        return (self.merge(stored) if len(live) > 1 else stored).select(*self.schema.names)
 
     def applied(self) -> set[str]:
         """The names of all committed changes."""
@@ -73,7 +69,7 @@ class UpsertTable:
             return False
         number, live = (changes[-1].number + 1 if changes else 0), _live(changes)
         rows = rows.select(*self.schema.names, F.lit(number).alias(CHANGE_NO))
-        is_snapshot = self.merge is not None and sum(not c.is_snapshot for c in live) >= self.max_deltas
+        is_snapshot = sum(not change.is_snapshot for change in live) >= self.max_deltas
         if is_snapshot and live:
             rows = self.merge(self._rows(live).unionByName(rows)).withColumn(CHANGE_NO, F.lit(number))
         folder = f"{number:09d}-{'snapshot' if is_snapshot else 'delta'}-{paths.to_folder_name(name)}"
@@ -108,6 +104,30 @@ class UpsertTable:
         return reader(self.spark, schema).load(folders) if folders else no_rows(self.spark, schema)
 
 
+@dataclass(frozen=True)
+class UpsertTablePerRun:
+    """An `UpsertTable` for each run, so that a change reads and rewrites no other run."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    merge: Merge
+
+    def read(self) -> DataFrame:
+        """All runs."""
+        runs = map(self._table, run_ids_of(paths.child_names(self.spark, self.path)))
+        return stack([no_rows(self.spark, self.schema), *(table.read() for table in runs)])
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Apply a change to each run that it has rows of, unless that run has it already."""
+        rows = materialize(rows)
+        for run_id in runs_in(rows):
+            self._table(run_id).upsert(name, rows.where(F.col(RUN) == run_id))
+
+    def _table(self, run_id: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.path}/{run_folder(run_id)}", self.schema, self.merge)
+
+
 def _live(changes: list[_Change]) -> list[_Change]:
     """The last snapshot and the deltas after it."""
     return changes[max((at for at, change in enumerate(changes) if change.is_snapshot), default=0) :]

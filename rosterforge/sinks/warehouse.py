@@ -1,20 +1,33 @@
 """The layout of a warehouse folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterforge import schemas
+from rosterforge import paths, schemas
 from rosterforge.schemas import MEMBER, RUN, VENDOR
 from rosterforge.sinks.configs import ConfigStore
+from rosterforge.sinks.formats import reader, writer
 from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sinks.run_table import RunTable
+from rosterforge.sinks.swaps import SwappedFolders
 from rosterforge.sinks.upsert_table import CHANGE_NO, UpsertTable
 
 # Each format of the unified table has its own folder, so that no table ever mixes two.
 UNIFIED_FOLDERS = {"parquet": "unified", "csv": "unified_csv"}
 
 
+class Layers(NamedTuple):
+    """What loads have stored, all of which must agree before any of it is published."""
+
+    manifest: DataFrame
+    bronze: DataFrame
+    payloads: DataFrame
+    silver: DataFrame
+
+
 class Warehouse:
     """All stored tables under one folder. The unified table is kept as `parquet` or as `csv`."""
 
@@ -28,6 +41,7 @@ class Warehouse:
         self.silver = self._table("silver", schemas.SILVER, within_run=[VENDOR])
         self.unified = self._table(UNIFIED_FOLDERS[unified_format], schemas.UNIFIED, unified_format)
         self.rejection_report = self._table("rejection_report", schemas.REJECTION_REPORT, "csv")
+        self.validations = self._table("validations", schemas.VALIDATION, "json")
         self.quarantine = self._table("quarantine", schemas.QUARANTINE, "json", within_run=[VENDOR])
         self.rosters = self._table("rosters", schemas.ROSTER, "csv", order=["employer", "line_no"])
         # A run is a full roster and touches nearly every member, so each merge writes a snapshot.
@@ -40,6 +54,21 @@ class Warehouse:
         for layer in (self.bronze, self.payloads, self.silver):
             layer.create()
 
+    def layers(self, run_id: str | None = None) -> Layers:
+        """The layers of one run, or of all."""
+        manifest = self.manifests.read_all() if run_id is None else self.manifests.read(run_id)
+        return Layers(manifest, *(layer.read(run_id) for layer in (self.bronze, self.payloads, self.silver)))
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a Parquet table that belongs to no run, and return it as stored."""
+
+        def write(root: str) -> list[str]:
+            writer(rows).save(f"{root}/{name}")
+            return [name]
+
+        SwappedFolders(self.spark, self.path).replace(write)
+        return reader(self.spark, rows.schema).load(paths.literal(f"{self.path}/{name}"))
+
     def _table(self, name: str, schema: StructType, file_format: str = "parquet", **layout) -> RunTable:
         return RunTable(self.spark, f"{self.path}/{name}", schema, file_format=file_format, **layout)
 

@@ -4,23 +4,28 @@ The task that holds a file only fingerprints it and finds its record boundaries.
 dealt out over the cluster, so that parsing, mapping and hashing a large file is everybody's work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import nullcontext
+from functools import partial
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rosterforge.config import DELIMITED_FORMATS, FeedConfig
+from rosterforge import paths
+from rosterforge.config import FeedConfig
 from rosterforge.scale.groups import spread
 from rosterforge.schemas import BLOCK, FILE, FINGERPRINT, VENDOR
-from rosterforge.sources.dialects import join_fields, split_fields, split_records
-from rosterforge.sources.workbook import read_sheet
+from rosterforge.sources.dialects import field_names, join_fields, split_records
+from rosterforge.sources.workbook import Cells, read_sheet
 
 BLOCK_RECORDS = 500
 INVALID_UTF8 = "the text is not valid UTF-8"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_HELD_SHEET_ROWS = 100_000
 
 
 def add_fingerprint(files: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def read_blocks(files: DataFrame, config: FeedConfig, block_records: int = BLOCK
     if not config.vendors("xlsx"):
         return blocks
     workbooks = spread(files.where(is_workbook), FILE)
-    return _workbook_blocks(workbooks, config, block_records).unionByName(blocks)
+    return workbook_blocks(workbooks, config, block_records).unionByName(blocks)
 
 
 def spread_blocks(blocks: DataFrame) -> DataFrame:
@@ -45,9 +50,29 @@ def spread_blocks(blocks: DataFrame) -> DataFrame:
     return spread(blocks, FILE, "first_row")
 
 
+def workbook_blocks(files: DataFrame, config: FeedConfig, block_records: int = BLOCK_RECORDS) -> DataFrame:
+    """The blocks of fingerprinted workbooks, given by `content` or by `uri`.
+
+    Sheet rows become comma-separated records, so that Spark parses them like any other.
+    """
+    sheet_names = {feed.source_vendor: feed.sheet_name for feed in config.feeds}
+    schema = to_arrow_schema(BLOCK)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with paths.open_in_task(file["uri"]) if "uri" in file else nullcontext(file["content"]) as source:
+                outcome, records = _checked_sheet(partial(read_sheet, source, sheet_names[file[VENDOR]]))
+                blocks = batched(records, block_records)
+                for number, some in enumerate(chain([next(blocks, ())], blocks)):
+                    block = {"first_row": number * block_records + 1, "records": some}
+                    yield pa.RecordBatch.from_pylist([file | outcome | block], schema)
+
+    return files.mapInArrow(decode, BLOCK)
+
+
 def _text_blocks(files: DataFrame, config: FeedConfig, block_records: int) -> DataFrame:
-    has_header = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS))
-    has_mark = has_header & (F.substring("content", 1, 3) == F.lit(_BYTE_ORDER_MARK))
+    has_header = F.col(VENDOR).isin(config.vendors_with_header_line())
+    has_mark = F.substring("content", 1, 3) == F.lit(BYTE_ORDER_MARK)
     text = F.when(has_mark, F.substr("content", F.lit(4))).otherwise(F.col("content")).cast("string")
     split = files.withColumn("error", F.when(~F.is_valid_utf8(text), INVALID_UTF8))
     split = split.withColumn("all", F.when(F.isnull("error"), split_records(text, config)))
@@ -60,28 +85,24 @@ def _text_blocks(files: DataFrame, config: FeedConfig, block_records: int) -> Da
             row.cast("long").alias("first_row"), F.slice("all", row + skipped, block_records).alias("records")
         ),
     )
-    headed = split.withColumn("header", split_fields(F.get("all", 0), config))
+    headed = split.withColumn("header", field_names(F.get("all", 0), config))
     return headed.select(*FINGERPRINT.names, "error", "header", F.inline(blocks))
 
 
-def _workbook_blocks(files: DataFrame, config: FeedConfig, block_records: int) -> DataFrame:
-    """Sheet rows become comma-separated records, so that Spark parses them like any other."""
-    sheet_names = {feed.source_vendor: feed.sheet_name for feed in config.feeds}
-    schema = to_arrow_schema(BLOCK)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            try:
-                rows = read_sheet(file.pop("content"), sheet_names[file[VENDOR]])
-                file["header"] = next(rows, [])
-                records = [join_fields(cells) for cells in rows]
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damaged archives fail in too many ways to list, and none may stop the other files.
-                file["error"], records = f"the bytes are no complete workbook ({error!r})", []
-            for start in range(0, max(len(records), 1), block_records):
-                block = {**file, "first_row": start + 1, "records": records[start : start + block_records]}
-                yield pa.RecordBatch.from_pylist([block], schema)
-
-    return files.mapInArrow(decode, BLOCK)
+def _checked_sheet(read: Callable[[], Iterator[Cells]]) -> tuple[dict, Iterable[str]]:
+    """A sheet's `header` and records, or its `error` and none.
+
+    Damage anywhere fails the whole file, so the sheet is read to its end first. One that is too long to hold
+    meanwhile is then read again.
+    """
+    try:
+        rows = read()
+        header, held = next(rows, []), [*map(join_fields, islice(rows, _HELD_SHEET_ROWS))]
+        further_rows = sum(1 for _ in rows)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged archives fail in too many ways to list, and none may stop the other files.
+        return {"error": f"the bytes are no complete workbook ({error!r})"}, []
+    rest = islice(read(), len(held) + 1, None) if further_rows else ()
+    return {"header": header}, chain(held, map(join_fields, rest))

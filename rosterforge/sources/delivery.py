@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
-from rosterforge.schemas import FILE, FINGERPRINT, VENDOR
-from rosterforge.sources.blocks import add_fingerprint, read_blocks, spread_blocks
+from rosterforge.scale.groups import spread
+from rosterforge.schemas import BLOCK, FILE, FINGERPRINT, VENDOR
+from rosterforge.sources.blocks import BLOCK_RECORDS, add_fingerprint, read_blocks, spread_blocks
 from rosterforge.sources.large_files import read_large_files
 from rosterforge.sources.records import parse_blocks
 
+# A file that is small enough to be one value is parsed by up to so many tasks.
+_PARTS_PER_FILE = 16
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -29,19 +33,29 @@ class Delivery:
         files = add_fingerprint(self.landed).select(*FINGERPRINT.names)
         if self.by_uri is not None:
             files = files.unionByName(self.by_uri.drop("uri"))
-        return self._expected_among(files)
+        return files.join(self._wanted, [FILE, VENDOR])
 
     def blocks(self, config: FeedConfig) -> DataFrame:
-        """The blocks of the expected files that landed."""
-        blocks = read_blocks(self._expected_among(self.landed), config)
+        """The blocks of all files that landed, in the tasks that cut them: enough to count their records."""
+        blocks = read_blocks(self.landed, config)
+        return blocks if self.by_uri is None else blocks.unionByName(read_large_files(self.by_uri, config))
+
+    def expected_blocks(self, config: FeedConfig) -> DataFrame:
+        """The blocks of the expected files, dealt out evenly. The same shuffle serves the join."""
+        key = [FILE, VENDOR, "part"]
+        part = F.pmod(F.floor(F.col("first_row") / BLOCK_RECORDS), F.lit(_PARTS_PER_FILE)).cast("int")
+        dealt = spread(read_blocks(self.landed, config).withColumn("part", part), *key)
+        parts = self._wanted.withColumn("part", F.explode(F.lit(list(range(_PARTS_PER_FILE)))))
+        blocks = dealt.join(parts.hint("shuffle_hash"), key).select(*BLOCK.names)
         if self.by_uri is None:
             return blocks
-        return blocks.unionByName(read_large_files(self._expected_among(self.by_uri), config))
+        large = self.by_uri.join(self._wanted, [FILE, VENDOR])
+        return blocks.unionByName(spread_blocks(read_large_files(large, config)))
 
     def records(self, config: FeedConfig) -> DataFrame:
         """The source records of the expected files that can be read."""
-        configured = self.blocks(config).where(F.col(VENDOR).isin(config.vendors()))
-        return parse_blocks(spread_blocks(configured), config)
+        return parse_blocks(self.expected_blocks(config).where(F.col(VENDOR).isin(config.vendors())), config)
 
-    def _expected_among(self, files: DataFrame) -> DataFrame:
-        return files.join(self.expected.select(FILE, VENDOR), [FILE, VENDOR], "left_semi")
+    @property
+    def _wanted(self) -> DataFrame:
+        return self.expected.select(FILE, VENDOR).distinct()

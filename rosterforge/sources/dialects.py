@@ -1,6 +1,7 @@
 """How the text formats separate records and fields, stated as regular expressions for Spark.
 
-A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character.
+A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character. So is
+one that nothing closes before the end of the file.
 All loops are possessive (`++`, `*+`), so that matching needs no backtracking, however long a value is.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterforge.config import DELIMITED_FORMATS, FeedConfig
 from rosterforge.functions.expressions import vendor_case, vendor_value
 from rosterforge.functions.text import SPACE
+from rosterforge.schemas import VENDOR
 
 # An opening quote and all up to the closing one; a doubled quote stands for itself.
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
@@ -36,6 +38,16 @@ def split_fields(record: Column, config: FeedConfig) -> Column:
     return vendor_case(separators, lambda separator: _fields(record, separator), "array<string>")
 
 
+def field_names(first_record: Column, config: FeedConfig) -> Column:
+    """What a file's fields are called: as its header says or, in a feed without one, by their positions."""
+    fields = split_fields(first_record, config)
+    headerless = [feed.source_vendor for feed in config.feeds if not feed.has_header]
+    if not headerless:
+        return fields
+    positions = F.transform(fields, lambda _, at: (at + 1).cast("string"))
+    return F.when(F.col(VENDOR).isin(headerless), positions).otherwise(fields)
+
+
 def join_fields(cells: list[str]) -> str:
     """A worksheet's row as the comma-separated record that `split_fields` expects of it."""
     return ",".join(map(_quote, cells))

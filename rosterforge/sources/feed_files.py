@@ -64,6 +64,8 @@ def _feed(document: Document, shared_dob_format: str | None) -> FeedSpec:
     columns = {column: field for field, column in mapping.items()}
     if len(columns) < len(mapping):
         raise ConfigError(f"The feed of {vendor} maps two fields onto one column")
+    if (has_header := document.get("has_header", "true").lower()) not in ("true", "false"):
+        raise ConfigError(f"The feed of {vendor} must set has_header to true or false")
     parts = document.get("dob_fields")
     return FeedSpec(
         source_vendor=vendor,
@@ -77,4 +79,5 @@ def _feed(document: Document, shared_dob_format: str | None) -> FeedSpec:
         internal_fields=_names(document.get("internal_fields")),
         dob_fields=(parts["year"], parts["month"], parts["day"]) if parts else SPLIT_DOB_FIELDS,
         source_file=document.get("source_file"),
+        has_header=has_header == "true",
     )

@@ -1,31 +1,45 @@
-"""A delivery that lies in an input folder. Like all of Spark, this skips names that start with `_` or `.`."""
+"""A delivery that lies in an input folder.
+
+Spark's own scan hides files without bytes and names that start with `_` or `.`, unpacks some by their name,
+and lists them all on one machine. So tasks list and read the folder through Arrow, and every file counts
+alike, whatever its name or size.
+"""
 
 import hashlib
 import posixpath
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType
 
 from rosterforge import paths
 from rosterforge.config import FeedConfig, FeedSpec
+from rosterforge.errors import ConfigError
 from rosterforge.functions.expressions import constant
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.groups import spread
-from rosterforge.schemas import FILE, FINGERPRINT, LANDED_FILES, TEXT, VENDOR, extended
-from rosterforge.sinks.formats import ANY_FILE_AGE, no_rows
+from rosterforge.schemas import FILE, FILE_BY_URI, INSTANT, LANDED_FILES, LONG, TEXT, VENDOR, table
 from rosterforge.sources.delivery import Delivery
 
-# A text file above this size is read in splits instead of by one task.
-WHOLE_FILE_BYTES = 128 * 2**20
+# A file above this size is not held as one value. That changes how it is read, never what is read.
+WHOLE_FILE_BYTES = 32 * 2**20
 UNKNOWN_VENDOR = "unknown"
 
-_LARGEST_BINARY_VALUE = 2**31 - 1
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FILE_BY_URI = extended(FINGERPRINT, uri=TEXT)
+_LISTING = table(source_file=TEXT, uri=TEXT, modified_at=INSTANT, size_bytes=LONG, is_folder=BooleanType())
+_ENTRIES_PER_BATCH = 10_000
+
+
+def require_folder(spark: SparkSession, input_dir: str) -> None:
+    """Refuse a mistyped folder, which would otherwise pass for a delivery without files."""
+    if not paths.exists(spark, input_dir):
+        raise ConfigError(f"The input folder {input_dir} does not exist")
 
 
 def read_delivery(
@@ -34,79 +48,55 @@ def read_delivery(
     config: FeedConfig,
     expected: DataFrame | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    uris: Sequence[str] | None = None,
 ) -> Delivery:
     """The files in and below a folder, each named by its path from there.
 
     `expected` lists the files to load and their vendors. Without it, a file belongs to the feed whose
     `source_file` it matches, or whose vendor its name starts with, and a feed with no file misses one.
-    With `uris` from `stream_arrivals`, only these files are looked at and the folder is not listed again.
     """
-    label = posixpath.basename(input_dir.rstrip("/"))
-    if not paths.exists(spark, input_dir):
-        landed = no_rows(spark, LANDED_FILES)
-        return Delivery(landed, _expect_every_feed(landed, config) if expected is None else expected, label)
-
-    def identify(files: DataFrame) -> DataFrame:
-        named = files.withColumn(FILE, _name_below(spark, input_dir))
-        if expected is None:
-            return named.withColumn(VENDOR, _vendor_by_name(config))
-        return named.join(expected.select(FILE, VENDOR), FILE)
-
-    sources = [paths.literal(input_dir)] if uris is None else [paths.of_uri(uri) for uri in uris]
-    scan = spark.read.load(sources, "binaryFile", recursiveFileLookup=True)
-    whole = _whole_files(scan, identify, config, whole_file_bytes)
-    # Spark's scan skips files without bytes, so the rest is taken from the listing that it has made.
-    listed = identify(_listed_files(scan))
-    rest = spread(listed.join(whole.select("uri"), "uri", "left_anti"), "uri")
-    by_uri = materialize(rest.mapInArrow(_fingerprint_by_uri, _FILE_BY_URI))
-    return Delivery(
-        landed=whole.select(*LANDED_FILES.names),
-        expected=_expect_every_feed(listed, config) if expected is None else expected,
-        input_dir=label,
-        by_uri=None if by_uri.isEmpty() else by_uri,
-    )
-
-
-def stream_arrivals(spark: SparkSession, input_dir: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The `uri` of each file that arrives in or below a folder, in batches of a bounded number.
-
-    A file must appear complete, for instance by being renamed into place. Spark skips those without bytes.
-    """
-    options = {**ANY_FILE_AGE, "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    scan = spark.readStream.load(paths.literal(input_dir), "binaryFile", _BINARY_FILE, **options)
-    return _scanned_files(scan).select("uri")
-
-
-def _whole_files(
-    scan: DataFrame, identify: Callable[[DataFrame], DataFrame], config: FeedConfig, whole_file_bytes: int
-) -> DataFrame:
-    """The files that one task reads: the small ones, and workbooks, which cannot be split."""
-    files = identify(_scanned_files(scan))
-    whole = files.where(F.col("length") <= whole_file_bytes)
-    is_large = F.col("length").between(whole_file_bytes + 1, _LARGEST_BINARY_VALUE)
-    large_workbooks = files.where(is_large & F.col(VENDOR).isin(config.vendors("xlsx")))
-    # These few are scanned by name, so that Spark does not read every large file in order to find them.
-    if names := [paths.of_uri(uri) for (uri,) in large_workbooks.select("uri").collect()]:
-        whole = whole.unionByName(identify(_scanned_files(scan.sparkSession.read.load(names, "binaryFile"))))
-    return whole
-
-
-def _scanned_files(scan: DataFrame) -> DataFrame:
-    return scan.withColumns({"uri": F.col("_metadata.file_path"), "modified_at": F.col("modificationTime")})
-
-
-def _listed_files(scan: DataFrame) -> DataFrame:
-    listing = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    # Without a host, the listing writes `file:///a` where a scan writes `file:/a`.
-    return listing.withColumn("uri", F.regexp_replace("uri", "^([^/]+:)///", "$1/"))
-
-
-def _name_below(spark: SparkSession, input_dir: str) -> Column:
-    root = paths.absolute(spark, input_dir).rstrip("/")
-    # `url_decode` would take a plus for a space.
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, rf"^[^/]+:(?://[^/]*)?{re.escape(root)}/", "")
+    files = list_files(spark, input_dir, config)
+    if expected is not None:
+        files = files.drop(VENDOR).join(expected.select(FILE, VENDOR).distinct(), FILE)
+    files = materialize(files)
+    expected = _expect_every_feed(files, config) if expected is None else expected
+    return delivery_of(files, expected, input_dir, whole_file_bytes)
+
+
+def list_files(spark: SparkSession, input_dir: str, config: FeedConfig) -> DataFrame:
+    """Each file's name, vendor, `uri`, time and size. The folders directly below are listed in parallel."""
+    root, schema = paths.to_uri(spark, input_dir).rstrip("/"), to_arrow_schema(_LISTING)
+
+    def entries(folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+        system, base = paths.in_arrow(root)
+        selector = FileSelector(posixpath.join(base, folder), allow_not_found=True, recursive=recursive)
+        found = (info for info in system.get_file_info(selector) if info.type != FileType.NotFound)
+        for some in batched(found, _ENTRIES_PER_BATCH):
+            names = [posixpath.relpath(info.path, base) for info in some]
+            facts = ((info.mtime, info.size, info.type == FileType.Directory) for info in some)
+            columns = [names, [f"{root}/{quote(name)}" for name in names], *zip(*facts, strict=True)]
+            yield pa.record_batch(columns, schema=schema)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for folder in batch[FILE].filter(batch["is_folder"]).to_pylist():
+                yield from entries(folder, recursive=True)
+
+    top = spark.range(1, numPartitions=1).mapInArrow(lambda _: entries("", recursive=False), _LISTING)
+    files = spread(top, FILE).mapInArrow(descend, _LISTING).where(F.isnotnull("size_bytes"))
+    return files.drop("is_folder").withColumn(VENDOR, _vendor_by_name(config))
+
+
+def delivery_of(
+    files: DataFrame, expected: DataFrame, input_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Delivery:
+    """The delivery that consists of some rows of `list_files`."""
+    is_whole = F.col("size_bytes") <= whole_file_bytes
+    landed = spread(files.where(is_whole), FILE).mapInArrow(_read_whole, LANDED_FILES)
+    large, by_uri = files.where(~is_whole), None
+    if not large.isEmpty():
+        by_uri = materialize(spread(large, FILE).mapInArrow(_fingerprint, FILE_BY_URI))
+    return Delivery(landed, expected, posixpath.basename(input_dir.rstrip("/")), by_uri)
 
 
 def _file_pattern(feed: FeedSpec) -> str:
@@ -131,13 +121,16 @@ def _expect_every_feed(files: DataFrame, config: FeedConfig) -> DataFrame:
     return materialize(files.select(VENDOR, FILE).unionByName(silent))
 
 
-def _fingerprint_by_uri(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with paths.open_in_task(file["uri"]) as content:
+            landed = file | {"content": content.read()}
+        yield pa.RecordBatch.from_pylist([landed], to_arrow_schema(LANDED_FILES))
+
+
+def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file through SHA-256, which is sequential by design, in constant memory."""
     for file in (file for batch in batches for file in batch.to_pylist()):
-        system, path = paths.in_arrow(file["uri"])
-        info, digest = system.get_file_info(path), hashlib.sha256()
-        with system.open_input_stream(path, compression=None) as content:
-            while piece := content.read(2**22):
-                digest.update(piece)
-        file |= {"modified_at": info.mtime, "size_bytes": info.size, "sha256": digest.hexdigest()}
-        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(_FILE_BY_URI))
+        with paths.open_in_task(file["uri"]) as content:
+            file["sha256"] = hashlib.file_digest(content, "sha256").hexdigest()
+        yield pa.RecordBatch.from_pylist([file], to_arrow_schema(FILE_BY_URI))

@@ -6,8 +6,14 @@ what it holds for either state that it might start in, and a running total over
 
 The state is 0 outside quotes and 1 inside. Columns that depend on it come in pairs: `exit_0` and `exit_1`
 are the state after a line or split, and `starts_0` and `starts_1` the number of records that start in it.
+After a file's last quote that is not doubled, nothing can close a field, so each line is a record in either
+state; `final_starts_0` and `final_starts_1` count that way.
 """
 
+from collections.abc import Iterator
+from io import BufferedReader
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,85 +22,129 @@ from rosterforge.config import DELIMITED_FORMATS, FeedConfig
 from rosterforge.functions.text import is_blank
 from rosterforge.operators.bronze import conform_schema
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.joins import lookup_join
+from rosterforge.scale.groups import spread
+from rosterforge.scale.joins import lookup_join, stack
 from rosterforge.schemas import BLOCK, FILE, VENDOR
-from rosterforge.sources.blocks import BLOCK_RECORDS, INVALID_UTF8
-from rosterforge.sources.dialects import ends_inside_quotes, split_fields, split_records
-
-UNCLOSED_QUOTE = "a quoted field is never closed"
+from rosterforge.sources.blocks import BLOCK_RECORDS, BYTE_ORDER_MARK, INVALID_UTF8, workbook_blocks
+from rosterforge.sources.dialects import ends_inside_quotes, field_names, split_records
 
 _STATES = (0, 1)
+_BATCH_BYTES = 4 * 2**20
 
 
 def read_large_files(files: DataFrame, config: FeedConfig, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """The blocks of files that are given by their fingerprint and `uri`."""
-    is_text = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS, "jsonl"))
-    no_workbook = F.when(F.col(VENDOR).isin(config.vendors("xlsx")), "no workbook has this size")
-    texts = files.where(is_text & (F.col("size_bytes") > 0)).select("uri", VENDOR, FILE)
-    # One name per large file, which Spark needs in order to plan the scan.
-    text_paths = [paths.of_uri(uri) for (uri,) in texts.select("uri").collect()]
-    if not text_paths:
-        return conform_schema(files.withColumn("error", no_workbook), BLOCK)
-
-    lines = files.sparkSession.read.text(text_paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        # Only orders the lines of one split, which a task that is run again reads in the same order.
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    numbered = _number_records(lookup_join(lines, texts, ["uri"], "inner").drop("uri"), config)
-    blocks = materialize(_gather_blocks(numbered, config, block_records))
-
-    is_head = F.col("first_row") < 1
-    header = split_fields(F.get("records", 0), config).alias("header")
-    described = files.join(blocks.where(is_head).select(FILE, "error", header), FILE, "left")
-    described = described.withColumn("error", F.coalesce("error", no_workbook))
-    bodies = blocks.where(~is_head).select(FILE, "first_row", "records")
-    filled = lookup_join(bodies, described, [FILE], "inner")
-    return conform_schema(filled, BLOCK).unionByName(conform_schema(described, BLOCK))
+    is_workbook = F.col(VENDOR).isin(config.vendors("xlsx"))
+    lines = _read_lines(files.where(~is_workbook & (F.col("size_bytes") > 0)))
+    blocks = materialize(_gather_blocks(_number_records(lines, config), config, block_records))
+
+    is_head = F.col("first_row") <= _first_record_no(config)
+    header = field_names(F.get("records", 0), config).alias("header")
+    heads = blocks.where(is_head).select(FILE, "error", header)
+    described = files.where(~is_workbook).join(heads, FILE, "left")
+    bodies = blocks.where(F.col("first_row") >= 1).select(FILE, "first_row", "records")
+    workbooks = workbook_blocks(spread(files.where(is_workbook), FILE), config, block_records)
+    parts = (lookup_join(bodies, described, [FILE], "inner"), described, workbooks)
+    return stack(conform_schema(part, BLOCK) for part in parts)
+
+
+def _read_lines(files: DataFrame) -> DataFrame:
+    """The lines of each `split`, numbered in it. A line belongs to the split in which it starts."""
+    split_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            done = 0
+            for lines in _lines_between(row["uri"], row["split"], row["split"] + split_bytes):
+                place = {name: pa.repeat(row[name], len(lines)) for name in (VENDOR, FILE, "split")}
+                yield pa.record_batch(place | {"line_no": range(done, done + len(lines)), "line": lines})
+                done += len(lines)
+
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    splits = spread(files.select(VENDOR, FILE, "uri", F.explode(starts).alias("split")), FILE, "split")
+    lines = splits.mapInArrow(read, f"{VENDOR} string, {FILE} string, split long, line_no long, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _lines_between(uri: str, start: int, end: int) -> Iterator[list[bytes]]:
+    with BufferedReader(paths.open_in_task(uri), 2**16) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        while (position := file.tell()) < end and (text := file.read(min(end - position, _BATCH_BYTES))):
+            text += b"" if text.endswith(b"\n") else file.readline()
+            # A full line end keeps a CR at the very end of the file from passing for one.
+            text += b"" if text.endswith(b"\n") else b"\r\n"
+            yield text.removeprefix(b"" if position else BYTE_ORDER_MARK).removesuffix(b"\n").split(b"\n")
+
+
+def _first_record_no(config: FeedConfig) -> Column:
+    """A header is record 0, so that the data starts at 1 either way."""
+    return F.when(F.col(VENDOR).isin(config.vendors_with_header_line()), 0).otherwise(1)
 
 
 def _number_records(lines: DataFrame, config: FeedConfig) -> DataFrame:
-    """Give each line its file's `error`, and the `record_no` that it belongs to; the header's is 0."""
+    """Give each line its file's `error`, and the `record_no` that it belongs to."""
     line = F.col("line")
     opens = ends_inside_quotes(line, config)
     stays_open = ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line), config)
-    lines = lines.withColumns({"exit_0": opens.cast("int"), "exit_1": stays_open.cast("int")})
-
-    has_header = F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS))
-    is_filled = F.when(has_header, ~line.isin("", "\r")).otherwise(~is_blank("line"))
     in_split = Window.partitionBy(FILE, "split").orderBy("line_no")
-    summaries = [F.bool_and(F.is_valid_utf8(line)).alias("is_valid")]
+    has_lone_quote = F.replace(line, F.lit('""')).contains('"')
+    last_lone_quote = F.max(F.when(has_lone_quote, F.col("line_no")).otherwise(-1)).over(_whole(in_split))
+    is_filled = F.when(F.col(VENDOR).isin(config.vendors(*DELIMITED_FORMATS)), ~line.isin("", "\r"))
+    lines = lines.withColumns(
+        {
+            "exit_0": opens.cast("int"),
+            "exit_1": stays_open.cast("int"),
+            "may_close": F.col("line_no") <= last_lone_quote,
+            "is_filled": is_filled.otherwise(~is_blank("line")),
+        }
+    )
+
+    is_valid = F.bool_and(F.is_valid_utf8(line))
+    summaries = [is_valid.alias("is_valid"), F.bool_or("may_close").alias("may_close")]
     for entry in _STATES:
         state = F.col(f"state_{entry}")
         lines = lines.withColumn(f"state_{entry}", _state_before(in_split, entry))
-        lines = lines.withColumn(f"starts_{entry}", (is_filled & (state == 0)).cast("long"))
-        summaries.append(F.max_by(_in_state("exit", state), "line_no").alias(f"exit_{entry}"))
-        summaries.append(F.sum(f"starts_{entry}").alias(f"starts_{entry}"))
+        summaries += [
+            F.max_by(_in_state("exit", state), "line_no").alias(f"exit_{entry}"),
+            F.count_if(_starts_record(state, F.lit(True))).alias(f"starts_{entry}"),
+            F.count_if(_starts_record(state, F.col("may_close"))).alias(f"final_starts_{entry}"),
+        ]
     splits = _place_splits(lines.groupBy(FILE, "split").agg(*summaries))
 
-    started = F.sum(_in_state("starts", F.col("entry"))).over(in_split)
-    record_no = (F.col("records_before") + started - has_header.cast("int")).alias("record_no")
+    starts = _starts_record(_in_state("state", F.col("entry")), F.col("may_close") | F.col("closes_later"))
+    started = F.col("records_before") + F.count_if(starts).over(in_split)
+    record_no = (started - 1 + _first_record_no(config)).alias("record_no")
     placed = lines.join(splits, [FILE, "split"])
     return placed.select(VENDOR, FILE, "split", "line_no", "line", "error", record_no)
 
 
+def _starts_record(state: Column, may_close: Column) -> Column:
+    return F.col("is_filled") & ((state == 0) | ~may_close)
+
+
 def _place_splits(splits: DataFrame) -> DataFrame:
     """The state that each split truly starts in, `entry`, and the records before it."""
     in_file = Window.partitionBy(FILE).orderBy("split")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts, ends_inside = _in_state("starts", F.col("entry")), _in_state("exit", F.col("entry")) == 1
-    error = F.when(~F.bool_and("is_valid").over(whole_file), INVALID_UTF8)
-    return splits.withColumn("entry", _state_before(in_file, 0)).select(
+    last_closing = F.max(F.when(F.col("may_close"), F.col("split")).otherwise(-1)).over(_whole(in_file))
+    entry, closes_later = F.col("entry"), F.col("closes_later")
+    starts = F.when(closes_later, _in_state("starts", entry)).otherwise(_in_state("final_starts", entry))
+    place = {"entry": _state_before(in_file, 0), "closes_later": F.col("split") < last_closing}
+    return splits.withColumns(place).select(
         FILE,
         "split",
-        "entry",
+        entry,
+        closes_later,
         (F.sum(starts).over(in_file) - starts).alias("records_before"),
-        error.when(F.last(ends_inside).over(whole_file), UNCLOSED_QUOTE).alias("error"),
+        F.when(~F.bool_and("is_valid").over(_whole(in_file)), INVALID_UTF8).alias("error"),
     )
 
 
+def _whole(pieces: WindowSpec) -> WindowSpec:
+    return pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _state_before(pieces: WindowSpec, entry: int) -> Column:
     """The state in which a line or split starts, if the first of them starts in `entry`.
 
@@ -113,7 +163,7 @@ def _in_state(pair: str, state: Column) -> Column:
 
 def _gather_blocks(numbered: DataFrame, config: FeedConfig, block_records: int) -> DataFrame:
     """Join lines into blocks. The header, or the error of a file that has one, gets a block before row 1."""
-    record_no = F.when(F.isnull("error"), F.greatest("record_no", F.lit(0))).otherwise(0)
+    record_no = F.when(F.isnull("error"), F.greatest("record_no", _first_record_no(config))).otherwise(0)
     first_row = (record_no - F.pmod(record_no - 1, F.lit(block_records))).alias("first_row")
     placed_line = F.when(F.isnull("error"), F.struct("split", "line_no", "line"))
     text = F.concat(F.array_join(F.sort_array(F.collect_list(placed_line))["line"], "\n"), F.lit("\n"))

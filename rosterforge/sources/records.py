@@ -26,17 +26,21 @@ def read_records(files: DataFrame, config: FeedConfig) -> DataFrame:
     return parse_blocks(spread_blocks(read_blocks(configured, config)), config)
 
 
-def number_source_rows(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its `text` and its `source_row`: 1 to N within each file, in file order."""
-    records = blocks.select("*", F.posexplode("records").alias("offset", "text"))
+def number_source_rows(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per record, with its `text` and its `source_row`: 1 to N within each file, in file order.
+
+    With `keep_empty`, a block without records gives a row in which both are null, so that no file vanishes.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    records = blocks.select("*", explode("records").alias("offset", "text"))
     numbered = records.withColumn(ROW, F.col("first_row") + F.col("offset"))
     return numbered.drop("records", "first_row", "offset")
 
 
-def parse_blocks(blocks: DataFrame, config: FeedConfig) -> DataFrame:
+def parse_blocks(blocks: DataFrame, config: FeedConfig, keep_empty: bool = False) -> DataFrame:
     """The source records of blocks. Values stay text, untrimmed; an empty field of a table is null."""
     per_block = {"source_extract_date": date_in_path(FILE), "layout": _layout(F.col("header"))}
-    records = number_source_rows(blocks.withColumns(per_block))
+    records = number_source_rows(blocks.withColumns(per_block), keep_empty)
     is_json = F.col(VENDOR).isin(config.vendors("jsonl"))
     records = records.withColumn("document", F.when(is_json, parse_object("text")))
 
@@ -45,9 +49,7 @@ def parse_blocks(blocks: DataFrame, config: FeedConfig) -> DataFrame:
 
     table_fields = F.map_from_arrays("layout.name", once(split_fields(F.col("text"), config), by_layout))
     fields = F.when(is_json, flat_fields("document")).otherwise(table_fields)
-    return records.select(
-        VENDOR, FILE, ROW, "modified_at", "source_extract_date", "text", "document", fields.alias("fields")
-    )
+    return records.withColumn("fields", fields).drop("header", "layout")
 
 
 def _layout(header: Column) -> Column:

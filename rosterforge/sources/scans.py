@@ -33,6 +33,7 @@ def _declared_columns(records: DataFrame, feed: FeedSpec, fields: Fields) -> Dat
     columns = fields if isinstance(fields, Mapping) else {field: field for field in fields}
     if feed.is_json:
         malformed = F.isnull("document").alias("malformed")
-        values = (json_field(field).alias(name) for name, field in columns.items())
+        assembled = {"dob_raw": F.col("assembled_dob")}
+        values = (assembled.get(field, json_field(field)).alias(name) for name, field in columns.items())
         return assemble_split_date(records, FeedConfig((feed,))).select(FILE, ROW, malformed, *values)
     return records.select(FILE, ROW, *(F.col("fields")[field].alias(name) for name, field in columns.items()))

@@ -81,7 +81,7 @@ class WarehouseTables(InputTables):
         if name in self._layers:
             return self._layers[name].read().select(*TABLE_SCHEMAS[name].names)
         if name == "manifest_entries":
-            return self._warehouse.manifests.read_all()
+            return self.warehouse.manifests.read_all()
         if name == "column_mappings":
             mappings = [
                 (feed.source_vendor, field, column)
@@ -98,15 +98,16 @@ class WarehouseTables(InputTables):
     @cached_property
     def config(self) -> FeedConfig:
         """The configuration that the latest run was loaded with."""
-        return self._warehouse.configs.latest()
+        return self.warehouse.configs.latest()
 
     @property
-    def _warehouse(self) -> Warehouse:
+    def warehouse(self) -> Warehouse:
+        """The warehouse itself."""
         return Warehouse(self.spark, self.folder)
 
     @property
     def _layers(self) -> dict[str, RunTable]:
-        return {"raw_staging": self._warehouse.bronze, "raw_staging_payload": self._warehouse.payloads}
+        return {"raw_staging": self.warehouse.bronze, "raw_staging_payload": self.warehouse.payloads}
 
 
 def open_tables(spark: SparkSession, folder: str | Path) -> InputTables:

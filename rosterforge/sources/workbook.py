@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
@@ -23,12 +24,12 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 Cells = list[str]
 
 
-def read_sheet(content: bytes, sheet_name: str | None) -> Iterator[Cells]:
+def read_sheet(content: bytes | BinaryIO, sheet_name: str | None) -> Iterator[Cells]:
     """Row 1, then the later non-blank rows, of the named sheet or of the active one if there is none.
 
     Absent and error cells are empty. Raises if the bytes are no complete workbook.
     """
-    with ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as archive:
         book = _Workbook(archive)
         for at, row in enumerate(_stream(archive, book.sheet_path(sheet_name), "row")):
             is_header = at == 0 and row.get("r", "1") == "1"

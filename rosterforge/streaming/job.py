@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterforge.scale.checkpoints import new_folder
 from rosterforge.sinks.upsert_table import Merge, UpsertTable
 
 
@@ -33,6 +34,29 @@ class StreamJob:
         return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
+@dataclass(frozen=True)
+class PollingJob:
+    """Like a `StreamJob`, for input that no Spark source can follow.
+
+    Each `step` compares the input with the stored tables and does what is missing, so it needs no checkpoint.
+    """
+
+    spark: SparkSession
+    step: Callable[[], object]
+    read: Callable[[], DataFrame]
+
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
+        """Keep running, and take a step at this interval."""
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        ticks = clock.writeStream.foreachBatch(lambda *_: self.step()).trigger(processingTime=interval)
+        return ticks.start(checkpointLocation=new_folder(self.spark, "clock"))
+
+    def catch_up(self) -> DataFrame:
+        """Take one step, and return the table."""
+        self.step()
+        return self.read()
+
+
 def batch_name(batch_id: int) -> str:
     """The name under which a table knows a batch, so that a replayed one changes nothing."""
     return f"batch_{batch_id}"

@@ -1,28 +1,25 @@
-"""Bronze, silver and the unified table, from streams."""
+"""Silver and the unified table, from a stream of raw rows that only ever grows.
 
-from collections.abc import Callable
+Both keep their tables by run, and a batch opens the files of no run but its own. For a warehouse, whose runs
+can be redone, see `follow`.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterforge import schemas
-from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig, Run
-from rosterforge.operators.bronze import stage_records
-from rosterforge.operators.copies import without_copies
+from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
 from rosterforge.operators.eligibility import accepted_records
 from rosterforge.operators.identity import member_rows, name_in_run
-from rosterforge.operators.manifest import build_manifest
-from rosterforge.operators.silver import SILVER_INPUTS, to_silver
+from rosterforge.operators.silver import SILVER_INPUTS, build_silver
 from rosterforge.operators.unified import unify_members
+from rosterforge.plans.load import append_new_records
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.joins import lookup_join, skewed_join
-from rosterforge.schemas import CONTENT_COLUMNS, FILE, FILE_KEY, LINEAGE_KEY, MEMBER, RECORD_KEY, RUN, VENDOR
-from rosterforge.sinks.run_table import runs_in
-from rosterforge.sinks.upsert_table import UpsertTable, newest_by
-from rosterforge.sources.blocks import read_blocks, spread_blocks
-from rosterforge.sources.landing import WHOLE_FILE_BYTES, read_delivery, stream_arrivals
-from rosterforge.sources.records import parse_blocks
+from rosterforge.scale.joins import skewed_join
+from rosterforge.schemas import CONTENT_COLUMNS, FILE_KEY, LINEAGE_KEY, MEMBER, RUN
+from rosterforge.sinks.run_table import RunTable, runs_in
+from rosterforge.sinks.upsert_table import UpsertTablePerRun, newest_by
 from rosterforge.streaming.job import StreamJob, batch_name
 
 # What `maintain_unified` keeps of every row, in order to judge it again when another of that name arrives.
@@ -31,50 +28,17 @@ _SEEN = schemas.extended(
 )
 
 
-class IngestedTables:
-    """The three tables that `ingest_files` appends to."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.bronze = UpsertTable(spark, f"{folder}/bronze", schemas.BRONZE)
-        self.payloads = UpsertTable(spark, f"{folder}/payloads", schemas.PAYLOAD)
-        self.manifest = UpsertTable(spark, f"{folder}/manifest", schemas.MANIFEST)
-
-
-def ingest_files(files: DataFrame, config: FeedConfig, run: Run, folder: str) -> StreamJob:
-    """Load each row of a stream of landed files once. A file that fails gets only its manifest entry."""
-    return _ingest(files, lambda batch: read_blocks(batch, config), config, run, folder)
-
-
-def ingest_folder(
-    spark: SparkSession,
-    input_dir: str,
-    config: FeedConfig,
-    run: Run,
-    folder: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> StreamJob:
-    """`ingest_files` for the files that land in a folder, whatever their size."""
-
-    def blocks_of(batch: DataFrame) -> DataFrame:
-        uris = [uri for (uri,) in batch.collect()]
-        return read_delivery(spark, input_dir, config, None, whole_file_bytes, uris).blocks(config)
-
-    return _ingest(stream_arrivals(spark, input_dir), blocks_of, config, run, folder)
-
-
 def maintain_silver(raw_rows: DataFrame, config: FeedConfig, folder: str) -> StreamJob:
     """Append each record's silver row once, however often and however far apart its copies arrive.
 
     The table itself knows which records have come. A batch is checked against just the stored rows of its
     own files, so there is no state to grow, and its copies collapse before any shuffle.
     """
-    silver = UpsertTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
+    silver = RunTable(raw_rows.sparkSession, f"{folder}/table", schemas.SILVER)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, _: int) -> None:
         files = materialize(batch.select(*FILE_KEY).distinct())
-        stored = lookup_join(_of_same_runs(silver.read(), files), files, FILE_KEY, "left_semi")
-        fresh = without_copies(batch).join(stored, list(RECORD_KEY), "left_anti")
-        silver.upsert(batch_name(batch_id), to_silver(fresh, config))
+        append_new_records(silver, build_silver(batch, config), files)
 
     return StreamJob(raw_rows.select(*SILVER_INPUTS).writeStream.foreachBatch(append), folder, silver.read)
 
@@ -88,49 +52,22 @@ def maintain_unified(
     name in the same run. So a batch judges anew just the names that it touches, from their stored rows.
     """
     spark = raw_rows.sparkSession
-    seen = UpsertTable(spark, f"{folder}/seen", _SEEN)
-    unified = UpsertTable(spark, f"{folder}/table", schemas.UNIFIED, newest_by(MEMBER, RUN))
+    seen = RunTable(spark, f"{folder}/seen", _SEEN)
+    unified = UpsertTablePerRun(spark, f"{folder}/table", schemas.UNIFIED, newest_by(MEMBER))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        seen.upsert(name, batch.withColumn("name_key", name_in_run()))
-        arrived, earlier = seen.split_at(name)
-        names = arrived.select("name_key").distinct()
-        touched = materialize(skewed_join(_of_same_runs(earlier, arrived), names, ["name_key"], "left_semi"))
-        members = unify_members(accepted_records(touched.unionByName(arrived), config, policy))
-        # Whoever is no longer eligible is left with nothing but the key, a row that hides the earlier one.
+        arrived = batch.withColumn("name_key", name_in_run())
+        # A replayed batch only adds stored copies, which change no verdict.
+        seen.append(arrived)
+        names = materialize(arrived.select(RUN, "name_key").distinct())
+        touched = materialize(skewed_join(seen.read_runs(runs_in(names)), names, ["name_key"], "left_semi"))
+        members = unify_members(accepted_records(touched, config, policy))
+        # Whoever is not eligible is left with nothing but the key, a row that hides any earlier one.
         known = member_rows(touched, config).select(MEMBER, RUN).distinct()
-        unified.upsert(name, members.join(known, [MEMBER, RUN], "full"))
+        unified.upsert(batch_name(batch_id), members.join(known, [MEMBER, RUN], "full"))
 
     def read() -> DataFrame:
         return unified.read().where(F.isnotnull("source_lineage"))
 
     records = raw_rows.select(*LINEAGE_KEY, *CONTENT_COLUMNS)
     return StreamJob(records.writeStream.foreachBatch(revise), folder, read)
-
-
-def _ingest(
-    arrivals: DataFrame,
-    blocks_of: Callable[[DataFrame], DataFrame],
-    config: FeedConfig,
-    run: Run,
-    folder: str,
-) -> StreamJob:
-    tables = IngestedTables(arrivals.sparkSession, folder)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        blocks = materialize(spread_blocks(blocks_of(batch)))
-        staged = stage_records(parse_blocks(blocks, config), config, run)
-        # A file's own time, unlike that of its batch, is the same however often the batch is replayed.
-        rows = staged.withColumn("ingested_at", F.col("modified_at"))
-        entries = build_manifest(blocks.select(FILE, VENDOR).distinct(), blocks, config, run)
-        tables.payloads.upsert(batch_name(batch_id), rows)
-        tables.bronze.upsert(batch_name(batch_id), rows)
-        tables.manifest.upsert(batch_name(batch_id), entries)
-
-    return StreamJob(arrivals.writeStream.foreachBatch(load), folder, tables.bronze.read)
-
-
-def _of_same_runs(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Naming the runs, unlike joining on them, lets the scan skip the files of all others."""
-    return stored.where(F.col(RUN).isin(runs_in(arrived)))

@@ -11,19 +11,9 @@ from rosterforge.operators.rules import is_active
 from rosterforge.operators.silver import normalize
 from rosterforge.scale.groups import first_per_group
 from rosterforge.scale.joins import stack
-from rosterforge.schemas import (
-    FILE,
-    LINEAGE_KEY,
-    MEMBER,
-    PLAN_COLUMNS,
-    POSITION,
-    RECORD_KEY,
-    ROW,
-    RUN,
-    VENDOR,
-)
-from rosterforge.sinks.upsert_table import newest_by
-from rosterforge.streaming.job import StreamJob, upsert_stream
+from rosterforge.schemas import FILE, LINEAGE_KEY, MEMBER, PLAN_COLUMNS, POSITION, ROW, RUN, VENDOR
+from rosterforge.sinks.upsert_table import UpsertTablePerRun, newest_by
+from rosterforge.streaming.job import StreamJob, batch_name, upsert_stream
 
 HOUR_SECONDS = 3600
 
@@ -61,11 +51,10 @@ def pair_with_payloads(
 
     A stream-stream join would report a lone row only after a watermark, and lose a counterpart that comes
     later still. Here a lone row is reported at once, and its pairing is revised when the other side arrives.
+    The sides meet in their run's part of the table, so there is no state.
     """
     raw = raw_rows.select(*LINEAGE_KEY, F.col("ingested_at").alias("raw_at"))
     kept = payloads.select(*LINEAGE_KEY, F.col("ingested_at").alias("payload_at"))
-    arrivals = stack([raw, kept]).groupBy(*LINEAGE_KEY)
-    times = arrivals.agg(F.max("raw_at").alias("raw_at"), F.max("payload_at").alias("payload_at"))
     gap = F.abs(F.unix_micros("raw_at") - F.unix_micros("payload_at"))
     pairing = (
         F.when(F.isnull("payload_at"), "missing_payload")
@@ -73,7 +62,17 @@ def pair_with_payloads(
         .when(gap <= max_gap_seconds * 1_000_000, "matched")
         .otherwise("late")
     )
-    return upsert_stream(times.withColumn("pairing", pairing), folder, newest_by(*RECORD_KEY))
+
+    def pair(rows: DataFrame) -> DataFrame:
+        times = (F.max(name).alias(name) for name in ("raw_at", "payload_at"))
+        return rows.groupBy(*LINEAGE_KEY).agg(*times).withColumn("pairing", pairing)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch_name(batch_id), pair(batch))
+
+    arrivals = stack([raw, kept])
+    table = UpsertTablePerRun(arrivals.sparkSession, f"{folder}/table", pair(arrivals).schema, pair)
+    return StreamJob(arrivals.writeStream.foreachBatch(store), folder, table.read)
 
 
 def track_current_coverage(

@@ -46,11 +46,18 @@ class Record:
     def sameness(self) -> str:
         return self.line if self.payload is None else json.dumps(self.payload, sort_keys=True)
 
+    def scanned(self, field: str) -> str | None:
+        """A scan's `dob_raw` of a JSON record is only ever assembled, whatever else was sent."""
+        if self.line is None or field != "dob_raw":
+            return self.get(field)
+        year, month, day = map(self.get, _DOB_PARTS)
+        return None if None in (year, month, day) else f"{year}-{month:0>2}-{day:0>2}"
+
     def get(self, field: str | None) -> str | None:
         if self.line is None or field is None:
             return (self.payload or {}).get(field)
-        if field == "dob_raw" and None not in (parts := [self.get(part) for part in _DOB_PARTS]):
-            return f"{parts[0]}-{parts[1]:0>2}-{parts[2]:0>2}"
+        if field == "dob_raw" and (assembled := self.scanned(field)):
+            return assembled
         value = self.payload
         for key in field.split("."):
             value = value.get(key) if isinstance(value, dict) else None
@@ -78,7 +85,7 @@ def read_file(file: dict, feed: FeedSpec | None) -> tuple[str | None, list[Recor
         return "unsupported", []
     try:
         if feed.file_format == "jsonl":
-            lines = [line for line in re.split("\r?\n", file["content"].decode()) if line.strip()]
+            lines = filter(str.strip, re.split("\r?\n", file["content"].decode("utf-8-sig")))
             records = [Record(file, feed, at, _json_object(line), line) for at, line in enumerate(lines, 1)]
         else:
             header, *rows = _table(file["content"], feed) or [[]]

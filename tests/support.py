@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rosterforge import FeedConfig, FeedSpec, Run, schemas
+from rosterforge import FeedConfig, FeedSpec, Run, paths, schemas
 from rosterforge.plans.load import Load
 from rosterforge.sinks.warehouse import Warehouse
 from rosterforge.sources.delivery import Delivery
@@ -112,8 +113,20 @@ def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
 
 
 def data_files(folder: str) -> set[Path]:
-    """The data files below a folder. Spark names each write's files anew, so equal sets mean no write."""
-    return set(Path(folder).rglob("part-*"))
+    """The current data files below a folder. Each write's have new names, so equal sets mean no write."""
+    return {file for file in Path(folder).rglob("part-*") if "_replaced" not in file.parts}
+
+
+def stop_at_move(monkeypatch, number: int) -> None:
+    """Make a job break off just before it moves a file or folder for the `number`th time."""
+    move, moves = paths.move, count(1)
+
+    def move_or_stop(*arguments) -> None:
+        if next(moves) == number:
+            raise OSError("stopped")
+        move(*arguments)
+
+    monkeypatch.setattr(paths, "move", move_or_stop)
 
 
 def failing(rows: DataFrame) -> DataFrame:

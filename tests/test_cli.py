@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rosterforge import cli
+from rosterforge.schemas import MATCH_REVIEWS
 from rosterforge.sinks.warehouse import Warehouse
 from tests.support import data_files, values, write_files
 
@@ -37,7 +38,7 @@ def run(spark, tmp_path, capsys):
     write_files(tmp_path, {"feeds/acme.yaml": FEED, "input/acme_20250101.csv": MEMBERS})
 
     def run_command(command: str, status: int = 0) -> str:
-        placed = re.sub("(--(?:input|warehouse|feeds|folder|output)) ", rf"\1 {tmp_path}/", command)
+        placed = re.sub("(--(?:input|warehouse|feeds|files|reviews|output)) ", rf"\1 {tmp_path}/", command)
         assert cli.main(placed.split()) == status
         return capsys.readouterr().out
 
@@ -57,7 +58,7 @@ def test_deliver_publishes_members_as_of_a_day(run, spark, warehouse):
 def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
     write_files(tmp_path, {"input/acme_empty.csv": ""})
     assert "File without records: input/acme_empty.csv" in run(f"load --input input {STORED}")
-    run("validate --warehouse warehouse")
+    assert re.search(r"Ada *\|ada", run("validate --warehouse warehouse"))
     assert re.search(r"partner *\|OTHER", run(f"audit {STORED} --output reports"))
     assert data_files(tmp_path / "reports" / "dob_review")
 
@@ -69,7 +70,7 @@ def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
     assert "02134" in run(f"replay {STORED}")
     assert "3 silver rows" in run("silver --warehouse warehouse")
     assert values(warehouse.silver.read(), "relationship_norm") == ["employee", "spouse", "dependent"]
-    assert "3 rows stored" in run(f"stream coverage {STORED} --folder coverage")
+    assert "3 rows stored" in run(f"stream coverage {STORED}")
 
     warehouse.silver.replace_partitions(warehouse.silver.read().where("source_row = 1"))
     run("validate --warehouse warehouse --all-runs", status=1)
@@ -91,8 +92,18 @@ def test_onboard_counts_outcomes_without_and_with_the_vendor(run):
     assert re.search(r"ACCEPTED *\|0 *\|1", run(f"onboard --input input {STORED} --vendor acme"))
 
 
-def test_watch_loads_what_has_landed(run):
-    assert "3 rows stored" in run("watch --input input --feeds feeds --folder ingest --run-id r1")
+def test_watched_files_lead_to_members_in_one_warehouse(run, spark, warehouse, tmp_path):
+    assert "3 rows stored" in run(f"watch --input input {STORED} --run-id r1")
+    assert "3 silver rows" in run("silver --warehouse warehouse")
+    run("validate --warehouse warehouse --run-id r1")
+    assert "1 rows written" in run("publish unified --warehouse warehouse")
+    assert re.search(r"true *\|1 *\|r1", run("release --warehouse warehouse"))
+
+    spark.createDataFrame([], MATCH_REVIEWS).write.parquet(str(tmp_path / "reviews"))
+    assert "new_outcome" in run("verdicts --warehouse warehouse --reviews reviews")
+    warehouse.manifests.read().write.parquet(str(tmp_path / "wrong"))
+    assert "ended" in run("retract --warehouse warehouse --files wrong")
+    run("release --warehouse warehouse --run-id r1", status=1)
 
 
 def test_a_ready_made_query_is_printed_and_stored(run, sample_dir, tmp_path):

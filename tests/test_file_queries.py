@@ -28,12 +28,12 @@ class Expected:
         self.bronze = [record.bronze() for record in self.records]
         self.manifest = [brute_force.manifest_entry(entry, self.landed, self.config) for entry in self.listed]
 
-    def by_sql(self, name, folder, config=None) -> list[dict]:
+    def by_sql(self, name, folder, config=None, files=None) -> list[dict]:
         """A statement's result with the delivery's bronze in place of the stored raw table."""
-        config = config or self.config
+        config, files = config or self.config, files or self.delivered
         write_tables(
             folder,
-            raw_staging=[record.bronze() for record in brute_force.read_files(self.delivered, config)],
+            raw_staging=[record.bronze() for record in brute_force.read_files(files, config)],
             feed_specs=[vars(feed) for feed in config.feeds],
             relationship_codes=[
                 {"source_vendor": vendor, "code": code, "relationship": relationship}
@@ -83,7 +83,7 @@ def test_scans(spark, data_dir, expected, query, vendor):
     rows = [
         {"source_file": record.file["source_file"], "source_row": record.row}
         | ({} if record.line is None else {"malformed": record.payload is None})
-        | {field.lower().replace(".", "_"): record.get(field) for field in defaults.DECLARED_FIELDS[vendor]}
+        | {name.lower().replace(".", "_"): record.scanned(name) for name in defaults.DECLARED_FIELDS[vendor]}
         for record in expected.all_records
         if record.feed.source_vendor == vendor
     ]
@@ -249,6 +249,11 @@ def test_deliver_unified(spark, data_dir, expected, tmp_path):
     assert_same_rows(loading.deliver_unified(spark, data_dir), expected.by_sql("unify_members", tmp_path))
 
 
+def test_streamed_files_give_the_members_of_every_file(spark, data_dir, expected, tmp_path):
+    members = expected.by_sql("unify_members", tmp_path, files=expected.landed)
+    assert_same_rows(streams.stream_files_to_members(spark, data_dir), members)
+
+
 def test_onboard_vendor(spark, data_dir, expected, tmp_path):
     def outcomes(config) -> Counter:
         judged = expected.by_sql("apply_eligibility_rules", tmp_path, config)

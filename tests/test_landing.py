@@ -1,26 +1,44 @@
 """Deliveries that lie in a folder, and files too large for one task. All files are made up for the tests."""
 
 import csv
+import gzip
 import hashlib
 import io
 import json
+from dataclasses import replace
 from random import Random
 
 import pytest
 
-from rosterforge.operators.manifest import build_manifest
+from rosterforge.config import FeedConfig
+from rosterforge.operators.manifest import build_manifest, count_file_rows
 from rosterforge.schemas import EXPECTED_FILES
+from rosterforge.sources import blocks
 from rosterforge.sources.landing import read_delivery
 from rosterforge.sources.scans import scan_folder
-from tests.support import CONFIG, RUN, csv_of, frame, landed, values, write_files
+from rosterforge.sources.tables import InputTables
+from tests.support import CONFIG, RUN, csv_of, frame, landed, read_table, values, write_files
 from tests.workbooks import sheet, workbook
 
 
-def manifest_of(delivery, *columns: str) -> list:
-    entries = build_manifest(delivery.expected, delivery.blocks(CONFIG), CONFIG, RUN, delivery.input_dir)
+def manifest_of(delivery, *columns: str, config: FeedConfig = CONFIG) -> list:
+    counted = count_file_rows(delivery.blocks(config))
+    entries = build_manifest(delivery.expected, counted, config, RUN, delivery.input_dir)
     return values(entries, *columns, by="source_file")
 
 
+def read_at_any_size(spark, folder: str, config: FeedConfig, expected=None) -> tuple[list, list]:
+    """Each file's name, failure and count, and all records, which must not depend on how files are read."""
+    readings = []
+    for whole_file_bytes in (0, 2**30):
+        delivery = read_delivery(spark, folder, config, expected, whole_file_bytes)
+        entries = manifest_of(delivery, "source_file", "failure", "row_count_read", "*", config=config)
+        records = values(delivery.records(config), "source_row", "fields", by=["source_file", "source_row"])
+        readings.append((entries, records))
+    assert readings[0] == readings[1]
+    return [entry[:3] for entry in entries], records
+
+
 def awkward_table(seed: int, delimiter: str) -> tuple[list[dict], str]:
     """Records whose values are mostly quotes, delimiters and line breaks, and the text that holds them."""
     chance, text = Random(seed), io.StringIO()
@@ -84,7 +102,7 @@ def test_large_files_read_in_splits_give_the_same_records(spark, set_conf, tmp_p
     }
     folder = write_files(tmp_path / "é [1]+50%25", files)
     delivery = read_delivery(spark, folder, CONFIG, whole_file_bytes=100)
-    assert delivery.by_uri.count() == 3
+    assert delivery.by_uri.count() == 4
 
     by_file = ([{"a": "cell"}], comma_records, json_records, pipe_records)
     found = values(delivery.records(CONFIG), "source_row", "fields", by=["source_file", "source_row"])
@@ -93,12 +111,56 @@ def test_large_files_read_in_splits_give_the_same_records(spark, set_conf, tmp_p
     assert values(delivery.fingerprints(), "sha256", by="source_file") == digests
 
 
-def test_a_damaged_large_file_fails_alone(spark, set_conf, tmp_path):
-    set_conf({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0})
+def test_damaged_files_give_the_same_at_any_size(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": 500})
     sound = csv_of(*["Ada"] * 100).encode()
-    undecodable, unclosed = sound + b"\xff\n", sound + b'"open\n' + sound
-    files = {"comma_1.csv": undecodable, "comma_2.csv": unclosed, "comma_3.csv": sound}
-    config = CONFIG.only("csv")
-    delivery = read_delivery(spark, write_files(tmp_path, files), config, whole_file_bytes=100)
-    outcomes = manifest_of(delivery, "failure", "row_count_read")
-    assert outcomes == [("unreadable", 0), ("unreadable", 0), (None, 100)]
+    files = {
+        "comma_1.csv": sound + b"\xff\n",
+        "comma_2.csv": sound + b'"open\n"",""\n' + sound,
+        "comma_3.csv.gz": gzip.compress(sound),
+        "comma_4.csv.gz": sound,
+        "json.jsonl": '{"a": "1"}'.encode("utf-8-sig"),
+    }
+    entries, records = read_at_any_size(spark, write_files(tmp_path, files), CONFIG.only("csv", "jsonl"))
+    outcomes = [entry[1:] for entry in entries]
+    assert outcomes == [("unreadable", 0), (None, 203), ("unreadable", 0), (None, 100), (None, 1)]
+    assert records[-1] == (1, {"a": "1"})
+
+
+@pytest.mark.parametrize("has_header", [True, False])
+def test_stray_quotes_anywhere_give_the_same_at_any_size(spark, set_conf, tmp_path, has_header):
+    set_conf({"spark.sql.files.maxPartitionBytes": 16})
+    chance, pieces = Random(has_header), ['"', '""', ",", "\n", "\n", "\r\n", "\r", "x", "yy"]
+    files = {f"comma_{n}.csv": "".join(chance.choices(pieces, k=chance.randrange(60))) for n in range(150)}
+    config = FeedConfig((replace(CONFIG.feed("comma"), has_header=has_header),))
+    assert read_at_any_size(spark, write_files(tmp_path, files), config)[1]
+
+
+def test_hostile_files_give_the_same_at_any_size(spark, set_conf, hostile_dir, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": 700})
+    tables = InputTables(spark, hostile_dir)
+    files = {file["source_file"]: file["content"] for file in read_table(hostile_dir, "landed_files")}
+    assert read_at_any_size(spark, write_files(tmp_path, files), tables.config, tables.delivery.expected)[1]
+
+
+def test_names_that_spark_would_hide_are_loaded(spark, tmp_path):
+    files = dict.fromkeys([".c.csv", "_a.csv", "_batch/.deep/b.csv"], csv_of("Ada"))
+    expected = frame(spark, [landed(name, b"", "comma") for name in files], EXPECTED_FILES)
+    entries, _ = read_at_any_size(spark, write_files(tmp_path, files), CONFIG, expected)
+    assert entries == [(name, None, 1) for name in files]
+
+
+def test_a_file_without_a_header_is_counted_and_read_in_full(spark, tmp_path):
+    config = FeedConfig((replace(CONFIG.feed("comma"), has_header=False),))
+    entries, records = read_at_any_size(spark, write_files(tmp_path, {"comma.csv": "\nS1,Ada\nS2\n"}), config)
+    assert entries == [("comma.csv", None, 2)]
+    assert records == [(1, {"1": "S1", "2": "Ada"}), (2, {"1": "S2", "2": None})]
+
+
+def test_a_long_workbook_is_streamed_and_still_fails_as_a_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "_HELD_SHEET_ROWS", 10)
+    rows = sheet(["n"], *([str(n)] for n in range(1, 1_201)))
+    files = {"book_1.xlsx": workbook({"members": rows}), "book_2.xlsx": workbook({"members": f"{rows}<row"})}
+    entries, records = read_at_any_size(spark, write_files(tmp_path, files), CONFIG.only("xlsx"))
+    assert entries == [("book_1.xlsx", None, 1_200), ("book_2.xlsx", "unreadable", 0)]
+    assert records == [(n, {"n": str(n)}) for n in range(1, 1_201)]

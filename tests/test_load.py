@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 import pytest
 
 from rosterforge.config import Run
-from rosterforge.errors import IntegrityError
+from rosterforge.errors import ConfigError, IntegrityError
 from rosterforge.plans.audit import latest_run_id, validate_warehouse
 from rosterforge.plans.load import Load, ingest_feeds, load_folder, run_load, store_silver
+from rosterforge.plans.publish import deliver_folder
+from rosterforge.queries.layers import layer_counts
 from rosterforge.schemas import BRONZE
 from tests.support import CONFIG, RUN, csv_of, data_files, delivery_of, landed, load_of, values, write_files
 
@@ -70,6 +72,16 @@ def test_a_rerun_replaces_only_its_own_run(warehouse):
     assert report == [(4, True, False), (1, True, True)]
 
 
+@pytest.mark.parametrize("job", [load_folder, deliver_folder])
+def test_a_mistyped_or_empty_folder_leaves_a_stored_run_alone(spark, tmp_path, warehouse, job):
+    ingest_feeds(load_of(warehouse, *FILES))
+    before = data_files(warehouse.path)
+    for folder in (str(tmp_path / "mistyped"), write_files(tmp_path / "other", {"notes.txt": "hello"})):
+        with pytest.raises(ConfigError):
+            job(spark, folder, warehouse.path, CONFIG, RUN.id)
+    assert data_files(warehouse.path) == before
+
+
 def test_a_load_that_stops_before_every_stage_does_each_once(warehouse):
     done = []
     for stop_at in STAGES:
@@ -111,6 +123,13 @@ def test_a_lost_payload_fails_validation(warehouse):
     assert values(validate_warehouse(warehouse, RUN.id), "passed", by="load_run_id") == [False]
 
 
+def test_a_lost_silver_row_shows_in_the_layer_counts(spark, warehouse):
+    load_of(warehouse, FILES[0]).execute()
+    warehouse.silver.replace_partitions(warehouse.silver.read().where("source_row != 2"))
+    (counts,) = layer_counts(spark, warehouse.path).collect()
+    assert (counts.bronze_records, counts.silver_rows) == (3, 2)
+
+
 def test_ingest_and_silver_report_their_rows_and_keep_to_their_run(warehouse):
     assert ingest_feeds(load_of(warehouse)) == {}
     assert ingest_feeds(load_of(warehouse, *FILES)) == {"comma": 3, "pipe": 1}

@@ -8,9 +8,11 @@ from rosterforge.config import Run
 from rosterforge.errors import ConfigError
 from rosterforge.operators.constraints import BRONZE_CONSTRAINTS, enforce_constraints
 from rosterforge.operators.silver import to_silver
-from rosterforge.plans import maintenance
-from rosterforge.schemas import BRONZE
+from rosterforge.plans import maintenance, publish
+from rosterforge.queries import layers, sql
+from rosterforge.schemas import BRONZE, FILE_KEY
 from rosterforge.sinks.warehouse import Warehouse
+from rosterforge.sources.tables import TABLE_SCHEMAS
 from tests.support import (
     CODES,
     CONFIG,
@@ -22,7 +24,11 @@ from tests.support import (
     landed,
     load_of,
     raw,
+    read_table,
+    run_sql,
+    stop_at_move,
     values,
+    write_tables,
 )
 from tests.workbooks import sheet, workbook
 
@@ -117,3 +123,43 @@ def test_onboarding_refuses_a_mapping_onto_an_unknown_column(warehouse):
     with pytest.raises(ConfigError, match="nickname"):
         maintenance.onboard_vendor(load_of(warehouse), feed, CODES)
     assert not data_files(warehouse.path)
+
+
+def test_a_retraction_that_stops_is_finished_by_the_next(spark, warehouse):
+    files = (landed("comma_1.csv", csv_of("Ada", "Bo")), landed("comma_2.csv", csv_of("Ada")))
+    for run_id in ("r1", "r2"):
+        load_of(warehouse, *files, run=Run.named(run_id)).execute()
+    publish.publish_unified(warehouse.bronze.read(), CONFIG, warehouse)
+    other_run = {file for file in data_files(warehouse.path) if "=r2" in str(file)}
+    wrong = spark.createDataFrame([("r1", "comma", "comma_1.csv")], FILE_KEY)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_move(patch, 6)
+        maintenance.retract_files(warehouse, wrong, CONFIG)
+    assert [layer.count() for layer in warehouse.layers("r1")[1:]] == [3, 3, 1]
+    assert maintenance.retract_files(warehouse, wrong, CONFIG).isEmpty()
+    assert [layer.count() for layer in warehouse.layers("r1")[1:]] == [1, 1, 1]
+    assert values(warehouse.unified.read("r1"), "source_lineage", by="dob") == ["comma:comma_2.csv:1"]
+    assert other_run <= data_files(warehouse.path)
+
+
+def test_retracting_lists_how_the_members_differ_without_the_files(spark, data_dir, tmp_path):
+    def members(folder) -> dict[tuple, dict]:
+        rows = run_sql(folder, sql.statement("unify_members")).to_pylist()
+        return {(row["load_run_id"], row["member_id_canonical"]): row for row in rows}
+
+    def file_of(row: dict) -> tuple:
+        return tuple(row[name] for name in FILE_KEY)
+
+    verdicts = run_sql(data_dir, sql.statement("reconcile_manifest")).to_pylist()
+    wrong = {file_of(row) for row in verdicts if row["verdict"] in ("unlisted", "failed_but_loaded")}
+    tables = {name: read_table(data_dir, name) for name in TABLE_SCHEMAS}
+    tables["raw_staging"] = [row for row in tables["raw_staging"] if file_of(row) not in wrong]
+    old, new = members(data_dir), members(write_tables(tmp_path, **tables))
+    changes = dict.fromkeys(old, "ended") | {key: "changed" if key in old else "added" for key in new}
+    expected = [
+        (*key, change, *(side.get(key, {}).get("source_lineage") for side in (old, new)))
+        for key, change in changes.items()
+        if old.get(key) != new.get(key)
+    ]
+    assert sorted(layers.retract_files(spark, data_dir).collect()) == sorted(expected)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from rosterforge.operators.copies import gather_records
 from rosterforge.operators.eligibility import accepted_records
+from rosterforge.operators.manifest import count_file_rows
 from rosterforge.operators.silver import to_silver
 from rosterforge.operators.unified import unify_members
 from rosterforge.queries.catalog import all_queries
@@ -35,6 +37,26 @@ def test_normalizing_shuffles_nothing(tables):
     assert shuffles(final_plan(to_silver(tables.bronze, tables.config))) == 0
 
 
+def test_silver_is_freed_of_copies_and_gathered_for_writing_in_one_shuffle(tables):
+    assert shuffles(final_plan(to_silver(gather_records(tables.bronze), tables.config))) == 1
+
+
+def test_no_text_file_is_shuffled_or_sorted_whole(tables, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    config = tables.config.only("csv", "txt", "jsonl")
+    count_file_rows(tables.delivery.blocks(config)).explain("formatted")
+    tables.delivery.expected_blocks(config).explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput .*", capsys.readouterr().out)
+    assert not any("content#" in columns for columns in moved)
+    assert sum("records#" in columns for columns in moved) == 1
+
+
+def test_the_audit_normalizes_no_row_again_but_those_that_it_traces(spark, sample_dir):
+    plan = final_plan(QUERIES["data_audit"](spark, sample_dir))
+    assert plan.count("AS first_name_norm") == 1 and "SortAggregate" not in plan
+    assert plan.index("AS first_name_norm") < plan.index("LeftSemi")
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": 1_000})
     assert "EqualTo(source_vendor,medical_provider_a)" in final_plan(QUERIES["scan_csv"](spark, sample_dir))

@@ -2,16 +2,28 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from rosterforge.config import Run
 from rosterforge.errors import IntegrityError
 from rosterforge.plans import publish
-from rosterforge.schemas import PAYLOAD
+from rosterforge.schemas import MATCH_REVIEWS, PAYLOAD
 from rosterforge.sinks.formats import no_rows
 from rosterforge.sinks.warehouse import Warehouse
-from tests.support import CONFIG, bronze_of, csv_of, data_files, raw, values, write_files
+from tests.support import (
+    CONFIG,
+    NOON,
+    bronze_of,
+    csv_of,
+    data_files,
+    landed,
+    load_of,
+    raw,
+    values,
+    write_files,
+)
 
 
 def names(members) -> list[tuple]:
@@ -26,6 +38,42 @@ def test_a_folder_is_delivered_as_of_a_day(spark, tmp_path, warehouse):
     assert report == [("ACCEPTED", 0.5), ("UNDER_18", 0.5)]
 
 
+def test_a_lost_payload_stops_a_delivery(warehouse):
+    job = load_of(warehouse, landed("comma.csv", csv_of("Ada", "Bo")))
+    job.write_payloads = lambda: warehouse.payloads.replace_run(job.run.id, job.staged.limit(1))
+    with pytest.raises(IntegrityError, match="'payload_faults': 1"):
+        publish.deliver_unified(job)
+    assert not warehouse.unified.run_ids()
+
+
+def test_a_faulty_run_is_withheld_and_the_last_good_one_served(warehouse):
+    for run_id, name in (("r1", "Ada"), ("r2", "Bo")):
+        load_of(warehouse, landed("comma.csv", csv_of(name)), run=Run.named(run_id)).execute()
+    warehouse.silver.replace_run("r2", warehouse.silver.read("r2").replace(1, 7, "source_row"))
+    report = publish.publish_validated_runs(warehouse.layers(), CONFIG, warehouse)
+    assert sorted(report.collect()) == [("r1", 1, 0, 0, 0, True, 1, "r1"), ("r2", 1, 0, 2, 0, False, 0, "r1")]
+    assert names(publish.serving_members(warehouse)) == [("r1", "Ada")]
+    assert warehouse.rejection_report.run_ids() == ["r1"]
+    stored = values(warehouse.validations.read(), "published", "sample.first_name_norm", by="load_run_id")
+    assert stored == [(True, ["ada"]), (False, ["bo"])]
+
+
+def test_a_confirmed_misspelling_gets_its_coverage_back(spark, warehouse):
+    dental = {"plan_type": "dental", "plan_id": "D1"}
+    bronze = bronze_of(spark, raw(1), raw(2, first_name_raw="Adda", **dental), raw(3, first_name_raw="Bo"))
+    verdicts = [(1, 3, True), (3, 1, False), (2, 1, True), (1, 2, None)]
+    rows = [
+        (-day, NOON + timedelta(day), "r1", "comma", "a.csv", left, "comma", "a.csv", right, verdict)
+        for day, (left, right, verdict) in enumerate(verdicts)
+    ]
+    reviews = spark.createDataFrame(rows, MATCH_REVIEWS)
+    merged = publish.apply_steward_verdicts(bronze, reviews, CONFIG, warehouse)
+    assert values(merged, "old_outcome", "new_outcome") == [("ACCEPTED",) * 2, ("NO_MEDICAL", "ACCEPTED")]
+    members = values(warehouse.unified.read(), "first_name", "dental_plan_id", by="first_name")
+    assert members == [("Ada", "D1"), ("Bo", None)]
+    assert spark.read.parquet(f"{warehouse.path}/member_merges").count() == 2
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path, file_format):
     warehouse = Warehouse(spark, str(tmp_path), file_format)

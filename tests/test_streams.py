@@ -1,16 +1,18 @@
 """Streams give the batch result after every batch, whatever the order of arrival, restarts and replays."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from rosterforge.config import DEFAULT_POLICY
 from rosterforge.queries import sql
 from rosterforge.schemas import BRONZE, LANDED_FILES, PAYLOAD
 from rosterforge.sinks.formats import stream_reader
 from rosterforge.sources.tables import TABLE_SCHEMAS, InputTables
-from rosterforge.streaming import layers, monitors
+from rosterforge.streaming import follow, ingest, layers, monitors
 from tests.support import (
     CONFIG,
     RUN,
@@ -18,10 +20,12 @@ from tests.support import (
     assert_same_rows,
     bronze_of,
     csv_of,
+    data_files,
     landed,
     raw,
     read_table,
     run_sql,
+    stop_at_move,
     values,
     write_files,
     write_tables,
@@ -83,6 +87,17 @@ def test_a_stream_equals_its_sql_after_every_restart(spark, hostile_dir, tmp_pat
         forget_last_commit(tmp_path / "job")
 
 
+@pytest.mark.parametrize("name", ["silver_rows", "stream_unified", "stream_lineage_join"])
+def test_a_batch_opens_no_file_of_another_run(spark, tmp_path, name):
+    rows, payloads = Arrivals(tmp_path / "rows", BRONZE), Arrivals(tmp_path / "payloads", PAYLOAD)
+    for run_id in ("r1", "r2"):
+        for file in data_files(tmp_path / "job"):
+            file.write_bytes(b"damaged on purpose, so that opening it fails")
+        rows.add([raw(1, load_run_id=run_id)])
+        JOBS[name](rows.stream(spark), payloads.stream(spark), CONFIG, str(tmp_path / "job")).catch_up()
+    assert data_files(tmp_path / "job" / "table" / "load_run_id=r2")
+
+
 def test_a_table_of_many_files_can_be_streamed(spark, tmp_path):
     rows = Arrivals(tmp_path / "raw_staging.parquet", BRONZE)
     rows.add([raw(1, load_run_id="r2")])
@@ -108,37 +123,40 @@ def test_late_rows_revise_earlier_verdicts(spark, tmp_path):
     assert plans_after(raw(2, plan_id="M2"), raw(3, **bo)) == [("M2", "D1")]
 
 
-def test_landing_files_are_loaded_once_each(spark, tmp_path):
+def test_landing_files_are_loaded_once_each(warehouse, tmp_path):
     def catch_up(files: dict) -> list[str]:
         folder = write_files(tmp_path / "in box", files)
-        job = layers.ingest_folder(spark, folder, CONFIG, RUN, str(tmp_path / "job"), whole_file_bytes=50)
+        job = ingest.ingest_folder(folder, CONFIG, RUN, warehouse, whole_file_bytes=50)
         return values(job.catch_up(), "first_name_raw", by=["source_file", "source_row"])
 
     assert catch_up({"comma_0.csv": ""}) == []
     assert catch_up({"comma_1.csv": csv_of("Ada", "Bo"), "book.xlsx": "made-up damage"}) == ["Ada", "Bo"]
-    forget_last_commit(tmp_path / "job")
-    later = {"late/comma_1.csv": csv_of("Ada", "Bo"), "json.jsonl": '{"name": {"first": "Cy"}}'}
-    assert catch_up(later) == ["Ada", "Bo", "Cy", "Ada", "Bo"]
+    later = {"late/_new/comma_1.csv": csv_of("Ada", "Bo"), "json.jsonl": '{"name": {"first": "Cy"}}'}
+    assert catch_up(later) == catch_up({}) == ["Ada", "Bo", "Cy", "Ada", "Bo"]
 
-    stored = layers.IngestedTables(spark, str(tmp_path / "job"))
-    assert stored.payloads.read().count() == 5
-    entries = values(stored.manifest.read(), "failure", "row_count_read", by="source_file")
-    assert entries == [("unreadable", 0), (None, 2), (None, 1), (None, 2)]
+    assert warehouse.payloads.read().count() == warehouse.silver.read().count() == 5
+    entries = values(warehouse.manifests.read(RUN.id), "failure", "row_count_read", by="source_file")
+    assert entries == [("unreadable", 0), ("empty", 0), (None, 2), (None, 1), (None, 2)]
 
 
-def test_a_table_of_landed_files_is_loaded_once_across_a_stop_between_its_writes(spark, tmp_path):
-    files = Arrivals(tmp_path / "files", LANDED_FILES)
-    files.add([landed("comma_1.csv", csv_of("Ada"))])
-    layers.ingest_files(files.stream(spark), CONFIG, RUN, str(tmp_path / "job")).catch_up()
-    # As if the job had stopped with payloads and bronze stored, but not yet the manifest.
-    next(tmp_path.glob("job/manifest/*/_SUCCESS")).unlink()
-    forget_last_commit(tmp_path / "job")
+def test_a_table_of_landed_files_is_loaded_once_across_a_stop_between_its_writes(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def catch_up() -> None:
+        ingest.ingest_files(files.stream(spark), CONFIG, RUN, warehouse, DEFAULT_POLICY).catch_up()
 
+    files = Arrivals(tmp_path / "files", LANDED_FILES)
     files.add([landed("comma_2.csv", csv_of("Ada"))])
-    layers.ingest_files(files.stream(spark), CONFIG, RUN, str(tmp_path / "job")).catch_up()
-    stored = layers.IngestedTables(spark, str(tmp_path / "job"))
-    for layer in (stored.bronze, stored.payloads, stored.manifest):
-        assert values(layer.read(), "source_file", by="source_file") == ["comma_1.csv", "comma_2.csv"]
+    # Payloads and bronze are stored, but neither silver nor the manifest.
+    stop_at_move(monkeypatch, 3)
+    with pytest.raises(Exception, match="stopped"):
+        catch_up()
+
+    files.add([landed("comma_1.csv", csv_of("Ada"))])
+    catch_up()
+    for layer in warehouse.layers():
+        assert values(layer, "source_file", by="source_file") == ["comma_1.csv", "comma_2.csv"]
+    assert values(warehouse.unified.read(), "source_lineage", by="dob") == ["comma:comma_1.csv:1"]
 
 
 def test_a_running_stream_picks_up_the_runs_of_a_warehouse(spark, warehouse, tmp_path):
@@ -151,3 +169,30 @@ def test_a_running_stream_picks_up_the_runs_of_a_warehouse(spark, warehouse, tmp
     finally:
         running.stop()
     assert values(job.read(), "load_run_id", "source_vendor", "first_name_norm") == [("007", "comma", "ada")]
+
+
+def test_a_redone_run_leaves_nothing_stale_and_no_other_run_is_touched(spark, warehouse):
+    silver, unified = follow.follow_silver(warehouse, CONFIG), follow.follow_unified(warehouse, CONFIG)
+    warehouse.bronze.replace_run("r0", bronze_of(spark, raw(1)))
+    untouched = set()
+    for name in ("Wrong", "Right"):
+        warehouse.bronze.replace_run("r1", bronze_of(spark, raw(1, first_name_raw=name)))
+        assert values(silver.catch_up(), "first_name_raw", by="load_run_id") == ["Ada", name]
+        assert values(unified.catch_up(), "first_name", by="load_run_id") == ["Ada", name]
+        untouched = untouched or {file for file in data_files(warehouse.path) if "=r0" in str(file)}
+    assert untouched <= data_files(warehouse.path)
+
+
+def test_a_running_monitor_starts_afresh_when_a_run_is_redone(spark, warehouse, tmp_path):
+    build = partial(monitors.hourly_scorecard, warehouse.bronze.stream(), CONFIG)
+    job = follow.follow_with_monitor(warehouse, build, str(tmp_path / "job"))
+    warehouse.bronze.replace_run("r1", bronze_of(spark, raw(1), raw(2)))
+    assert job.catch_up().first().total == 2
+    warehouse.bronze.replace_run("r1", bronze_of(spark, raw(1)))
+    running = job.start("1 hour")
+    try:
+        while not running.lastProgress:
+            running.awaitTermination(0.2)
+    finally:
+        running.stop()
+    assert job.read().first().total == 1

@@ -11,7 +11,7 @@ from rosterforge.schemas import LONG, MANIFEST, TEXT, table
 from rosterforge.sinks.manifests import ManifestStore
 from rosterforge.sinks.run_table import RunTable
 from rosterforge.sinks.upsert_table import UpsertTable, newest_by
-from tests.support import RUN, assert_same_rows, data_files, failing, frame, values
+from tests.support import RUN, assert_same_rows, data_files, failing, frame, stop_at_move, values
 
 SCHEMA = table(value=TEXT, load_run_id=TEXT, source_vendor=TEXT, n=LONG)
 AWKWARD = [None, "", " ", ' "q",\r\n\\', "é\n", "null", "007"]
@@ -67,6 +67,36 @@ def test_a_stop_while_replacing_partitions_loses_nothing(runs):
     assert values(runs.read(), "value", by="n") == ["A", "b", "C"]
 
 
+def test_a_failed_rerun_leaves_the_run_as_it_was(runs):
+    before = data_files(runs.path)
+    with pytest.raises(Exception, match="stopped"):
+        runs.replace_run("r1", failing(runs.read("r1")))
+    assert data_files(runs.path) == before
+
+
+@pytest.mark.parametrize(("move", "expected"), [(1, "abc"), (2, "abc"), (3, "Abc"), (4, "Abc")])
+def test_a_stop_during_the_commit_leaves_each_partition_whole(runs, monkeypatch, move, expected):
+    def capitalize() -> None:
+        runs.replace_partitions(runs.read("r1").withColumn("value", F.upper("value")))
+
+    stop_at_move(monkeypatch, move)
+    with pytest.raises(OSError, match="stopped"):
+        capitalize()
+    assert values(runs.read(), "value", by="n") == list(expected)
+    capitalize()
+    assert values(runs.read(), "value", by="n") == ["A", "B", "c"]
+
+
+def test_a_stop_between_the_old_and_the_new_run_keeps_the_old(spark, runs, monkeypatch):
+    stop_at_move(monkeypatch, 2)
+    with pytest.raises(OSError, match="stopped"):
+        runs.replace_run("r1", rows_of(spark, ("lost", "r1", "x", 9)))
+    assert values(runs.read("r1"), "value", by="n") == ["a", "b"]
+    assert runs.run_ids() == ["r1", "r2"] and not runs.superseded()
+    runs.append(rows_of(spark, ("d", "r1", "x", 4)))
+    assert values(runs.read(), "value", by="n") == ["a", "b", "c", "d"]
+
+
 def test_upserts_apply_once_and_fold_into_snapshots(spark, tmp_path):
     keyed = UpsertTable(spark, str(tmp_path), SCHEMA, newest_by("n"), max_deltas=2)
     for step in range(1, 5):
@@ -91,7 +121,7 @@ def test_a_stop_during_an_upsert_leaves_the_table_as_it_was(spark, tmp_path, nex
     assert values(keyed.read(), "value", by="n") == ["a", "b", "c"]
 
 
-@pytest.mark.parametrize(("page_files", "documents"), [(100, 1), (10, 3)])
+@pytest.mark.parametrize(("page_files", "documents"), [(100, 1), (10, 3), (1, 30)])
 def test_a_manifest_is_json_with_nested_entries(spark, tmp_path, page_files, documents):
     store = ManifestStore(spark, str(tmp_path), page_files)
     entries = frame(spark, [{"load_run_id": RUN.id, "source_file": f"f{n}"} for n in range(30)], MANIFEST)
@@ -100,8 +130,20 @@ def test_a_manifest_is_json_with_nested_entries(spark, tmp_path, page_files, doc
 
     files = data_files(tmp_path / f"run_{RUN.id}")
     stored = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    assert len(stored) == documents
-    assert list(stored[0]) == ["load_run_id", "ingested_at_utc", "input_dir", "files"]
-    assert stored[0]["files"][0]["error"] is None
+    keys = ["load_run_id", "ingested_at_utc", "input_dir", "file_count", "page", "pages", "files"]
+    assert all((list(page), page["file_count"], page["pages"]) == (keys, 30, documents) for page in stored)
+    assert sorted(page["page"] for page in stored) == list(range(1, documents + 1))
+    assert all(entry["error"] is None for page in stored for entry in page["files"])
     assert_same_rows(store.read(RUN.id), entries)
     assert values(store.read(), "load_run_id", by="source_file") == ["later"]
+
+
+def test_a_stop_while_replacing_a_manifest_keeps_the_old_one(spark, tmp_path, monkeypatch):
+    store = ManifestStore(spark, str(tmp_path))
+    entries = frame(spark, [{"load_run_id": RUN.id, "source_file": "f"}], MANIFEST)
+    store.write(entries, RUN, "input")
+    stop_at_move(monkeypatch, 4)
+    with pytest.raises(OSError, match="stopped"):
+        store.write(entries.limit(0), RUN, "input")
+    assert_same_rows(store.read(RUN.id), entries)
+    assert_same_rows(store.read_all(), entries)
