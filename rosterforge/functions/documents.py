@@ -10,23 +10,32 @@ from rosterforge.functions.expressions import constant, once
 
 # Spark's type names for variant values, by their first three letters; all others are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+# An integer that may not fit 64 bits, and all from the previous one up to it, with strings passed over whole.
+_MANY_DIGITS = r"\d{19}"
+_LONG_INTEGER = r"(?<![\w.+-])-?[1-9]\d{18,}+(?![.eE]|\s*:)"
+_UP_TO_LONG_INTEGER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[^"])*+)({_LONG_INTEGER})'
 
 
 @cache
 def parse_object(column: str) -> Column:
     """The document that a text holds; null unless the text is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the head of an
-    array whose second element is the text's own hash: trailing content breaks or displaces that element.
+    Spark would round a very long integer, so such digits are kept as a string. `parse_shape` tells which.
     """
-    seal = F.xxhash64(column)
-    sealed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(","), seal.cast("string"), F.lit("]")))
+    return _parse(column, long_integer='"$2"')
 
-    def head(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(F.ltrim(column, F.lit(" \t\r\n")).startswith("{"), once(sealed, head))
+@cache
+def parse_shape(column: str) -> Column:
+    """Like `parse_object`, but with every value of its true type: very long integers are 0."""
+    return _parse(column, long_integer=" 0")
+
+
+def canonical_json(document: str, text: str) -> Column:
+    """A spelling of the `document` parsed from a `text` that is equal exactly for equal objects."""
+    printed = F.to_json(document)
+    shape = F.when(F.col(text).rlike(_MANY_DIGITS), F.nullif(F.to_json(parse_shape(text)), printed))
+    return F.concat(printed, F.coalesce(shape, F.lit("")))
 
 
 def value_at(document: Column, keys: Sequence[str], data_type: str = "string") -> Column:
@@ -71,5 +80,23 @@ def json_type(value: Column) -> Column:
     return F.coalesce(constant(_JSON_TYPES, "map<string,string>")[initials], F.lit("number"))
 
 
+def _parse(column: str, long_integer: str) -> Column:
+    """Parse one object, with `long_integer` in place of each very long integer.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the head of an
+    array whose second element is the text's own hash: trailing content breaks or displaces that element.
+    """
+    respelled = F.regexp_replace(column, _UP_TO_LONG_INTEGER, f"$1{long_integer}")
+    text = F.when(F.col(column).rlike(_MANY_DIGITS), respelled).otherwise(F.col(column))
+    seal = F.xxhash64(column)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def head(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.when(F.ltrim(column, F.lit(" \t\r\n")).startswith("{"), once(sealed, head))
+
+
 def _members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")

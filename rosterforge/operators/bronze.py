@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rosterforge.config import FeedConfig, FeedSpec, Run
 from rosterforge.functions.dates import join_date_parts
-from rosterforge.functions.documents import parse_object, value_at
+from rosterforge.functions.documents import canonical_json, parse_object, value_at
 from rosterforge.functions.expressions import once, vendor_case, vendor_value
 from rosterforge.schemas import MAPPED_COLUMNS, RUN, TEXT, VENDOR
 
@@ -39,7 +39,7 @@ def hash_records(records: DataFrame) -> DataFrame:
 
     Documents and field maps both print with sorted keys. A malformed line is hashed as the text it is.
     """
-    canonical = F.coalesce(F.to_json("document"), "raw_payload_json")
+    canonical = F.coalesce(canonical_json("document", "text"), "raw_payload_json")
     return records.withColumn("record_hash_raw", F.sha2(canonical, 256))
 
 

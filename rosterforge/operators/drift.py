@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
-from rosterforge.functions.documents import flat_entries, json_type, parse_object
+from rosterforge.functions.documents import flat_entries, json_type, parse_shape
 from rosterforge.functions.expressions import vendor_value
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.schemas import FILE, RUN, VENDOR
@@ -35,7 +35,7 @@ def schema_drift(records: DataFrame, config: FeedConfig) -> DataFrame:
 def payload_schema_history(payloads: DataFrame, column_mappings: DataFrame) -> DataFrame:
     """Which fields each vendor has sent, as which JSON types, in which runs, and whether they are mapped."""
     typed_field = (VENDOR, "field_name", "json_type")
-    entry = F.inline(flat_entries(parse_object("raw_payload_json"))).alias("field_name", "value")
+    entry = F.inline(flat_entries(parse_shape("raw_payload_json"))).alias("field_name", "value")
     fields = payloads.select(VENDOR, RUN, entry).withColumn("json_type", json_type(F.col("value")))
     # Counting by run first keeps the pass over all fields a hash aggregate; min and max of text would sort.
     by_run = fields.groupBy(*typed_field, RUN).count()

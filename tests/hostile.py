@@ -237,6 +237,7 @@ def _delimited(rows: list[list[str]], delimiter: str, variant: int) -> bytes:
 def _awkward_files(sound: list[dict]) -> list[dict]:
     respelled = json.dumps(json.loads(_PAYLOADS[1]), sort_keys=True)
     lines = [*_PAYLOADS, respelled, "\xa0", '{"zip":"9"}', '{"zip":9}']
+    lines += [json.dumps({"emp_id": number}) for number in (10**39, 10**39 + 1, str(10**39), -(10**25))]
     return [
         landed("lines_20240229_00000101.jsonl", "\r\n".join(lines), "medical_provider_c"),
         landed("same 20241230174500.jsonl", "\n".join(lines) + "\n", "medical_provider_c"),

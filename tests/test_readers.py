@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterforge.config import FeedConfig
 from rosterforge.operators.bronze import stage_records
-from rosterforge.operators.manifest import build_manifest
+from rosterforge.operators.manifest import build_manifest, count_file_rows
+from rosterforge.sources.scans import scan_feed
 from rosterforge.sources.workbook import read_sheet
 from tests.support import CONFIG, RUN, csv_of, delivery_of, landed, partition_sizes, values
 from tests.workbooks import sheet, sheet_row, workbook
@@ -76,6 +77,31 @@ def test_json_lines_keep_their_row_whatever_they_hold(spark):
     ]
 
 
+def test_a_scan_assembles_the_birth_date_only_from_its_parts(spark):
+    sent = {"dob_raw": "1980-01-01", "dob_year": 1970}
+    lines = "\n".join(map(json.dumps, [sent, sent | {"dob_month": 2, "dob_day": 3}]))
+    files = delivery_of(spark, landed("json.jsonl", lines)).landed
+    assert values(scan_feed(files, CONFIG.feed("json"), ["dob_raw"]), "dob_raw") == [None, "1970-02-03"]
+
+
+def test_integers_of_any_length_keep_their_digits_and_their_type(spark):
+    digits = "1234567890" * 4
+    lines = [
+        f'{{"sub":{digits}}}',
+        f'{{ "sub" : {digits} }}',
+        f'{{"sub":{digits[:-1]}1}}',
+        f'{{"sub":"{digits}"}}',
+        f'{{"note":"a \\" {digits}","x":0.{digits},"sub":-{digits * 30}}}',
+        f"{{{digits}:1}}",
+    ]
+    records = staged(spark, landed("json.jsonl", "\n".join(lines)))
+    rows = values(records, "subscriber_id_raw", "record_hash_raw", "extra_fields")
+    found, hashes, extra = zip(*rows, strict=True)
+    assert found == (digits, digits, f"{digits[:-1]}1", digits, f"-{digits * 30}", None)
+    assert hashes[0] == hashes[1] and len(set(hashes)) == 5
+    assert extra[4]["note"] == f'a " {digits}' and extra[5] is None
+
+
 def test_a_column_takes_its_mapped_field_then_its_namesake_then_a_fallback(spark):
     content = "first,first_name_raw,given,First,plan_type\na,b,c,d,x\n,b,c,d,\n,,c,d,\n,,,d,\n"
     config = CONFIG.with_fallbacks({"first_name_raw": ("given",)})
@@ -148,7 +174,8 @@ def test_a_bad_file_becomes_a_failed_entry(spark, require_non_empty):
         landed("stranger.csv", csv_of("Ada")),
         also_expected=(landed("pipe.txt", b""),),
     )
-    entries = build_manifest(delivery.expected, delivery.blocks(CONFIG), CONFIG, RUN, "in", require_non_empty)
+    counted = count_file_rows(delivery.blocks(CONFIG))
+    entries = build_manifest(delivery.expected, counted, CONFIG, RUN, "in", require_non_empty)
     assert values(entries, "failure", "row_count_read", F.length("sha256"), by="source_file") == [
         ("unreadable", 0, 64),
         ("empty" if require_non_empty else None, 0, 64),
