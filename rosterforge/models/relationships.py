@@ -8,10 +8,10 @@ from rosterforge.functions.dates import age_in_years
 from rosterforge.functions.text import is_blank, strip
 from rosterforge.models.classifier import Classifier, first_level, recall_by_class
 from rosterforge.operators.copies import distinct_records
-from rosterforge.operators.linkage import MAX_TIES
 from rosterforge.operators.silver import normalize_dates, normalize_relationships
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.joins import skewed_join
+from rosterforge.scale.groups import top_per_group
+from rosterforge.scale.joins import skewed_join, stack
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, RELATIONSHIPS, ROW
 from rosterforge.sinks.formats import save_table
 
@@ -22,7 +22,8 @@ _BANDS = {
     "last_id_digit": (1, 2),
     "place_in_family": (1, 2),
     "years_below_head": (8, 17),
-    "family_size": (2, 3),
+    # The last band is that of placeholder ids, which are no family at all.
+    "family_size": (2, 3, 20),
 }
 _LEVELS = {name: [*(f"below_{bound}" for bound in bounds), "more"] for name, bounds in _BANDS.items()}
 RELATIONSHIP_CLASSIFIER = Classifier(_LEVELS, classes=RELATIONSHIPS)
@@ -63,19 +64,22 @@ def family_evidence(
 
     family = ("subscriber_id_raw", *FILE_KEY)
     in_families = records.where(~is_blank("subscriber_id_raw"))
-    families = in_families.groupBy(*family).agg(
-        F.count("*").alias("size"),
+    leading = top_per_group(in_families.select(*family, ROW, "years"), family, [ROW], 2)
+    is_head = F.col("rank") == 1
+    members_and_leaders = stack([in_families.select(*family), leading])
+    families = members_and_leaders.groupBy(*family).agg(
+        F.count_if(F.isnull("rank")).alias("size"),
         F.min(ROW).alias("head_row"),
-        F.max(ROW).alias("last_row"),
-        F.min_by("years", ROW).alias("head_years"),
+        F.max(ROW).alias("second_row"),
+        F.max(F.when(is_head, F.col("years"))).alias("head_years"),
     )
-    # A real family's records stand together in their file; a placeholder id is scattered all over it.
-    families = families.where(F.col("last_row") - F.col("head_row") < MAX_TIES)
+    # The order within the family counts, and not how far apart its records lie in the file.
+    place = sum((F.col(ROW) > F.col(earlier)).cast("int") for earlier in ("head_row", "second_row"))
     numbers = {
         "age": F.col("years"),
         "dependent_seq": strip("dependent_seq_raw").try_cast("int"),
         "last_id_digit": F.regexp_substr("person_id_raw", F.lit(r"\d(?=\D*\z)")).cast("int"),
-        "place_in_family": F.col(ROW) - F.col("head_row"),
+        "place_in_family": place,
         "years_below_head": F.col("head_years") - F.col("years"),
         "family_size": F.col("size"),
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterforge.models.column_mapping import suggest_column_mapping
 from rosterforge.models.file_anomalies import detect_anomalous_files, file_symptoms
 from rosterforge.models.pair_evidence import compare_pairs
-from rosterforge.models.relationships import impute_relationships
+from rosterforge.models.relationships import family_evidence, impute_relationships
 from rosterforge.models.supervised_matching import learn_match_model
 from rosterforge.models.unsupervised_matching import link_probabilistically
 from rosterforge.queries import audits, defaults, people, sql
@@ -107,6 +107,20 @@ def test_imputed_relationships_are_accurate_on_held_out_families(spark, sample_d
     assert len(outcomes) >= 1_000 and mean_recall(outcomes) >= 0.85
 
 
+def test_family_evidence_does_not_depend_on_how_far_apart_the_records_lie(spark):
+    def evidence(step: int) -> list[tuple]:
+        born = ["1970-01-01", "1972-01-01", "2000-01-01", "2003-01-01"]
+        family = [raw(1 + at * step, dob_raw=dob) for at, dob in enumerate(born)]
+        crowd = [raw(10**6 + at, subscriber_id_raw="000") for at in range(30)]
+        records = family_evidence(bronze_of(spark, *family, *crowd), CONFIG)
+        return values(records, "place_in_family", "years_below_head", "family_size")
+
+    scattered = evidence(step=5_000)
+    assert scattered == evidence(step=1)
+    assert scattered[1:3] == [("below_2", "below_8", "below_20"), ("more", "more", "below_20")]
+    assert scattered[-1] == ("more", "below_8", "more")
+
+
 def test_held_out_labels_change_no_prediction(spark, hostile_dir, tmp_path):
     tables = InputTables(spark, hostile_dir)
     is_held_out = F.sha2(F.coalesce("subscriber_id_raw", F.lit("")), 256).rlike("^[012]")
