@@ -3,11 +3,10 @@
 In each step, every task finds the components of the edges that it holds, and every node takes the name of
 the node with the smallest hash that any task connects it to. The edges that still join different names go
 into the next step. That removes a constant share of the nodes whatever the graph's shape, so a chain of any
-length needs only logarithmically many steps. Each step ends in a reliable checkpoint.
+length needs only logarithmically many steps until one task can finish. Each ends in a reliable checkpoint.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +17,21 @@ from pyspark.sql import functions as F
 from rosterforge.scale.checkpoints import materialize
 from rosterforge.scale.joins import skewed_join
 
-# With Spark's default of 10,000 rows per Arrow batch, a quarter of a million edges.
-_BATCHES_AT_ONCE = 25
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` of the edges `(a, b)`, its component's smallest node, `root`, and size, `nodes`."""
     renamings = []
-    for step in count():
-        leaders = materialize(_choose_leaders(edges, seed=step))
-        renamings.append(leaders.drop("is_disputed"))
-        if leaders.where("is_disputed").isEmpty():
-            break
+    while edges.count() > edges_per_task:
+        # Edges with a common end travel together, except those of a hub, which Spark splits over tasks.
+        offers = _offer_leaders(edges.hint("rebalance", "a"), len(renamings), edges_per_task)
+        best = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
+        renamings.append(materialize(offers.groupBy("node").agg(best)))
         edges = materialize(_contract(edges, renamings[-1]))
 
-    labels = renamings.pop()
+    last_offers = _offer_leaders(edges.coalesce(1), len(renamings), edges_per_task)
+    labels = materialize(last_offers.select("node", "leader"))
     for leaders in reversed(renamings):
         followed = skewed_join(leaders, labels.toDF("leader", "last_leader"), ["leader"])
         labels = materialize(followed.select("node", F.coalesce("last_leader", "leader").alias("leader")))
@@ -40,32 +39,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return skewed_join(labels, components, ["leader"], "inner").drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`. It `is_disputed` if tasks saw different parts of the node's component."""
-    # Edges with a common end travel together, except those of a hub, which Spark splits over tasks.
-    gathered = edges.hint("rebalance", "a")
-    ranked = gathered.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
+def _offer_leaders(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """For each node of each task, the `leader` with the least `rank` that the task's edges connect it to."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A larger partition counts as several tasks, so that memory is bounded whatever it holds."""
+        held = []
+        for batch in batches:
+            if sum(map(len, held)) >= edges_per_task:
+                yield from _leaders_within(pa.Table.from_batches(held)).to_batches()
+                held = []
+            held.append(batch)
+        if held:
+            yield from _leaders_within(pa.Table.from_batches(held)).to_batches()
+
+    ranked = edges.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
     name = edges.schema["a"].dataType.simpleString()
-    offers = ranked.mapInArrow(_offer_leaders, f"rank long, leader {name}, node {name}")
-    offer = F.struct("rank", "leader")
-    return offers.groupBy("node").agg(
-        F.min(offer)["leader"].alias("leader"), (F.min(offer) != F.max(offer)).alias("is_disputed")
-    )
-
-
-def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each few batches count as a task of their own, so that memory is bounded whatever a partition holds."""
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(some)
-        ends = pa.concat_tables(pa.table(edges.columns[at : at + 2], ["rank", "leader"]) for at in (0, 2))
-        # Numbering the nodes in the order of their hashes makes the smallest number the leader.
-        by_hash = [("rank", "ascending"), ("leader", "ascending")]
-        order = pc.sort_indices(ends, by_hash).to_numpy()
-        numbers = np.empty(len(ends), np.int64)
-        numbers[order] = ends["leader"].take(order).combine_chunks().dictionary_encode().indices
-        nodes = ends.take(np.unique(numbers, return_index=True)[1])
-        leaders = nodes.take(_smallest_connected(len(nodes), *numbers.reshape(2, -1)))
-        yield from leaders.append_column("node", nodes["leader"]).to_batches()
+    return ranked.mapInArrow(offer, f"rank long, leader {name}, node {name}")
+
+
+def _leaders_within(edges: pa.Table) -> pa.Table:
+    ends = pa.concat_tables(pa.table(edges.columns[at : at + 2], ["rank", "leader"]) for at in (0, 2))
+    # Numbering the nodes in the order of their hashes makes the smallest number the leader.
+    order = pc.sort_indices(ends, [("rank", "ascending"), ("leader", "ascending")]).to_numpy()
+    numbers = np.empty(len(ends), np.int64)
+    numbers[order] = ends["leader"].take(order).combine_chunks().dictionary_encode().indices
+    nodes = ends.take(np.unique(numbers, return_index=True)[1])
+    leaders = nodes.take(_smallest_connected(len(nodes), *numbers.reshape(2, -1)))
+    return leaders.append_column("node", nodes["leader"])
 
 
 def _smallest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
