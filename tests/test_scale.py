@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rosterforge.errors import ConfigError
-from rosterforge.scale.checkpoints import materialize, new_folder, shared_folder
+from rosterforge.scale.buckets import meet
+from rosterforge.scale.checkpoints import materialize, new_folder, shared_folder, store
 from rosterforge.scale.components import connected_components
 from rosterforge.scale.groups import (
     MIN_HOT_ROWS_SETTING,
@@ -90,7 +91,8 @@ def test_a_lookup_is_broadcast_only_within_its_limit(skewed, set_conf, limit, is
     assert_same_rows(joined, skewed.join(sizes, "group"))
 
 
-def test_components_of_chains_and_hubs_that_span_many_tasks(spark, set_conf):
+@pytest.mark.parametrize("edges_per_task", [1, 10_000])
+def test_components_of_chains_and_hubs_that_span_many_tasks(spark, set_conf, edges_per_task):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
     chance = Random(1)
     names = [f"n{number}" for number in chance.sample(range(10**6), 2_000)]
@@ -104,7 +106,22 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark, set_conf):
         for component in (chain, star, tree, loop)
         for node in component
     ]
-    assert_same_rows(connected_components(spark.createDataFrame(edges, "a string, b string")), expected)
+    edges = spark.createDataFrame(edges, "a string, b string")
+    assert_same_rows(connected_components(edges, edges_per_task), expected)
+
+
+def test_a_bucket_that_cannot_be_split_is_spread_over_tasks(spark):
+    entries = spark.range(300).withColumns({"bucket": F.lit(0), "seeks": F.col("id") >= 100})
+    pairs = meet(entries, tile_side=20)
+    assert sorted(pairs.collect()) == [(a, b) for a in range(300) for b in range(max(a + 1, 100), 300)]
+    assert max(sizes := partition_sizes(pairs)) < sum(sizes) / 4
+
+
+def test_a_stored_table_lies_in_the_shared_folder_and_changes_no_setting(spark):
+    settings = spark.conf.getAll
+    stored = store(spark.range(9).repartition("id"), "numbers")
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    assert stored.count() == 9 and settings.items() <= spark.conf.getAll.items()
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
