@@ -37,7 +37,7 @@ CHUNK_WIDTHS = (10, 3, 3, 15)
 TASK_TEXT_BYTES = 256 << 20
 
 _MAGIC = b"TOKDAC01"
-_PORTIONS_PER_SHARD = 4
+_PORTIONS_PER_SHARD = 3
 _PAGE_WORDS = 512
 # Positions find their shard through a join on ranges of so many tokens.
 _LOOKUP_TOKENS = 1 << 20
@@ -69,10 +69,9 @@ def write_token_files(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, task, start = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for number, some in enumerate(batched(portions(batches, "text"), _PORTIONS_PER_SHARD)):
-            encoded = [encoder.encode(portion["text"]) for portion in some]
-            ids = np.concatenate([np.insert(ids, offsets[1:], end_id) for ids, offsets in encoded])
-            lengths = np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
-            doc_ids = pa.concat_arrays([portion["doc_id"] for portion in some])
+            doc_ids, texts = pa.concat_batches(some).columns
+            ids, offsets = encoder.encode(texts)
+            ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             name = f"{task:06}-{number:04}-{uuid.uuid4().hex}.dac"
             _write_shard(f"{uri}/{name}", doc_ids, lengths, addressable_codes.encode(ids, widths))
             yield pa.record_batch([[task], [name], [start], [len(ids)], [len(lengths)]], schema=types)
@@ -110,7 +109,7 @@ class TokenFiles:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                with _open(f"{uri}/{entry['file']}") as file:
+                with paths.open_in_task(f"{uri}/{entry['file']}") as file:
                     (doc_ids, is_null, offsets), levels = _read_shard(file)
                     offsets = offsets[:].view(np.int64)
                     found = {
@@ -131,7 +130,7 @@ class TokenFiles:
             for batch in batches:
                 wanted, starts = batch["position"].to_numpy(), batch["start"].to_numpy()
                 for start, row in zip(*np.unique(starts, return_index=True), strict=True):
-                    with _open(f"{uri}/{batch['file'][row]}") as file:
+                    with paths.open_in_task(f"{uri}/{batch['file'][row]}") as file:
                         ids = addressable_codes.values_at(_read_shard(file)[1], wanted[starts == start] - start)
                     yield conform({"position": wanted[starts == start], "token_id": ids}, types)
 
@@ -167,11 +166,6 @@ def _write_shard(uri: str, doc_ids: pa.Array, lengths: np.ndarray, levels: list[
             file.write(words.tobytes())
 
 
-def _open(uri: str) -> pa.NativeFile:
-    system, path = paths.in_arrow(uri)
-    return system.open_input_file(path)
-
-
 def _read_shard(file: pa.NativeFile) -> tuple[list["_Section"], list[Level]]:
     """The three sections about the documents, and the levels. Nothing but the header is read yet."""
     if file.read_at(len(_MAGIC), 0) != _MAGIC:

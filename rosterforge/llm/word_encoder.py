@@ -1,6 +1,8 @@
 """Encode texts with a model of the tokenizers library, which sees each distinct word only once if it can."""
 
-from itertools import chain
+import string
+from collections.abc import Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +14,37 @@ from rosterforge.llm.words import Words
 
 # About 40 bytes each. Frequent words come early, so a full memory still knows nearly all that matter.
 _REMEMBERED_WORDS = 2_000_000
-_TEXTS_PER_CALL = 2_000
-_PROBE = "It's 12 o'clock,\tÉVA said\n\n-- (twice)\v 3.5\f%\r\nthe end ."
+_INPUTS_PER_CALL = 100
+# A plain word has only these letters, and perhaps one of the marks at its end.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PROBE = f"It's 12 o'clock,\tÉVA said:\n\n-- (twice)\v 3.5\f%\r\n{_LETTERS} no; yes, why? So! The end. ."
 
 
 class WordEncoder:
     """Gives exactly the tokenizer's ids, without special tokens added and without truncation or padding.
 
-    A tokenizer that drops white space and lets no token span it, as a probe text shows, encodes a text as its
-    words one after the other. Any other is given whole texts, which is several times slower.
+    A tokenizer that drops white space and marks the ends of words encodes a text as its words one after the
+    other. If a probe text shows otherwise, it is given whole texts instead, which is several times slower.
     """
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.binary()), self._ask(pa.array([], pa.string()))
+        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         # The remembered words' hashes in ascending order, and where each word is.
         self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        whole, by_word = self._ask(pa.array([_PROBE])), self._ask(pa.array(_PROBE.split()))
-        self._splits_words = whole.values.equals(by_word.values)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._goes_by_word = bool(suffix and tokenizer.normalizer and tokenizer.pre_tokenizer)
+        if self._goes_by_word:
+            self._plain, probe = _PlainWords(tokenizer, suffix), pa.array([_PROBE])
+            self._goes_by_word = np.array_equal(self.encode(probe)[0], _ask(tokenizer, [_PROBE]).values)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
-        if not self._splits_words:
-            encoded = self._ask(texts)
+        if not self._goes_by_word:
+            encoded = _ask(self._tokenizer, texts.to_pylist())
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = Words(texts)
         distinct = words.strings.dictionary_encode()
@@ -45,25 +53,71 @@ class WordEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         hashes = Words(words).hashes
-        order = np.argsort(hashes)
+        order = arrays.group_hashes(hashes)[0]
         slots = np.searchsorted(self._hashes, hashes[order])
         is_known = slots < len(self._hashes)
         is_same = pc.equal(self._words.take(self._places[slots[is_known]]), words.take(order[is_known]))
         is_known[is_known] = is_same.to_numpy(zero_copy_only=False)
 
         known_ids, new = self._ids.take(self._places[slots[is_known]]), order[~is_known]
-        new_ids = self._ask(words.take(new).cast(pa.string()))
+        new_ids = self._encode_new_words(words.take(new).cast(pa.string()))
         if len(self._words) < _REMEMBERED_WORDS:
             self._hashes = np.insert(self._hashes, slots[~is_known], hashes[new])
             self._places = np.insert(self._places, slots[~is_known], len(self._words) + np.arange(len(new)))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._ids = pa.concat_arrays([self._ids, new_ids])
-        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.append(order[is_known], new)))
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return arrays.lists(np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of(lengths))
+        return _interleave([known_ids, new_ids], [order[is_known], new])
+
+    def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = self._plain.matches(words)
+        parts = self._plain.encode(words.filter(is_plain)), _ask(self._tokenizer, words.filter(~is_plain).to_pylist())
+        return _interleave(parts, [np.flatnonzero(is_plain), np.flatnonzero(~is_plain)])
+
+
+class _PlainWords:
+    """The library spends most of its time on tracking offsets while it normalizes and splits.
+
+    Of a plain word, that leaves what it leaves of each character alone, so these go straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        def spelled(character: str) -> str:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
+            return " " * (character in _MARKS) + "".join(piece for piece, _ in pieces)
+
+        self._model = Tokenizer(tokenizer.model)
+        self._spelling = {ord(character): spelled(character) for character in _LETTERS + _MARKS}
+        self._last_ids = [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._may_hide_added_token = any(not token.strip(_LETTERS + _MARKS) for token in added)
+
+    def matches(self, words: pa.Array) -> np.ndarray:
+        """Which words are plain."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        return is_plain.to_numpy(zero_copy_only=False) & (not self._may_hide_added_token)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each plain word."""
+        pieces = " ".join(words.to_pylist()).translate(self._spelling).split()
+        ids = _ask(self._model, [*batched(pieces, _INPUTS_PER_CALL)], is_pretokenized=True).values.to_numpy()
+        piece_offsets = np.append(0, np.flatnonzero(np.isin(ids, self._last_ids, kind="table")) + 1)
+        data, offsets = arrays.flat_bytes(words)
+        has_mark = np.isin(data[offsets[1:] - 1], list(_MARKS.encode()))
+        return arrays.lists(ids, piece_offsets.take(arrays.offsets_of(1 + has_mark), mode="clip"))
+
+
+def _ask(tokenizer: Tokenizer, inputs: Sequence, is_pretokenized: bool = False) -> pa.ListArray:
+    ids = [
+        encoding.ids
+        for some in batched(inputs, _INPUTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(some, is_pretokenized, add_special_tokens=False)
+    ]
+    lengths = np.fromiter(map(len, ids), np.int64)
+    return arrays.lists(np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of(lengths))
+
+
+def _interleave(parts: Sequence[pa.Array], places: Sequence[np.ndarray]) -> pa.Array:
+    """One array with each part's elements at their places."""
+    sources = np.empty(sum(map(len, parts)), np.int64)
+    sources[np.concatenate(places)] = np.arange(len(sources))
+    return pa.concat_arrays(parts).take(sources)
