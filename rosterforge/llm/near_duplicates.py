@@ -28,6 +28,8 @@ from rosterforge.scale.joins import skewed_join
 
 CELL_BYTES = 1 << 20
 
+_DOCUMENTS_PER_TASK = 1_000_000
+_TEXT_KEY = ["doc_id", "text_hash"]
 _SIGNED = "n_shingles long, set_digest binary, signature binary"
 
 
@@ -45,22 +47,26 @@ def group_near_duplicates(
     signed = store(_sign(texts, minhash), "signatures")
     sets = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     leaders = sets.groupBy("set_digest").agg(F.min("doc_id").alias("a"))
-    copies = skewed_join(sets.select("set_digest", F.col("doc_id").alias("b")), leaders, ["set_digest"], "inner")
-    copies = copies.select("a", "b").where("a != b")
-
-    postings = _post_prefixes(first_per_group(sets, ["set_digest"], ["doc_id", "text_hash"]), minhash)
-    cells = store(_pack_cells(postings, cell_bytes), "cells")
-    postings = store(postings.join(cells, ["doc_id", "text_hash"]).select("list", "cell", "doc_id"), "postings")
-    members = store(texts.join(cells, ["doc_id", "text_hash"]).distinct().drop("text_hash"), "members")
-
-    tiles = store(_first_tiles(postings), "tiles")
-    links = _link(members.withColumn("component_id", F.col("doc_id")), tiles, minhash)
-    components = _components(links.unionByName(copies))
-    open_tiles = store(_open_tiles(_with_component(postings, components)).subtract(tiles), "tiles")
+    copies = skewed_join(sets, leaders, ["set_digest"], "inner").select("a", F.col("doc_id").alias("b"))
+
+    prefixes = _post_prefixes(first_per_group(sets, ["set_digest"], _TEXT_KEY), minhash)
+    # The tables of ids from here on are far smaller than the corpus, and get no more files than they fill.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, signed.count() // _DOCUMENTS_PER_TASK)
+
+    def keep(ids: DataFrame, purpose: str) -> DataFrame:
+        return store(ids.coalesce(tasks), purpose)
+
+    cells = keep(_pack_cells(prefixes, cell_bytes), "cells")
+    postings = keep(prefixes.join(cells, _TEXT_KEY).select("list", "cell", "doc_id"), "postings")
+    members = store(texts.join(cells, _TEXT_KEY).distinct().drop("text_hash"), "members")
+
+    tiles = keep(_first_tiles(postings), "tiles")
+    links = _link(members.withColumn("component_id", F.col("doc_id")), tiles, minhash, tasks)
+    components = keep(_components(keep(links.union(copies.where("a != b")), "links")), "components")
+    open_tiles = keep(_open_tiles(_with_component(postings, components)).subtract(tiles), "tiles")
     if not open_tiles.isEmpty():
-        links = _link(_with_component(members, components), open_tiles, minhash)
-        if not links.isEmpty():
-            components = _components(links.union(components))
+        links = keep(_link(_with_component(members, components), open_tiles, minhash, tasks), "links")
+        components = keep(_components(links.union(components)), "components")
 
     grouped = _with_component(signed.select("doc_id", "n_shingles"), components)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -101,7 +107,7 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def _post_prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The postings of each document's prefix, for the lists with two or more, and each list's first, `head`."""
+    """The postings of each document's prefix, but for the lists that hold nobody else."""
 
     def lists_of(block: pa.RecordBatch) -> np.ndarray:
         return arrays.flat_bytes(block["signature"])[0].view(np.uint64)
@@ -116,17 +122,17 @@ def _post_prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
     blocks = Blocks.of(sets, ("set_digest",), F.lit(8 * minhash.coordinates), PORTION_BYTES)
     schema = "list long, doc_id long, text_hash long, weight long"
-    postings = store(blocks.apply_with(look_up_counts(blocks, lists_of), prefixes, schema), "prefixes")
-    heads = postings.groupBy("list").agg(F.min("doc_id").alias("head"), F.count("*").alias("length"))
-    return store(skewed_join(postings, heads.where("length > 1").drop("length"), ["list"], "inner"), "postings")
+    return store(blocks.apply_with(look_up_counts(blocks, lists_of), prefixes, schema), "prefixes")
 
 
-def _pack_cells(postings: DataFrame, cell_bytes: int) -> DataFrame:
-    """Documents move in with their smallest neighbour, and a crowded home is split by hash."""
-    homes = postings.groupBy("doc_id", "text_hash", "weight").agg(F.min("head").alias("home"))
+def _pack_cells(prefixes: DataFrame, cell_bytes: int) -> DataFrame:
+    """Documents that have neighbours move in with the smallest, and a crowded home is split by hash."""
+    heads = prefixes.groupBy("list").agg(F.min("doc_id").alias("head"), F.count("*").alias("length"))
+    shared = skewed_join(prefixes, heads.where("length > 1"), ["list"], "inner")
+    homes = shared.groupBy(*_TEXT_KEY, "weight").agg(F.min("head").alias("home"))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / cell_bytes).alias("parts"))
     cell = F.xxhash64("home", F.pmod("text_hash", "parts")).alias("cell")
-    return skewed_join(homes, parts, ["home"], "inner").select("doc_id", "text_hash", cell)
+    return skewed_join(homes, parts, ["home"], "inner").select(*_TEXT_KEY, cell)
 
 
 def _first_tiles(postings: DataFrame) -> DataFrame:
@@ -152,8 +158,8 @@ def _tiles(pairs: DataFrame) -> DataFrame:
     return pairs.select(low.alias("low"), high.alias("high")).distinct()
 
 
-def _link(members: DataFrame, tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of components, `a` and `b`, that links within the tiles join."""
+def _link(members: DataFrame, tiles: DataFrame, minhash: MinHash, tasks: int) -> DataFrame:
+    """The pairs of components, `a` and `b`, that links within the tiles join, gathered in `tasks` parts."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         cells, sizes = np.unique(tile["cell"], return_counts=True)
@@ -166,12 +172,11 @@ def _link(members: DataFrame, tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
     seats = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
     seated = spread(members.join(seats, "cell"), "low", "high")
-    return store(seated.groupBy("low", "high").applyInArrow(join_tile, "a long, b long"), "links")
+    return seated.groupBy("low", "high").applyInArrow(join_tile, "a long, b long").repartition(tasks)
 
 
 def _components(links: DataFrame) -> DataFrame:
-    labelled = connected_components(store(links, "links")).select("node", "root")
-    return store(labelled.toDF("doc_id", "component_id"), "components")
+    return connected_components(links).select("node", "root").toDF("doc_id", "component_id")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
