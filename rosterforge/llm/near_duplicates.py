@@ -58,7 +58,7 @@ def group_near_duplicates(
 
     cells = keep(_pack_cells(prefixes, cell_bytes), "cells")
     postings = keep(prefixes.join(cells, _TEXT_KEY).select("list", "cell", "doc_id"), "postings")
-    members = store(texts.join(cells, _TEXT_KEY).distinct().drop("text_hash"), "members")
+    members = store(texts.join(cells.hint("shuffle_hash"), _TEXT_KEY).distinct().drop("text_hash"), "members")
 
     tiles = keep(_first_tiles(postings), "tiles")
     links = _link(members.withColumn("component_id", F.col("doc_id")), tiles, minhash, tasks)
