@@ -49,10 +49,9 @@ def score_documents(
     def score(block: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
         words = Words(block["text"], LOWER_CASE)
         ngrams = _ngrams(words, order)
-        counts = np.split(counts_of(np.concatenate(ngrams), answers), np.cumsum([*map(len, ngrams)])[:-1])
-        if leaves_own_out:
-            counts = [_without_own(words, size, ngrams[size], counts[size]) for size in range(order + 1)]
-        return {"doc_id": block["doc_id"], **_sum_scores(words, counts, backoff)}
+        counts = counts_of(np.concatenate(ngrams), answers, _documents(words, order) if leaves_own_out else None)
+        by_size = np.split(counts, np.cumsum([*map(len, ngrams)])[:-1])
+        return {"doc_id": block["doc_id"], **_sum_scores(words, by_size, backoff)}
 
     leaves_own_out = corpus is None
     scores = blocks.apply_with(look_up_counts(blocks, keys_of, counted, waves), score, _SCORES)
@@ -65,14 +64,11 @@ def _ngrams(words: Words, order: int) -> list[np.ndarray]:
     return [np.zeros(len(words), np.uint64), *sized]
 
 
-def _without_own(words: Words, size: int, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The counts less each n-gram's occurrences in its own document."""
-    repeated = np.flatnonzero(counts)
-    rows = arrays.rows_of(np.maximum(words.counts - max(size, 1) + 1, 0))[repeated]
-    in_document = ngrams[repeated] + arrays.mix(rows.view(np.uint64))
-    _, places, own = np.unique(in_document, return_inverse=True, return_counts=True)
-    counts[repeated] -= own[places]
-    return counts
+def _documents(words: Words, order: int) -> np.ndarray:
+    """The document of each of the `_ngrams`."""
+    sizes = np.maximum(np.arange(order + 1), 1)[:, None]
+    rows = np.tile(np.arange(len(words.counts), dtype=np.int32), order + 1)
+    return np.repeat(rows, np.maximum(words.counts - sizes + 1, 0).ravel())
 
 
 def _sum_scores(words: Words, counts: list[np.ndarray], backoff: float) -> dict[str, np.ndarray]:

@@ -42,9 +42,21 @@ def look_up_counts(blocks: Blocks, keys_of: KeysOf, corpus: Blocks | None = None
     return stack(answers)
 
 
-def counts_of(keys: np.ndarray, answers: pa.RecordBatch) -> np.ndarray:
-    """The count of each of a block's keys, given the same keys again and that block's answers."""
-    return _unpack_counts(answers.sort_by("bucket"))[np.unique(keys, return_inverse=True)[1]]
+def counts_of(keys: np.ndarray, answers: pa.RecordBatch, rows: np.ndarray | None = None) -> np.ndarray:
+    """The count of each of a block's keys, given the same keys again and that block's answers.
+
+    With `rows`, which must not descend among equal keys, a key's occurrences in its own row are left out.
+    """
+    order, offsets = arrays.group_hashes(keys)
+    ordered = np.repeat(_unpack_counts(answers.sort_by("bucket")), np.diff(offsets))
+    if rows is not None:
+        is_new = arrays.changes(rows[order])
+        is_new[offsets] = True
+        own = np.diff(np.flatnonzero(is_new))
+        ordered -= np.minimum(np.repeat(own, own), ordered)
+    counts = np.empty_like(ordered)
+    counts[order] = ordered
+    return counts
 
 
 def _explode(blocks: Blocks, keys_of: KeysOf, buckets: int, wave: int, waves: int) -> DataFrame:
@@ -52,12 +64,12 @@ def _explode(blocks: Blocks, keys_of: KeysOf, buckets: int, wave: int, waves: in
 
     def pack(block: pa.RecordBatch) -> Columns:
         keys = keys_of(block)
-        keys, counts = np.unique(keys[_hash_range(keys, waves) == wave], return_counts=True)
-        bucket, sizes = np.unique(_hash_range(keys, buckets * waves), return_counts=True)
-        offsets = arrays.offsets_of(sizes)
+        keys, counts = np.unique(keys.compress(_hash_range(keys, waves) == wave), return_counts=True)
+        bucket = _hash_range(keys, buckets * waves)
+        offsets = np.flatnonzero(arrays.changes(bucket))
         return {
-            "bucket": bucket,
-            "block": pa.repeat(block["block"][0], len(bucket)),
+            "bucket": bucket[offsets[:-1]],
+            "block": pa.repeat(block["block"][0], len(offsets) - 1),
             "keys": arrays.binaries(keys, offsets),
             **_pack_counts(counts, offsets),
         }
@@ -72,8 +84,9 @@ def _count_table(block_keys: DataFrame, min_count: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            keys, places = np.unique(np.concatenate([keys, _unpack_keys(batch)]), return_inverse=True)
-            counts = np.bincount(places, np.concatenate([counts, _unpack_counts(batch)])).astype(np.int64)
+            keys, counts = np.append(keys, _unpack_keys(batch)), np.append(counts, _unpack_counts(batch))
+            order, offsets = arrays.group_hashes(keys)
+            keys, counts = keys[order[offsets[:-1]]], np.diff(arrays.offsets_of(counts[order])[offsets])
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         whole = np.array([0, len(keys)])
         row = {"bucket": batch["bucket"][:1], "keys": arrays.binaries(keys, whole)}
