@@ -1,7 +1,7 @@
 """Hand documents to vectorized Python in portions of bounded size, where they lie or dealt into blocks."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rosterforge.llm import arrays
 from rosterforge.scale.groups import shuffle_partitions
+from rosterforge.scale.joins import lookup_join
 
 Columns = Mapping[str, np.ndarray | pa.Array] | pa.RecordBatch
 
@@ -105,6 +106,16 @@ class Blocks:
         """Blocks of `doc_id` and `text`."""
         return cls.of(id_and_text(documents), ("doc_id", "text"), F.octet_length("text"), block_bytes)
 
+    def with_copies_together(self, block_bytes: int) -> "Blocks":
+        """The same documents, dealt so that equal texts share a block, or as few as they would half fill."""
+        texts = self.rows.withColumn("text_hash", F.xxhash64("text"))
+        weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+        crowds = texts.groupBy("text_hash").agg(F.ceil(2 * weight / block_bytes).alias("parts"))
+        part = F.pmod(F.xxhash64("doc_id"), "parts")
+        block = F.pmod(F.xxhash64("text_hash", part), F.lit(self.count)).alias("block")
+        dealt = lookup_join(texts, crowds.where("parts > 1"), ["text_hash"])
+        return replace(self, rows=dealt.select("doc_id", "text", block))
+
     def apply(self, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
         """The rows that `compute` makes of each block."""
         identity, types = self.identity, arrow_schema(schema)

@@ -5,9 +5,7 @@ leaves out those that cannot equal any other. In a shard's suffix array, equal s
 but those of the earliest document go.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,6 @@ from rosterforge.llm.key_counts import counts_of, look_up_counts
 from rosterforge.llm.segments import HOT_ANCHOR_COUNT, HashesAt, Segments, compare_in_shards, document_order
 from rosterforge.llm.suffix_sort import Suffixes
 from rosterforge.scale.checkpoints import store
-from rosterforge.scale.joins import stack
 
 MIN_LENGTH = 50
 
@@ -34,7 +31,6 @@ def remove_repeated_bytes(
     documents: DataFrame,
     min_length: int = MIN_LENGTH,
     *,
-    waves: int = 2,
     hot_count: int = HOT_ANCHOR_COUNT,
     block_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
@@ -45,18 +41,15 @@ def remove_repeated_bytes(
     which may begin or end inside a character, and no other column. A null text is empty. Rows with the same
     id, repeated ones included, are not earlier than each other, and those with a null id are the latest.
 
-    The other arguments shape only the work. More `waves` need less disk at a time, and a pass more each.
+    The other arguments shape only the work.
     """
     if not 8 <= min_length <= 4_096:
         raise ValueError("min_length must be between 8 and 4096 bytes")
-    blocks = Blocks.of_documents(documents, block_bytes)
-    job = _Job(min_length, hot_count, blocks.count, waves, arrow_schema(_SEGMENTS))
-    anchor_counts = look_up_counts(blocks, job.anchors)
-    removals = []
-    for wave in range(waves):
-        segments = blocks.apply_with(anchor_counts, job.offer(wave), _SEGMENTS)
-        removals.append(store(compare_in_shards(segments, _collapse, job.compare, _REMOVALS), "removals"))
-    return blocks.apply_with(stack(removals), _remove, _RESULT)
+    blocks = Blocks.of_documents(documents, block_bytes).with_copies_together(block_bytes)
+    job = _Job(min_length, hot_count, blocks.count, arrow_schema(_SEGMENTS))
+    segments = blocks.apply_with(look_up_counts(blocks, job.anchors), job.offer, _SEGMENTS)
+    removals = store(compare_in_shards(segments, _collapse, job.compare, _REMOVALS), "removals")
+    return blocks.apply_with(removals, job.remove, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -66,46 +59,20 @@ class _Job:
     length: int
     hot_count: int
     shards: int
-    waves: int
     segment_types: pa.Schema
 
     def anchors(self, block: pa.RecordBatch) -> np.ndarray:
         """Each document's distinct anchors."""
-        segments, rows = self._cut(block)
-        return segments.keys[np.unique(segments.keys + rows.view(np.uint64), return_index=True)[1]]
+        segments = self._cut(block)
+        rows = arrays.row_at(arrays.flat_bytes(block["text"])[1], segments.starts)
+        order, offsets = arrays.group_hashes(segments.keys + rows.view(np.uint64))
+        return segments.keys[order[offsets[:-1]]]
 
-    def offer(self, wave: int) -> Callable[[pa.RecordBatch, pa.RecordBatch], Columns]:
-        """A block's segments for the shards of one wave, without those that the block itself has earlier."""
-        return partial(self._offer, wave)
-
-    def compare(self, segments: pa.RecordBatch) -> Columns:
-        """Sort all suffixes of a shard's distinct segments, in buckets by their anchor and where it lies."""
-        data, offsets = arrays.flat_bytes(segments["text"])
-        windows = np.diff(offsets) - self.length + 1
-        segment, into = arrays.rows_of(windows), arrays.ranges(0, windows)
-        starts = offsets[segment] + into
-        suffixes = Suffixes(data, starts, np.full(len(starts), self.length))
-        ranks = suffixes.ranks(_buckets(segments)[segment] - into)
-        is_later = ~arrays.is_least(ranks, segments["doc_id"].to_numpy()[segment])
-        firsts, ends = arrays.runs(is_later, arrays.offsets_of(windows))
-        return {
-            "block": segments["block"].take(segment[firsts]),
-            "start": segments["start"].to_numpy()[segment[firsts]] + into[firsts],
-            "size": ends - firsts + self.length - 1,
-        }
-
-    def _cut(self, block: pa.RecordBatch) -> tuple[Segments, np.ndarray]:
-        data, offsets = arrays.flat_bytes(block["text"])
-        gram = 8 * max(self.length // 16, 1)
-        segments = Segments.of(_hashes(data, gram), offsets, self.length, gram)
-        return segments, arrays.row_at(offsets, segments.starts)
-
-    def _offer(self, wave: int, block: pa.RecordBatch, anchor_counts: pa.RecordBatch) -> Columns:
+    def offer(self, block: pa.RecordBatch, anchor_counts: pa.RecordBatch) -> Columns:
+        """A block's segments that may recur, but for those that the block itself has earlier."""
         data, offsets = arrays.flat_bytes(block["text"])
-        segments = self._cut(block)[0]
-        counts = counts_of(segments.keys, anchor_counts)
-        segments = segments.recurring(counts, lambda at: arrays.mix(_hashes(data, self.length)(at)), self.hot_count)
-        segments = segments[segments.shards(self.shards) % self.waves == wave]
+        segments, window_hashes = self._cut(block), _hashes(data, self.length)
+        segments = segments.recurring(counts_of(segments.keys, anchor_counts), window_hashes, self.hot_count)
         sizes = segments.windows + self.length - 1
         offered = {
             "shard": segments.shards(self.shards),
@@ -124,38 +91,75 @@ class _Job:
         settled |= {"shard": own, "block": own, "start": starts, "size": ends - starts}
         return pa.concat_batches([distinct, conform(settled, self.segment_types)])
 
+    def compare(self, segments: pa.RecordBatch) -> Columns:
+        """Sort all suffixes of the distinct segments that share an anchor.
+
+        They start out in buckets by the anchor's place and by the bytes at their ends, which spares most of
+        the comparisons around a passage that occurs in many contexts.
+        """
+        anchor = arrays.dense_ids(segments["key"])
+        segments = segments.filter(np.bincount(anchor)[anchor] > 1)
+        data, offsets = arrays.flat_bytes(segments["text"])
+        windows = np.diff(offsets) - self.length + 1
+        segment, into = arrays.rows_of(windows), arrays.ranges(0, windows)
+        starts, eight_bytes = offsets[segment] + into, arrays.eight_bytes(data)
+        buckets = _anchor_places(segments)[segment] - into.view(np.uint64)
+        for end in (starts, starts + self.length - 8):
+            buckets = arrays.mix(arrays.GOLDEN * buckets + eight_bytes[end])
+        ranks = Suffixes(data, starts, np.full(len(starts), self.length)).ranks(buckets)
+        is_later = ~arrays.is_least(ranks, segments["doc_id"].to_numpy()[segment])
+        firsts, ends = arrays.runs(is_later, arrays.offsets_of(windows))
+        return {
+            "block": segments["block"].take(segment[firsts]),
+            "start": segments["start"].to_numpy()[segment[firsts]] + into[firsts],
+            "size": ends - firsts + self.length - 1,
+        }
+
+    def remove(self, block: pa.RecordBatch, removals: pa.RecordBatch) -> Columns:
+        """Cut the removals out of a block's documents."""
+        data, offsets = arrays.flat_bytes(block["text"])
+        is_removed = _removed(len(data), removals) | np.repeat(self._is_copy(block), np.diff(offsets))
+        starts, ends = arrays.runs(is_removed, offsets)
+        span_offsets, origins = np.searchsorted(starts, offsets), offsets[arrays.row_at(offsets, starts)]
+        removed_before = arrays.offsets_of(ends - starts)[span_offsets]
+        return {
+            "doc_id": block["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "n_removed": np.diff(removed_before),
+            "spans": arrays.struct_lists(span_offsets, start=starts - origins, end=ends - origins),
+            "kept": arrays.binaries(data[~is_removed], offsets - removed_before),
+        }
+
+    def _is_copy(self, block: pa.RecordBatch) -> np.ndarray:
+        """A text that the block has earlier goes whole, and has no suffix to add to the earlier one's."""
+        is_first = arrays.is_least(arrays.dense_ids(block["text"]), document_order(block))
+        return ~is_first & (pc.binary_length(block["text"]).to_numpy() >= self.length)
+
+    def _cut(self, block: pa.RecordBatch) -> Segments:
+        data, offsets = arrays.flat_bytes(block["text"])
+        gram = 8 * max(self.length // 16, 1)
+        segments = Segments.of(_hashes(data, gram), offsets, self.length, gram)
+        return segments[~self._is_copy(block)[arrays.row_at(offsets, segments.starts)]]
+
 
 def _collapse(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """Sort only the suffixes that begin a segment. A segment that equals an earlier document's goes whole."""
     settled, segments = segments.filter(pc.is_null(segments["text"])), segments.drop_null()
     data, offsets = arrays.flat_bytes(segments["text"])
-    ranks = Suffixes(data, offsets[:-1], np.diff(offsets)).ranks(_buckets(segments))
+    ranks = Suffixes(data, offsets[:-1], np.diff(offsets)).ranks(arrays.mix(_anchor_places(segments)))
     is_first = arrays.is_least(ranks, segments["doc_id"].to_numpy())
     return segments.filter(is_first), pa.concat_batches([settled, segments.filter(~is_first)])
 
 
-def _remove(block: pa.RecordBatch, removals: pa.RecordBatch) -> Columns:
-    data, offsets = arrays.flat_bytes(block["text"])
-    is_removed = _removed(len(data), removals)
-    starts, ends = arrays.runs(is_removed, offsets)
-    span_offsets, origins = np.searchsorted(starts, offsets), offsets[arrays.row_at(offsets, starts)]
-    removed_before = arrays.offsets_of(ends - starts)[span_offsets]
-    return {
-        "doc_id": block["doc_id"],
-        "n_bytes": np.diff(offsets),
-        "n_removed": np.diff(removed_before),
-        "spans": arrays.struct_lists(span_offsets, start=starts - origins, end=ends - origins),
-        "kept": arrays.binaries(data[~is_removed], offsets - removed_before),
-    }
-
-
 def _removed(size: int, removals: pa.RecordBatch) -> np.ndarray:
     starts = removals["start"].to_numpy()
     return arrays.covered(size, starts, starts + removals["size"].to_numpy())
 
 
-def _buckets(segments: pa.RecordBatch) -> np.ndarray:
-    return (segments["key"].to_numpy().astype(np.int64) << 16) + segments["shift"].to_numpy()
+def _anchor_places(segments: pa.RecordBatch) -> np.ndarray:
+    """Each segment's anchor and its distance from the start, in one number."""
+    key, shift = (segments[name].to_numpy().astype(np.uint64) for name in ("key", "shift"))
+    return key << 16 | shift
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:

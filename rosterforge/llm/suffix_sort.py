@@ -27,45 +27,62 @@ class Suffixes:
         np.cumsum(self._prefixes, out=self._prefixes)
 
     def ranks(self, buckets: np.ndarray) -> np.ndarray:
-        """Each suffix's dense rank by bucket, then by content. Equal ranks mean equal bytes.
+        """Each suffix's dense rank by bucket, a 64-bit hash, then by content. Equal ranks mean equal bytes.
 
-        Should a hash collision have disturbed the order, the sort is repeated on the bytes themselves.
+        Should a hash collision have disturbed the result, the sort is repeated on the bytes themselves.
         """
-        by_bucket = np.argsort(buckets)
-        sizes = np.unique(buckets, return_counts=True)[1]
-        begins, sizes = np.repeat(arrays.offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
-        follows = np.flatnonzero(begins < np.arange(len(begins)))
+        by_bucket, offsets = arrays.group_hashes(buckets)
         for extension in (self._hashed_extension, self._true_extension):
-            order = self._merge_sort(by_bucket.copy(), begins, sizes, extension)
-            signs = self._compare(order[follows - 1], order[follows], self._true_extension)
-            if (signs <= 0).all() and (np.bincount(order, minlength=len(order)) == 1).all():
+            order, twins = self._merge_sort(by_bucket, np.diff(offsets), extension)
+            follows = np.flatnonzero(buckets[order[1:]] == buckets[order[:-1]])
+            folded = np.flatnonzero(twins != np.arange(len(twins)))
+            left, right = np.append(order[follows], folded), np.append(order[follows + 1], twins[folded])
+            signs = self._compare(left, right, self._true_extension)
+            if (signs[: len(follows)] < 0).all() and not signs[len(follows) :].any():
                 break
-        is_new = np.ones(len(order), bool)
-        is_new[follows] = signs != 0
-        ranks = np.empty_like(order)
-        ranks[order] = np.cumsum(is_new) - 1
-        return ranks
+        ranks = np.empty_like(twins)
+        ranks[order] = np.arange(len(order))
+        return ranks[twins]
 
     def _merge_sort(
-        self, order: np.ndarray, begins: np.ndarray, sizes: np.ndarray, extension: Extension
-    ) -> np.ndarray:
-        """Two sorted runs are merged by searching, for each element, how many of the other run precede it."""
-        slots, width = np.arange(len(order)), 1
-        while len(slots := slots[sizes[slots] > width]):
-            run, place = np.divmod(slots - begins[slots], width)
-            bucket_ends = begins[slots] + sizes[slots]
-            other = np.minimum(begins[slots] + (run ^ 1) * width, bucket_ends)
-            low, high = other.copy(), np.minimum(other + width, bucket_ends)
-            searching = np.arange(len(slots))
-            while len(searching := searching[low[searching] < high[searching]]):
-                middle = (low[searching] + high[searching]) // 2
-                # Of equal suffixes, those of the left run go first.
-                precedes = self._compare(order[middle], order[slots[searching]], extension) < run[searching] & 1
-                low[searching[precedes]] = middle[precedes] + 1
-                high[searching[~precedes]] = middle[~precedes]
-            order[begins[slots] + (run & ~1) * width + place + low - other] = order[slots]
-            width *= 2
-        return order
+        self, suffixes: np.ndarray, sizes: np.ndarray, extension: Extension
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sort buckets of these sizes: the distinct suffixes in order, and each one's equal among them.
+
+        A suffix that meets its equal drops out, so a string that is repeated often is compared only once each.
+        """
+        twins, finished = np.arange(len(suffixes)), []
+        bucket, run, width = arrays.rows_of(sizes), arrays.ranges(0, sizes), 1
+        while len(suffixes):
+            is_sorted = sizes[bucket] <= width
+            finished.append(np.stack([bucket[is_sorted], suffixes[is_sorted]]))
+            suffixes, bucket, run = suffixes[~is_sorted], bucket[~is_sorted], run[~is_sorted]
+            bounds = np.flatnonzero(arrays.changes(bucket) | arrays.changes(run))
+            movers = np.flatnonzero(run & 1)
+            own = arrays.rows_of(np.diff(bounds))[movers]
+            places, is_equal = self._search(suffixes, movers, bounds[own - 1], bounds[own], extension)
+            twins[suffixes[movers[is_equal]]] = suffixes[places[is_equal]]
+            merged = np.flatnonzero(~run & 1)
+            merged = np.insert(merged, np.searchsorted(merged, places[~is_equal]), movers[~is_equal])
+            suffixes, bucket, run, width = suffixes[merged], bucket[merged], run[merged] // 2, 2 * width
+        while not np.array_equal(further := twins[twins], twins):
+            twins = further
+        bucket, suffixes = np.hstack([np.zeros((2, 0), np.int64), *finished])
+        return suffixes[np.argsort(bucket, kind="stable")], twins
+
+    def _search(
+        self, suffixes: np.ndarray, sought: np.ndarray, low: np.ndarray, high: np.ndarray, extension: Extension
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each sought element belongs in the sorted run from `low` to `high`, and if its equal is there."""
+        is_equal, searching = np.zeros(len(sought), bool), np.arange(len(sought))
+        while len(searching):
+            middle = (low[searching] + high[searching]) // 2
+            signs = self._compare(suffixes[middle], suffixes[sought[searching]], extension)
+            is_equal[searching] = signs == 0
+            low[searching] = np.where(signs > 0, low[searching], middle + (signs < 0))
+            high[searching] = np.where(signs < 0, high[searching], middle)
+            searching = searching[low[searching] < high[searching]]
+        return low, is_equal
 
     def _compare(self, left: np.ndarray, right: np.ndarray, extension: Extension) -> np.ndarray:
         """-1, 0 or 1 for each pair of suffixes."""
