@@ -1,4 +1,4 @@
-"""Directly addressable codes (Brisaboa, Ladra and Navarro, 2013): variable-length integers with random access.
+"""Directly addressable codes (Brisaboa et al., 2013): variable-length integers with random access.
 
 The first level holds the low bits of every value, and each further level the next bits of only those values
 that have any. A bitmap says which chunks go on. The number of set bits before a chunk, which a rank directory

@@ -49,7 +49,8 @@ def score_documents(
     def score(block: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
         words = Words(block["text"], LOWER_CASE)
         ngrams = _ngrams(words, order)
-        counts = counts_of(np.concatenate(ngrams), answers, _documents(words, order) if leaves_own_out else None)
+        own_rows = _documents(words, order) if leaves_own_out else None
+        counts = counts_of(np.concatenate(ngrams), answers, own_rows)
         by_size = np.split(counts, np.cumsum([*map(len, ngrams)])[:-1])
         return {"doc_id": block["doc_id"], **_sum_scores(words, by_size, backoff)}
 

@@ -43,7 +43,8 @@ class ByteBpe:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        self._pairs, self._merged = arrays.HashIndex(_pair_keys(left, right)), np.append(merged, np.int32(_NONE))
+        self._pairs = arrays.HashIndex(_pair_keys(left, right))
+        self._merged = np.append(merged, np.int32(_NONE))
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -67,7 +68,7 @@ class ByteBpe:
         return arrays.binaries(data, token_offsets[offsets])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """A piece has at most one id per byte, so its ids are written over its bytes' places, then compacted."""
+        """A piece has at most one id per byte, so its ids take its bytes' places and are then compacted."""
         data, offsets = arrays.flat_bytes(pieces)
         starts, lengths = offsets[:-1], np.diff(offsets)
         ids = np.full(len(data), _NONE, np.int32)
@@ -76,7 +77,8 @@ class ByteBpe:
         buckets = np.where(ids[starts] == _NONE, np.searchsorted(_WIDTHS, lengths), -1)
         for bucket, width in enumerate(_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            places, is_filled = arrays.ranges(starts[rows], lengths[rows]), np.arange(width + 1) < lengths[rows, None]
+            places = arrays.ranges(starts[rows], lengths[rows])
+            is_filled = np.arange(width + 1) < lengths[rows, None]
             matrix = np.full(is_filled.shape, _NONE, np.int32)
             matrix[is_filled] = self._byte_ids[data[places]]
             ids[places] = self._merge_rows(matrix)[is_filled]
@@ -133,8 +135,8 @@ class ByteBpe:
 def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add or replace `token_ids`, the ids of `text` without special tokens.
 
-    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row is encoded alone
-    and whole, and its other columns are passed on.
+    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row is encoded
+    alone and whole, and its other columns are passed on.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -145,7 +147,7 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add or replace `decoded`, the bytes of `token_ids`. A null list, a null id or an unknown id gives none."""
+    """Add or replace `decoded`, the bytes of `token_ids`. A null list, null id or unknown id has none."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(ids: pa.Array) -> Columns:

@@ -40,7 +40,7 @@ def find_contamination(
     words is one window, and a null or wordless one has none. Adds these columns, replacing any so named:
 
     - `n_words`, and `n_hit`, the words inside any occurrence; both 0 for a null text;
-    - `spans`: the hit stretches, sorted, in code points (`start`, `end`) and words (`first_word`, `end_word`);
+    - `spans`: the hits in order, in code points (`start`, `end`) and words (`first_word`, `end_word`);
     - `item_ids`: the distinct items with an occurring window, sorted as strings. A null id hits unnamed.
 
     Every row is judged alone. A benchmark above `broadcast_bytes` takes one pass over the documents for each
@@ -63,7 +63,7 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     broadcast_bytes: int = BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    """The rows in which `find_contamination` finds nothing, null texts included, with all columns unchanged."""
+    """The rows in which `find_contamination` finds nothing, null texts included, with all their columns."""
     scanned, hits = _scan(documents, benchmark, window, broadcast_bytes)
     return scanned.where(F.size(F.col(hits)["spans"]) == 0).drop(hits)
 
@@ -156,18 +156,17 @@ class _BenchmarkWindows:
                 pairs = np.hstack([pairs, more_pairs])
         rows, items = np.unique(pairs, axis=1)
         firsts, ends = arrays.runs(is_hit, words.offsets)
-        places = words.character_spans(firsts, ends)
         origins = words.offsets[arrays.row_at(words.offsets, firsts)]
-        spans = arrays.struct_lists(
-            np.searchsorted(firsts, words.offsets), **places, first_word=firsts - origins, end_word=ends - origins
-        )
+        places = words.character_spans(firsts, ends)
+        places |= {"first_word": firsts - origins, "end_word": ends - origins}
+        spans = arrays.struct_lists(np.searchsorted(firsts, words.offsets), **places)
         item_ids = arrays.lists(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(texts) + 1)))
         return pa.StructArray.from_arrays([words.counts, spans, item_ids], ["n_words", "spans", "item_ids"])
 
     def _verify(
         self, words: Words, starts: np.ndarray, size: int, runs: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The suspected windows that truly equal an item's, and their pairs of text number and item number."""
+        """The suspected windows that truly equal an item's, and the numbers of their texts and items."""
         suspects = phrases(words.strings, starts, np.full(len(starts), size))
         _, examples, phrase_of = np.unique(arrays.dense_ids(suspects), return_index=True, return_inverse=True)
         # Each distinct phrase is compared once with all the items' windows that share its hash.

@@ -26,7 +26,9 @@ _COUNT_TABLE = f"bucket long, keys binary, {_COUNTS}"
 _ANSWERS = f"bucket long, block long, {_COUNTS}"
 
 
-def look_up_counts(blocks: Blocks, keys_of: KeysOf, corpus: Blocks | None = None, waves: int = 1) -> DataFrame:
+def look_up_counts(
+    blocks: Blocks, keys_of: KeysOf, corpus: Blocks | None = None, waves: int = 1
+) -> DataFrame:
     """For `Blocks.apply_with` and `counts_of`: how often each key of each block occurs in `corpus`.
 
     Without a corpus the blocks are their own, and a key that occurs just once is left out of the table and
@@ -96,7 +98,7 @@ def _count_table(block_keys: DataFrame, min_count: int) -> DataFrame:
 
 
 def _join(block_keys: DataFrame, table: DataFrame) -> DataFrame:
-    """A left hash join, bucket by bucket. The answers keep the order of the keys, and so need not name them."""
+    """A left hash join, bucket by bucket. Answers keep the order of the keys, so need not name them."""
     types = arrow_schema(_ANSWERS)
 
     def probe(asked: pa.Table, known: pa.Table) -> pa.Table:

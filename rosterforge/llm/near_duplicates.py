@@ -1,8 +1,8 @@
 """Group near-duplicate documents by an inverted join on the coordinates of their MinHash signatures.
 
 1. Documents with the same shingle set are represented by one of them.
-2. Each is posted under its coordinate-value pairs, and all lists are measured. Only a document's rarest pairs,
-   its prefix, stay posted: two documents above the match threshold must share one. Most share none.
+2. Each is posted under its coordinate-value pairs, and all lists are measured. Only a document's rarest
+   pairs, its prefix, stay posted: two documents above the match threshold must share one. Most share none.
 3. The rest are packed, neighbours together, into cells of bounded size. A task joins one cell with itself or
    with one that shares a list, counts collisions, confirms links on full sets and returns a spanning forest.
 4. At first, a list's cells meet only its first cell, which connects a group of any size in linear work. Then
@@ -75,7 +75,8 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group of `group_near_duplicates`, with all columns unchanged.
 
-    It has the group's smallest id and, among rows that share it, the greatest text. Rows with a null id all stay.
+    It has the group's smallest id and, among rows that share it, the greatest text. Rows with a null id
+    all stay.
     """
     dropped = group_near_duplicates(documents, minhash).where(~F.col("kept")).select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
@@ -147,8 +148,8 @@ def _open_tiles(postings: DataFrame) -> DataFrame:
     """Each cell with a document outside its list's largest component, with every cell of that list."""
     parts = postings.groupBy("list", "component_id", "cell").count()
     sizes = parts.groupBy("list", "component_id").agg(F.sum("count").alias("size"))
-    largest = sizes.groupBy("list").agg(F.max(F.struct("size", "component_id"))["component_id"].alias("largest"))
-    strays = skewed_join(parts, largest, ["list"], "inner").where("component_id != largest")
+    largest = sizes.groupBy("list").agg(F.max(F.struct("size", "component_id")).alias("largest"))
+    strays = skewed_join(parts, largest, ["list"], "inner").where("component_id != largest.component_id")
     others = strays.select("list", F.col("cell").alias("other")).distinct()
     return _tiles(skewed_join(parts.select("list", "cell").distinct(), others, ["list"], "inner"))
 
@@ -180,4 +181,5 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = rows.join(components, "doc_id", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -2,9 +2,9 @@
 
 1. Segments whose anchor recurs meet in shards (see `segments`), which confirm word by word the passages that
    truly recur, and where each occurs first.
-2. The passages are sharded again, by the blocks of documents that have them, and compiled into automata. So no
-   automaton grows with the corpus, and no document meets an automaton that has nothing to find in its block.
-3. Every document streams through its block's automata, which locate all occurrences; the first ones are spared.
+2. The passages are sharded again, by the blocks of documents that have them, and compiled into automata. So
+   no automaton grows with the corpus, and no document meets one that has nothing to find in its block.
+3. Every document streams through its block's automata, which locate all occurrences; the first are spared.
 """
 
 from dataclasses import dataclass
@@ -185,8 +185,8 @@ def _locate(
 def _spell(word_ids: np.ndarray, vocabulary: np.ndarray) -> str:
     """Each word as three symbols; those outside the vocabulary all get the same.
 
-    A node's edges are searched one by one, so the alphabet must be small. Each of the three places has its own
-    symbols, so that no match can begin inside a word.
+    A node's edges are searched one by one, so the alphabet must be small. Each of the three places has its
+    own symbols, so that no match can begin inside a word.
     """
     numbers = np.zeros(word_ids.max() + 1, np.int64)
     numbers[vocabulary] = np.arange(1, len(vocabulary) + 1)

@@ -136,7 +136,7 @@ def plan_cascade(
     verdicts, costs = _profile(documents, rules, sample_rows)
     steps, waiting = [], list(range(len(rules)))
     while waiting:
-        rejected = {rule: sum(rows for verdict, rows in verdicts.items() if verdict[rule]) for rule in waiting}
+        rejected = {rule: sum(verdicts[verdict] for verdict in verdicts if verdict[rule]) for rule in waiting}
         best = max(waiting, key=lambda rule: (rejected[rule] / costs[rule], -costs[rule]))
         steps.append(Step(rules[best], costs[best], rejected[best] / max(verdicts.total(), 1)))
         verdicts = Counter({verdict: rows for verdict, rows in verdicts.items() if not verdict[best]})

@@ -62,7 +62,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity and offending sentences. The labels of a fifth are held out of the training."""
+    """Each document's toxicity and offending sentences. The labels of a fifth are held out of training."""
     documents, labels = _documents(spark, folder), read_table(spark, folder, "labels")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = toxicity.train_model(documents, labels.where(~is_held_out))
@@ -127,7 +127,7 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, and the counts and a digest of those that patterns found."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that patterns found."""
     documents = _documents(spark, folder)
 
     def listed(*kinds: secrets.Kind) -> Column:

@@ -21,7 +21,7 @@ from rosterforge.llm.spans import replace_spans, running
 
 @dataclass(frozen=True)
 class Kind:
-    """What to look for. The secret is `group`, which ends each match; a shorter one than `min_length` is none."""
+    """What to look for. The secret is `group`, which ends each match and must reach `min_length`."""
 
     name: str
     pattern: str
@@ -65,10 +65,11 @@ class RandomnessModel:
             return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b), F.size(codes) - 1)
 
         codes = F.transform(F.split(token, ""), lambda char: F.instr(F.lit(_ALPHABET), char) - 1)
-        return once(constant(self.log_ratios, "array<double>"), lambda table: once(codes, partial(mean, table)))
+        log_ratios = constant(self.log_ratios, "array<double>")
+        return once(log_ratios, lambda table: once(codes, partial(mean, table)))
 
     def is_random(self, token: Column) -> Column:
-        """Whether a token is above the threshold. One without a letter is a number or a ruler, and never is."""
+        """Whether a token is above the threshold. One without a letter, such as a number, never is."""
         return token.rlike("[A-Za-z]") & (self.log_likelihood_ratio(token) > self.threshold)
 
 
@@ -117,8 +118,8 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add or replace `secrets`: each one's `kind`, `start` and exclusive `end`, in code points of `text`.
 
     Each kind's matches are leftmost and do not overlap, but those of different kinds may. They are sorted by
-    start, then in the order of `PATTERN_KINDS`. Last come `random` tokens, unless the span before covers them.
-    Every row is scanned alone and whole; a null or empty text has an empty list.
+    start, then in the order of `PATTERN_KINDS`. Last come `random` tokens, unless the span before covers
+    them. Every row is scanned alone and whole; a null or empty text has an empty list.
     """
     return documents.withColumn("secrets", _secrets(text_or_empty(), model))
 
@@ -133,15 +134,17 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
         def is_news(span: Column, at: Column) -> Column:
             return (span["kind"] != RANDOM.name) | (at == 0) | (F.get(spans, at - 1)["end"] < span["end"])
 
-        fields = ("kind", "start", "end")
-        return F.transform(F.filter(spans, is_news), lambda span: F.struct(*(span[f].alias(f) for f in fields)))
+        def without_rank(span: Column) -> Column:
+            return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+        return F.transform(F.filter(spans, is_news), without_rank)
 
     announced = [_spans(text, kind, rank) for rank, kind in enumerate(PATTERN_KINDS)]
     return once(F.sort_array(F.concat(*announced, _spans(text, RANDOM, len(announced), model))), tidy)
 
 
 def _spans(text: Column, kind: Kind, rank: int, model: RandomnessModel | None = None) -> Column:
-    """Spark tells what matched but not where, so the lengths of the matches and of their gaps are added up."""
+    """Spark tells what matched but not where, so the lengths of the matches and gaps are added up."""
 
     def secret_length(match: Column) -> Column:
         secret = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match

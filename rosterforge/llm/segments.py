@@ -1,8 +1,8 @@
 """Bring together the stretches of a corpus that may repeat each other, without shuffling every window.
 
 A window's anchor is its gram with the least hash (winnowing; Schleimer et al., SIGMOD 2003), so equal windows
-have equal anchors. Consecutive windows mostly share one, and form a segment. Only the anchors are counted over
-the whole corpus; only segments whose anchor recurs are sent, to the shard of that anchor, and compared exactly.
+have equal anchors. Consecutive windows mostly share one, and form a segment. Only the anchors are counted
+over the whole corpus; only segments whose anchor recurs are sent, to that anchor's shard, and compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,7 +95,7 @@ def compare_in_shards(
 
 
 def _anchor_shifts(gram_hashes: HashesAt, size: int, window: int, gram: int) -> np.ndarray:
-    """How far into the window at each position its leftmost least gram lies, in strides that fit the cache."""
+    """How far into the window at each position its leftmost least gram lies, in cache-sized strides."""
     shifts, choices = np.zeros(size, np.int16), window - gram + 1
     stride, place_mask = 1 << _STRIDE_BITS, np.uint64((2 << _STRIDE_BITS) - 1)
     places = np.arange(stride + choices, dtype=np.uint64)

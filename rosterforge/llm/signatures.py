@@ -2,8 +2,8 @@
 
 Documents are posted under each of their signature's coordinate-value pairs. Whoever collides with a document
 in enough coordinates must be on one of its shortest lists, the prefix. So only those are merged, and the long
-ones are skipped through by binary search for the candidates that can still reach the threshold (Li, Lu and Lu,
-ICDE 2008). The survivors are confirmed on their full shingle sets.
+ones are skipped through by binary search for the candidates that can still reach the threshold (Li, Lu and
+Lu, ICDE 2008). The survivors are confirmed on their full shingle sets.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ _LISTS_PER_SKIP = 16
 class MinHash:
     """Documents are linked from a Jaccard `similarity` of their sets of `shingle_words`-word shingles on.
 
-    `miss_rate` bounds the chance that a pair of just that similarity collides in too few of the `coordinates`.
+    `miss_rate` bounds the chance that a pair of just that similarity collides in too few `coordinates`.
     """
 
     similarity: float = 0.8
@@ -36,7 +36,7 @@ class MinHash:
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or self.shingle_words < 1 or self.min_matches < 1:
-            raise ValueError("The similarity must be at most 1, and high enough for the number of coordinates")
+            raise ValueError("The similarity must be at most 1, and high enough for the coordinates")
 
     @cached_property
     def min_matches(self) -> int:
@@ -61,7 +61,7 @@ class MinHash:
         return np.ascontiguousarray(arrays.mix(minima.T + multipliers))
 
     def link(self, texts: pa.Array, groups: np.ndarray, partners: np.ndarray) -> list[tuple[int, int]]:
-        """Compare each text with the first so many `partners`, and return the pairs of `groups` that this joins.
+        """Compare each text with the first so many `partners`, and return the pairs of `groups` joined.
 
         Texts whose groups are already connected are not compared, so the result is a forest, never all pairs.
         """

@@ -16,9 +16,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def reach_further(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(
-            partial, lambda value, at: F.when(at < reach, value).otherwise(combine(partial[at - reach], value))
-        )
+
+        def extend(value: Column, at: Column) -> Column:
+            return F.when(at < reach, value).otherwise(combine(partial[at - reach], value))
+
+        return F.transform(partial, extend)
 
     def scan(elements: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(elements), F.lit(1))).cast("int")

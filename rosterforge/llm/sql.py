@@ -2,7 +2,7 @@
 
 
 def _words(table: str, text: str, pattern: str) -> str:
-    """Two tables: `<table>_rows` with a `row_no` and the list `words`, and `<table>_words` with a row each."""
+    """Two tables: `<table>_rows` with `row_no` and the list `words`, and `<table>_words`, a row each."""
     return f"""
 {table}_rows AS MATERIALIZED (
     SELECT *, row_number() OVER () AS row_no, regexp_extract_all(coalesce({text}, ''), '{pattern}') AS words
@@ -14,7 +14,8 @@ def _words(table: str, text: str, pattern: str) -> str:
 
 
 def _next_words(count: int) -> str:
-    return f"list(word) OVER (PARTITION BY row_no ORDER BY word_no ROWS BETWEEN 0 PRECEDING AND {count - 1} FOLLOWING)"
+    frame = f"ROWS BETWEEN CURRENT ROW AND {count - 1} FOLLOWING"
+    return f"list(word) OVER (PARTITION BY row_no ORDER BY word_no {frame})"
 
 
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

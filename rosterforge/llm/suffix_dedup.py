@@ -37,8 +37,8 @@ def remove_repeated_bytes(
     """Remove each byte that lies in a `min_length`-byte string of a document with a smaller `doc_id`.
 
     Texts are UTF-8, and strings are judged on the input, so repeats within one document stay. Returns
-    `doc_id`, `n_bytes`, `n_removed`, the removed `spans` (byte offsets, `end` exclusive) and the `kept` bytes,
-    which may begin or end inside a character, and no other column. A null text is empty. Rows with the same
+    `doc_id`, `n_bytes`, `n_removed`, the removed `spans` (byte offsets, `end` exclusive) and the `kept`
+    bytes, which may be cut inside a character, and no other column. A null text is empty. Rows with the same
     id, repeated ones included, are not earlier than each other, and those with a null id are the latest.
 
     The other arguments shape only the work.
@@ -169,7 +169,7 @@ def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.A
 
 
 def _hashes(data: np.ndarray, length: int) -> HashesAt:
-    """A cheap hash of `length` bytes, eight or more. It only routes; a collision costs time and nothing else."""
+    """A cheap hash of `length` bytes, eight or more. It only routes; a collision costs nothing but time."""
     eight_bytes = arrays.eight_bytes(data)
 
     def hashes_at(starts: slice | np.ndarray) -> np.ndarray:

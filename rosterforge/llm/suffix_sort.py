@@ -49,7 +49,7 @@ class Suffixes:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Sort buckets of these sizes: the distinct suffixes in order, and each one's equal among them.
 
-        A suffix that meets its equal drops out, so a string that is repeated often is compared only once each.
+        A suffix that meets its equal drops out, so each repeat of a string costs about one comparison.
         """
         twins, finished = np.arange(len(suffixes)), []
         bucket, run, width = arrays.rows_of(sizes), arrays.ranges(0, sizes), 1
@@ -71,9 +71,14 @@ class Suffixes:
         return suffixes[np.argsort(bucket, kind="stable")], twins
 
     def _search(
-        self, suffixes: np.ndarray, sought: np.ndarray, low: np.ndarray, high: np.ndarray, extension: Extension
+        self,
+        suffixes: np.ndarray,
+        sought: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        extension: Extension,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Where each sought element belongs in the sorted run from `low` to `high`, and if its equal is there."""
+        """Where each sought one belongs in the sorted run from `low` to `high`, and if its equal is there."""
         is_equal, searching = np.zeros(len(sought), bool), np.arange(len(sought))
         while len(searching):
             middle = (low[searching] + high[searching]) // 2

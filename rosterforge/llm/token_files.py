@@ -3,9 +3,9 @@
 A folder holds `shards/*.dac` and the Parquet table `index`, which lists the shards with their first token's
 position in the corpus. Only listed shards count, so whatever a lost or repeated task left behind is harmless.
 
-A shard consists of little-endian 64-bit words: the bytes `TOKDAC01`, the number of sections, the words in each,
-and the sections. These are the documents' ids, whether each id is null, the offsets of their tokens, each
-level's width and count, and then each level's chunks, continuation bitmap and rank directory (see
+A shard consists of little-endian 64-bit words: the bytes `TOKDAC01`, the number of sections, the words in
+each, and the sections. These are the documents' ids, whether each id is null, the offsets of their tokens,
+each level's width and count, and then each level's chunks, continuation bitmap and rank directory (see
 `addressable_codes`). Tasks reach the folder through Arrow, so it may be on a shared mount, HDFS, S3 or GCS.
 """
 
@@ -54,9 +54,9 @@ def write_token_files(
 ) -> "TokenFiles":
     """Encode the texts with a local `tokenizers` file, end each with `end_id`, and write them by `doc_id`.
 
-    A null or empty text is the end id alone. Rows with the same id are all written, ordered by a hash of their
-    texts, and those with a null id come last. Other columns are ignored. An empty table gives an empty index.
-    A folder that already has an index is refused.
+    A null or empty text is the end id alone. Rows with the same id are all written, ordered by a hash of
+    their texts, and those with a null id come last. Other columns are ignored. An empty table gives an empty
+    index. A folder that already has an index is refused.
     """
     spark, files = documents.sparkSession, TokenFiles(documents.sparkSession, folder)
     if paths.exists(spark, f"{folder}/index"):
@@ -103,7 +103,7 @@ class TokenFiles:
         return self.spark.read.parquet(paths.literal(f"{self.folder}/index"))
 
     def documents(self, packed: bool = False) -> DataFrame:
-        """`doc_id`, `start` and `token_ids`: a list or, if `packed`, little-endian 32-bit integers in a binary."""
+        """`doc_id`, `start` and `token_ids`: a list or, if `packed`, little-endian 32-bit integers."""
         schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
         uri, types, cut = self.shards_uri, arrow_schema(schema), arrays.binaries if packed else arrays.lists
 
@@ -130,9 +130,10 @@ class TokenFiles:
             for batch in batches:
                 wanted, starts = batch["position"].to_numpy(), batch["start"].to_numpy()
                 for start, row in zip(*np.unique(starts, return_index=True), strict=True):
+                    in_shard = wanted[starts == start]
                     with paths.open_in_task(f"{uri}/{batch['file'][row]}") as file:
-                        ids = addressable_codes.values_at(_read_shard(file)[1], wanted[starts == start] - start)
-                    yield conform({"position": wanted[starts == start], "token_id": ids}, types)
+                        ids = addressable_codes.values_at(_read_shard(file)[1], in_shard - start)
+                    yield conform({"position": in_shard, "token_id": ids}, types)
 
         first, last, position = F.col("start"), F.col("start") + F.col("n_tokens") - 1, F.col("position")
         low, high, own = (F.call_function("div", at, F.lit(_LOOKUP_TOKENS)) for at in (first, last, position))

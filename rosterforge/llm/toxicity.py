@@ -38,7 +38,7 @@ _SCORES = "score double, sentences array<struct<start int, end int, score double
 
 
 class _Sentences:
-    """The sentences of a batch of texts. They end at `.`, `!`, `?` and line breaks, and have a word at least."""
+    """The sentences of a batch of texts: runs of words up to a `.`, `!`, `?` or line break."""
 
     def __init__(self, texts: pa.Array):
         self.words = words = Words(texts, LETTERS_AND_DIGITS)
@@ -113,7 +113,7 @@ def train_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
-    """Add or replace `score`, from 0 to 1, and the offending `sentences`: `start`, `end` and their own `score`.
+    """Add or replace `score`, from 0 to 1, and the offending `sentences`: `start`, `end` and `score`.
 
     Positions are code points, `end` exclusive. Every row is scored alone, whole and by nothing but its text;
     a null or wordless text scores 0.
@@ -127,7 +127,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
-    """Ids are drawn first, and sizes fetched before texts, so the corpus is neither shuffled nor collected."""
+    """Ids are drawn first and sizes fetched before texts, so the corpus is never shuffled or collected."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").dropna()
     verdicts = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic"))
     verdicts = verdicts.withColumn("lot", F.xxhash64("doc_id"))
@@ -139,12 +139,12 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_byt
     drawn = id_and_text(documents).join(F.broadcast(first_of_each_label(verdicts)), "doc_id").distinct()
     sized = drawn.withColumns({"lot": F.xxhash64("doc_id", "text"), "size": F.octet_length("text")})
     sized = materialize(sized.where(F.col("size") <= max_bytes // 2))
-    room, is_taken = dict.fromkeys((False, True), max_bytes // 2), dict.fromkeys((False, True))
+    room, last_lots = dict.fromkeys((False, True), max_bytes // 2), dict.fromkeys((False, True))
     for lot, label, size in sorted(first_of_each_label(sized.select("lot", "is_toxic", "size")).collect()):
         room[label] -= size
         if room[label] >= 0:
-            is_taken[label] = lot
-    last_lot = F.when(F.col("is_toxic"), F.lit(is_taken[True])).otherwise(F.lit(is_taken[False]))
+            last_lots[label] = lot
+    last_lot = F.when(F.col("is_toxic"), F.lit(last_lots[True])).otherwise(F.lit(last_lots[False]))
     return sized.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
 
 
@@ -156,7 +156,8 @@ def _telling_features(sample: list[pa.RecordBatch], toxic_share: float) -> tuple
             labels = portion["is_toxic"].to_numpy(zero_copy_only=False)
             sentences = _Sentences(portion["text"].filter(labels == is_toxic))
             for hashes, sentence in sentences.features():
-                yield hashes[np.unique(hashes + sentences.rows[sentence].view(np.uint64), return_index=True)[1]]
+                order, offsets = arrays.group_hashes(hashes + sentences.rows[sentence].view(np.uint64))
+                yield hashes[order[offsets[:-1]]]
 
     if not 0 < toxic_share < 1:
         return np.zeros(0, np.uint64), np.zeros(0)

@@ -70,8 +70,9 @@ class WordEncoder:
 
     def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = self._plain.matches(words)
-        parts = self._plain.encode(words.filter(is_plain)), _ask(self._tokenizer, words.filter(~is_plain).to_pylist())
-        return _interleave(parts, [np.flatnonzero(is_plain), np.flatnonzero(~is_plain)])
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = self._plain.encode(words.take(plain)), _ask(self._tokenizer, words.take(other).to_pylist())
+        return _interleave(parts, [plain, other])
 
 
 class _PlainWords:

@@ -73,14 +73,14 @@ def byte_bpe(ranks: dict[bytes, int] | None = None) -> tiktoken.Encoding:
 def bpe_round_trip(documents) -> list[tuple]:
     encoding = byte_bpe()
     encoded = [(doc_id, text or "", encoding.encode_ordinary(text or "")) for doc_id, text in documents]
-    return [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded]
+    return [(key, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for key, text, ids in encoded]
 
 
 def near_duplicate_groups(documents, similarity: str = "0.85", size: int = 5) -> list[tuple]:
     split = [words_of(lower(text)) for _, text in documents]
     sets = [set(windows(words, min(size, len(words)))) if words else set() for words in split]
     component = {doc_id: doc_id for doc_id, _ in documents}
-    known = [(doc_id, own) for (doc_id, _), own in zip(documents, sets, strict=True) if own and doc_id is not None]
+    known = [(key, own) for (key, _), own in zip(documents, sets, strict=True) if own and key is not None]
     needed, whole = Fraction(similarity).as_integer_ratio()
     for (a, left), (b, right) in combinations(known, 2):
         if whole * min(len(left), len(right)) < needed * max(len(left), len(right)):
@@ -147,7 +147,8 @@ def quality_measures(documents) -> list[tuple]:
         repeated = len({start + step for start in starts for step in range(3)})
         symbols = sum(char in "#*$%&|<>" for char in text or "")
         failed = len(words) < 50 or 100 * repeated > 50 * len(words)
-        rows.append((doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed))
+        sizes = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated)
+        rows.append((doc_id, *sizes, failed))
     return rows
 
 
@@ -164,7 +165,8 @@ def without_repeated_bytes(documents, size: int = 50) -> list[tuple]:
             if first[window] < place(doc_id):
                 marks[start : start + size] = b"x" * size
         kept = bytes(byte for byte, mark in zip(data, marks, strict=True) if not mark)
-        rows.append((doc_id, len(data), len(data) - len(kept), [m.span() for m in re.finditer(b"x+", marks)], kept))
+        spans = [match.span() for match in re.finditer(b"x+", marks)]
+        rows.append((doc_id, len(data), len(data) - len(kept), spans, kept))
     return rows
 
 
@@ -184,7 +186,8 @@ def without_repeated_phrases(documents, size: int = 20) -> list[tuple]:
         for start, window in enumerate(windows(words, size)):
             if first[window] < (place(doc_id), start):
                 removed.update(range(start, start + size))
-        rows.append((doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]))
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        rows.append((doc_id, len(words), len(removed), kept))
     return rows
 
 
@@ -194,8 +197,9 @@ def repeated_phrases(documents) -> list[tuple]:
 
 def announced_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [(m.start(2), 0, "assign", m.end(2)) for m in ASSIGNMENT.finditer(text or "") if len(m[2]) >= 8]
-    for rank, (kind, pattern, least) in enumerate((("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)), 1):
-        found += [(m.start(), rank, kind, m.end()) for m in re.finditer(pattern, text or "") if len(m[0]) >= least]
+    for rank, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)):
+        matches = re.finditer(pattern, text or "")
+        found += [(m.start(), rank, kind, m.end()) for m in matches if len(m[0]) >= least]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 

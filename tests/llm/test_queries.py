@@ -15,7 +15,13 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     "name",
-    ["bpe_round_trip", "near_duplicate_groups", "token_file_round_trip", "repeated_bytes", "repeated_phrases"],
+    [
+        "bpe_round_trip",
+        "near_duplicate_groups",
+        "token_file_round_trip",
+        "repeated_bytes",
+        "repeated_phrases",
+    ],
 )
 def test_a_report_equals_plain_python(spark, corpus, name):
     expected = getattr(brute_force, name)(read_pairs(corpus, "documents"))

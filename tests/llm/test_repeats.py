@@ -51,9 +51,9 @@ def test_repeated_phrases(spark, window, hot_count):
 
 
 def test_the_text_around_a_phrase_stays_as_it_was_even_after_all_shuffle_output_is_lost(spark):
-    cleaned = remove_repeated_phrases(documents_of(spark, ["a b c", "😀\ta  b\nc\n\nd", "x a", "b c"]), window=3)
+    documents = documents_of(spark, ["a b c", "😀\ta  b\nc\n\nd", "x a", "b c"])
     expected = [([], "a b c"), ([(2, 8)], "😀\t\n\nd"), ([], "x a"), ([], "b c")]
-    cleaned = cleaned.select("spans", "text")
+    cleaned = remove_repeated_phrases(documents, window=3).select("spans", "text")
     assert_rows(cleaned, expected)
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
@@ -64,8 +64,8 @@ def test_the_text_around_a_phrase_stays_as_it_was_even_after_all_shuffle_output_
 def test_suffixes_get_their_true_ranks(base):
     chance = np.random.default_rng(0)
     data, starts = chance.integers(3, size=700).astype(np.uint8), np.arange(700)
-    lengths, buckets = np.minimum(chance.integers(1, 30, size=700), 700 - starts), chance.integers(3, size=700)
-    buckets = buckets.astype(np.uint64)
+    lengths = np.minimum(chance.integers(1, 30, size=700), 700 - starts)
+    buckets = chance.integers(3, size=700).astype(np.uint64)
     keys = [(buckets[at], data[at : at + lengths[at]].tobytes()) for at in starts]
     rank_of = {key: rank for rank, key in enumerate(sorted(set(keys)))}
     assert Suffixes(data, starts, lengths, base).ranks(buckets).tolist() == [rank_of[key] for key in keys]

@@ -41,7 +41,8 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
 
 
 def test_files_read_back_by_document_and_by_position(spark, tmp_path):
-    folder, documents = str(tmp_path / "tokens [é] 1%"), with_clashes(documents_of(spark, ODD_DOCUMENTS[::-1]))
+    folder = str(tmp_path / "tokens [é] 1%")
+    documents = with_clashes(documents_of(spark, ODD_DOCUMENTS[::-1]))
     write_token_files(documents, folder, tokenizer_file(WORD_BPE_FILE), END_ID)
     Path(folder, "shards", "left-by-a-lost-task.dac").write_bytes(b"made-up damage")
     files, expected = TokenFiles(spark, folder), brute_force.token_ids(ODD_DOCUMENTS)

@@ -36,7 +36,8 @@ def test_held_out_documents_are_told_apart(spark, data_root):
 def test_the_offending_sentence_is_found_at_the_end_of_a_very_long_text(spark, model):
     clean = f"😀 {prose(999, 30_000)}."
     texts = [f"{clean} Such a BLORTHAG! Good day", clean, None, "", "?!"]
-    scored = toxicity.score_toxicity(with_clashes(documents_of(spark, texts)), model).orderBy("doc_id").collect()
+    documents = with_clashes(documents_of(spark, texts))
+    scored = toxicity.score_toxicity(documents, model).orderBy("doc_id").collect()
     assert [texts[0][start:end] for start, end, _ in scored[0].sentences] == ["Such a BLORTHAG"]
     assert scored[0].score > 0.9 and scored[1].score < 0.5 and not scored[1].sentences
     assert [row.score for row in scored[2:]] == [0, 0, 0]
