@@ -1,4 +1,4 @@
-"""From raw documents to token ids: quality rules, near duplicates, benchmark leaks, secrets and byte-level BPE.
+"""From raw documents to token ids: quality rules, near duplicates, benchmark leaks, secrets and BPE.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns that they were given, extra ones included, and no rows for an empty table.
@@ -17,7 +17,7 @@ from rosterforge.scale.checkpoints import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a quality rule rejects, null and empty texts among them. Each row is judged alone."""
+    """Drop the rows that a quality rule rejects, such as null and empty texts. Each row is judged alone."""
     return drop_low_quality(docs)
 
 
@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids`, `n_tokens`, and whether the ids decode to its text. Null has no ids."""
+    """Each row's `doc_id`, `token_ids`, `n_tokens`, and whether they decode to its text. Null has none."""
     vocabulary = bpe.ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE))
     decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
     return decoded.select(
