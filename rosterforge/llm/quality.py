@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from rosterforge.functions.expressions import once
 from rosterforge.llm.batches import text_or_empty
-from rosterforge.llm.words import NON_SPACE
 
 SAMPLE_ROWS = 2_000
 
-_WORD = f"{NON_SPACE}+"
+# In Spark's patterns, `\s` is exactly the ASCII white space.
+_WORD = r"\S+"
 
 
 def _count(pattern: str) -> Callable[[Column], Column]:
@@ -26,11 +26,15 @@ def _count(pattern: str) -> Callable[[Column], Column]:
 
 
 def _word_chars(text: Column) -> Column:
-    return F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", ""))
+    return F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"\s", ""))
+
+
+def _letterless_words(text: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s(?!\p{L})[^\s\p{L}]++(?!\S)"))
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
 def _surplus(values: Column) -> Column:
@@ -69,8 +73,8 @@ MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_dup_lines": lambda text: once(_lines(text), _surplus),
     # The words inside any three-word window that the text has twice or more.
     "n_repeat_words": _repeat_words,
-    "n_shouted_words": _count(rf"\p{{Lu}}{{2}}{NON_SPACE}*"),
-    "n_letterless_words": _count(rf"(?:^|[\x20\x09-\x0D])[^\x20\x09-\x0D\p{{L}}]++(?!{NON_SPACE})"),
+    "n_shouted_words": _count(r"\p{Lu}\p{Lu}\S*"),
+    "n_letterless_words": _letterless_words,
 }
 
 
