@@ -156,5 +156,17 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return add_columns(encoded, F.col("token_ids"), decode, "decoded binary")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    schema = "token_ids array<int>, decoded binary"
+    return add_columns(documents, F.make_valid_utf8(text_or_empty()), round_trip, schema)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.uint64) << 32 | right.astype(np.uint64)

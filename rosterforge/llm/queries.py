@@ -53,7 +53,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     vocabulary = bpe.ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return bpe.decode_ids(bpe.encode_texts(_documents(spark, folder), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_documents(spark, folder), vocabulary).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         _joined_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
