@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids`, `n_tokens`, and whether they decode to its text. Null has none."""
     vocabulary = bpe.ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return decoded.select(
         "doc_id",
         "token_ids",
