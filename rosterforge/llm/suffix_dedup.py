@@ -21,9 +21,12 @@ from rosterforge.scale.checkpoints import store
 
 MIN_LENGTH = 50
 
-# Positions count a block's bytes through. A row without text is a removal that its block has settled itself.
-_SEGMENTS = "shard int, block int, start int, size int, doc_id long, key int, shift int, text binary"
-_REMOVALS = "block long, start int, size int"
+# A run of windows. Positions count a block's bytes through.
+_PLACE = "start int, windows int"
+# A row without text is a block's note to itself: either a run that it has found repeated on its own, or its
+# `twins`, the segments that tie with an equal one, as triples of their start, that one's start and windows.
+_SEGMENTS = f"shard int, block int, {_PLACE}, doc_id long, key int, shift int, text binary, twins binary"
+_REMOVALS = f"block long, {_PLACE}, twins binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
 
 
@@ -69,27 +72,30 @@ class _Job:
         return segments.keys[order[offsets[:-1]]]
 
     def offer(self, block: pa.RecordBatch, anchor_counts: pa.RecordBatch) -> Columns:
-        """A block's segments that may recur, but for those that the block itself has earlier."""
+        """A block's segments that may recur, each just once, and its notes on all that equal them."""
         data, offsets = arrays.flat_bytes(block["text"])
         segments, window_hashes = self._cut(block), _hashes(data, self.length)
         segments = segments.recurring(counts_of(segments.keys, anchor_counts), window_hashes, self.hot_count)
-        sizes = segments.windows + self.length - 1
-        offered = {
-            "shard": segments.shards(self.shards),
-            "block": pa.repeat(block["block"][0], len(sizes)),
-            "start": segments.starts,
-            "size": sizes,
-            "doc_id": document_order(block)[arrays.row_at(offsets, segments.starts)],
-            "key": (segments.keys >> 33).astype(np.int32),
-            "shift": segments.shifts,
-            "text": _substrings(data, segments.starts, sizes),
-        }
-        distinct, copies = _collapse(conform(offered, self.segment_types))
-        starts, ends = arrays.runs(_removed(len(data), copies), offsets)
-        own = pa.repeat(block["block"][0], len(starts))
-        settled = dict.fromkeys(offered, pa.nulls(len(starts)))
-        settled |= {"shard": own, "block": own, "start": starts, "size": ends - starts}
-        return pa.concat_batches([distinct, conform(settled, self.segment_types)])
+        doc_ids = document_order(block)[arrays.row_at(offsets, segments.starts)]
+        offered = self._rows(
+            block,
+            shard=segments.shards(self.shards),
+            start=segments.starts,
+            windows=segments.windows,
+            doc_id=doc_ids,
+            key=(segments.keys >> 33).astype(np.int32),
+            shift=segments.shifts,
+            text=_substrings(data, segments.starts, segments.windows + self.length - 1),
+        )
+        # A block is in the order of its documents, so the first of equal segments is among the earliest.
+        ranks = _whole_ranks(offered)
+        first = np.unique(ranks, return_index=True)[1][ranks]
+        is_first, is_later = first == np.arange(len(first)), doc_ids > doc_ids[first]
+        starts, ends = arrays.runs(_in_runs(len(data), offered.filter(is_later)), offsets)
+        settled = self._rows(block, start=starts, windows=ends - starts)
+        triples = np.stack([segments.starts, segments.starts[first], segments.windows], axis=1)
+        twins = self._rows(block, twins=pa.array([triples[~is_first & ~is_later].astype("<i4").tobytes()]))
+        return pa.concat_batches([offered.filter(is_first), settled, twins])
 
     def compare(self, segments: pa.RecordBatch) -> Columns:
         """Sort all suffixes of the distinct segments that share an anchor.
@@ -112,13 +118,16 @@ class _Job:
         return {
             "block": segments["block"].take(segment[firsts]),
             "start": segments["start"].to_numpy()[segment[firsts]] + into[firsts],
-            "size": ends - firsts + self.length - 1,
+            "windows": ends - firsts,
+            "twins": pa.nulls(len(firsts)),
         }
 
     def remove(self, block: pa.RecordBatch, removals: pa.RecordBatch) -> Columns:
         """Cut the removals out of a block's documents."""
         data, offsets = arrays.flat_bytes(block["text"])
-        is_removed = _removed(len(data), removals) | np.repeat(self._is_copy(block), np.diff(offsets))
+        firsts, stops = arrays.runs(_repeated_windows(len(data), removals), offsets)
+        is_removed = arrays.covered(len(data), firsts, stops + self.length - 1)
+        is_removed |= np.repeat(self._is_copy(block), np.diff(offsets))
         starts, ends = arrays.runs(is_removed, offsets)
         span_offsets, origins = np.searchsorted(starts, offsets), offsets[arrays.row_at(offsets, starts)]
         removed_before = arrays.offsets_of(ends - starts)[span_offsets]
@@ -130,6 +139,13 @@ class _Job:
             "kept": arrays.binaries(data[~is_removed], offsets - removed_before),
         }
 
+    def _rows(self, block: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        """Rows from a block, null in the columns not given. Without a shard, they use the block's number."""
+        count = len(next(iter(columns.values())))
+        own, blank = pa.repeat(block["block"][0], count), pa.nulls(count)
+        defaults = dict.fromkeys(self.segment_types.names, blank) | {"shard": own, "block": own}
+        return conform(defaults | columns, self.segment_types)
+
     def _is_copy(self, block: pa.RecordBatch) -> np.ndarray:
         """A text that the block has earlier goes whole, and has no suffix to add to the earlier one's."""
         is_first = arrays.is_least(arrays.dense_ids(block["text"]), document_order(block))
@@ -143,17 +159,30 @@ class _Job:
 
 
 def _collapse(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """Sort only the suffixes that begin a segment. A segment that equals an earlier document's goes whole."""
-    settled, segments = segments.filter(pc.is_null(segments["text"])), segments.drop_null()
+    """A segment that equals an earlier document's goes whole. Notes pass through."""
+    is_note = pc.is_null(segments["text"])
+    notes, segments = segments.filter(is_note), segments.filter(pc.invert(is_note))
+    is_first = arrays.is_least(_whole_ranks(segments), segments["doc_id"].to_numpy())
+    return segments.filter(is_first), pa.concat_batches([notes, segments.filter(~is_first)])
+
+
+def _whole_ranks(segments: pa.RecordBatch) -> np.ndarray:
+    """Sort only the suffixes that begin a segment, so that equal segments get equal ranks."""
     data, offsets = arrays.flat_bytes(segments["text"])
-    ranks = Suffixes(data, offsets[:-1], np.diff(offsets)).ranks(arrays.mix(_anchor_places(segments)))
-    is_first = arrays.is_least(ranks, segments["doc_id"].to_numpy())
-    return segments.filter(is_first), pa.concat_batches([settled, segments.filter(~is_first)])
+    return Suffixes(data, offsets[:-1], np.diff(offsets)).ranks(arrays.mix(_anchor_places(segments)))
+
+
+def _repeated_windows(size: int, removals: pa.RecordBatch) -> np.ndarray:
+    """Which bytes of a block begin a repeat. Twins share the fate of the segment that was sent for them."""
+    is_repeated = _in_runs(size, removals.filter(pc.is_null(removals["twins"])))
+    starts, sent, windows = arrays.flat_bytes(removals["twins"])[0].view("<i4").reshape(-1, 3).T
+    is_repeated[arrays.ranges(starts, windows)] = is_repeated[arrays.ranges(sent, windows)]
+    return is_repeated
 
 
-def _removed(size: int, removals: pa.RecordBatch) -> np.ndarray:
-    starts = removals["start"].to_numpy()
-    return arrays.covered(size, starts, starts + removals["size"].to_numpy())
+def _in_runs(size: int, runs: pa.RecordBatch) -> np.ndarray:
+    starts = runs["start"].to_numpy()
+    return arrays.covered(size, starts, starts + runs["windows"].to_numpy())
 
 
 def _anchor_places(segments: pa.RecordBatch) -> np.ndarray:

@@ -5,13 +5,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from rosterforge.llm import segments
+from rosterforge.llm import segments, suffix_dedup
 from rosterforge.llm.arrays import GOLDEN
 from rosterforge.llm.phrase_dedup import remove_repeated_phrases
 from rosterforge.llm.suffix_dedup import remove_repeated_bytes
 from rosterforge.llm.suffix_sort import Suffixes
 from tests.llm import brute_force
-from tests.llm.support import PASSAGE, assert_rows, documents_of, with_clashes
+from tests.llm.support import PASSAGE, assert_rows, documents_of, prose, with_clashes
 
 
 def patchwork(seed: int) -> list[tuple]:
@@ -41,6 +41,25 @@ def test_repeated_bytes(spark, min_length, hot_count):
     assert_rows(cleaned, brute_force.without_repeated_bytes(rows, min_length))
 
 
+def test_texts_that_go_in_circles_do_not_flood_a_shard(spark, monkeypatch):
+    loops = ["the ", "Is it so. ", "é", f"{PASSAGE[:61]} "]
+    # The earliest texts have some of each loop's windows, but not all.
+    rows = [(at, (loop * 60).encode()[:52].decode(errors="ignore")) for at, loop in enumerate(loops)]
+    for at, doc_id in enumerate([*range(10, 18), 9, 9, 9, 9, None, None, None, None]):
+        loop = loops[at % len(loops)]
+        rows.append((doc_id, f"{prose(at, 15)} {loop * 1_000}{prose(50 + at, 15)} {loop * 500}"))
+    sent = []
+
+    def count_and_compare(offered, *arguments):
+        sent.append(offered.count())
+        return segments.compare_in_shards(offered, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "compare_in_shards", count_and_compare)
+    cleaned = remove_repeated_bytes(documents_of(spark, rows))
+    assert_rows(cleaned, brute_force.without_repeated_bytes(rows, 50))
+    assert sent[0] < 30 * len(rows)
+
+
 @pytest.mark.parametrize(("window", "hot_count"), [(20, 10_000), (20, 6), (4, 50), (1, 10_000)])
 def test_repeated_phrases(spark, window, hot_count):
     rows = patchwork(hot_count + window)
