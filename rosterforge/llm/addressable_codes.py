@@ -28,17 +28,18 @@ class Level:
 
 def encode(values: np.ndarray, widths: Sequence[int]) -> list[Level]:
     """One level for each width. The widths must add up to the bits of the largest value."""
-    levels, rest = [], values.astype(np.uint64)
+    largest = (1 << sum(widths)) - 1
+    if values.min(initial=0) < 0 or values.max(initial=0) > largest:
+        raise ValueError(f"A value is negative or has more than {sum(widths)} bits")
+    levels, rest = [], values.astype(np.min_scalar_type(largest))
     for width in widths:
-        chunks, higher = rest & (1 << width) - 1, rest >> width
-        goes_on = higher > 0
+        mask = (1 << width) - 1
+        goes_on = rest > mask
         bitmap = _padded(np.packbits(goes_on, bitorder="little"), 8 * _WORDS_PER_RANK).view(np.uint64)
         ones = np.bitwise_count(bitmap).sum(axis=1, dtype=np.uint64)
-        packed = _padded(chunks, _WORD_BITS // width) @ (1 << _shifts(width))
-        levels.append(Level(width, len(rest), packed, bitmap.ravel(), np.cumsum(ones) - ones))
-        rest = np.compress(goes_on, higher)
-    if len(rest):
-        raise ValueError(f"A value is negative or has more than {sum(widths)} bits")
+        chunks = _packed(rest & mask, width)
+        levels.append(Level(width, len(rest), chunks, bitmap.ravel(), np.cumsum(ones) - ones))
+        rest = np.compress(goes_on, rest) >> width
     return levels
 
 
@@ -77,6 +78,15 @@ def _shifts(width: int) -> np.ndarray:
     return np.arange(0, _WORD_BITS - width + 1, width, dtype=np.uint64)
 
 
+def _packed(chunks: np.ndarray, width: int) -> np.ndarray:
+    shifts = _shifts(width)
+    words = np.zeros(-(-len(chunks) // len(shifts)), np.uint64)
+    for slot, shift in enumerate(shifts):
+        in_slot = chunks[slot :: len(shifts)]
+        words[: len(in_slot)] |= in_slot << shift
+    return words
+
+
 def _padded(values: np.ndarray, columns: int) -> np.ndarray:
     return np.pad(values, (0, -len(values) % columns)).reshape(-1, columns)
 

@@ -1,8 +1,9 @@
 """Encode texts with a model of the tokenizers library, which sees each distinct word only once if it can."""
 
+import re
 import string
-from collections.abc import Sequence
-from itertools import batched, chain
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,13 @@ from tokenizers import Tokenizer
 from rosterforge.llm import arrays
 from rosterforge.llm.words import Words
 
-# About 40 bytes each. Frequent words come early, so a full memory still knows nearly all that matter.
-_REMEMBERED_WORDS = 2_000_000
+# About 50 bytes each. Frequent words come early, so a full memory still knows nearly all that matter.
+_REMEMBERED_WORDS = 1_500_000
 _INPUTS_PER_CALL = 100
-# A plain word has only these letters, and perhaps one of the marks at its end.
+# A plain word is a stem of these letters, and perhaps marks at its end: ASCII punctuation but the apostrophe.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ".,;:!?"
-_PROBE = f"It's 12 o'clock,\tÉVA said:\n\n-- (twice)\v 3.5\f%\r\n{_LETTERS} no; yes, why? So! The end. ."
+_MARKS = string.punctuation.replace("'", "")
+_PROBE = f"It's 12 o'clock,\tÉVA said:\n\n-- (twice)\v 3.5\f%\r\n{_LETTERS}{_MARKS} no; why?! So... The end. ."
 
 
 class WordEncoder:
@@ -26,32 +27,38 @@ class WordEncoder:
 
     A tokenizer that drops white space and marks the ends of words encodes a text as its words one after the
     other. If a probe text shows otherwise, it is given whole texts instead, which is several times slower.
+    A word's ids are kept as one binary of 32-bit integers, which Arrow gathers faster than a list.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = pa.array([], pa.binary()), _pack([])
         # The remembered words' hashes in ascending order, and where each word is.
         self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._goes_by_word = bool(suffix and tokenizer.normalizer and tokenizer.pre_tokenizer)
         if self._goes_by_word:
-            self._plain, probe = _PlainWords(tokenizer, suffix), pa.array([_PROBE])
-            self._goes_by_word = np.array_equal(self.encode(probe)[0], _ask(tokenizer, [_PROBE]).values)
+            self._plain = _PlainWords(tokenizer)
+            self._goes_by_word = self._by_word(pa.array([_PROBE])) == _ask(tokenizer, [_PROBE])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
-        if not self._goes_by_word:
-            encoded = _ask(self._tokenizer, texts.to_pylist())
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        encoded = self._by_word(texts) if self._goes_by_word else _ask(self._tokenizer, texts.to_pylist())
+        data, offsets = arrays.flat_bytes(encoded)
+        return data.view(np.int32), offsets // 4
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        if not len(texts):
+            return _pack([])
         words = Words(texts)
         distinct = words.strings.dictionary_encode()
         encoded = self._encode_words(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+        data, offsets = arrays.flat_bytes(encoded)
+        return arrays.binaries(data, offsets[words.offsets])
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         hashes = Words(words).hashes
         order = arrays.group_hashes(hashes)[0]
         slots = np.searchsorted(self._hashes, hashes[order])
@@ -60,61 +67,78 @@ class WordEncoder:
         is_known[is_known] = is_same.to_numpy(zero_copy_only=False)
 
         known_ids, new = self._ids.take(self._places[slots[is_known]]), order[~is_known]
-        new_ids = self._encode_new_words(words.take(new).cast(pa.string()))
+        new_words = words.take(new)
+        new_ids = self._encode_new_words(new_words.cast(pa.string()))
         if len(self._words) < _REMEMBERED_WORDS:
-            self._hashes = np.insert(self._hashes, slots[~is_known], hashes[new])
-            self._places = np.insert(self._places, slots[~is_known], len(self._words) + np.arange(len(new)))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
+            self._remember(new_words, hashes[new], new_ids)
         return _interleave([known_ids, new_ids], [order[is_known], new])
 
-    def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = self._plain.matches(words)
-        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        parts = self._plain.encode(words.take(plain)), _ask(self._tokenizer, words.take(other).to_pylist())
-        return _interleave(parts, [plain, other])
+    def _remember(self, words: pa.Array, ascending_hashes: np.ndarray, ids: pa.Array) -> None:
+        slots = np.searchsorted(self._hashes, ascending_hashes)
+        self._hashes = np.insert(self._hashes, slots, ascending_hashes)
+        self._places = np.insert(self._places, slots, len(self._words) + np.arange(len(words)))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        """`Word,` is encoded as `word ,`, whose parts are usually remembered already."""
+        stems, variants, others = self._plain.sort_out(words)
+        parts = (
+            self._plain.encode_stems(words.take(stems)),
+            self._by_word(self._plain.respell(words.take(variants))),
+            _ask(self._tokenizer, words.take(others).to_pylist()),
+        )
+        return _interleave(parts, [stems, variants, others])
 
 
 class _PlainWords:
     """The library spends most of its time on tracking offsets while it normalizes and splits.
 
-    Of a plain word, that leaves what it leaves of each character alone, so these go straight to the model.
+    Of a stem, that leaves what it leaves of each character alone, so stems go straight to the model.
     """
 
-    def __init__(self, tokenizer: Tokenizer, suffix: str):
-        def spelled(character: str) -> str:
-            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
-            return " " * (character in _MARKS) + "".join(piece for piece, _ in pieces)
-
-        self._model = Tokenizer(tokenizer.model)
-        self._spelling = {ord(character): spelled(character) for character in _LETTERS + _MARKS}
-        self._last_ids = [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+    def __init__(self, tokenizer: Tokenizer):
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._model, self._ignores_case = tokenizer.model, normalize("A") == normalize("a")
+        self._spelling = {ord(char): "".join(part for part, _ in split(normalize(char))) for char in _LETTERS}
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._may_hide_added_token = any(not token.strip(_LETTERS + _MARKS) for token in added)
+        self._may_hide_added_token = any(not token.lstrip(_LETTERS).lstrip(_MARKS) for token in added)
+
+    def sort_out(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the bare stems, of the plain words that `respell` changes, and of all others."""
 
-    def matches(self, words: pa.Array) -> np.ndarray:
-        """Which words are plain."""
-        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
-        return is_plain.to_numpy(zero_copy_only=False) & (not self._may_hide_added_token)
+        def matches(pattern: str) -> np.ndarray:
+            found = pc.match_substring_regex(words, f"^{pattern}$").to_numpy(zero_copy_only=False)
+            return found & (not self._may_hide_added_token)
 
-    def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each plain word."""
-        pieces = " ".join(words.to_pylist()).translate(self._spelling).split()
-        ids = _ask(self._model, [*batched(pieces, _INPUTS_PER_CALL)], is_pretokenized=True).values.to_numpy()
-        piece_offsets = np.append(0, np.flatnonzero(np.isin(ids, self._last_ids, kind="table")) + 1)
-        data, offsets = arrays.flat_bytes(words)
-        has_mark = np.isin(data[offsets[1:] - 1], list(_MARKS.encode()))
-        return arrays.lists(ids, piece_offsets.take(arrays.offsets_of(1 + has_mark), mode="clip"))
+        is_stem = matches(f"[{_LETTERS.lower() if self._ignores_case else _LETTERS}]+")
+        is_plain = matches(f"[{_LETTERS}]+[{re.escape(_MARKS)}]*")
+        return np.flatnonzero(is_stem), np.flatnonzero(is_plain & ~is_stem), np.flatnonzero(~is_plain)
 
+    def respell(self, words: pa.Array) -> pa.Array:
+        """Each plain word as its bare stem, and its marks after a space."""
+        stems = pc.utf8_rtrim(pc.utf8_lower(words) if self._ignores_case else words, _MARKS)
+        return pc.binary_join_element_wise(stems, pc.utf8_ltrim(words, _LETTERS), " ")
 
-def _ask(tokenizer: Tokenizer, inputs: Sequence, is_pretokenized: bool = False) -> pa.ListArray:
-    ids = [
+    def encode_stems(self, stems: pa.Array) -> pa.Array:
+        """The ids of each bare stem."""
+        spelled = " ".join(stems.to_pylist()).translate(self._spelling).split()
+        return _pack([token.id for token in tokens] for tokens in map(self._model.tokenize, spelled))
+
+
+def _ask(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
+    return _pack(
         encoding.ids
-        for some in batched(inputs, _INPUTS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(some, is_pretokenized, add_special_tokens=False)
-    ]
-    lengths = np.fromiter(map(len, ids), np.int64)
-    return arrays.lists(np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of(lengths))
+        for some in batched(texts, _INPUTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    )
+
+
+def _pack(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for some in id_lists:
+        ids += some
+        offsets.append(len(ids))
+    return arrays.binaries(np.array(ids, np.int32), np.array(offsets, np.int64))
 
 
 def _interleave(parts: Sequence[pa.Array], places: Sequence[np.ndarray]) -> pa.Array:

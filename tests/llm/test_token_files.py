@@ -1,12 +1,14 @@
 """Token files hold exactly the tokenizer's ids, in order, and give any one of them on its own."""
 
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, normalizers
 
-from rosterforge.llm import addressable_codes, word_encoder
+from rosterforge.llm import addressable_codes, arrays, word_encoder
 from rosterforge.llm.queries import END_ID, WORD_BPE_FILE, tokenizer_file
 from rosterforge.llm.token_files import TokenFiles, write_token_files
 from tests.llm import brute_force
@@ -40,6 +42,20 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
         assert (ids.tolist(), offsets.tolist()) == (expected[:-1], [0, len(expected) - 1])
 
 
+@pytest.mark.parametrize("ignores_case", [True, False])
+def test_capitals_and_marks_around_a_remembered_stem_change_no_id(ignores_case):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_BPE_FILE)))
+    if not ignores_case:
+        tokenizer.normalizer = normalizers.NFC()
+    parts = ["the", "The", "THE", "É", "ßÿ", "W", "\u030a", "'s", "'S", "7", *".,!?-$_<]\\", *" \n" * 4]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    chance, encoder = Random(0), word_encoder.WordEncoder(tokenizer.to_str())
+    for _ in range(5):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
+        expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert arrays.lists(*encoder.encode(pa.array(texts))).to_pylist() == expected
+
+
 def test_files_read_back_by_document_and_by_position(spark, tmp_path):
     folder = str(tmp_path / "tokens [é] 1%")
     documents = with_clashes(documents_of(spark, ODD_DOCUMENTS[::-1]))
