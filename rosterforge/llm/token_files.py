@@ -76,6 +76,9 @@ def write_token_files(
             _write_shard(f"{uri}/{name}", doc_ids, lengths, addressable_codes.encode(ids, widths))
             yield pa.record_batch([[task], [name], [start], [len(ids)], [len(lengths)]], schema=types)
             start += len(ids)
+        # The worker outlives its task, and Arrow would hold on to the freed memory while it idles.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -14,7 +14,7 @@ from rosterforge.llm import arrays
 from rosterforge.llm.words import Words
 
 # About 50 bytes each. Frequent words come early, so a full memory still knows nearly all that matter.
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 600_000
 _INPUTS_PER_CALL = 100
 # A plain word is a stem of these letters, and perhaps marks at its end: ASCII punctuation but the apostrophe.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
