@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ Columns = Mapping[str, np.ndarray | pa.Array] | pa.RecordBatch
 
 # Working on a portion takes some tens of times its size. A longer text is a portion of its own.
 PORTION_BYTES = 2 << 20
+# So many blocks are about 256 MB, which a task can sort without spilling much.
+BLOCKS_PER_TASK = 128
 # What a row weighs without its text.
 _ROW_BYTES = 32
 
@@ -81,6 +83,12 @@ def add_columns(
     return extended.toDF(*inputs.columns[1:], *added.names)
 
 
+def grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """So many `groups` of about a block's size, in more tasks than the session's if those would overflow."""
+    tasks = -(-groups // BLOCKS_PER_TASK)
+    return (rows.repartition(tasks, key) if tasks > shuffle_partitions(rows) else rows).groupBy(key)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows dealt into `count` blocks of about equal size, by a hash of the columns that identify them.
@@ -123,7 +131,7 @@ class Blocks:
         def run(block: pa.Table) -> pa.Table:
             return pa.table(conform(compute(_in_order(block, identity)), types))
 
-        return self.rows.groupBy("block").applyInArrow(run, schema)
+        return grouped(self.rows, "block", self.count).applyInArrow(run, schema)
 
     def apply_with(
         self, answers: DataFrame, compute: Callable[[pa.RecordBatch, pa.RecordBatch], Columns], schema: str
@@ -134,7 +142,8 @@ class Blocks:
         def run(block: pa.Table, own_answers: pa.Table) -> pa.Table:
             return pa.table(conform(compute(_in_order(block, identity), one_batch(own_answers)), types))
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        blocks, answered = (grouped(rows, "block", self.count) for rows in (self.rows, answers))
+        return blocks.cogroup(answered).applyInArrow(run, schema)
 
 
 def one_batch(table: pa.Table) -> pa.RecordBatch:

@@ -3,21 +3,30 @@
 A corpus has several keys per word, too many to shuffle as one row each. So a row holds all the distinct keys
 that one block has in one hash bucket, packed into a binary. Folding a block's repeats first also tames hot
 keys: however often a key occurs, its bucket sees it once per block.
+
+Among millions of blocks that would still flood a hot key's bucket, and rows would hold one key each. Blocks
+then form regions. A relay for each region and range of hashes folds its blocks' keys, asks on their behalf
+and hands the answers back. So no group has more rows than about the square root of the number of blocks.
 """
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterforge.llm import arrays
-from rosterforge.llm.batches import Blocks, Columns, arrow_schema, conform, one_batch
+from rosterforge.llm.batches import Blocks, Columns, arrow_schema, conform, grouped, one_batch
 from rosterforge.scale.checkpoints import store
 from rosterforge.scale.joins import stack
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 
+# The most blocks that send to the buckets without relays: 32 GB of text.
+MAX_FAN_IN = 16_384
+
 # Most counts are small and take one byte in `counts`. Where it is 255, the next of `large_counts` applies.
 _COUNTS = "counts binary, large_counts binary"
 _LARGE = 255
@@ -34,13 +43,25 @@ def look_up_counts(
     Without a corpus the blocks are their own, and a key that occurs just once is left out of the table and
     gets 0. Each of the `waves` handles one range of hashes and frees its shuffle space before the next.
     """
-    buckets = max(blocks.count, corpus.count if corpus else 0)
+    buckets, min_count = max(blocks.count, corpus.count if corpus else 0), 1 if corpus else 2
+    regions = isqrt(buckets) if buckets > MAX_FAN_IN else 1
+    ranges = -(-buckets // regions) * waves
+
+    def answer(wanted: DataFrame, counted: DataFrame) -> DataFrame:
+        return _join(wanted, _count_table(counted, min_count, buckets), buckets)
+
     answers = []
     for wave in range(waves):
-        wanted = _explode(blocks, keys_of, buckets, wave, waves)
-        counted = _explode(corpus, keys_of, buckets, wave, waves) if corpus else wanted
-        table = _count_table(counted, min_count=1 if corpus else 2)
-        answers.append(store(_join(wanted, table), "key-counts"))
+        wanted = _explode(blocks, keys_of, ranges, wave, waves)
+        counted = _explode(corpus, keys_of, ranges, wave, waves) if corpus else wanted
+        if regions == 1:
+            found = answer(wanted, counted)
+        else:
+            relay = F.col("bucket") * regions + F.col("block") % regions
+            wanted, counted = (rows.withColumn("bucket", relay) for rows in (wanted, counted))
+            relayed = answer(*(_fold(rows, ranges * regions, buckets) for rows in (wanted, counted)))
+            found = _hand_back(wanted, relayed, buckets)
+        answers.append(store(found, "key-counts"))
     return stack(answers)
 
 
@@ -61,25 +82,42 @@ def counts_of(keys: np.ndarray, answers: pa.RecordBatch, rows: np.ndarray | None
     return counts
 
 
-def _explode(blocks: Blocks, keys_of: KeysOf, buckets: int, wave: int, waves: int) -> DataFrame:
-    """Each block's distinct keys of one wave, with their counts in that block, cut into buckets."""
+def _explode(blocks: Blocks, keys_of: KeysOf, ranges: int, wave: int, waves: int) -> DataFrame:
+    """Each block's distinct keys of one wave, with their counts in that block, cut into ranges of hashes."""
 
     def pack(block: pa.RecordBatch) -> Columns:
         keys = keys_of(block)
         keys, counts = np.unique(keys.compress(_hash_range(keys, waves) == wave), return_counts=True)
-        bucket = _hash_range(keys, buckets * waves)
-        offsets = np.flatnonzero(arrays.changes(bucket))
-        return {
-            "bucket": bucket[offsets[:-1]],
-            "block": pa.repeat(block["block"][0], len(offsets) - 1),
-            "keys": arrays.binaries(keys, offsets),
-            **_pack_counts(counts, offsets),
-        }
+        return _cut(keys, counts, ranges, block["block"][0])
 
     return blocks.apply(pack, _BLOCK_KEYS)
 
 
-def _count_table(block_keys: DataFrame, min_count: int) -> DataFrame:
+def _fold(block_keys: DataFrame, ranges: int, relays: int) -> DataFrame:
+    """Each relay's distinct keys and their counts, cut into finer ranges, as if the relay were a block."""
+    types = arrow_schema(_BLOCK_KEYS)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = one_batch(rows)
+        keys, counts = _sum_by_key(_unpack_keys(rows), _unpack_counts(rows))
+        return pa.table(conform(_cut(keys, counts, ranges, rows["bucket"][0]), types))
+
+    return grouped(block_keys, "bucket", relays).applyInArrow(pack, _BLOCK_KEYS)
+
+
+def _hand_back(block_keys: DataFrame, relay_answers: DataFrame, relays: int) -> DataFrame:
+    """The blocks' answers, from those that their relays got."""
+    types = arrow_schema(_ANSWERS)
+
+    def deal(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = one_batch(asked)
+        return pa.table(conform(_answers(asked, counts_of(_unpack_keys(asked), one_batch(answers))), types))
+
+    answered = grouped(relay_answers, "block", relays)
+    return grouped(block_keys, "bucket", relays).cogroup(answered).applyInArrow(deal, _ANSWERS)
+
+
+def _count_table(block_keys: DataFrame, min_count: int, buckets: int) -> DataFrame:
     """One row per bucket. Rows are added up as they come, so memory follows the distinct keys only."""
     types = arrow_schema(_COUNT_TABLE)
 
@@ -87,31 +125,48 @@ def _count_table(block_keys: DataFrame, min_count: int) -> DataFrame:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             keys, counts = np.append(keys, _unpack_keys(batch)), np.append(counts, _unpack_counts(batch))
-            order, offsets = arrays.group_hashes(keys)
-            keys, counts = keys[order[offsets[:-1]]], np.diff(arrays.offsets_of(counts[order])[offsets])
+            keys, counts = _sum_by_key(keys, counts)
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         whole = np.array([0, len(keys)])
         row = {"bucket": batch["bucket"][:1], "keys": arrays.binaries(keys, whole)}
         yield conform(row | _pack_counts(counts, whole), types)
 
-    return block_keys.groupBy("bucket").applyInArrow(add_up, _COUNT_TABLE)
+    return grouped(block_keys, "bucket", buckets).applyInArrow(add_up, _COUNT_TABLE)
 
 
-def _join(block_keys: DataFrame, table: DataFrame) -> DataFrame:
+def _join(block_keys: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
     """A left hash join, bucket by bucket. Answers keep the order of the keys, so need not name them."""
     types = arrow_schema(_ANSWERS)
 
     def probe(asked: pa.Table, known: pa.Table) -> pa.Table:
         known = one_batch(known)
         index, counts = arrays.HashIndex(_unpack_keys(known)), np.append(_unpack_counts(known), 0)
-        answers = []
-        for batch in asked.to_batches():
-            data, offsets = arrays.flat_bytes(batch["keys"])
-            found = _pack_counts(counts[index.find(data.view(np.uint64))], offsets // 8)
-            answers.append(conform({"bucket": batch["bucket"], "block": batch["block"], **found}, types))
-        return pa.Table.from_batches(answers, types)
-
-    return block_keys.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(probe, _ANSWERS)
+        answers = (_answers(batch, counts[index.find(_unpack_keys(batch))]) for batch in asked.to_batches())
+        return pa.Table.from_batches([conform(columns, types) for columns in answers], types)
+
+    askers, counted = (grouped(rows, "bucket", buckets) for rows in (block_keys, table))
+    return askers.cogroup(counted).applyInArrow(probe, _ANSWERS)
+
+
+def _cut(sorted_keys: np.ndarray, counts: np.ndarray, ranges: int, sender: pa.Scalar) -> Columns:
+    bucket = _hash_range(sorted_keys, ranges)
+    offsets = np.flatnonzero(arrays.changes(bucket))
+    return {
+        "bucket": bucket[offsets[:-1]],
+        "block": pa.repeat(sender, len(offsets) - 1),
+        "keys": arrays.binaries(sorted_keys, offsets),
+        **_pack_counts(counts, offsets),
+    }
+
+
+def _answers(asked: pa.RecordBatch, counts: np.ndarray) -> Columns:
+    offsets = arrays.flat_bytes(asked["keys"])[1] // 8
+    return {"bucket": asked["bucket"], "block": asked["block"], **_pack_counts(counts, offsets)}
+
+
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order, offsets = arrays.group_hashes(keys)
+    return keys[order[offsets[:-1]]], np.diff(arrays.offsets_of(counts[order])[offsets])
 
 
 def _hash_range(keys: np.ndarray, parts: int) -> np.ndarray:

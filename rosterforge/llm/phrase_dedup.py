@@ -54,7 +54,7 @@ def remove_repeated_phrases(
     blocks = Blocks.of_documents(documents, block_bytes)
     job = _Job(window, hot_count, blocks.count)
     segments = blocks.apply_with(look_up_counts(blocks, job.anchors), job.offer, _SEGMENTS)
-    passages = store(compare_in_shards(segments, _collapse, job.confirm, _PASSAGES), "passages")
+    passages = store(compare_in_shards(segments, job.shards, _collapse, job.confirm, _PASSAGES), "passages")
     cleaned = blocks.apply_with(passages, job.remove, _RESULT)
     return cleaned.withColumn("text", cleaned["text"].cast("string"))
 

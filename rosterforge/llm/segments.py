@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rosterforge.llm import arrays
-from rosterforge.llm.batches import PORTION_BYTES, Columns, arrow_schema, conform
+from rosterforge.llm.batches import PORTION_BYTES, Columns, arrow_schema, conform, grouped
 
 # The hashes of the grams or windows that start at some positions.
 HashesAt = Callable[[slice | np.ndarray], np.ndarray]
@@ -70,9 +70,13 @@ def document_order(block: pa.RecordBatch) -> np.ndarray:
 
 
 def compare_in_shards(
-    segments: DataFrame, collapse: Collapse, compare: Callable[[pa.RecordBatch], Columns], schema: str
+    segments: DataFrame,
+    shards: int,
+    collapse: Collapse,
+    compare: Callable[[pa.RecordBatch], Columns],
+    schema: str,
 ) -> DataFrame:
-    """The rows that `collapse` and then `compare` make of each shard.
+    """The rows that `collapse` and then `compare` make of each of so many `shards`.
 
     Equal segments are collapsed while the shard streams in, so a passage that every block has takes no more
     memory than one that two have.
@@ -91,7 +95,7 @@ def compare_in_shards(
         yield conform(copies, types)
         yield conform(compare(distinct), types)
 
-    return segments.groupBy("shard").applyInArrow(settle, schema)
+    return grouped(segments, "shard", shards).applyInArrow(settle, schema)
 
 
 def _anchor_shifts(gram_hashes: HashesAt, size: int, window: int, gram: int) -> np.ndarray:

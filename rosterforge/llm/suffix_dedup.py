@@ -51,7 +51,7 @@ def remove_repeated_bytes(
     blocks = Blocks.of_documents(documents, block_bytes).with_copies_together(block_bytes)
     job = _Job(min_length, hot_count, blocks.count, arrow_schema(_SEGMENTS))
     segments = blocks.apply_with(look_up_counts(blocks, job.anchors), job.offer, _SEGMENTS)
-    removals = store(compare_in_shards(segments, _collapse, job.compare, _REMOVALS), "removals")
+    removals = store(compare_in_shards(segments, job.shards, _collapse, job.compare, _REMOVALS), "removals")
     return blocks.apply_with(removals, job.remove, _RESULT)
 
 

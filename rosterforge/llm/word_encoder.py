@@ -19,7 +19,7 @@ _INPUTS_PER_CALL = 100
 # A plain word is a stem of these letters, and perhaps marks at its end: ASCII punctuation but the apostrophe.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")
-_PROBE = f"It's 12 o'clock,\tÉVA said:\n\n-- (twice)\v 3.5\f%\r\n{_LETTERS}{_MARKS} no; why?! So... The end. ."
+_PROBE = f"It's 12 o'clock,\tÉVA said:\n\n-- (twice)\v 3.5\f%\r\n{_LETTERS}{_MARKS} no; why?! The end. ."
 
 
 class WordEncoder:
