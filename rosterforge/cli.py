@@ -64,6 +64,7 @@ def build_parser() -> ArgumentParser:
     add(commands.replay, _warehouse, _feeds, _stored_run, _output)
     add(commands.restate, _warehouse, _feeds, _output)
     add(commands.repair, _warehouse, _stored_run)
+    add(commands.compact, _warehouse, _stored_run)
     retract = add(commands.retract, _warehouse, _stored_feeds, _policy, _unified_format, _output)
     retract.add_argument(
         "--files",

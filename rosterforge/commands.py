@@ -153,6 +153,14 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _show(maintenance.remove_stored_copies(bronze.read(args.run_id), bronze).orderBy(RUN, VENDOR), args)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that streams left in bronze, payloads and silver. Stop the streams first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for layer in ("bronze", "payloads", "silver"):
+        print(layer)
+        _show(maintenance.compact_files(getattr(warehouse, layer), args.run_id).orderBy(RUN, VENDOR), args)
+
+
 def promote(spark: SparkSession, args: Namespace) -> None:
     """Make a field that no mapping takes a column of bronze, in past runs and future ones."""
     bronze = Warehouse(spark, args.warehouse).bronze

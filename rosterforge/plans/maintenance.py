@@ -31,6 +31,9 @@ from rosterforge.schemas import BRONZE, FILE_KEY, LINEAGE_KEY, MEMBER, RUN, VEND
 from rosterforge.sinks.run_table import RunTable, runs_in
 from rosterforge.sinks.warehouse import Warehouse
 
+# Below so many rows per file, opening a partition's files costs about as much as reading them.
+SMALL_FILE_ROWS = 50_000
+
 
 def onboard_vendor(
     load: Load, feed: FeedSpec, codes: Mapping[str, str], policy: EligibilityPolicy = DEFAULT_POLICY
@@ -104,6 +107,26 @@ def remove_stored_copies(bronze: DataFrame, target: RunTable) -> DataFrame:
     return report.select(*keys, "rows_before", "rows_after", removed, "files_affected")
 
 
+def compact_files(table: RunTable, run_id: str | None = None, min_rows: int = SMALL_FILE_ROWS) -> DataFrame:
+    """Gather the small files that streams append, and count the files of each partition that was rewritten.
+
+    Those are the runs' vendors that have several files, with fewer than `min_rows` on average. Every row
+    stays as it is, stored copies included. Nothing may append to these runs meanwhile.
+    """
+    keys = [RUN, VENDOR]
+
+    def census(files: str) -> DataFrame:
+        by_file = table.read(run_id).withColumn("file", F.input_file_name()).groupBy(*keys, "file").count()
+        return by_file.groupBy(*keys).agg(F.sum("count").alias("stored_rows"), F.count("*").alias(files))
+
+    is_scattered = (F.col("files_before") > 1) & (F.col("stored_rows") < min_rows * F.col("files_before"))
+    scattered = materialize(census("files_before").where(is_scattered))
+    if run_ids := runs_in(scattered):
+        rows = lookup_join(table.read_runs(run_ids), scattered.select(keys), keys, "left_semi")
+        table.replace_partitions(rows)
+    return materialize(scattered.join(census("files_after").drop("stored_rows"), keys))
+
+
 def retract_files(
     warehouse: Warehouse, files: DataFrame, config: FeedConfig, policy: EligibilityPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -66,6 +66,7 @@ def test_a_loaded_warehouse_is_checked_and_maintained(run, warehouse, tmp_path):
     assert "spouse" in run(f"restate {STORED}")
     run("promote --warehouse warehouse --field postcode --column postcode_raw")
     run("repair --warehouse warehouse")
+    assert run("compact --warehouse warehouse").count("files_after") == 3
     assert values(warehouse.bronze.read(), "zip", "postcode_raw") == [(None, "02134")] * 3
     assert "02134" in run(f"replay {STORED}")
     assert "3 silver rows" in run("silver --warehouse warehouse")

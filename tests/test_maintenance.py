@@ -163,3 +163,17 @@ def test_retracting_lists_how_the_members_differ_without_the_files(spark, data_d
         if old.get(key) != new.get(key)
     ]
     assert sorted(layers.retract_files(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_compacting_keeps_every_row_and_rewrites_only_scattered_partitions(spark, warehouse):
+    assert maintenance.compact_files(warehouse.bronze).isEmpty()
+    for row in (raw(1), raw(1), raw(2), raw(1, source_vendor="lone")):
+        warehouse.bronze.append(bronze_of(spark, row))
+    rows, files = dicts(warehouse.bronze.read()), {*warehouse.bronze.read().inputFiles()}
+
+    report = maintenance.compact_files(warehouse.bronze)
+    assert report.select("stored_rows", "files_before", "files_after").collect() == [(3, 3, 1)]
+    assert_same_rows(warehouse.bronze.read(), rows)
+    (untouched,) = files & {*warehouse.bronze.read().inputFiles()}
+    assert "source_vendor=lone" in untouched
+    assert maintenance.compact_files(warehouse.bronze).isEmpty()
