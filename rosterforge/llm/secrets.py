@@ -117,19 +117,25 @@ def label_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
 def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add or replace `secrets`: each one's `kind`, `start` and exclusive `end`, in code points of `text`.
 
+    A span is a pattern's whole match, so that of an assignment starts at its keyword.
+
     Each kind's matches are leftmost and do not overlap, but those of different kinds may. They are sorted by
     start, then in the order of `PATTERN_KINDS`. Last come `random` tokens, unless the span before covers
     them. Every row is scanned alone and whole; a null or empty text has an empty list.
     """
-    return documents.withColumn("secrets", _secrets(text_or_empty(), model))
+    return documents.withColumn("secrets", _secrets(text_or_empty(), model, whole_matches=True))
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[REDACTED]") -> DataFrame:
-    """All rows, with `mask` for each stretch of `text` that secrets cover. Nulls and other columns stay."""
-    return documents.withColumn("text", replace_spans(F.col("text"), _secrets(text_or_empty(), model), mask))
+    """All rows, with `mask` for each stretch of `text` that secrets cover. Nulls and other columns stay.
+
+    Of an assignment only the value is masked.
+    """
+    spans = _secrets(text_or_empty(), model, whole_matches=False)
+    return documents.withColumn("text", replace_spans(F.col("text"), spans, mask))
 
 
-def _secrets(text: Column, model: RandomnessModel) -> Column:
+def _secrets(text: Column, model: RandomnessModel, whole_matches: bool) -> Column:
     def tidy(spans: Column) -> Column:
         def is_news(span: Column, at: Column) -> Column:
             return (span["kind"] != RANDOM.name) | (at == 0) | (F.get(spans, at - 1)["end"] < span["end"])
@@ -139,17 +145,20 @@ def _secrets(text: Column, model: RandomnessModel) -> Column:
 
         return F.transform(F.filter(spans, is_news), without_rank)
 
-    announced = [_spans(text, kind, rank) for rank, kind in enumerate(PATTERN_KINDS)]
-    return once(F.sort_array(F.concat(*announced, _spans(text, RANDOM, len(announced), model))), tidy)
+    announced = [_spans(text, kind, rank, whole_matches) for rank, kind in enumerate(PATTERN_KINDS)]
+    unannounced = _spans(text, RANDOM, len(announced), whole_matches, model)
+    return once(F.sort_array(F.concat(*announced, unannounced)), tidy)
 
 
-def _spans(text: Column, kind: Kind, rank: int, model: RandomnessModel | None = None) -> Column:
+def _spans(
+    text: Column, kind: Kind, rank: int, whole_matches: bool, model: RandomnessModel | None = None
+) -> Column:
     """Spark tells what matched but not where, so the lengths of the matches and gaps are added up."""
 
-    def secret_length(match: Column) -> Column:
+    def span_length(match: Column) -> Column:
         secret = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
         is_secret = model.is_random(secret) if model else F.length(secret) >= kind.min_length
-        return F.when(is_secret, F.length(secret)).otherwise(0)
+        return F.when(is_secret, F.length(match if whole_matches else secret)).otherwise(0)
 
     def span(length: Column, end: Column) -> Column:
         fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(kind.name)}
@@ -163,7 +172,7 @@ def _spans(text: Column, kind: Kind, rank: int, model: RandomnessModel | None =
 
     return once(
         F.regexp_extract_all(text, F.lit(kind.pattern), 0),
-        lambda matches: once(F.transform(matches, secret_length), lambda lengths: locate(matches, lengths)),
+        lambda matches: once(F.transform(matches, span_length), lambda lengths: locate(matches, lengths)),
     )
 
 

@@ -196,7 +196,7 @@ def repeated_phrases(documents) -> list[tuple]:
 
 
 def announced_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in ASSIGNMENT.finditer(text or "") if len(m[2]) >= 8]
+    found = [(m.start(), 0, "assign", m.end()) for m in ASSIGNMENT.finditer(text or "") if len(m[2]) >= 8]
     for rank, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)):
         matches = re.finditer(pattern, text or "")
         found += [(m.start(), rank, kind, m.end()) for m in matches if len(m[0]) >= least]
