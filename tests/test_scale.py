@@ -110,6 +110,21 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark, set_conf, edg
     assert_same_rows(connected_components(edges, edges_per_task), expected)
 
 
+def test_long_names_never_reach_the_python_workers_that_find_components(spark, monkeypatch):
+    names = [letter * 1_000 for letter in "abcde"]
+    edges = spark.createDataFrame([names[1::-1], names[1:3], names[3:]], "a string, b string")
+    sent_types, map_in_arrow = set(), type(edges).mapInArrow
+
+    def watched(rows, *arguments):
+        sent_types.update(data_type for _, data_type in rows.dtypes)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(edges), "mapInArrow", watched)
+    expected = [(name, part[0], len(part)) for part in (names[:3], names[3:]) for name in part]
+    assert sorted(connected_components(edges).collect()) == expected
+    assert sent_types == {"bigint"}
+
+
 def test_a_bucket_that_cannot_be_split_is_spread_over_tasks(spark):
     entries = spark.range(300).withColumns({"bucket": F.lit(0), "seeks": F.col("id") >= 100})
     pairs = meet(entries, tile_side=20)
