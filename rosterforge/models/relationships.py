@@ -1,6 +1,6 @@
 """Predict the relationship of records whose code is unknown from their age and place in the family."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterforge.config import DEFAULT_POLICY, EligibilityPolicy, FeedConfig
@@ -10,11 +10,13 @@ from rosterforge.models.classifier import Classifier, first_level, recall_by_cla
 from rosterforge.operators.copies import distinct_records
 from rosterforge.operators.silver import normalize_dates, normalize_relationships
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.groups import top_per_group
-from rosterforge.scale.joins import skewed_join, stack
+from rosterforge.scale.groups import split_hot_groups, spread_by_count, top_per_group
+from rosterforge.scale.joins import lookup_join, stack
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, RELATIONSHIPS, ROW
 from rosterforge.sinks.formats import save_table
 
+_FAMILY = ("subscriber_id_raw", *FILE_KEY)
+
 # Each piece of evidence is a number, cut into bands that end below these bounds.
 _BANDS = {
     "age": (0, 18, 22, 27, 35, 100),
@@ -59,20 +61,16 @@ def family_evidence(
 ) -> DataFrame:
     """Each record's `split`, its label and its evidence, none of which comes from a relationship code."""
     columns = ("subscriber_id_raw", "person_id_raw", "dependent_seq_raw", "dob_raw", "relationship_raw")
-    records = normalize_relationships(normalize_dates(distinct_records(bronze, *columns), config), config)
-    records = records.withColumn("years", age_in_years("dob_norm", policy.as_of))
 
-    family = ("subscriber_id_raw", *FILE_KEY)
-    in_families = records.where(~is_blank("subscriber_id_raw"))
-    leading = top_per_group(in_families.select(*family, ROW, "years"), family, [ROW], 2)
-    is_head = F.col("rank") == 1
-    members_and_leaders = stack([in_families.select(*family), leading])
-    families = members_and_leaders.groupBy(*family).agg(
-        F.count_if(F.isnull("rank")).alias("size"),
-        F.min(ROW).alias("head_row"),
-        F.max(ROW).alias("second_row"),
-        F.max(F.when(is_head, F.col("years"))).alias("head_years"),
-    )
+    def normalized(rows: DataFrame) -> DataFrame:
+        records = normalize_relationships(normalize_dates(distinct_records(rows, *columns), config), config)
+        return records.withColumn("years", age_in_years("dob_norm", policy.as_of))
+
+    # Stored copies lie in one family, so a single shuffle on it serves to drop them and to describe it.
+    ordinary, hot = split_hot_groups(bronze.select(*LINEAGE_KEY, *columns), F.xxhash64(*_FAMILY))
+    records = _with_family(normalized(spread_by_count(ordinary, *_FAMILY)))
+    if hot is not None:
+        records = records.unionByName(_with_hot_family(normalized(hot)))
     # The order within the family counts, and not how far apart its records lie in the file.
     place = sum((F.col(ROW) > F.col(earlier)).cast("int") for earlier in ("head_row", "second_row"))
     numbers = {
@@ -86,7 +84,7 @@ def family_evidence(
     # Whole families are held out, in all runs, so that the model is tested on people it has never seen.
     is_held_out = F.sha2(F.coalesce("subscriber_id_raw", F.lit("")), 256) < "3"
     split = F.when(~F.col("relationship_norm").isin(*RELATIONSHIPS), "unknown").when(is_held_out, "test")
-    return skewed_join(records, families, family).select(
+    return records.select(
         *LINEAGE_KEY,
         split.otherwise("train").alias("split"),
         "relationship_norm",
@@ -94,5 +92,35 @@ def family_evidence(
     )
 
 
+def _with_family(records: DataFrame) -> DataFrame:
+    """Add the `size` and the `_leader_facts` of each record's family; null for a record without one."""
+    family = Window.partitionBy(*_FAMILY)
+    has_family = ~is_blank("subscriber_id_raw") & F.isnotnull(F.concat(*FILE_KEY))
+    facts = {"size": F.count("*"), **_leader_facts()}
+    known = {name: F.when(has_family, fact.over(family)) for name, fact in facts.items()}
+    ranked = records.withColumn("rank", F.row_number().over(family.orderBy(ROW)))
+    return ranked.withColumns(known).drop("rank")
+
+
+def _with_hot_family(records: DataFrame) -> DataFrame:
+    """`_with_family` for the few families that are too large for one task, such as a placeholder's."""
+    in_families = records.where(~is_blank("subscriber_id_raw"))
+    leading = top_per_group(in_families.select(*_FAMILY, ROW, "years"), _FAMILY, [ROW], 2)
+    members_and_leaders = stack([in_families.select(*_FAMILY), leading])
+    facts = {"size": F.count_if(F.isnull("rank")), **_leader_facts()}
+    families = members_and_leaders.groupBy(*_FAMILY).agg(*(fact.alias(name) for name, fact in facts.items()))
+    return lookup_join(records, families, _FAMILY)
+
+
+def _leader_facts() -> dict[str, Column]:
+    """Aggregates over the first two records of a family, by `rank`."""
+    leading_row = F.when(F.col("rank") <= 2, F.col(ROW))
+    return {
+        "head_row": F.min(leading_row),
+        "second_row": F.max(leading_row),
+        "head_years": F.max(F.when(F.col("rank") == 1, F.col("years"))),
+    }
+
+
 def _band(number: Column, bounds: tuple[int, ...]) -> Column:
     return first_level({**{f"below_{bound}": number < bound for bound in bounds}, "more": number.isNotNull()})

@@ -15,6 +15,7 @@ from rosterforge.models.relationships import family_evidence, impute_relationshi
 from rosterforge.models.supervised_matching import learn_match_model
 from rosterforge.models.unsupervised_matching import link_probabilistically
 from rosterforge.queries import audits, defaults, people, sql
+from rosterforge.scale.groups import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from rosterforge.schemas import FILE_KEY, LINEAGE_KEY, MANIFEST, MATCH_REVIEWS, RELATIONSHIPS
 from rosterforge.sources.tables import InputTables
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     delivery_of,
     frame,
     landed,
+    partition_sizes,
     raw,
     read_table,
     run_sql,
@@ -121,6 +123,31 @@ def test_family_evidence_does_not_depend_on_how_far_apart_the_records_lie(spark)
     assert scattered[-1] == ("more", "below_8", "more")
 
 
+def test_more_records_make_more_tasks_of_family_evidence_and_not_larger_ones(spark, set_conf):
+    set_conf({TASK_ROWS_SETTING: 500})
+    count = 2_000 * spark.sparkContext.defaultParallelism
+    numbered = bronze_of(spark, raw(1)).crossJoin(spark.range(count, numPartitions=1))
+    family = F.floor(F.col("id") / 4).cast("string")
+    bronze = numbered.withColumns({"source_row": F.col("id"), "subscriber_id_raw": family})
+    sizes = partition_sizes(family_evidence(bronze, CONFIG).where("family_size = 'below_20'"))
+    assert sum(sizes) == count and max(sizes) < 1_000
+
+
+@pytest.mark.parametrize("min_hot_rows", [3, 5_000])
+def test_hot_and_ordinary_families_give_the_same_evidence(spark, set_conf, min_hot_rows):
+    set_conf({MIN_HOT_ROWS_SETTING: min_hot_rows})
+    family = [raw(1), raw(1), raw(2, dob_raw="1990-01-01"), raw(3, dob_raw=None)]
+    others = [raw(4 + at, subscriber_id_raw=key) for at, key in enumerate(["S2", None, " ", " ", " "])]
+    records = family_evidence(bronze_of(spark, *family, *others), CONFIG)
+    assert values(records, "place_in_family", "years_below_head", "family_size") == [
+        ("below_1", "below_8", "below_20"),
+        ("below_2", "below_17", "below_20"),
+        ("more", None, "below_20"),
+        ("below_1", "below_8", "below_2"),
+        *[(None, None, None)] * 4,
+    ]
+
+
 def test_held_out_labels_change_no_prediction(spark, hostile_dir, tmp_path):
     tables = InputTables(spark, hostile_dir)
     is_held_out = F.sha2(F.coalesce("subscriber_id_raw", F.lit("")), 256).rlike("^[012]")
