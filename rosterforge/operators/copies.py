@@ -66,10 +66,15 @@ def record_stretches(rows: DataFrame, *keys: str) -> DataFrame:
 @cache
 def content_digest() -> Column:
     """The SHA-256 of the content columns: 32 bytes to shuffle in place of all eighteen values."""
+    return digest_of(*CONTENT_COLUMNS)
+
+
+def digest_of(*columns: str) -> Column:
+    """The SHA-256 of some columns as text, as 32 bytes."""
     # These two bytes occur in no UTF-8 text, so no value can pass for a boundary or for null.
     boundary, null = F.lit(b"\xff").cast("string"), F.lit(b"\xfe").cast("string")
-    content = F.call_function("concat_ws", boundary, *(F.coalesce(name, null) for name in CONTENT_COLUMNS))
-    return F.unhex(F.sha2(content, 256))
+    texts = (F.coalesce(F.col(name).cast("string"), null) for name in columns)
+    return F.unhex(F.sha2(F.call_function("concat_ws", boundary, *texts), 256))
 
 
 def dedupe_records(bronze: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rosterforge.operators.bronze import (
     stage_records,
     with_promoted_column,
 )
-from rosterforge.operators.copies import count_records, without_copies
+from rosterforge.operators.copies import count_records, digest_of, without_copies
 from rosterforge.operators.eligibility import accepted_records, judge_records
 from rosterforge.operators.outcomes import compare_outcomes
 from rosterforge.operators.replay import replay_changes, replay_payloads
@@ -26,13 +26,14 @@ from rosterforge.operators.silver import normalize_relationships
 from rosterforge.plans.load import Load
 from rosterforge.plans.publish import valid_members
 from rosterforge.scale.checkpoints import materialize
-from rosterforge.scale.joins import lookup_join
+from rosterforge.scale.joins import lookup_join, stack
 from rosterforge.schemas import BRONZE, FILE_KEY, LINEAGE_KEY, MEMBER, RUN, VENDOR
-from rosterforge.sinks.run_table import RunTable, runs_in
+from rosterforge.sinks.formats import unsorted_writes
+from rosterforge.sinks.run_table import SMALL_FILE_ROWS, RunTable, runs_in
 from rosterforge.sinks.warehouse import Warehouse
 
-# Below so many rows per file, opening a partition's files costs about as much as reading them.
-SMALL_FILE_ROWS = 50_000
+# A hash takes eight bytes, so more of them may be broadcast than rows of other tables.
+_BROADCAST_HASHES = 1_000_000
 
 
 def onboard_vendor(
@@ -149,13 +150,25 @@ def retract_files(
     warehouse.unified.replace_listed_runs(members.where(F.col(RUN).isin(restated)), restated)
     for layer in (warehouse.silver, warehouse.payloads, warehouse.bronze):
         if touched := runs_in(lookup_join(layer.read_runs(run_ids), files, FILE_KEY, "left_semi")):
-            layer.replace_listed_runs(remaining(layer, touched), touched)
+            with unsorted_writes(warehouse.spark):
+                layer.replace_listed_runs(remaining(layer, touched), touched)
     return changes
 
 
 def _changed_members(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Most members stay as they are, so digests meet first, and whole rows only where those differ."""
     sides = {"old": before, "new": after}
-    old, new = (rows.select(RUN, MEMBER, F.struct("*").alias(name)) for name, rows in sides.items())
+    key = F.xxhash64(RUN, MEMBER).alias("key")
+    digest = digest_of(*after.columns).alias("digest")
+    digests = stack(rows.select(key, digest, F.lit(1).alias(name)) for name, rows in sides.items())
+    matched = digests.groupBy("key", "digest").agg((F.count("old") == F.count("new")).alias("is_same"))
+    suspects = materialize(matched.where("NOT is_same").select("key").distinct())
+
+    def suspected(name: str) -> DataFrame:
+        rows = sides[name].select(key, RUN, MEMBER, F.struct("*").alias(name))
+        return lookup_join(rows, suspects, ["key"], "left_semi", _BROADCAST_HASHES).drop("key")
+
+    old, new = map(suspected, sides)
     differing = old.join(new, [RUN, MEMBER], "full").where(~F.equal_null("old", "new"))
     change = F.when(F.isnull("new"), "ended").when(F.isnull("old"), "added").otherwise("changed")
     lineages = (F.col(name)["source_lineage"].alias(f"{name}_lineage") for name in sides)

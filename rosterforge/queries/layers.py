@@ -147,8 +147,8 @@ def repair_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
 def retract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all tables, back out files loaded unlisted or despite failing, and list changed members."""
     tables, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    warehouse.bronze.replace_partitions(tables.bronze)
-    warehouse.payloads.replace_partitions(tables.payloads)
+    warehouse.bronze.replace_partitions(tables.bronze, from_files=True)
+    warehouse.payloads.replace_partitions(tables.payloads, from_files=True)
     load.store_silver(tables.bronze, tables.config, warehouse)
     publish.publish_unified(tables.bronze, tables.config, warehouse)
     wrong = reconcile_manifest(spark, data_dir).where(F.col("verdict").isin("unlisted", "failed_but_loaded"))
@@ -157,7 +157,7 @@ def retract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_bronze(tables: InputTables) -> RunTable:
     table = new_warehouse(tables.spark).bronze
-    table.replace_partitions(tables.bronze)
+    table.replace_partitions(tables.bronze, from_files=True)
     return table
 
 

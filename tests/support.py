@@ -182,6 +182,13 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return list(Counter(rows.select(F.spark_partition_id()).collect()).values())
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     rows.collect()

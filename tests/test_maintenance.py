@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterforge.config import Run
 from rosterforge.errors import ConfigError
@@ -26,6 +27,7 @@ from tests.support import (
     raw,
     read_table,
     run_sql,
+    shuffled_bytes,
     stop_at_move,
     values,
     write_tables,
@@ -165,6 +167,40 @@ def test_retracting_lists_how_the_members_differ_without_the_files(spark, data_d
     assert sorted(layers.retract_files(spark, data_dir).collect()) == sorted(expected)
 
 
+def bulky_records(spark, run_id):
+    """2,000 members in eight tasks, with 2 MB of made-up addresses that consist of hex digits."""
+    address = F.concat(*(F.sha2(F.concat("id", F.lit(f"-{part}")), 512) for part in range(8)))
+    own = {"load_run_id": run_id, "source_row": F.col("id"), "address_line1": address}
+    own["first_name_raw"] = F.concat(F.lit("Ada"), "id")
+    columns = {name: F.lit(raw(1).get(name)) for name in BRONZE.names} | own
+    typed = (columns[field.name].cast(field.dataType).alias(field.name) for field in BRONZE)
+    return spark.range(2_000, numPartitions=8).select(*typed)
+
+
+def test_rows_that_lie_by_run_are_stored_compactly_and_without_a_shuffle(spark, warehouse):
+    bronze, before = bulky_records(spark, F.floor(F.col("id") / 400)), shuffled_bytes(spark)
+    warehouse.bronze.replace_partitions(bronze, from_files=True)
+    assert shuffled_bytes(spark) - before < 100_000
+    assert sum(file.stat().st_size for file in data_files(warehouse.path)) < 1_500_000
+    assert_same_rows(warehouse.bronze.read(), bronze)
+
+
+def test_rows_of_scattered_runs_are_gathered_into_few_files(spark, warehouse):
+    warehouse.bronze.replace_partitions(bulky_records(spark, F.col("id") % 10), from_files=True)
+    assert len(data_files(warehouse.path)) == 10
+
+
+def test_a_retraction_shuffles_unchanged_members_only_to_judge_them(spark, warehouse):
+    file = F.when(F.col("source_row") == 0, "wrong.csv").otherwise("a.csv")
+    bronze = bulky_records(spark, F.lit("r1")).withColumn("source_file", file)
+    warehouse.bronze.replace_partitions(bronze)
+    publish.publish_unified(bronze, CONFIG, warehouse)
+    wrong, before = spark.createDataFrame([("r1", "comma", "wrong.csv")], FILE_KEY), shuffled_bytes(spark)
+    (change,) = maintenance.retract_files(warehouse, wrong, CONFIG).collect()
+    assert change[2:] == ("ended", "comma:wrong.csv:0", None)
+    assert 2_000_000 < shuffled_bytes(spark) - before < 3_500_000
+
+
 def test_compacting_keeps_every_row_and_rewrites_only_scattered_partitions(spark, warehouse):
     assert maintenance.compact_files(warehouse.bronze).isEmpty()
     for row in (raw(1), raw(1), raw(2), raw(1, source_vendor="lone")):
